@@ -1,0 +1,44 @@
+"""The `query` command, with one subcommand for each ready-made query."""
+
+import inspect
+from argparse import Namespace
+from datetime import date
+from functools import partial
+
+from pyspark.sql import SparkSession
+
+from ticketloom.cli.arguments import Commands, add_command, instant
+from ticketloom.plans.catalog import Query, all_queries
+
+# How to parse a query's own parameters. Those of any other type are instants.
+_PARSERS = {int: int, date: date.fromisoformat}
+
+
+def register(commands: Commands) -> None:
+    """Add the command of this module."""
+    parent = commands.add_parser("query", help="Run a ready-made query on a data folder.")
+    names = parent.add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        parser = add_command(names, name, partial(_run, query), query)
+        parser.add_argument("data", help="the data folder")
+        parser.add_argument("--output", help="write the whole result to this new Parquet folder")
+        parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output")
+        for parameter in _own_parameters(query):
+            parser.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                type=_PARSERS.get(parameter.annotation, instant),
+                default=parameter.default,
+                help="default: %(default)s",
+            )
+
+
+def _own_parameters(query: Query) -> list[inspect.Parameter]:
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
+def _run(query: Query, spark: SparkSession, args: Namespace) -> None:
+    result = query(spark, args.data, *(getattr(args, parameter.name) for parameter in _own_parameters(query)))
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=80)

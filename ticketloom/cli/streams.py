@@ -1,0 +1,184 @@
+"""Commands that read or feed the ticket topic."""
+
+from argparse import ArgumentParser, Namespace
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ticketloom.cli.arguments import (
+    Commands,
+    add_command,
+    add_connector_options,
+    add_topic_arguments,
+    instant,
+    stop_on_signal,
+)
+from ticketloom.model import TICKET_SCHEMA
+from ticketloom.settings import Settings
+from ticketloom.sinks.kafka import Publisher
+from ticketloom.sources import synthetic
+from ticketloom.sources.exports import stream_exports
+from ticketloom.sources.kafka import stream_topic
+from ticketloom.sources.tables import SCHEMAS, stream_table
+from ticketloom.streaming.base import StreamJob, supervise
+from ticketloom.streaming.counts import DailyCounts, HeavyCustomers, HourlyCounts, RunningCounts
+from ticketloom.streaming.enrichment import DEFAULT_SINKS, SINKS, DatedSlas, Enrichment, Quarantine, TeamDispatch
+from ticketloom.streaming.escalations import Escalations
+from ticketloom.streaming.expiry import ExpiryNotices
+from ticketloom.streaming.intake import FileIntake
+from ticketloom.streaming.latest import LatestTickets
+from ticketloom.streaming.redeliveries import DistinctTickets
+from ticketloom.streaming.sensors import SensorExport
+from ticketloom.streaming.sessions import CustomerSessions
+from ticketloom.streaming.surges import UrgentSurges
+from ticketloom.workspace import new_folder
+
+# The jobs that need nothing but the topic and a root folder.
+_TOPIC_JOBS = {
+    "quarantine": Quarantine,
+    "dispatch": TeamDispatch,
+    "distinct": DistinctTickets,
+    "latest": LatestTickets,
+    "running-counts": RunningCounts,
+    "daily-counts": DailyCounts,
+    "hourly-counts": HourlyCounts,
+    "heavy-customers": HeavyCustomers,
+    "sessions": CustomerSessions,
+    "surges": UrgentSurges,
+    "escalations": Escalations,
+    "expiry": ExpiryNotices,
+}
+
+
+def register(commands: Commands) -> None:
+    """Add the commands of this module."""
+    _register_consumers(commands)
+    _register_producers(commands)
+
+
+def _register_consumers(commands: Commands) -> None:
+    def reads_kafka(args: Namespace) -> bool:
+        return args.data is None
+
+    parser = _with_run_arguments(add_command(commands, "enrich", _enrich, Enrichment, reads_kafka))
+    add_topic_arguments(parser)
+    parser.add_argument("--sinks", nargs="+", choices=SINKS, default=DEFAULT_SINKS, help="default: json console")
+
+    for name, job in _TOPIC_JOBS.items():
+        add_topic_arguments(_with_run_arguments(add_command(commands, name, _consume, job, reads_kafka)))
+
+    parser = _with_run_arguments(add_command(commands, "dated-slas", _dated_slas, DatedSlas, reads_kafka))
+    add_topic_arguments(parser)
+    parser.add_argument("rules", help="the Parquet table of SLA rules")
+
+    parser = _with_run_arguments(add_command(commands, "intake", _intake, FileIntake))
+    add_connector_options(parser)
+    parser.add_argument("folder", help="where the export files land")
+
+    parser = _with_run_arguments(add_command(commands, "sensors", _sensors, SensorExport))
+    add_connector_options(parser)
+    parser.add_argument("data", help="the data folder that holds the events table")
+
+
+def _register_producers(commands: Commands) -> None:
+    def writes_kafka(args: Namespace) -> bool:
+        return args.to_folder is None
+
+    publish = add_command(commands, "publish", _publish, needs_broker=writes_kafka)
+    publish.add_argument("tickets", help="the Parquet table of tickets")
+
+    produce = add_command(commands, "produce", _produce, needs_broker=writes_kafka)
+    amount = produce.add_mutually_exclusive_group()
+    amount.add_argument("--rate", type=int, default=1, help="tickets per second, until stopped; default: 1")
+    amount.add_argument("--rows", type=int, help="send this many tickets at once and exit")
+
+    generate = add_command(commands, "generate", _generate)
+    generate.add_argument("output", help="the new Parquet folder")
+    generate.add_argument("--rows", type=int, required=True, help="how many tickets")
+
+    for parser in (publish, produce):
+        parser.add_argument("--to-folder", metavar="FOLDER", help="write the records there instead of to Kafka")
+        add_connector_options(parser)
+    for parser in (produce, generate):
+        now = datetime.now(UTC)
+        parser.add_argument("--seed", type=int, default=int(now.timestamp()), help="default: new on each run")
+        parser.add_argument("--start", type=instant, default=now, help="the first of --rows tickets' time")
+        parser.add_argument("--samples", help="a Parquet table of request samples; default: built-in texts")
+
+
+def _with_run_arguments(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--output", help="the job's root; default: OUTPUT_PATH, or the job's own folder in it")
+    pace = parser.add_mutually_exclusive_group()
+    pace.add_argument("--every", default="0 seconds", metavar="INTERVAL", help='time between batches: "5 minutes"')
+    pace.add_argument("--catch-up", action="store_true", help="stop after what is there now")
+    return parser
+
+
+def _root(args: Namespace) -> str:
+    return args.output or f"{Settings.from_environment().output_root}/{args.command}"
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.data:
+        return stream_table(spark, args.data, "ticket_messages", **dict(args.option))
+    return stream_topic(spark, Settings.from_environment(), **dict(args.option))
+
+
+def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
+    trigger = {"availableNow": True} if args.catch_up else {"processingTime": args.every}
+    with stop_on_signal() as stop:
+        job.run(stream, stop, **trigger)
+
+
+def _enrich(spark: SparkSession, args: Namespace) -> None:
+    root = args.output or Settings.from_environment().output_root
+    _run(Enrichment(spark, root, args.sinks), _messages(spark, args), args)
+
+
+def _consume(spark: SparkSession, args: Namespace) -> None:
+    _run(_TOPIC_JOBS[args.command](spark, _root(args)), _messages(spark, args), args)
+
+
+def _dated_slas(spark: SparkSession, args: Namespace) -> None:
+    _run(DatedSlas(spark, _root(args), args.rules), _messages(spark, args), args)
+
+
+def _intake(spark: SparkSession, args: Namespace) -> None:
+    _run(FileIntake(spark, _root(args)), stream_exports(spark, args.folder, **dict(args.option)), args)
+
+
+def _sensors(spark: SparkSession, args: Namespace) -> None:
+    _run(SensorExport(spark, _root(args)), stream_table(spark, args.data, "events", **dict(args.option)), args)
+
+
+def _publisher(args: Namespace) -> Publisher:
+    if args.to_folder:
+        return Publisher.to_folder(args.to_folder)
+    return Publisher.to_topic(Settings.from_environment(), **dict(args.option))
+
+
+def _samples(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.samples:
+        return spark.read.schema(SCHEMAS["request_samples"]).parquet(args.samples)
+    return synthetic.built_in_samples(spark)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish a ticket table to the topic as keyed JSON records."""
+    _publisher(args).send(spark.read.schema(TICKET_SCHEMA).parquet(args.tickets))
+
+
+def _produce(spark: SparkSession, args: Namespace) -> None:
+    """Publish synthetic tickets to the topic, at a steady rate or all at once."""
+    publisher, samples = _publisher(args), _samples(spark, args)
+    if args.rows is not None:
+        publisher.send(synthetic.generate(samples, args.rows, args.seed, args.start))
+        return
+    writer = publisher.writer(synthetic.generate_stream(samples, args.rate, args.seed), new_folder(spark, "producer"))
+    with stop_on_signal() as stop:
+        supervise([writer.start()], stop)
+
+
+def _generate(spark: SparkSession, args: Namespace) -> None:
+    """Write a table of synthetic valid tickets, the same for the same seed and start."""
+    synthetic.generate(_samples(spark, args), args.rows, args.seed, args.start).write.parquet(args.output)

@@ -22,9 +22,15 @@ def look_up(lookup: Lookup, key: Column | str) -> Column:
     return F.coalesce(F.try_element_at(table, as_column(key)), default)
 
 
-def first_match(conditions: Mapping[str, Column]) -> Column:
-    """The name of the first condition that holds, or null if none does."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+def first_match(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The name of the first condition that holds, or `otherwise` if none does."""
+    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()), F.lit(otherwise))
+
+
+def name_of_greatest(columns: Iterable[str]) -> Column:
+    """The name of the numeric column that holds the greatest value, and the least such name on a tie."""
+    ranked = (F.struct((-F.col(name)).alias("negated"), F.lit(name).alias("name")) for name in columns)
+    return F.array_min(F.array(*ranked))["name"]
 
 
 def each_of(values: Iterable[str | int]) -> Column:

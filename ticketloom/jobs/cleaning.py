@@ -23,13 +23,13 @@ class CheckedTickets:
     def load(self, tickets: DataFrame) -> None:
         """Replace the contents with `tickets`, validated in one pass."""
         checked = _sort_out(tickets, passed="valid").withColumn("first_reason", F.col("final_reason"))
-        self.table.publish(checked, replacing=["valid", "recovered", "rejected"])
+        self.table.publish(checked, replacing=["valid", "recovered", "rejected"], rebalance=False)
 
     def recover(self) -> None:
         """Repair and validate the quarantined tickets, and move those that pass to the clean store."""
         retried = _sort_out(repair(self.quarantine()), passed="recovered")
-        recovered_before = self.table.read(["recovered"])
-        self.table.publish(retried.unionByName(recovered_before), replacing=["recovered", "rejected"])
+        with_earlier = retried.unionByName(self.table.read(["recovered"]))
+        self.table.publish(with_earlier, replacing=["recovered", "rejected"], rebalance=False)
 
     def clean(self) -> DataFrame:
         """The valid and the recovered tickets, with team and SLA."""

@@ -1,22 +1,29 @@
 """Enriched tickets as Parquet by day of creation: loading, backfilling and compacting into it."""
 
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketloom.functions.times import DAY
 from ticketloom.model import ENRICHED_SCHEMA
 from ticketloom.operators.enrichment import enrich, stamp, with_created_time
 from ticketloom.operators.rules import SLA_RULES, TEAM_RULES, apply_rules
 from ticketloom.sinks.files import FileSink
+from ticketloom.sinks.folders import Folder
 from ticketloom.sinks.stores import VersionedTable
 
+# The hidden folder in which a version lists the JSON files that it took in.
+_SOURCES = "_sources"
+
 
 class DailyStore:
     """A table partitioned by `created_date`, the UTC date of `created_at`, which is null if unreadable."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, f"{ENRICHED_SCHEMA}, created_date date", "created_date")
+        schema = f"{ENRICHED_SCHEMA}, created_date date"
+        self.table = VersionedTable(spark, path, schema, partition_by="created_date")
 
     def read(self) -> DataFrame:
         """All stored tickets. A filter on `created_date` skips the other days' files."""
@@ -31,19 +38,38 @@ class DailyStore:
         days = {(first_day + step * DAY).isoformat() for step in range((last_day - first_day).days + 1)}
         tickets = with_created_time(self.table.read(days))
         rerouted = apply_rules(tickets, routing_rules, TEAM_RULES)
-        self.table.publish(stamp(apply_rules(rerouted, sla_rules, SLA_RULES)))
+        self.table.publish(stamp(apply_rules(rerouted, sla_rules, SLA_RULES)), rebalance=False)
 
     def compact(self, source: FileSink) -> None:
-        """Replace the contents with the committed rows of a stream's many small files.
+        """Add the committed JSON files of a stream that no earlier compaction took in.
 
-        The source is only read, so its job can go on running. The new files are published only if they hold
-        as many rows as the files that were read.
+        Only the days that get new rows are rewritten. The result is published if its row count is that of
+        those days before plus the lines of the new files, and it records these files in the same step. The
+        source is only read, so its job can go on running.
         """
-        committed = source.read()
+        spark = self.table.spark
+        taken = self._compacted_file_names()
+        paths = [unquote(uri) for uri in source.read().inputFiles() if uri.rsplit("/", 1)[1] not in taken]
+        if not paths:
+            return
 
-        def require_all_rows(written: DataFrame) -> None:
-            expected, found = committed.count(), written.count()
+        def record_and_check(draft: Folder) -> None:
+            lines = spark.read.text(paths).groupBy(F.col("_metadata.file_name")).agg(F.count("*").alias("n_lines"))
+            lines.write.parquet((draft / _SOURCES).path)
+            added = self._read_sources([draft / _SOURCES]).agg(F.zeroifnull(F.sum("n_lines"))).first()[0]
+            expected = added + self.table.read(self.table.partitions_in(draft)).count()
+            found = spark.read.schema(self.table.schema).parquet(draft.path).count()
             if found != expected:
-                raise RuntimeError(f"Compaction wrote {found} rows where {source.path} has {expected}.")
+                raise RuntimeError(f"Compacting {source.path} gave {found} rows instead of {expected}.")
+
+        self.table.merge(with_created_time(spark.read.json(paths, source.schema)), finish=record_and_check)
+
+    def _compacted_file_names(self) -> set[str]:
+        """Like Spark's own list of a source's files, this is one name per file and none of their data."""
+        records = (self.table.version_folder(version) / _SOURCES for version in self.table.versions())
+        present = [folder for folder in records if folder.exists()]
+        return {row.file_name for row in self._read_sources(present).collect()} if present else set()
 
-        self.table.publish(with_created_time(committed), replacing=self.table.partitions(), check=require_all_rows)
+    def _read_sources(self, folders: list[Folder]) -> DataFrame:
+        reader = self.table.spark.read.schema("file_name string, n_lines bigint")
+        return reader.parquet(*(f"{folder.path}/*.parquet" for folder in folders))

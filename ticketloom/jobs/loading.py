@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.functions.columns import first_match
 from ticketloom.model import ENRICHED_SCHEMA, TICKET_SCHEMA
 from ticketloom.operators.enrichment import enrich
+from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.validation import accepted, screen
 from ticketloom.sinks.stores import VersionedTable
 from ticketloom.sources.exports import read_exports
@@ -47,10 +47,10 @@ def apply_corrections(tickets: DataFrame, corrections: DataFrame) -> DataFrame:
     One full outer join would say the same, but Spark cannot split a hot key in it.
     """
     old, new = F.struct(*_CONTENT), F.col("content")
-    action = first_match({"kept": new.isNull() | new.eqNullSafe(old), "updated": F.lit(True)})
-    existing = tickets.join(corrections, _IDENTITY, "left").select(
+    action = F.when(new.isNull() | new.eqNullSafe(old), "kept").otherwise("updated")
+    existing = join_skewed(tickets, corrections, _IDENTITY, "left").select(
         *_IDENTITY, F.coalesce(new, old).alias("content"), action.alias("merge_action")
     )
-    known = tickets.join(corrections, _IDENTITY, "left_semi").select(*_IDENTITY).distinct()
+    known = join_skewed(tickets, corrections, _IDENTITY, "left_semi").select(*_IDENTITY).distinct()
     added = corrections.join(known, _IDENTITY, "left_anti").withColumn("merge_action", F.lit("inserted"))
     return existing.unionByName(added).select(*_IDENTITY, "content.*", "merge_action")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.functions.columns import digest
 from ticketloom.model import TICKET_FIELDS, TICKET_SCHEMA
 from ticketloom.operators.enrichment import with_created_time
 from ticketloom.operators.records import decode
@@ -14,23 +15,24 @@ def reconcile(messages: DataFrame, tickets: DataFrame, missing_path: str) -> Dat
     """Per day of creation, the distinct tickets found on both sides, only in the topic and only in the table.
 
     Those found only in the topic are published at `missing_path` as a ticket table. One grouping of both
-    sides takes the place of a join, so copies collapse map-side and nulls compare as equal.
+    sides takes the place of a join, so copies collapse map-side. The table's rows cross it as digests only.
     """
     in_topic, in_table = F.col("in_topic"), F.col("in_table")
-    from_topic = decode(messages).select(*TICKET_FIELDS, F.lit(True).alias("in_topic"))
-    from_table = tickets.select(*TICKET_FIELDS, F.lit(False).alias("in_topic"))
-    distinct = (
-        from_topic.unionByName(from_table)
-        .dropna(how="all", subset=TICKET_FIELDS)
-        .groupBy(*TICKET_FIELDS)
-        .agg(F.bool_or(in_topic).alias("in_topic"), F.bool_or(~in_topic).alias("in_table"))
+    identity = ["created_date", digest(*TICKET_FIELDS).alias("digest")]
+    from_topic, from_table = (
+        with_created_time(side.dropna(how="all", subset=TICKET_FIELDS)) for side in (decode(messages), tickets)
     )
-    missing = F.when(~in_table, F.struct(*TICKET_FIELDS)).alias("missing")
-    compared = materialize(with_created_time(distinct).select("created_date", in_topic, in_table, missing), "compared")
-
-    VersionedTable(tickets.sparkSession, missing_path, TICKET_SCHEMA).publish(
-        compared.where(~in_table).select("missing.*")
+    compared = materialize(
+        from_topic.select(*identity, F.struct(*TICKET_FIELDS).alias("sent"))
+        .unionByName(from_table.select(*identity), allowMissingColumns=True)
+        .groupBy("digest", "created_date")
+        .agg(F.first("sent", ignorenulls=True).alias("sent"), F.bool_or(F.isnull("sent")).alias("in_table"))
+        .withColumns({"in_topic": F.isnotnull("sent"), "sent": F.when(~in_table, F.col("sent"))})
+        .drop("digest"),
+        "compared",
     )
+    missing = VersionedTable(tickets.sparkSession, missing_path, TICKET_SCHEMA)
+    missing.publish(compared.where(~in_table).select("sent.*"))
     return compared.groupBy("created_date").agg(
         F.count_if(in_topic & in_table).alias("n_both"),
         F.count_if(~in_table).alias("n_topic_only"),

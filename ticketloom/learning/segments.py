@@ -3,11 +3,10 @@
 from functools import reduce
 from operator import add
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.learning.clustering import with_cluster
 from ticketloom.model import TEAMS
 from ticketloom.operators.customers import rows_by_team
 from ticketloom.workspace import materialize
@@ -23,13 +22,10 @@ def segment_customers(tickets: DataFrame, segments: int = 4, min_rows: int = 5,
         .where(F.col("n_rows") >= min_rows)
         .select("customer_id", "n_rows", *((F.col(team) / F.col("n_rows")).alias(team) for team in TEAMS)),
         "team-mixes",
-    ).withColumn("features", array_to_vector(F.array(*TEAMS)))
-    if mixes.isEmpty():
-        assigned = mixes.withColumn("segment_id", F.lit(0))
-    else:
-        assigned = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment_id").fit(mixes).transform(mixes)
-
-    centres = assigned.groupBy("segment_id").agg(F.struct(*(F.avg(team).alias(team) for team in TEAMS)).alias("centre"))
+    )
+    assigned = with_cluster(mixes, "segment_id", F.array(*TEAMS), segments, seed)
+    mean_mix = F.struct(*(F.avg(team).alias(team) for team in TEAMS))
+    centres = assigned.groupBy("segment_id").agg(mean_mix.alias("centre"))
     distance = F.sqrt(reduce(add, ((F.col(team) - F.col("centre")[team]) ** 2 for team in TEAMS)))
     # The broadcast holds one row per segment.
     return assigned.join(F.broadcast(centres), "segment_id").select(

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.columns import is_urgent, share_within
+from ticketloom.functions.columns import is_urgent, name_of_greatest, share_within
 from ticketloom.functions.times import (
     HOUR,
     MINUTE,
@@ -20,6 +20,7 @@ from ticketloom.functions.times import (
 )
 from ticketloom.model import TEAMS
 from ticketloom.operators.enrichment import on_timeline, route
+from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.ordering import top_per_key, with_previous, with_rank
 
 
@@ -47,9 +48,8 @@ def _contacts(tickets: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def profiles(tickets: DataFrame) -> DataFrame:
     """One row per customer: volume, urgent tickets, main team and the rhythm of their contacts."""
-    by_volume = [F.struct((-F.col(team)).alias("rows"), F.lit(team).alias("team")) for team in TEAMS]
     volumes = rows_by_team(tickets).select(
-        "customer_id", "n_rows", "n_urgent", F.least(*by_volume)["team"].alias("main_team")
+        "customer_id", "n_rows", "n_urgent", name_of_greatest(TEAMS).alias("main_team")
     )
     return volumes.join(_rhythms(tickets), "customer_id", "left").fillna({"active_days": 0})
 
@@ -125,7 +125,7 @@ def concentration(tickets: DataFrame) -> DataFrame:
         )
     )
     running = F.col("tickets_at_last_rank") - volume * (F.col("last_rank") - F.col("customer_rank"))
-    return ranked.join(levels, "total_tickets").select(
+    return join_skewed(ranked, levels, ["total_tickets"]).select(
         "customer_id",
         "total_tickets",
         "customer_rank",

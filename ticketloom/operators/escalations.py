@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.times import MINUTE, period_number, shift
 from ticketloom.model import PRIORITIES
-from ticketloom.operators.ordering import with_max_before
+from ticketloom.operators.joins import join_skewed
+from ticketloom.operators.ordering import with_running
 
 
 def find_escalations(tickets: DataFrame, within: timedelta) -> DataFrame:
@@ -18,25 +19,22 @@ def find_escalations(tickets: DataFrame, within: timedelta) -> DataFrame:
     """
     keys = ["customer_id", "request_type"]
     time = F.col("created_time")
+    last_seen = {f"last_{priority}": priority for priority in PRIORITIES[:-1]}
     instants = tickets.groupBy(*keys, time).agg(
-        *(F.max(F.when(F.col("priority") == priority, time)).alias(priority) for priority in PRIORITIES)
+        *(F.max(F.when(F.col("priority") == name, time)).alias(name) for name in last_seen.values())
+    )
+    history = (
+        with_running(instants, keys, "created_time", period_number(time, MINUTE), F.max, last_seen)
+        .where(F.greatest(*last_seen) >= shift(time, -within))
+        .select(*keys, time, F.array(*last_seen).alias("_last_seen"))
     )
-    last_seen = {f"last_{priority}": priority for priority in PRIORITIES[:-1]}
-    history = with_max_before(instants, keys, "created_time", period_number(time, MINUTE), last_seen)
 
-    sightings = [F.struct(F.col(name).alias("time"), F.lit(rank).alias("rank")) for rank, name in enumerate(last_seen)]
-    candidates = [
-        F.struct(
-            F.lit(priority).alias("priority"),
-            F.when(F.col(priority).isNotNull(), F.array_max(F.array(*sightings[:rank]))).alias("lower"),
-        )
-        for rank, priority in enumerate(PRIORITIES[1:], start=1)
-    ]
-    raised = (
-        history.select(*keys, time, F.inline(F.array(*candidates)))
-        .where(F.col("lower.time") >= shift(time, -within))
-        .withColumn("earlier_time", F.col("lower.time"))
-        .withColumn("earlier_priority", F.lit(list(PRIORITIES))[F.col("lower.rank")])
-        .drop("lower")
+    priorities = F.lit(list(PRIORITIES))
+    lower = F.slice("_last_seen", 1, (F.array_position(priorities, F.col("priority")) - 1).cast("int"))
+    latest = F.array_max(F.transform(lower, lambda seen, rank: F.struct(seen.alias("time"), rank.alias("rank"))))
+    return (
+        join_skewed(tickets, history, [*keys, "created_time"])
+        .withColumns({"earlier_time": F.array_max(lower), "earlier_priority": priorities[latest["rank"]]})
+        .where(F.col("earlier_time") >= shift(time, -within))
+        .drop("_last_seen")
     )
-    return tickets.join(raised, [*keys, "created_time", "priority"])

@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.operators.joins import join_skewed
 from ticketloom.workspace import materialize
 
 
@@ -27,19 +28,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged_into = materialize(_lowest_within_two_steps(edges, seed), "contraction")
         contractions.append(merged_into)
         for end in ("source", "target"):
-            edges = edges.join(merged_into, F.col(end) == F.col("node"))
-            edges = edges.withColumn(end, F.col("component")).select("source", "target")
+            edges = _relabel(edges, end, merged_into)
         edges = materialize(edges.where(F.col("source") != F.col("target")).distinct(), "edges")
 
     labels = edges.toDF("node", "component")
     for merged_into in reversed(contractions):
-        later = labels.toDF("component", "final")
-        labels = merged_into.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        labels = _relabel(merged_into, "component", labels)
     return labels
 
 
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` by their components, where `labels` gives one."""
+    labelled = join_skewed(rows, labels.toDF(column, "label"), [column], "left")
+    return labelled.withColumn(column, F.coalesce("label", column)).drop("label")
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     forth = F.struct("source", "target")
     back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
@@ -53,7 +56,7 @@ def _lowest_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
     ]
     nearby = edges.groupBy("target").agg(F.min(F.least(*draws)).alias("lowest"))
     return (
-        edges.join(nearby, "target")
+        join_skewed(edges, nearby, ["target"])
         .groupBy(F.col("source").alias("node"))
         .agg(F.min("lowest")["node"].alias("component"))
     )
@@ -74,7 +77,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     while not climbing.isEmpty():
         known = finished.unionByName(climbing).select(F.col("node").alias("root"), F.struct("*").alias("above"))
         jumped = materialize(
-            climbing.join(known, "root", "left").select(
+            join_skewed(climbing, known, ["root"], "left").select(
                 "node",
                 F.coalesce(above["root"], "root").alias("root"),
                 (F.col("steps") + F.zeroifnull(above["steps"])).alias("steps"),

@@ -39,54 +39,34 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], st
     return later_rows.unionByName(first_rows).select(*keys, "_row.*", "previous")
 
 
-def with_sum_before(
-    rows: DataFrame, keys: Sequence[str], order: str, stretch: Column, columns: Mapping[str, str]
-) -> DataFrame:
-    """For each `name: column`, add `name`: the column's sum over the key's earlier rows, 0 without any.
-
-    Rows must be unique, and not null, in `keys` and `order`.
-    """
-    return _accumulate(
-        rows, keys, order, stretch, columns, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)
-    )
-
-
-def with_max_before(
-    rows: DataFrame, keys: Sequence[str], order: str, stretch: Column, columns: Mapping[str, str]
-) -> DataFrame:
-    """For each `name: column`, add `name`: the column's maximum over the key's earlier rows, if any.
-
-    Rows must be unique, and not null, in `keys` and `order`.
-    """
-    return _accumulate(rows, keys, order, stretch, columns, F.max, F.greatest)
-
-
-def _accumulate(
+def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
     stretch: Column,
+    aggregate: Callable[[str], Column],
     columns: Mapping[str, str],
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    """For each `name: column`, add `name`: the column's aggregate over the key's earlier rows, if any.
+
+    `aggregate` must work on its own results, as sum, min and max do. `order` must be unique within a key
+    and never null. `rows` is read twice: once to give each stretch a leading row that sums up all before it.
+    """
     place = [*keys, "_stretch"]
-    inside = Window.partitionBy(*place).orderBy(order)
-    earlier_rows = inside.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*place).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     earlier_stretches = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
 
-    local = rows.withColumn("_stretch", stretch).withColumns(
-        {name: aggregate(F.col(column)).over(earlier_rows) for name, column in columns.items()}
+    placed = rows.withColumn("_stretch", stretch)
+    leading_rows = (
+        placed.groupBy(*place)
+        .agg(*(aggregate(column).alias(column) for column in columns.values()))
+        .withColumns({column: aggregate(column).over(earlier_stretches) for column in columns.values()})
     )
-    last_rows = local.withColumn("_is_last", F.lead(F.lit(False), 1, True).over(inside)).where("_is_last")
-    carried = [
-        aggregate(combine(F.col(name), F.col(column))).over(earlier_stretches).alias(name)
-        for name, column in columns.items()
-    ]
     return (
-        local.join(last_rows.select(*place, F.struct(*carried).alias("_carried")), place)
-        .withColumns({name: combine(F.col("_carried")[name], F.col(name)) for name in columns})
-        .select(*rows.columns, *columns)
+        placed.unionByName(leading_rows, allowMissingColumns=True)
+        .withColumns({name: aggregate(column).over(earlier_rows) for name, column in columns.items()})
+        .where(F.col(order).isNotNull())
+        .drop("_stretch")
     )
 
 

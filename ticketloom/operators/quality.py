@@ -8,6 +8,7 @@ from ticketloom.functions.payloads import member_types, parse_members
 from ticketloom.functions.text import tidy_code
 from ticketloom.functions.times import utc_date
 from ticketloom.model import PRIORITIES, REQUEST_TYPES, ROUTING, SLA_HOURS, TICKET_FIELDS
+from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.validation import screen
 
 
@@ -28,9 +29,7 @@ def repeated_ids(tickets: DataFrame) -> DataFrame:
     is. Request texts cross the shuffle as digests.
     """
     origin = ["ticket_id", "customer_id", "created_at"]
-    kind = first_match(
-        {"collision": F.col("n_origins") > 1, "edited": F.col("n_versions") > 1, "redelivered": F.lit(True)}
-    )
+    kind = first_match({"collision": F.col("n_origins") > 1, "edited": F.col("n_versions") > 1}, "redelivered")
     return (
         tickets.where(F.col("ticket_id").isNotNull())
         .groupBy(*origin, digest("request", "request_type", "priority"))
@@ -118,3 +117,21 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         )
         .withColumn("expected", F.col("field_name").isin(*TICKET_FIELDS) & (F.col("json_type") == "string"))
     )
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Each export file that has the same lines, in the same order, as a `first_file` with a lesser name.
+
+    A file is known by two sums of 64-bit hashes of its numbered lines. Sums combine map-side, so no file is
+    put together again.
+    """
+    hash_sums = [
+        F.sum(F.xxhash64(F.lit(seed), "line_no", "line_text").cast("decimal(38, 0)")) for seed in range(2)
+    ]
+    files = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), F.array(*hash_sums).alias("content"))
+    firsts = files.groupBy("n_lines", "content").agg(F.min("file_name").alias("first_file"))
+    return (
+        join_skewed(files, firsts, ["n_lines", "content"])
+        .where(F.col("file_name") != F.col("first_file"))
+        .select("file_name", "first_file", "n_lines")
+    )

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.columns import look_up
+from ticketloom.functions.columns import first_match, look_up
 from ticketloom.model import ROUTING, SLA_HOURS, Lookup
-from ticketloom.operators.enrichment import route
+from ticketloom.operators.enrichment import route, with_created_time
+from ticketloom.operators.joins import join_skewed
 
 
 @dataclass(frozen=True)
@@ -37,24 +38,48 @@ def apply_rules(tickets: DataFrame, rules: DataFrame, kind: RuleKind) -> DataFra
     """Decide team or SLA by the rule in force at each ticket's `created_time`, and set its `rule_id`.
 
     Without such a rule the built-in lookup holds and `rule_id` is null. Periods of validity never overlap,
-    so the join gives one row per ticket and nothing needs to be ranked afterwards. Spark broadcasts the
-    rules while they are under its size threshold; above it, it shuffles and splits the hot values.
+    so the join gives one row per ticket and nothing needs to be ranked afterwards.
     """
-    periods = with_end_of_validity(rules, kind).select(F.struct("*").alias("_rule"))
+    periods = with_end_of_validity(rules, kind).select(kind.matches, F.struct("*").alias("_rule"))
     rule, time = F.col("_rule"), F.col("created_time")
-    in_force = (
-        (F.col(kind.matches) == rule[kind.matches])
-        & (rule["valid_from"] <= time)
-        & (rule["valid_until"].isNull() | (time < rule["valid_until"]))
-    )
+    in_force = (rule["valid_from"] <= time) & (rule["valid_until"].isNull() | (time < rule["valid_until"]))
     decision = F.coalesce(rule[kind.target], look_up(kind.fallback, kind.matches))
     return (
-        tickets.join(periods, in_force, "left")
+        join_skewed(tickets, periods, [kind.matches], "left", also=in_force)
         .withColumns({"rule_id": rule["rule_id"], kind.decides: decision})
         .drop("_rule")
     )
 
 
+def audit_rules(tickets: DataFrame, rules: DataFrame, kind: RuleKind) -> DataFrame:
+    """Each rule with its period of validity, the `n_rows` of `tickets` that it decides, and its `status`.
+
+    A rule is applied, a duplicate of or overruled by a rule that starts with it, or else unused so far.
+    """
+    used = apply_rules(with_created_time(tickets), rules, kind).groupBy("rule_id").count()
+    starting_together = Window.partitionBy(kind.matches, "valid_from")
+    never_in_force = F.col("valid_until") == F.col("valid_from")
+    statuses = {
+        "applied": F.col("count").isNotNull(),
+        "duplicate": never_in_force & (F.col(kind.target) == F.max_by(kind.target, "rule_id").over(starting_together)),
+        "overruled": never_in_force,
+    }
+    return (
+        with_end_of_validity(rules, kind)
+        .join(used, "rule_id", "left")
+        .select(
+            F.lit(kind.decides).alias("decides"),
+            "rule_id",
+            F.col(kind.matches).alias("matched_value"),
+            F.col(kind.target).cast("string").alias("target"),
+            "valid_from",
+            "valid_until",
+            F.zeroifnull("count").alias("n_rows"),
+            first_match(statuses, otherwise="unused").alias("status"),
+        )
+    )
+
+
 def change_impact(tickets: DataFrame, routing_rules: DataFrame, sla_rules: DataFrame) -> DataFrame:
     """How tickets would move between teams, and how their SLAs would change, under the newest rules."""
 

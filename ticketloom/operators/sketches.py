@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketloom.functions.columns import floor_div
 from ticketloom.functions.times import micros_between, utc_date
 from ticketloom.operators.customers import of_known_customers
 from ticketloom.operators.enrichment import on_timeline, with_created_time
@@ -102,5 +103,6 @@ def count_frequent(values: DataFrame, summary: DataFrame, counters: int) -> Data
 def frequent_values(summary: DataFrame, counters: int, min_share: float) -> DataFrame:
     """Every value of a summary whose true count may be above `min_share` of the `total`."""
     total = F.max("weight").over(Window.partitionBy())
-    lowest_weight = F.col("total") * (min_share - 1 / (counters + 1))
-    return summary.withColumn("total", total).where(F.col("value").isNotNull() & (F.col("weight") >= lowest_weight))
+    highest_count = F.col("weight") + floor_div(F.col("total"), counters + 1)
+    may_be_frequent = F.col("value").isNotNull() & (highest_count > F.col("total") * min_share)
+    return summary.withColumn("total", total).where(may_be_frequent)

@@ -12,8 +12,9 @@ from ticketloom.functions.columns import floor_div, is_urgent
 from ticketloom.functions.office_hours import OfficeHours
 from ticketloom.functions.times import HOUR, MINUTE, micros, micros_between, period_number, utc_week
 from ticketloom.operators.enrichment import on_timeline, route, with_created_time
-from ticketloom.operators.ordering import with_rank, with_sum_before
+from ticketloom.operators.ordering import with_rank, with_running
 from ticketloom.operators.validation import accepted, validate
+from ticketloom.workspace import materialize
 
 
 def with_office_deadline(tickets: DataFrame, office: OfficeHours = OfficeHours()) -> DataFrame:
@@ -61,16 +62,16 @@ def weekly_peak_load(tickets: DataFrame) -> DataFrame:
         F.struct(F.col("created_time").alias("instant"), F.lit(1).alias("step")),
         F.struct(F.col("due_at").alias("instant"), F.lit(-1).alias("step")),
     )
-    changes = (
+    changes = materialize(
         on_timeline(tickets)
         .select("support_team", F.inline(ends))
         .groupBy("support_team", "instant")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("raised"))
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("raised")),
+        "load-changes",
     )
-    loads = with_sum_before(
-        changes, ["support_team"], "instant", period_number("instant", MINUTE), {"load_before": "change"}
-    )
-    load = F.col("load_before") + F.col("change")
+    minute = period_number("instant", MINUTE)
+    loads = with_running(changes, ["support_team"], "instant", minute, F.sum, {"load_before": "change"})
+    load = F.zeroifnull("load_before") + F.col("change")
     return (
         loads.where(F.col("raised") > 0)
         .groupBy("support_team", utc_week("instant").alias("week_start"))

@@ -9,6 +9,7 @@ from ticketloom.functions.times import SECOND, micros, micros_between
 from ticketloom.model import TICKET_PREFIX
 from ticketloom.operators.enrichment import on_timeline
 from ticketloom.operators.graph import connected_components, find_roots
+from ticketloom.operators.joins import join_skewed
 from ticketloom.workspace import materialize
 
 
@@ -25,10 +26,10 @@ def threads(tickets: DataFrame) -> DataFrame:
     """Each ticket id with the least id and the size of its thread: all ids linked to it by mentions."""
     identified = tickets.where(F.col("ticket_id").isNotNull())
     ids = identified.select("ticket_id").distinct()
-    links = _mentions(identified).join(ids.toDF("mentions"), "mentions").toDF("target", "source")
+    links = join_skewed(_mentions(identified), ids.toDF("mentions"), ["mentions"]).toDF("source", "target")
     members = materialize(connected_components(links).toDF("ticket_id", "component"), "thread-members")
     summaries = members.groupBy("component").agg(F.min("ticket_id").alias("least"), F.count("*").alias("size"))
-    return ids.join(members.join(summaries, "component"), "ticket_id", "left").select(
+    return ids.join(join_skewed(members, summaries, ["component"]), "ticket_id", "left").select(
         "ticket_id",
         F.coalesce("least", "ticket_id").alias("thread_id"),
         F.coalesce("size", F.lit(1)).alias("thread_size"),
@@ -43,10 +44,9 @@ def follow_ups(tickets: DataFrame) -> DataFrame:
     """
     timed = on_timeline(tickets.where(F.col("ticket_id").isNotNull()))
     raised = timed.groupBy("ticket_id").agg(F.min("created_time").alias("raised_at"))
+    mentions = join_skewed(_mentions(timed), raised.toDF("mentions", "mentioned_at"), ["mentions"])
     links = (
-        _mentions(timed)
-        .join(raised.toDF("mentions", "mentioned_at"), "mentions")
-        .join(raised, "ticket_id")
+        join_skewed(mentions, raised, ["ticket_id"])
         .where(F.col("mentioned_at") < F.col("raised_at"))
         .groupBy(F.col("ticket_id").alias("node"))
         .agg(

@@ -6,12 +6,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.columns import floor_div
+from ticketloom.functions.columns import digest, floor_div
 from ticketloom.functions.times import MINUTE, micros, micros_between, period_number, shift
-from ticketloom.model import POSITION
+from ticketloom.model import POSITION, TICKET_FIELDS
 from ticketloom.operators.enrichment import with_created_time
-from ticketloom.operators.ordering import with_max_before, with_previous
+from ticketloom.operators.joins import join_skewed
+from ticketloom.operators.ordering import with_previous, with_running
 from ticketloom.operators.records import decode
+from ticketloom.operators.validation import accepted, screen
+from ticketloom.workspace import materialize
 
 # A topic has few partitions, so work in offset order is cut into stretches of this many offsets.
 _OFFSETS_PER_STRETCH = 1 << 17
@@ -82,26 +85,54 @@ def lateness_by_wait(
     Tickets dated over `clock_tolerance` after their arrival have a wrong clock and are left out, or one of
     them would make all that follow look late.
     """
-    timed = (
+    timed = materialize(
         with_created_time(decode(messages, fields=["created_at"]))
         .where(F.col("created_time") <= shift("msg_timestamp", clock_tolerance))
-        .select(*POSITION, "created_time")
+        .select(*POSITION, "created_time"),
+        "creation-times",
     )
-    seen = with_max_before(timed, ["msg_partition"], "msg_offset", _offset_stretch(), {"newest": "created_time"})
-    lag = micros_between("created_time", "newest")
-    per_wait = [
+    newest = {"newest": "created_time"}
+    seen = with_running(timed, ["msg_partition"], "msg_offset", _offset_stretch(), F.max, newest)
+    counts = _count_beyond(seen, micros_between("created_time", "newest"), wait_minutes)
+    return counts.toDF("wait_minutes", "n_messages", "n_late", "late_share")
+
+
+def copies_by_memory(messages: DataFrame, memory_minutes: Sequence[int] = (1, 10, 60, 1440, 10080)) -> DataFrame:
+    """For each length of memory, how many copies of valid tickets come later than that after the original."""
+    arrival = F.col("msg_timestamp")
+    arrivals = materialize(accepted(screen(messages)).select(digest(*TICKET_FIELDS).alias("ticket"), arrival), "arrivals")
+    repeated = (
+        arrivals.groupBy("ticket")
+        .agg(F.min(arrival).alias("first_arrival"), F.count("*").alias("n_arrivals"))
+        .where(F.col("n_arrivals") > 1)
+    )
+    # Copies may share the original's instant, so the original is taken off that instant's count.
+    copies = (
+        join_skewed(arrivals, repeated, ["ticket"])
+        .groupBy("ticket", micros_between("first_arrival", arrival).alias("delay"))
+        .count()
+    )
+    weight = F.col("count") - (F.col("delay") == 0).cast("int")
+    counts = _count_beyond(copies, F.col("delay"), memory_minutes, weight)
+    return counts.toDF("memory_minutes", "n_copies", "n_beyond", "beyond_share")
+
+
+def _count_beyond(rows: DataFrame, length: Column, limits: Sequence[int], weight: Column | int = 1) -> DataFrame:
+    """For each limit in minutes: all rows, those whose `length` in microseconds is above it, and their share."""
+
+    def total(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, weight)))
+
+    per_limit = [
         F.struct(
-            F.lit(wait).alias("wait_minutes"),
-            F.count("*").alias("n_messages"),
-            F.count_if(lag > micros(wait * MINUTE)).alias("n_late"),
+            F.lit(limit).alias("minutes"),
+            total(F.lit(True)).alias("all"),
+            total(length > micros(limit * MINUTE)).alias("beyond"),
         )
-        for wait in wait_minutes
+        for limit in limits
     ]
-    return (
-        seen.agg(F.array(*per_wait).alias("waits"))
-        .select(F.inline("waits"))
-        .withColumn("late_share", F.try_divide("n_late", "n_messages"))
-    )
+    counts = rows.agg(F.array(*per_limit).alias("limits")).select(F.inline("limits"))
+    return counts.withColumn("share", F.try_divide("beyond", "all"))
 
 
 def longest_silences(messages: DataFrame, limit: int = 20, aftermath: timedelta = 10 * MINUTE) -> DataFrame:

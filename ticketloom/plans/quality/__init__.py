@@ -37,6 +37,11 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_drift(read_table(spark, data_dir, "ticket_messages"))
 
 
+def resent_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files that repeat an earlier one under another name, and would be loaded twice."""
+    return quality.resent_files(read_table(spark, data_dir, "ticket_files"))
+
+
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable sample of one in fifty valid tickets of every team and priority, to check by hand."""
     return routing_sample(read_table(spark, data_dir, "tickets"), seed=seed)

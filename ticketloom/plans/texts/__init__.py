@@ -5,7 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.learning.labels import suggest_priorities, suggest_types
+from ticketloom.learning.topics import find_topics
 from ticketloom.operators import threads, wording
+from ticketloom.operators.incidents import find_incidents
 from ticketloom.sources.tables import read_table
 
 _LEARN_UNTIL = datetime(2026, 4, 6, tzinfo=UTC)
@@ -31,6 +33,16 @@ def follow_up_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.follow_ups(read_table(spark, data_dir, "tickets"))
 
 
+def shared_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickets in which many customers report one fault within hours, so that one answer serves all."""
+    return find_incidents(read_table(spark, data_dir, "tickets"))
+
+
+def request_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty recurring topics of the requests, with their words and teams, to refine the routing rules."""
+    return find_topics(read_table(spark, data_dir, "tickets"))
+
+
 def predict_request_type(spark: SparkSession, data_dir: str, cutoff: datetime = _LEARN_UNTIL) -> DataFrame:
     """A request type and team suggested from the text, for new tickets and those with an unknown type."""
     return suggest_types(read_table(spark, data_dir, "tickets"), cutoff)

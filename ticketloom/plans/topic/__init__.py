@@ -35,3 +35,8 @@ def out_of_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's estimated median, 95th and 99th percentile of the delay from creation to arrival."""
     return daily_delay_quantiles(read_table(spark, data_dir, "ticket_messages"))
+
+
+def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a ticket its copies arrive, to choose how long deduplication must remember it."""
+    return topic_health.copies_by_memory(read_table(spark, data_dir, "ticket_messages"))

@@ -10,7 +10,7 @@ from ticketloom.jobs.loading import merge_exports
 from ticketloom.jobs.reconciliation import reconcile
 from ticketloom.jobs.replay import Replay
 from ticketloom.model import TICKET_FIELDS
-from ticketloom.operators.rules import change_impact
+from ticketloom.operators.rules import SLA_RULES, TEAM_RULES, audit_rules, change_impact
 from ticketloom.sources.tables import read_table
 from ticketloom.workspace import new_folder
 
@@ -25,6 +25,13 @@ def merge_ticket_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_exports(tickets, lines, new_folder(spark, "merged"))
 
 
+def rule_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hand-entered rule with the tickets it decides, to find duplicate, overruled and unused ones."""
+    tickets = read_table(spark, data_dir, "tickets")
+    routing_rules, sla_rules = _rule_tables(spark, data_dir)
+    return audit_rules(tickets, routing_rules, TEAM_RULES).unionByName(audit_rules(tickets, sla_rules, SLA_RULES))
+
+
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many past tickets the newest rules would move between teams or give another SLA."""
     return change_impact(read_table(spark, data_dir, "tickets"), *_rule_tables(spark, data_dir))

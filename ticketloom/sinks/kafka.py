@@ -15,7 +15,7 @@ DELIVERY_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5"}
 
 @dataclass(frozen=True)
 class Publisher:
-    """Encodes tickets and sends them from every task at once. Kafka delivery is at least once."""
+    """Encodes tickets and sends them from every task at once. Delivery is at least once."""
 
     format: str
     options: dict[str, str]
@@ -37,4 +37,5 @@ class Publisher:
 
     def writer(self, tickets: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that publishes a stream of tickets."""
-        return encode(tickets).writeStream.format(self.format).options(checkpointLocation=checkpoint, **self.options)
+        writer = tickets.writeStream.foreachBatch(lambda batch, _: self.send(batch))
+        return writer.option("checkpointLocation", checkpoint)

@@ -18,6 +18,8 @@ MAX_ROWS_PER_FILE = 5_000_000
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Finish = Callable[[Folder], None]
+
 
 class _Store:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -85,7 +87,7 @@ class VersionedTable(_Store):
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
         self.keep_versions = keep_versions
-        self._written: dict[int, set[str]] = {}
+        self._written: list[int] = []
 
     def versions(self) -> list[int]:
         """The numbers of the published versions, in order."""
@@ -99,9 +101,13 @@ class VersionedTable(_Store):
         """Where a version lies once it is published."""
         return self.folder / f"version={version}"
 
+    def partitions_in(self, folder: Folder) -> set[str]:
+        """The partitions in a version or draft. A table without partitions has the single one ""."""
+        return set(folder.names(f"{self.partition_by}=")) if self.partition_by else {""}
+
     def changed_in(self, version: int) -> set[str]:
-        """The partitions that a version replaced. A table without partitions has the single one ""."""
-        return set(self.version_folder(version).names(f"{self.partition_by}=") if self.partition_by else [""])
+        """The partitions that a version replaced."""
+        return self.partitions_in(self.version_folder(version))
 
     def partitions(self) -> dict[str, int]:
         """Every partition with the version that holds its current rows."""
@@ -117,10 +123,6 @@ class VersionedTable(_Store):
             ]
         )
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which `rows` belong."""
-        return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
-
     def is_published(self, version: int | None) -> bool:
         """Whether writing this version would be a replay. Only the newest one can be replayed."""
         latest = self.latest_version()
@@ -132,69 +134,87 @@ class VersionedTable(_Store):
         self,
         rows: DataFrame,
         version: int | None = None,
+        *,
         replacing: Collection[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
+        rebalance: bool = True,
+        finish: Finish | None = None,
     ) -> None:
         """Replace the partitions that occur in `rows` or are named in `replacing`, all at once.
 
-        `version` is a stream's batch number, and by default the next free one. `check` gets the written rows
-        before any reader does, and rejects them by raising.
+        `version` is a stream's batch number, and by default the next free one. `rebalance` shuffles the rows
+        so that a small partition gets one file and a large one several tasks; rows that fall in a few
+        partitions per task do better without. `finish` gets the written draft, and rejects it by raising.
         """
         if self.is_published(version):
             return
         version = self.latest_version() + 1 if version is None else version
+        rows = rows.select(*self.schema.names)
+        if self.partition_by and rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
         with self.folder.draft() as draft:
-            self._write(rows, draft, replacing)
-            if check:
-                check(self.spark.read.schema(self.schema).parquet(draft.path))
+            rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(draft.path, partitionBy=self.partition_by)
+            for emptied in set(replacing) - self.partitions_in(draft):
+                (draft / f"{self.partition_by}={emptied}").create()
+            if finish:
+                finish(draft)
             draft.move_to(self.version_folder(version))
-        self._written[version] = self.changed_in(version)
-        self._discard_replaced()
+        self._written.append(version)
+        self._discard_own_superseded()
 
     def refresh(self, partitions: Collection[str], rows: DataFrame, version: int | None = None) -> None:
         """Replace exactly the given partitions, with those of `rows` that belong in them."""
         self.publish(rows.where(self._partition_name().isin(*partitions)), version, replacing=partitions)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        version: int | None = None,
+        *,
+        reach: Callable[[DataFrame], Collection[str]] | None = None,
+        finish: Finish | None = None,
     ) -> None:
-        """Upsert: rewrite only the partitions that `changes` touch, as `combine` of their old and new rows."""
+        """Upsert: rewrite the partitions that `changes` touch as `combine` of their old and new rows.
+
+        `reach` names those partitions, where they are more than the ones in which the changes belong.
+        """
         if self.is_published(version):
             return
         changes = combine(changes).select(*self.schema.names)
         if not self.versions():
-            self.publish(changes, version)
+            self.publish(changes, version, finish=finish)
             return
         with cached(changes):
-            stored = self.read(self.partitions_of(changes) if self.partition_by else None)
-            self.publish(combine(stored.unionByName(changes)), version)
+            touched = (reach or self._partitions_of)(changes)
+            merged = combine(self.read(touched).unionByName(changes))
+            self.publish(merged, version, replacing=touched, finish=finish)
+
+    def superseded(self, among: Collection[int] | None = None) -> list[Folder]:
+        """The folders whose rows a later version has replaced, looking at all versions or only `among` some."""
+        folders: list[Folder] = []
+        replaced: set[str] = set()
+        for age, version in enumerate(sorted(self.versions() if among is None else among, reverse=True)):
+            own = self.changed_in(version)
+            if age and own <= replaced:
+                folders.append(self.version_folder(version))
+            else:
+                folders += (self.folder / self._subfolder(version, name) for name in sorted(own & replaced))
+            replaced |= own
+        return folders
+
+    def _discard_own_superseded(self) -> None:
+        settled = self._written[: max(0, len(self._written) - self.keep_versions)]
+        for folder in self.superseded(among=settled):
+            folder.discard()
+        self._written = [version for version in self._written if self.version_folder(version).exists()]
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        if not self.partition_by:
+            return {""}
+        return {name for (name,) in rows.select(self._partition_name()).distinct().collect()}
 
     def _partition_name(self) -> Column:
         return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
 
     def _subfolder(self, version: int, partition: str) -> str:
-        return f"version={version}/{self.partition_by}={partition}" if self.partition_by else f"version={version}"
-
-    def _write(self, rows: DataFrame, draft: Folder, replacing: Collection[str]) -> None:
-        rows = rows.select(*self.schema.names)
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over several tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.save(draft.path, "parquet", partitionBy=self.partition_by, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        if replacing:
-            for emptied in set(replacing).difference(draft.names(f"{self.partition_by}=")):
-                (draft / f"{self.partition_by}={emptied}").create()
-
-    def _discard_replaced(self) -> None:
-        settled = sorted(self._written, reverse=True)[self.keep_versions :]
-        replaced: set[str] = set()
-        for version in settled:
-            own = self._written[version]
-            if own <= replaced and version != settled[0]:
-                self.version_folder(version).discard()
-                del self._written[version]
-                continue
-            for partition in own & replaced:
-                (self.folder / self._subfolder(version, partition)).discard()
-            self._written[version] = own - replaced
-            replaced |= own
+        return f"version={version}" + (f"/{self.partition_by}={partition}" if self.partition_by else "")

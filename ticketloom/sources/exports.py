@@ -18,21 +18,18 @@ def is_blank_line() -> Column:
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """One ticket per line that is not blank; a line that is no JSON object gives six nulls."""
-    lines = spark.read.text(path, lineSep="\n").select(_line_text())
+    lines = _with_origin(spark.read.text(path, lineSep="\n"))
     return decode(lines.where(~is_blank_line()), "line_text").select(*TICKET_FIELDS)
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files at `path`, as `file_name`, `line_no` and `line_text`."""
+    return number_lines(_with_origin(spark.read.text(path, lineSep="\n")))
+
+
 def stream_exports(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """The lines of files as they land in `folder`, each file once. `number_lines` gives their `line_no`."""
-    return (
-        spark.readStream.options(**options)
-        .text(folder, lineSep="\n")
-        .select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            _line_text(),
-        )
-    )
+    return _with_origin(spark.readStream.options(**options).text(folder, lineSep="\n"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -50,7 +47,12 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return serial.join(offsets, split).select("file_name", line_no, "line_text")
 
 
-def _line_text() -> Column:
-    """A line without the carriage return of a Windows line end. One elsewhere does not end a line."""
+def _with_origin(text: DataFrame) -> DataFrame:
+    """Lines with their file and split. A carriage return belongs to the line unless it is the last character."""
     line = F.col("value")
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text")
+    return text.select(
+        # Spark gives the name in URI escapes, in which a plus sign stands for itself.
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+    )

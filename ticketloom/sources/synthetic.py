@@ -17,6 +17,7 @@ from ticketloom.sources.tables import SCHEMAS
 ID_SPACE = 1 << 32
 CUSTOMER_NUMBERS = range(1000, 10000)
 
+_MAX_BROADCAST_BYTES = 10 << 20
 _BUILT_IN_SAMPLES = (
     ("TECHNICAL", "Le terminal du quai perd le réseau chaque matin."),
     ("TECHNICAL", "Plus aucune imprimante ne répond au deuxième étage."),
@@ -45,7 +46,10 @@ def generate(samples: DataFrame, rows: int, seed: int, start: datetime, step: ti
     if not 0 <= rows <= ID_SPACE:
         raise ValueError(f"Between 0 and {ID_SPACE} tickets can have unique ids, not {rows}.")
     numbers = samples.sparkSession.range(rows).toDF("number")
-    return _draw_tickets(numbers.withColumn("time", shift(F.lit(start), step, F.col("number"))), samples, seed)
+    if rows == 0:
+        return numbers.select(*(F.lit("").alias(name) for name in TICKET_FIELDS))
+    timed = numbers.withColumn("time", shift(F.lit(start), step, F.col("number")))
+    return _draw_tickets(timed, samples, seed)
 
 
 def generate_stream(samples: DataFrame, rows_per_second: int, seed: int) -> DataFrame:
@@ -59,11 +63,14 @@ def _draw_tickets(numbered: DataFrame, samples: DataFrame, seed: int) -> DataFra
         return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), "number"), F.lit(choices)).cast("int")
 
     usable = samples.where(F.col("request_type").isin(*REQUEST_TYPES) & (F.col("request") != ""))
-    texts_per_type = dict(sorted(usable.groupBy("request_type").count().collect()))
-    if not texts_per_type:
+    types = usable.groupBy("request_type").agg(F.count("*"), F.sum(F.octet_length("request"))).collect()
+    if not types:
         raise ValueError("No sample has both a known request type and a text.")
+    texts_per_type = {request_type: count for request_type, count, _ in sorted(types)}
     text_no = F.row_number().over(Window.partitionBy("request_type").orderBy("sample_id")) - 1
     texts = usable.select("request_type", text_no.alias("text_no"), "request")
+    if sum(size for _, _, size in types) <= _MAX_BROADCAST_BYTES:
+        texts = F.broadcast(texts)
 
     type_no = draw("request_type", len(texts_per_type))
     customer_no = draw("customer_id", len(CUSTOMER_NUMBERS)) + CUSTOMER_NUMBERS.start

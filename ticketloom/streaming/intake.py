@@ -49,5 +49,9 @@ class FileIntake(BatchwiseJob):
 
 
 def _classify(lines: DataFrame) -> DataFrame:
-    tests = (is_blank_line(), ~F.col("is_object"), F.col("reject_reason").isNotNull(), F.lit(True))
-    return screen(lines, "line_text").withColumn("line_class", first_match(dict(zip(_CLASSES, tests, strict=True))))
+    faults = {
+        "blank": is_blank_line(),
+        "malformed": ~F.col("is_object"),
+        "invalid": F.col("reject_reason").isNotNull(),
+    }
+    return screen(lines, "line_text").withColumn("line_class", first_match(faults, otherwise="valid"))

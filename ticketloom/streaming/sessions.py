@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ticketloom.functions.times import MINUTE, period_number, shift, utc_date
 from ticketloom.streaming.base import BatchwiseJob
 from ticketloom.streaming.event_time import timely
-from ticketloom.workspace import cached
 
 
 class CustomerSessions(BatchwiseJob):
@@ -40,29 +39,22 @@ class CustomerSessions(BatchwiseJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_span_of_each_group(batch)) as spans:
-            reopened = self._days_within_reach(spans)
-            joined = self._join_close_spans(spans.unionByName(self.sessions.read(reopened)))
-            self.sessions.publish(joined, batch_id, replacing=reopened)
+        spans = _span_of_each_group(batch)
+        self.sessions.merge(spans, self._join_close_spans, batch_id, reach=self._days_within_reach)
 
     def read(self) -> DataFrame:
         return self.sessions.read().drop("last_date")
 
     def _days_within_reach(self, spans: DataFrame) -> list[str]:
-        stored_days = self.sessions.partitions()
-        if not stored_days:
-            return []
         first_day = spans.agg(utc_date(shift(F.min("first_time"), -self.gap)).cast("string")).first()[0]
-        return [day for day in stored_days if first_day is not None and day >= first_day]
+        return [day for day in self.sessions.partitions() if first_day is not None and day >= first_day]
 
     def _join_close_spans(self, spans: DataFrame) -> DataFrame:
         in_time_order = Window.partitionBy("customer_id").orderBy("first_time")
         latest_end = F.max("last_time").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
-        return _span_of_each_group(
-            spans.withColumn("follows_pause", F.col("first_time") > shift(latest_end, self.gap)).withColumn(
-                "group_no", F.count_if("follows_pause").over(in_time_order)
-            )
-        )
+        marked = spans.withColumn("follows_pause", F.col("first_time") > shift(latest_end, self.gap))
+        numbered = marked.withColumn("group_no", F.count_if("follows_pause").over(in_time_order))
+        return _span_of_each_group(numbered)
 
 
 def _span_of_each_group(spans: DataFrame) -> DataFrame:
