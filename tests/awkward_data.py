@@ -17,6 +17,7 @@ _ANCHORS = [
     datetime(2026, month, day, hour, tzinfo=UTC)
     for month, day, hour in [(3, 16, 0), (3, 27, 17), (3, 30, 0), (4, 1, 0), (4, 6, 0), (4, 13, 0), (4, 15, 12)]
 ]
+_LONG_TEXT = "x" * 9000 + " fini"
 _ODD_VALUES = {
     "ticket_id": [None, "", " TCK-00000001", "tck-0000000a", "0000000b", "TCK-", "TCK-😀", "TCK-\ufffd"],
     "customer_id": [None, "", "1000", " cust-1000 ", "1000\n", "CUST-😀", "CUST-\ufffd"],
@@ -32,7 +33,7 @@ _ODD_VALUES = {
         "1969-12-31T23:59:59.999999Z",
         "2031-01-01T00:00:00.5+18:00",
     ],
-    "request": [None, "", " ", "\t\r\n", 'un "mot" \\ 😀\u2028', "e\u0301te\u0301 été\u00a0ÉTÉS", "x" * 9000 + " fini"],
+    "request": [None, "", " ", "\t\r\n", 'un "mot" \\ 😀\u2028', "e\u0301te\u0301 été\u00a0ÉTÉS", _LONG_TEXT],
     "request_type": [None, "", "bug", " BILLING ", "general", "GÉNÉRAL", "null", "\tBUG"],
     "priority": [None, "", "urgent", "Low", "HIGH ", "CRITICAL"],
 }

@@ -1,34 +1,33 @@
 """The shared session and data folders. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
+import inspect
 import os
 import time
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_data
-from tests.support import add_file
+from tests.support import LOCAL_SESSION, add_file
 from ticketloom.session import build_session
 from ticketloom.sources.tables import SCHEMAS
 
+_OUTCOME = pytest.StashKey[Future]()
+_CASES_AT_ONCE = 5
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session. Its time zone is far from UTC on purpose: no result may depend on it."""
     os.environ["TZ"] = "UTC"
     time.tzset()
-    conf = {
-        "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.ui.retainedExecutions": "10",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    with build_session("tests", conf=conf) as session:
+    with build_session("tests", conf=LOCAL_SESSION) as session:
         session.sparkContext.setLogLevel("ERROR")
+        # PySpark sets up its `foreachBatch` callbacks on first use, in a way that is not thread-safe.
+        ensure_callback_server_started(session.sparkContext._gateway)
         yield session
 
 
@@ -55,3 +54,37 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
 def any_data(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(autouse=True)
+def _run_cases_side_by_side(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> None:
+    """At the first case of a test marked `side_by_side`, run all of its selected cases in a few threads.
+
+    A query on small data spends most of its time being planned, on one core. Each case gets a session and a
+    `tmp_path` of its own, and shares all other fixtures.
+    """
+    if not request.node.get_closest_marker("side_by_side") or _OUTCOME in request.node.stash:
+        return
+
+    def argument(name: str, parameters: dict[str, object]) -> object:
+        if name == "spark":
+            return request.getfixturevalue(name).newSession()
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("case")
+        if name == "any_data":
+            return request.getfixturevalue(parameters[name])
+        return parameters[name] if name in parameters else request.getfixturevalue(name)
+
+    test = request.function
+    with ThreadPoolExecutor(_CASES_AT_ONCE) as pool:
+        for case in (item for item in request.session.items if item.function is test):
+            arguments = {name: argument(name, case.callspec.params) for name in inspect.signature(test).parameters}
+            case.stash[_OUTCOME] = pool.submit(test, **arguments)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report the outcome of a case that has run already, instead of running it again."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

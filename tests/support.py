@@ -15,6 +15,21 @@ from ticketloom.sources.tables import SCHEMAS
 
 MONDAY = datetime(2026, 3, 2, 9, tzinfo=UTC)
 
+LOCAL_SESSION = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "4g",
+    # Generated code runs for milliseconds here, so optimising it costs more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+    # Far from UTC on purpose: no result may depend on the session's time zone.
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),

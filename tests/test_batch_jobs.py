@@ -16,7 +16,7 @@ from ticketloom.jobs.reconciliation import reconcile
 from ticketloom.jobs.replay import Replay
 from ticketloom.model import TICKET_FIELDS, TICKET_SCHEMA
 from ticketloom.operators.enrichment import with_created_time
-from ticketloom.sinks.stores import VersionedTable
+from ticketloom.sinks.versioned import VersionedTable
 from ticketloom.sources.tables import read_table, stream_table
 from ticketloom.streaming.enrichment import Enrichment
 
@@ -97,6 +97,17 @@ def test_the_live_job_goes_on_after_a_compaction(spark, tmp_path):
     assert_same_rows(store.read().drop("created_date"), job.read())
 
 
+def test_files_are_not_compacted_again_once_their_version_has_been_replaced(spark, tmp_path):
+    job, store = Enrichment(spark, tmp_path / "live", ["json"]), DailyStore(spark, tmp_path / "compact")
+    store.table.keep_versions = 0
+    for number in range(3):
+        add_file(tmp_path, "ticket_messages", [message(number, ticket(number))])
+        job.catch_up(stream_table(spark, tmp_path, "ticket_messages"))
+        store.compact(job.files["json"])
+    assert_same_rows(store.read().drop("created_date"), job.read())
+    assert not store.table.superseded()
+
+
 def test_a_compaction_that_loses_rows_is_not_published(spark, awkward_data, tmp_path, monkeypatch):
     job = Enrichment(spark, tmp_path / "live", ["json"]).catch_up(stream_table(spark, awkward_data, "ticket_messages"))
     monkeypatch.setattr(daily_store, "with_created_time", lambda rows: with_created_time(rows).dropna())

@@ -1,6 +1,7 @@
 """What is handed to the Kafka connector, and the command line. No test here talks to a broker."""
 
 import json
+import logging
 import os
 import signal
 import time
@@ -21,8 +22,10 @@ from ticketloom.jobs.replay import Replay
 from ticketloom.model import MESSAGE_SCHEMA
 from ticketloom.operators.validation import screen
 from ticketloom.settings import Settings
+from ticketloom.sources.batch_size import with_file_limit, with_message_limit
 from ticketloom.sources.kafka import period_options, read_topic
 from ticketloom.sources.tables import stream_table, table_path
+from ticketloom.streaming.progress import ProgressLog
 from ticketloom.streaming.sessions import CustomerSessions
 
 CONNECTOR_SCHEMA = (
@@ -69,6 +72,12 @@ def test_the_main_command_subscribes_from_the_earliest_offset(spark, command, en
     assert spark.read.json(str(tmp_path / "out" / "json")).first().support_team == "TechSupport_Tier2"
 
 
+def test_batches_are_bounded_unless_the_caller_sets_a_limit(spark):
+    assert with_file_limit(spark, {}).keys() == {"maxBytesPerTrigger"}
+    assert with_file_limit(spark, {"maxfilespertrigger": 2}) == {"maxfilespertrigger": 2}
+    assert with_message_limit(spark, {"minPartitions": 9}).keys() == {"minPartitions", "maxOffsetsPerTrigger"}
+
+
 def test_a_period_of_the_topic_is_read_as_messages(spark):
     session = Mock()
     session.read.load.return_value = spark.createDataFrame([], CONNECTOR_SCHEMA)
@@ -94,7 +103,15 @@ def test_publishing_sends_bytes_and_waits_for_all_replicas(command, environment,
 
 @pytest.mark.parametrize(
     ("arguments", "expected"),
-    [("enrich", True), ("enrich --data d", False), ("produce", True), ("produce --to-folder d", False)],
+    [
+        ("enrich", True),
+        ("enrich --data d", False),
+        ("enrich --from-folder d", False),
+        ("intake d", False),
+        ("produce", True),
+        ("produce --to-folder d", False),
+        ("replay 2026-04-06 2026-04-13 d", True),
+    ],
 )
 def test_the_connector_is_fetched_only_for_commands_that_use_a_broker(arguments, expected):
     args = build_parser().parse_args(arguments.split())
@@ -117,6 +134,41 @@ def test_the_producer_emits_valid_tickets_until_it_is_interrupted(spark, command
     assert all(row.reject_reason is None and row.key.decode() == row.ticket_id for row in records)
 
 
+def test_a_consumer_follows_a_producer_through_a_folder(spark, command, environment, tmp_path):
+    topic, exported = tmp_path / "topic", tmp_path / "exported"
+    for seed in (1, 2):
+        command("produce", "--rows", 30, "--seed", seed, "--to-folder", topic)
+        command("quarantine", "--from-folder", topic, "--catch-up")
+    command("results", "quarantine", "--output", exported)
+
+    stored = spark.read.parquet(str(exported)).collect()
+    assert len(stored) == len({(row.msg_partition, row.msg_offset) for row in stored}) == 60
+    assert all(row.reject_reason is None and row.support_team for row in stored)
+
+
+def test_results_are_read_from_whichever_files_the_main_job_wrote(command, environment, tmp_path, capsys):
+    with pytest.raises(FileNotFoundError):
+        command("results", "enrich")
+    add_file(tmp_path, "ticket_messages", [message(0, ticket())])
+    command("enrich", "--data", tmp_path, "--sinks", "parquet", "--catch-up")
+    command("results", "enrich")
+    assert "TechSupport_Tier2" in capsys.readouterr().out
+
+
+def test_every_batch_is_logged(spark, command, environment, tmp_path, caplog):
+    add_file(tmp_path, "ticket_messages", [message(offset, ticket()) for offset in range(3)])
+    caplog.set_level(logging.INFO, "ticketloom")
+    spark.streams.addListener(listener := ProgressLog())
+    try:
+        command("enrich", "--data", tmp_path, "--sinks", "json", "--catch-up")
+        deadline = time.monotonic() + 30
+        while "stopped" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(listener)
+    assert "batch 0: read 3 rows" in caplog.text
+
+
 def test_other_streaming_jobs_get_a_folder_of_their_own(spark, command, environment, tmp_path):
     add_file(tmp_path, "ticket_messages", [message(0, ticket())])
     command("sessions", "--data", tmp_path, "--catch-up")
@@ -146,6 +198,21 @@ def test_batch_commands_build_on_each_other(spark, command, awkward_data, tmp_pa
     assert "n_topic_only" in capsys.readouterr().out
 
 
+def test_commands_read_only_the_current_version_of_a_table(spark, command, tmp_path, capsys):
+    export, table = tmp_path / "export.jsonl", tmp_path / "table"
+    for priority in ("LOW", "HIGH"):
+        export.write_text(json.dumps(ticket(priority=priority)))
+        command("load", export, table)
+
+    command("store", table, tmp_path / "daily")
+    command("table", tmp_path / "daily", "--output", tmp_path / "plain")
+    plain = spark.read.parquet(str(tmp_path / "plain"))
+    assert_same_rows(plain.select("priority", "created_date"), [("HIGH", MONDAY.date())])
+
+    command("superseded", table)
+    assert capsys.readouterr().out.split() == [str(table / "version=0")]
+
+
 def test_a_query_takes_its_own_parameters(spark, command, tmp_path):
     add_file(tmp_path, "tickets", [ticket()])
     command("query", "team_due_queue", tmp_path, "--moment", "2026-03-04T08:00", "--output", tmp_path / "queue")

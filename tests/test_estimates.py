@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date
 from math import ceil
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import MONDAY, assert_same_rows, frame, message, rows_of, run_sql, ticket
@@ -25,11 +26,11 @@ def exact(data_dir, select):
     return run_sql(data_dir, with_shared_relations(select))[1]
 
 
+@pytest.mark.side_by_side
 def test_rolling_customers_are_close_to_the_exact_numbers(spark, any_data):
     customers = defaultdict(list)
-    for team, day, customer in exact(data_dir=any_data, select=(
-        "SELECT support_team, created_date, customer_id FROM timed_tickets WHERE customer_id IS NOT NULL"
-    )):
+    select = "SELECT support_team, created_date, customer_id FROM timed_tickets WHERE customer_id IS NOT NULL"
+    for team, day, customer in exact(any_data, select):
         customers[team, day.toordinal()].append(customer)
 
     rows = approx_rolling_customers(spark, any_data).collect()
@@ -52,6 +53,7 @@ def test_sketches_of_separate_loads_merge_and_answer_any_range_of_days(spark):
     assert sketches.customers_between(merged, date(2026, 1, 1), date(2026, 3, 1)).isEmpty()
 
 
+@pytest.mark.side_by_side
 def test_delay_quantiles_are_real_delays_near_the_right_position(spark, any_data):
     select = """SELECT msg_timestamp::DATE, list_sort(list(epoch_us(msg_timestamp) - epoch_us(created_time)))
         FROM message_facts WHERE created_time IS NOT NULL GROUP BY 1"""
@@ -84,6 +86,7 @@ def test_delay_quantiles_hold_for_a_large_day_and_a_clock_that_is_centuries_off(
         assert abs(position - quantile * size) <= 0.002 * size
 
 
+@pytest.mark.side_by_side
 def test_the_sample_has_a_fair_fiftieth_of_each_group(spark, any_data):
     groups = defaultdict(list)
     select = f"SELECT DISTINCT {', '.join(TICKET_FIELDS)}, support_team FROM ticket_facts WHERE reject_reason IS NULL"
@@ -109,4 +112,5 @@ def test_the_sample_depends_on_the_seed_but_not_on_order_or_repeats(spark, awkwa
 
 def test_large_and_null_strata_get_their_exact_quota(spark):
     rows = spark.range(100_003).withColumn("stratum", F.when(F.col("id") >= 2, "large"))
-    assert_same_rows(stratified_sample(rows, ["stratum"], 7, 0).groupBy("stratum").count(), [(None, 1), ("large", 14_286)])
+    sample = stratified_sample(rows, ["stratum"], one_in=7, seed=0)
+    assert_same_rows(sample.groupBy("stratum").count(), [(None, 1), ("large", 14_286)])

@@ -31,6 +31,7 @@ def before_cutoff(tickets):
     ("query", "label", "classes", "min_accuracy"),
     [(predict_request_type, "request_type", REQUEST_TYPES, 0.85), (predict_priority, "priority", PRIORITIES, 0.6)],
 )
+@pytest.mark.side_by_side
 def test_labels_are_suggested_for_every_ticket_not_learned_from(spark, any_data, query, label, classes, min_accuracy):
     predicted = query(spark, any_data)
     held_out = f"""SELECT DISTINCT {", ".join(TICKET_FIELDS)} FROM timed_tickets WHERE request <> ''
@@ -56,6 +57,7 @@ def test_classes_without_examples_and_later_labels_do_not_confuse_the_suggestion
     assert_same_rows(priorities, [("URGENT", 2)] * 6)
 
 
+@pytest.mark.side_by_side
 def test_the_forecast_covers_every_team_and_day_and_beats_a_flat_one(spark, any_data):
     forecast = forecast_team_volume(spark, any_data)
     counted = f"""SELECT support_team, forecast_date,
@@ -82,6 +84,7 @@ def test_a_short_history_is_not_padded_with_empty_weeks(spark):
     assert_same_rows(forecast.select("forecast_date", "forecast_rows"), [(date(2026, 3, 9), 4.0)])
 
 
+@pytest.mark.side_by_side
 def test_return_scores_rank_returning_customers_higher(spark, any_data):
     scored = predict_customer_return(spark, any_data)
     known = """SELECT customer_id, count(*) FILTER (created_date < DATE '2026-04-13') AS n_before,
@@ -114,6 +117,7 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, sample_data)
 
 
 @pytest.mark.parametrize("customers", [0, 1, 6])
+@pytest.mark.side_by_side
 def test_equal_mixes_share_a_segment_however_few_there_are(spark, customers):
     tickets = frame(spark, [ticket(customer_id=f"CUST-{number}") for number in range(customers)] * 5)
     assert_same_rows(segment_customers(tickets).select("segment_id", "centre_distance"), [(0, 0.0)] * customers)

@@ -27,6 +27,7 @@ def topic(spark, tmp_path):
 
 
 @pytest.mark.parametrize("query", [stream_enrich_to_json, stream_enrich_to_parquet])
+@pytest.mark.side_by_side
 def test_every_message_is_stored_enriched(spark, any_data, query):
     stored = query(spark, any_data)
     assert tuple(stored.columns) == ENRICHED_FIELDS

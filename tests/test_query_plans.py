@@ -67,6 +67,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_data, name):
 @pytest.mark.parametrize(
     "name", ["route_by_rule_table", "merge_ticket_files", "customer_concentration", "ticket_threads", "team_due_queue"]
 )
+@pytest.mark.side_by_side
 def test_results_hold_when_nothing_is_small_enough_to_broadcast_or_coalesce(spark, awkward_data, name):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,12 +1,14 @@
 """Decoding, encoding and validating payloads. The corrupted payloads here are made up for the tests."""
 
 import json
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, frame, message, ticket
 from ticketloom import decode, encode, validate
+from ticketloom.functions.columns import digest
 from ticketloom.model import TICKET_FIELDS
 from ticketloom.operators.quality import schema_drift
 from ticketloom.operators.validation import repair, screen
@@ -71,6 +73,12 @@ def test_decoding_undoes_encoding(spark, rows):
     assert_same_rows(decode(encode(tickets), "value").select(*TICKET_FIELDS), tickets)
 
 
+def test_digests_tell_apart_null_empty_and_shifted_texts(spark):
+    texts = [None, "", "-1", "0", "a", "a:", ":a", "1:a", "a:1:a"]
+    pairs = spark.createDataFrame(list(product(texts, repeat=2)), "first string, second string")
+    assert pairs.select(digest("first", "second")).distinct().count() == len(texts) ** 2
+
+
 def test_published_records_are_keyed_by_id_and_spell_out_all_six_fields(spark, awkward_data):
     published = publish_tickets(spark, awkward_data)
     assert_same_rows(published.select(*TICKET_FIELDS), read_table(spark, awkward_data, "tickets"))
@@ -109,9 +117,10 @@ def test_drift_report_reads_the_same_lenient_json_as_decoding(spark):
         b'{"a": "12", "b": 12, "c": "[", "d": "null", "e": "", "\\u00e9 ": -1.5e3}',
         b'{"a": 1, "f": {"n": 1, "n": 2}, "a": null} it\'s "the tail',
         b"{'g': 'say \"no\"', 'h': false, 'i': ['\\\\']}",
+        b'{"\\"q\\" \\u0022 it\'s": true}',
         *NOT_OBJECTS,
     ]
     types = dict(b="number", c="string", d="string", e="string", f="object", g="string", h="boolean", i="array")
-    expected = [("a", "string"), ("a", "null"), ("é ", "number"), *types.items()]
+    expected = [("a", "string"), ("a", "null"), ("é ", "number"), ('"q" " it\'s', "boolean"), *types.items()]
     report = schema_drift(messages_of(spark, payloads))
     assert_same_rows(report.select("field_name", "json_type", "n_messages"), [(*pair, 1) for pair in expected])

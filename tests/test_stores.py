@@ -1,7 +1,8 @@
-"""Append stores, versioned tables and the shared folder."""
+"""Append stores, split stores, versioned tables and the shared folder."""
 
 from datetime import date
 from pathlib import Path
+from shutil import copytree
 from unittest.mock import Mock
 
 import pytest
@@ -9,8 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files
-from ticketloom.sinks.stores import AppendStore, VersionedTable
-from ticketloom.workspace import materialize, shared_folder
+from ticketloom.sinks.folders import Folder
+from ticketloom.sinks.stores import AppendStore, SplitStore
+from ticketloom.sinks.versioned import VersionedTable
+from ticketloom.workspace import materialize, scratch_space, shared_folder
 
 SCHEMA = "n bigint, day date"
 FIRST, SECOND = date(2026, 3, 1), date(2026, 3, 2)
@@ -39,6 +42,16 @@ def test_a_batch_is_appended_once(spark, tmp_path, rows):
     assert spark.read.parquet(str(tmp_path)).count() == 2
 
 
+def test_a_split_batch_is_appended_once_to_each_of_its_parts(spark, tmp_path, rows):
+    store = SplitStore(spark, tmp_path, SCHEMA, by="day")
+    assert store.read().isEmpty()
+    assert store.append(rows((1, FIRST)), 0) == {str(FIRST)}
+    for _ in range(2):
+        assert store.append(rows((2, FIRST), (3, SECOND)), 1) == store.parts() == {str(FIRST), str(SECOND)}
+    assert_same_rows(store.read(), [(1, FIRST), (2, FIRST), (3, SECOND)])
+    assert_same_rows(store.read([str(SECOND), "2030-01-01"]), [(3, SECOND)])
+
+
 def test_a_version_replaces_only_its_own_partitions(table, rows):
     table.publish(rows((1, FIRST), (2, SECOND), (3, None)))
     table.publish(rows((4, None)), replacing=[str(SECOND)])
@@ -86,6 +99,36 @@ def test_only_replaced_data_of_the_same_run_is_removed(spark, table, rows, tmp_p
     assert_same_rows(restarted.read(), [(5, FIRST), (1, SECOND)])
 
 
+def test_a_table_reads_the_same_without_its_superseded_folders(spark, rows, tmp_path):
+    table = VersionedTable(spark, tmp_path / "table", SCHEMA, partition_by="day")
+    for version in ([(1, FIRST)], [(2, FIRST), (2, SECOND), (2, None)], [(3, FIRST)]):
+        table.publish(rows(*version))
+    table.publish(rows(), replacing=[str(SECOND)])
+
+    unused = {Path(folder.path) for folder in table.superseded()}
+    assert len(unused) == 3
+
+    def unused_in(folder, names):
+        return [name for name in names if Path(folder, name) in unused]
+
+    copytree(tmp_path / "table", tmp_path / "slim", ignore=unused_in)
+    assert_same_rows(VersionedTable.open(spark, tmp_path / "slim").read(), [(3, FIRST), (2, None)])
+
+
+def test_a_folder_without_versions_does_not_open_as_a_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        VersionedTable.open(spark, tmp_path)
+
+
+def test_scratch_space_removes_only_what_was_made_inside_it(spark, rows):
+    (before,) = materialize(rows((1, FIRST)).coalesce(1), "example").inputFiles()
+    with scratch_space(spark):
+        (inside,) = materialize(rows((2, FIRST)).coalesce(1), "example").inputFiles()
+        assert Folder(spark, inside).exists()
+    assert Folder(spark, before).exists()
+    assert not Folder(spark, inside).exists()
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark, rows):
     written = materialize(rows((1, FIRST)), "example")
     assert all(shared_folder(spark).removeprefix("file:") in path for path in written.inputFiles())

@@ -169,7 +169,8 @@ def test_files_that_land_in_a_folder_are_numbered_across_splits_and_loaded_once(
     (landing / "second.jsonl").write_text(lines[0] + "\n")
     job = FileIntake(spark, root).catch_up(stream_exports(spark, str(landing)))
 
-    assert_same_rows(job.read(), [("été 100%+1.jsonl", 300, 1, 1, 1, 297, 171), ("second.jsonl", 1, 0, 0, 0, 1, None)])
+    report = [("été 100%+1.jsonl", 300, 1, 1, 1, 297, 171), ("second.jsonl", 1, 0, 0, 0, 1, None)]
+    assert_same_rows(job.read(), report)
     assert job.tickets.read().count() == 298
     quarantined = job.quarantine.read().drop("file_name")
     assert_same_rows(quarantined, [(171, lines[170], "malformed_json"), (291, lines[290], "unknown_priority")])

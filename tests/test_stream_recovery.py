@@ -1,13 +1,14 @@
 """Streaming results do not depend on batch cuts, the order of messages, restarts or replayed batches."""
 
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
-from shutil import copy
+from shutil import copy, copytree, ignore_patterns
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, assert_same_rows, forget_last_commit, run_sql
+from tests.support import add_file, assert_same_rows, forget_last_commit, message, run_sql, ticket
 from ticketloom.plans.statements import statements, with_shared_relations
 from ticketloom.sinks.folders import Folder
 from ticketloom.sources.tables import read_table, stream_table, table_path
@@ -49,17 +50,38 @@ SOURCES = {FileIntake: "ticket_files", SensorExport: "events"}
 
 
 @pytest.fixture
-def restart(spark, awkward_data, tmp_path):
+def restart(awkward_data):
     """Run a new instance of a job on the same root, over what has arrived in the test's data folder."""
 
-    def run(job_type):
+    def run(spark, job_type, data_dir):
         arguments = [table_path(awkward_data, "sla_rules")] if job_type is DatedSlas else []
-        stream = stream_table(spark, tmp_path, SOURCES.get(job_type, "ticket_messages"), maxFilesPerTrigger=1)
-        return job_type(spark, tmp_path / "job", *arguments).catch_up(stream)
+        stream = stream_table(spark, data_dir, SOURCES.get(job_type, "ticket_messages"), maxFilesPerTrigger=1)
+        return job_type(spark, data_dir / "job", *arguments).catch_up(stream)
 
     return run
 
 
+@pytest.fixture
+def crashing_at_second_output(monkeypatch):
+    """A context in which a job publishes one draft below a folder, and then fails."""
+    moves_below = {}
+    move_to = Folder.move_to
+
+    def move_or_crash(draft, target):
+        if any(next(moves_below[folder]) == 1 for folder in Path(target.path).parents if folder in moves_below):
+            raise OSError("machine lost")
+        move_to(draft, target)
+
+    @contextmanager
+    def crashing(folder):
+        moves_below[folder] = count()
+        yield
+        del moves_below[folder]
+
+    monkeypatch.setattr(Folder, "move_to", move_or_crash)
+    return crashing
+
+
 def assert_expected_result(job, data_dir):
     columns, rows = run_sql(data_dir, EXPECTED[type(job)])
     assert_same_rows(job.read().select(*columns), rows)
@@ -73,21 +95,23 @@ def deliveries(data_dir, target_dir, table):
 
 
 @pytest.mark.parametrize("job_type", EXPECTED)
-def test_shuffled_batches_that_are_each_replayed_after_a_restart(job_type, restart, awkward_data, tmp_path):
+@pytest.mark.side_by_side
+def test_shuffled_batches_that_are_each_replayed_after_a_restart(spark, job_type, restart, awkward_data, tmp_path):
     table = SOURCES.get(job_type, "ticket_messages")
     for _ in deliveries(awkward_data, tmp_path, table):
-        forget_last_commit(restart(job_type).checkpoint)
+        forget_last_commit(restart(spark, job_type, tmp_path).checkpoint)
     add_file(tmp_path, table, [])
-    assert_expected_result(restart(job_type), awkward_data)
+    assert_expected_result(restart(spark, job_type, tmp_path), awkward_data)
 
 
 @pytest.mark.parametrize("job_type", [CustomerSessions, UrgentSurges, Escalations, ExpiryNotices, LatestTickets])
+@pytest.mark.side_by_side
 def test_batches_in_order_of_arrival_cut_at_midnight(spark, job_type, restart, awkward_data, tmp_path):
     messages = [row.asDict() for row in read_table(spark, awkward_data, "ticket_messages").collect()]
     for week in sorted({row["msg_timestamp"].isocalendar().week for row in messages}):
         arrivals = [row for row in messages if row["msg_timestamp"].isocalendar().week == week]
         add_file(tmp_path, "ticket_messages", arrivals)
-        job = restart(job_type)
+        job = restart(spark, job_type, tmp_path)
     assert_expected_result(job, awkward_data)
 
 
@@ -95,22 +119,25 @@ def test_batches_in_order_of_arrival_cut_at_midnight(spark, job_type, restart, a
     "job_type",
     [Quarantine, TeamDispatch, HourlyCounts, UrgentSurges, Escalations, ExpiryNotices, FileIntake, SensorExport],
 )
-def test_a_crash_between_the_outputs_of_one_batch(job_type, restart, awkward_data, tmp_path, monkeypatch):
-    move_to = Folder.move_to
-
-    def crashing_after_one_move():
-        moves = count()
-
-        def move_or_crash(folder, target):
-            if next(moves) == 1:
-                raise OSError("machine lost")
-            move_to(folder, target)
-
-        return move_or_crash
-
+@pytest.mark.side_by_side
+def test_a_crash_between_the_outputs_of_one_batch(
+    spark, job_type, restart, crashing_at_second_output, awkward_data, tmp_path
+):
     for _ in deliveries(awkward_data, tmp_path, SOURCES.get(job_type, "ticket_messages")):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="machine lost"):
-            patch.setattr(Folder, "move_to", crashing_after_one_move())
-            restart(job_type)
-        job = restart(job_type)
+        with crashing_at_second_output(tmp_path), pytest.raises(StreamingQueryException, match="machine lost"):
+            restart(spark, job_type, tmp_path)
+        job = restart(spark, job_type, tmp_path)
     assert_expected_result(job, awkward_data)
+
+
+@pytest.mark.parametrize("job_type", [Enrichment, Quarantine, TeamDispatch, DistinctTickets, DailyCounts])
+@pytest.mark.side_by_side
+def test_stored_results_without_their_checkpoint_stop_the_job_instead_of_losing_messages(
+    spark, job_type, restart, tmp_path
+):
+    for data_dir in (tmp_path / "old", tmp_path / "restored"):
+        add_file(data_dir, "ticket_messages", [message(0, ticket())])
+    root = restart(spark, job_type, tmp_path / "old").root
+    copytree(root, tmp_path / "restored" / "job", ignore=ignore_patterns("_checkpoint"))
+    with pytest.raises(FileExistsError, match="checkpoint"):
+        restart(spark, job_type, tmp_path / "restored")

@@ -38,7 +38,7 @@ def report(random, number, subject, at, customer=None):
 @pytest.fixture(scope="module")
 def background():
     random = Random(0)
-    return [report(random, number, random.choice(list(FAMILY_OF)), MONDAY + 7 * number * MINUTE) for number in range(2000)]
+    return [report(random, n, random.choice(list(FAMILY_OF)), MONDAY + 7 * n * MINUTE) for n in range(2000)]
 
 
 def test_clauses_ignore_case_accents_numbers_and_ids(spark):
@@ -78,11 +78,13 @@ def test_a_single_subject_makes_a_single_topic(spark):
     assert_same_rows(topics.select("topic_id", "top_terms", "n_rows"), [(1, "badge, plus, repond", 2), (None, None, 1)])
 
 
+@pytest.mark.side_by_side
 def test_topics_account_for_every_ticket(spark, any_data):
     topics = request_topics(spark, any_data).collect()
     assert sum(row.n_rows for row in topics) == read_table(spark, any_data, "tickets").count()
 
 
+@pytest.mark.side_by_side
 def test_incidents_are_short_and_shared(spark, any_data):
     for row in shared_incidents(spark, any_data).collect():
         assert row.ended_at - row.started_at < DAY

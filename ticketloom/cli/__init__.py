@@ -3,12 +3,15 @@
 KAFKA_BOOTSTRAP_SERVERS and KAFKA_TOPIC name the ticket topic, and OUTPUT_PATH the root of the streaming jobs.
 """
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from ticketloom.cli import batch, queries, streams
+from ticketloom.cli import batch, consumers, producers, reading
 from ticketloom.cli.arguments import key_value
 from ticketloom.session import build_session
+from ticketloom.streaming.progress import ProgressLog
+from ticketloom.workspace import scratch_space
 
 
 def build_parser() -> ArgumentParser:
@@ -18,7 +21,7 @@ def build_parser() -> ArgumentParser:
         "--conf", type=key_value, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for group in (streams, batch, queries):
+    for group in (producers, consumers, batch, reading):
         group.register(commands)
     return parser
 
@@ -26,6 +29,9 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own. A failure is raised, so the process exits with an error."""
     args = build_parser().parse_args(argv)
-    name = f"ticketloom {args.command}"
-    with build_session(name, kafka=args.needs_broker(args), conf=dict(args.conf)) as spark:
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("ticketloom").setLevel(logging.INFO)
+    session = build_session(f"ticketloom {args.command}", kafka=args.needs_broker(args), conf=dict(args.conf))
+    with session as spark, scratch_space(spark):
+        spark.streams.addListener(ProgressLog())
         args.run(spark, args)

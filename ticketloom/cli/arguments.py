@@ -4,7 +4,7 @@ import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from threading import Event
 from typing import Protocol
 
@@ -19,25 +19,15 @@ class Commands(Protocol):
 
 
 def add_command(
-    commands: Commands,
-    name: str,
-    run: Callable[[SparkSession, Namespace], None],
-    described_by: object = None,
-    needs_broker: Callable[[Namespace], bool] = lambda args: False,
+    commands: Commands, name: str, run: Callable[[SparkSession, Namespace], None], described_by: object = None
 ) -> ArgumentParser:
     """Add a command whose help is the docstring of `described_by`, or else of `run`."""
     description = (described_by or run).__doc__
     parser = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
-    parser.set_defaults(run=run, needs_broker=needs_broker)
+    parser.set_defaults(run=run, needs_broker=lambda args: False)
     return parser
 
 
-def add_topic_arguments(parser: ArgumentParser) -> None:
-    """Add the arguments that say where a command's messages come from."""
-    parser.add_argument("--data", metavar="FOLDER", help="read the table of this data folder instead of Kafka")
-    add_connector_options(parser)
-
-
 def add_connector_options(parser: ArgumentParser) -> None:
     """Add `--option`, whose pairs go to the Spark source or sink as they are."""
     parser.add_argument(
@@ -62,6 +52,11 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def hours(text: str) -> timedelta:
+    """Parse a number of hours."""
+    return timedelta(hours=float(text))
+
+
 @contextmanager
 def stop_on_signal() -> Iterator[Event]:
     """An event that Ctrl-C or SIGTERM sets, so that queries are stopped in order instead of mid-call."""

@@ -3,20 +3,20 @@
 from argparse import Namespace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from ticketloom.cli.arguments import Commands, add_command, add_topic_arguments, instant
+from ticketloom.cli.arguments import Commands, add_command, instant
+from ticketloom.cli.topic import add_topic_arguments, message_table
 from ticketloom.jobs.cleaning import CheckedTickets
 from ticketloom.jobs.daily_store import DailyStore
 from ticketloom.jobs.loading import load_exports, merge_exports
 from ticketloom.jobs.reconciliation import reconcile
 from ticketloom.jobs.replay import Replay
 from ticketloom.model import ENRICHED_SCHEMA
-from ticketloom.settings import Settings
 from ticketloom.sinks.files import FileSink
 from ticketloom.sources.exports import read_export_lines
-from ticketloom.sources.kafka import period_options, read_topic
-from ticketloom.sources.tables import SCHEMAS, read_table
+from ticketloom.sources.kafka import period_options
+from ticketloom.sources.tables import read_table, read_tickets
 
 _DAYS_SHOWN = 31
 
@@ -53,28 +53,18 @@ def register(commands: Commands) -> None:
     parser.add_argument("last_day", type=date.fromisoformat)
     parser.add_argument("rules", help="the data folder that holds routing_rules and sla_rules")
 
-    parser = add_command(commands, "replay", _replay, needs_broker=lambda args: args.data is None)
+    parser = add_command(commands, "replay", _replay)
     parser.add_argument("start", type=instant, help="inclusive")
     parser.add_argument("end", type=instant, help="exclusive")
     parser.add_argument("output", help="a folder apart from those of the live jobs")
     add_topic_arguments(parser)
 
-    parser = add_command(commands, "reconcile", _reconcile, needs_broker=lambda args: args.data is None)
+    parser = add_command(commands, "reconcile", _reconcile)
     parser.add_argument("tickets", help="the Parquet table of tickets")
     parser.add_argument("output", help="the folder for the tickets that only the topic holds")
     add_topic_arguments(parser)
 
 
-def _tickets(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(SCHEMAS["tickets"]).parquet(args.tickets)
-
-
-def _messages(spark: SparkSession, args: Namespace, **kafka_options: str) -> DataFrame:
-    if args.data:
-        return read_table(spark, args.data, "ticket_messages")
-    return read_topic(spark, Settings.from_environment(), **kafka_options | dict(args.option))
-
-
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Enrich the tickets of JSON Lines exports and write them as a table."""
     load_exports(spark, args.exports, args.table)
@@ -82,13 +72,13 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Add the missing tickets of export files to a table and apply their corrections."""
-    merged = merge_exports(_tickets(spark, args), read_export_lines(spark, args.exports), args.table)
+    merged = merge_exports(read_tickets(spark, args.tickets), read_export_lines(spark, args.exports), args.table)
     merged.groupBy("merge_action").count().show()
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Split a ticket table into a clean store and a quarantine."""
-    CheckedTickets(spark, args.store).load(_tickets(spark, args))
+    CheckedTickets(spark, args.store).load(read_tickets(spark, args.tickets))
 
 
 def _recover(spark: SparkSession, args: Namespace) -> None:
@@ -98,7 +88,7 @@ def _recover(spark: SparkSession, args: Namespace) -> None:
 
 def _store(spark: SparkSession, args: Namespace) -> None:
     """Enrich a ticket table and store it by day of creation."""
-    DailyStore(spark, args.store).load(_tickets(spark, args))
+    DailyStore(spark, args.store).load(read_tickets(spark, args.tickets))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -114,11 +104,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Decode, enrich and store a stretch of the topic again."""
-    messages = _messages(spark, args, **period_options(args.start, args.end))
+    messages = message_table(spark, args, **period_options(args.start, args.end))
     Replay(spark, args.output).run(messages, args.start, args.end)
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Compare the topic with a ticket table, print the latest days and store what the table lacks."""
-    days = reconcile(_messages(spark, args), _tickets(spark, args), args.output)
+    days = reconcile(message_table(spark, args), read_tickets(spark, args.tickets), args.output)
     days.orderBy("created_date", ascending=False).show(_DAYS_SHOWN)

@@ -57,9 +57,14 @@ def share_within(value: Column | str, *keys: str) -> Column:
     return F.try_divide(as_column(value), F.sum(value).over(Window.partitionBy(*keys)))
 
 
-def digest(*columns: str) -> Column:
-    """A 32-byte SHA-256 stand-in for the columns' values, which tells null from empty text."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"timestampFormat": "yyyyMMddHHmmssSSSSSSX"}), 256))
+def digest(*columns: Column | str) -> Column:
+    """A 32-byte SHA-256 stand-in for some texts, numbers or dates.
+
+    Each value goes in after its length, so null differs from empty text and ("ab", "c") from ("a", "bc").
+    """
+    texts = [as_column(column).cast("string") for column in columns]
+    pieces = (piece for text in texts for piece in (F.ifnull(F.octet_length(text), F.lit(-1)), text))
+    return F.unhex(F.sha2(F.concat_ws(":", *pieces), 256))
 
 
 def is_urgent() -> Column:

@@ -15,13 +15,9 @@ from ticketloom.model import Lookup
 _UNPARSED = "_unparsed"
 _PARSER_OPTIONS = {"allowNonNumericNumbers": "false"}
 
-# A string literal in either kind of quotes, as its opening quote and the rest. The closing quote is optional
-# so that a truncated payload is scanned only once.
-_STRING_LITERAL = r"""(")((?:[^"\\]++|\\.)*+"?)|(')((?:[^'\\]++|\\.)*+'?)"""
-_STRING_MARK = "s"
-_TYPE_BY_FIRST_CHARACTER = Lookup(
-    {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"},
-    default="number",
+# What `value_initials` gives for each type of value.
+_TYPE_BY_INITIAL = Lookup(
+    {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}, default="number"
 )
 
 
@@ -37,28 +33,32 @@ def if_complete(parsed: Column) -> Column:
     return F.when(parsed[_UNPARSED].isNull(), parsed)
 
 
-def parse_members(payload: Column | str) -> Column:
-    """All top-level members of a payload, as a map for `member_types`.
+def member_keys(payload: Column | str) -> Column:
+    """The top-level keys of a payload in order, repeated ones included."""
+    return F.map_keys(_members(as_column(payload).cast("string")))
 
-    Spark reads 12 and "12" as the same text, so every string literal gets a leading mark before the parse.
+
+def value_initials(payload: Column | str) -> Column:
+    """For each of `member_keys`, one character that tells the type of its value.
+
+    Spark reads 12 and "12" as the same text. So a space is put after every quote before the parse: between
+    tokens it means nothing, and it makes every string, and nothing else, start with a space.
     """
-    marked = F.regexp_replace(as_column(payload).cast("string"), _STRING_LITERAL, f"$1$3{_STRING_MARK}$2$4")
-    return F.from_json(marked, "map<string, string>", _PARSER_OPTIONS)
-
-
-def member_types(members: Column) -> Column:
-    """An array of (field_name, json_type) with one entry for each different key of `parse_members`."""
-    keys, entries = F.map_keys(members), F.map_entries(members)
-    last_of_each = F.filter(
-        entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])
-    )
-    unique = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_of_each)
-
-    def describe(entry: Column) -> Column:
-        first_character = F.substring(F.coalesce(entry["value"], F.lit("null")), 1, 1)
-        return F.struct(
-            F.substr(entry["key"], F.lit(len(_STRING_MARK) + 1)).alias("field_name"),
-            look_up(_TYPE_BY_FIRST_CHARACTER, first_character).alias("json_type"),
-        )
-
-    return F.transform(unique, describe)
+    text = as_column(payload).cast("string")
+    for quote in ('"', "'"):
+        text = F.replace(text, F.lit(quote), F.lit(f"{quote} "))
+    return F.transform(F.map_values(_members(text)), lambda value: F.substring(F.ifnull(value, F.lit("null")), 1, 1))
+
+
+def member_types(keys: Column, initials: Column) -> Column:
+    """An array of (field_name, json_type) with one entry for each different key, going by its last value."""
+
+    def describe(key: Column) -> Column:
+        last_initial = F.element_at(initials, -F.array_position(F.reverse(keys), key).cast("int"))
+        return F.struct(key.alias("field_name"), look_up(_TYPE_BY_INITIAL, last_initial).alias("json_type"))
+
+    return F.transform(F.array_distinct(keys), describe)
+
+
+def _members(text: Column) -> Column:
+    return F.from_json(text, "map<string, string>", _PARSER_OPTIONS)

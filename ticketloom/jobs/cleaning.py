@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticketloom.model import ROUTED_SCHEMA
 from ticketloom.operators.enrichment import route
 from ticketloom.operators.validation import repair, validate
-from ticketloom.sinks.stores import VersionedTable
+from ticketloom.sinks.versioned import VersionedTable
 
 
 class CheckedTickets:

@@ -12,10 +12,7 @@ from ticketloom.operators.enrichment import enrich, stamp, with_created_time
 from ticketloom.operators.rules import SLA_RULES, TEAM_RULES, apply_rules
 from ticketloom.sinks.files import FileSink
 from ticketloom.sinks.folders import Folder
-from ticketloom.sinks.stores import VersionedTable
-
-# The hidden folder in which a version lists the JSON files that it took in.
-_SOURCES = "_sources"
+from ticketloom.sinks.versioned import NOTES, VersionedTable
 
 
 class DailyStore:
@@ -47,29 +44,28 @@ class DailyStore:
         those days before plus the lines of the new files, and it records these files in the same step. The
         source is only read, so its job can go on running.
         """
-        spark = self.table.spark
         taken = self._compacted_file_names()
-        paths = [unquote(uri) for uri in source.read().inputFiles() if uri.rsplit("/", 1)[1] not in taken]
-        if not paths:
-            return
+        paths = [unquote(uri) for uri in source.read().inputFiles() if uri.rpartition("/")[2] not in taken]
+        if paths:
+            tickets = with_created_time(self.table.spark.read.json(paths, source.schema))
+            self.table.merge(tickets, finish=lambda draft: self._note_files_and_check(draft, paths))
 
-        def record_and_check(draft: Folder) -> None:
-            lines = spark.read.text(paths).groupBy(F.col("_metadata.file_name")).agg(F.count("*").alias("n_lines"))
-            lines.write.parquet((draft / _SOURCES).path)
-            added = self._read_sources([draft / _SOURCES]).agg(F.zeroifnull(F.sum("n_lines"))).first()[0]
-            expected = added + self.table.read(self.table.partitions_in(draft)).count()
-            found = spark.read.schema(self.table.schema).parquet(draft.path).count()
-            if found != expected:
-                raise RuntimeError(f"Compacting {source.path} gave {found} rows instead of {expected}.")
+    def _note_files_and_check(self, draft: Folder, paths: list[str]) -> None:
+        spark = self.table.spark
+        files = spark.read.text(paths).groupBy(F.col("_metadata.file_name")).agg(F.count("*").alias("n_lines"))
+        files.write.parquet((draft / NOTES).path)
 
-        self.table.merge(with_created_time(spark.read.json(paths, source.schema)), finish=record_and_check)
+        added = self._noted_files([draft / NOTES]).agg(F.zeroifnull(F.sum("n_lines"))).first()[0]
+        expected = added + self.table.read(self.table.partitions_in(draft)).count()
+        found = spark.read.schema(self.table.schema).parquet(draft.path).count()
+        if found != expected:
+            raise RuntimeError(f"Compacting into {self.table.folder.path} gave {found} rows instead of {expected}.")
 
     def _compacted_file_names(self) -> set[str]:
         """Like Spark's own list of a source's files, this is one name per file and none of their data."""
-        records = (self.table.version_folder(version) / _SOURCES for version in self.table.versions())
-        present = [folder for folder in records if folder.exists()]
-        return {row.file_name for row in self._read_sources(present).collect()} if present else set()
+        notes = self.table.notes()
+        return {row.file_name for row in self._noted_files(notes).collect()} if notes else set()
 
-    def _read_sources(self, folders: list[Folder]) -> DataFrame:
+    def _noted_files(self, notes: list[Folder]) -> DataFrame:
         reader = self.table.spark.read.schema("file_name string, n_lines bigint")
-        return reader.parquet(*(f"{folder.path}/*.parquet" for folder in folders))
+        return reader.parquet(*(f"{folder.path}/*.parquet" for folder in notes))

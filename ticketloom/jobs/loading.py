@@ -7,7 +7,7 @@ from ticketloom.model import ENRICHED_SCHEMA, TICKET_SCHEMA
 from ticketloom.operators.enrichment import enrich
 from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.validation import accepted, screen
-from ticketloom.sinks.stores import VersionedTable
+from ticketloom.sinks.versioned import VersionedTable
 from ticketloom.sources.exports import read_exports
 from ticketloom.workspace import materialize
 

@@ -7,7 +7,7 @@ from ticketloom.functions.columns import digest
 from ticketloom.model import TICKET_FIELDS, TICKET_SCHEMA
 from ticketloom.operators.enrichment import with_created_time
 from ticketloom.operators.records import decode
-from ticketloom.sinks.stores import VersionedTable
+from ticketloom.sinks.versioned import VersionedTable
 from ticketloom.workspace import materialize
 
 

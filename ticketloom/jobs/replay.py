@@ -9,7 +9,7 @@ from ticketloom.model import ENRICHED_SCHEMA, POSITION_SCHEMA
 from ticketloom.operators.enrichment import enrich
 from ticketloom.operators.records import decode
 from ticketloom.sinks.folders import Folder
-from ticketloom.sinks.stores import VersionedTable
+from ticketloom.sinks.versioned import VersionedTable
 
 
 def offset_ranges(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:

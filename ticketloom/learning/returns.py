@@ -66,7 +66,7 @@ def _learn(examples: DataFrame) -> tuple[float, list[float]]:
         .count()
         .repartition(1)
         .sortWithinPartitions(*idle.columns)
-        .select(array_to_vector("past_activity").alias("features"), F.col("past_return").cast("int").alias("label"), "count")
+        .withColumns({"features": array_to_vector("past_activity"), "label": F.col("past_return").cast("int")})
     )
     model = LogisticRegression(weightCol="count", regParam=0.01, maxIter=25, tol=1e-4).fit(cells)
     return model.intercept, model.coefficients.toArray().tolist()

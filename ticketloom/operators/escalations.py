@@ -33,7 +33,7 @@ def find_escalations(tickets: DataFrame, within: timedelta) -> DataFrame:
     lower = F.slice("_last_seen", 1, (F.array_position(priorities, F.col("priority")) - 1).cast("int"))
     latest = F.array_max(F.transform(lower, lambda seen, rank: F.struct(seen.alias("time"), rank.alias("rank"))))
     return (
-        join_skewed(tickets, history, [*keys, "created_time"])
+        join_skewed(tickets.where(F.col("priority") != PRIORITIES[0]), history, [*keys, "created_time"])
         .withColumns({"earlier_time": F.array_max(lower), "earlier_priority": priorities[latest["rank"]]})
         .where(F.col("earlier_time") >= shift(time, -within))
         .drop("_last_seen")

@@ -25,13 +25,12 @@ def find_incidents(
         with_subject(with_created_time(distinct))
         .dropna(subset=["subject", "created_time"])
         .select("subject", "ticket_id", "customer_id", "created_at", "created_time")
-        .distinct()
         .withColumn("hour", period_number("created_time", HOUR)),
         "fault-reports",
     )
     run = ["subject", "first_hour"]
     hours = materialize(_surprising_hours(_hourly_reports(reports), min_ratio, min_surprise), "incident-hours")
-    members = join_skewed(reports, hours, ["subject", "hour"])
+    members = join_skewed(reports, hours, ["subject", "hour"]).distinct()
     incidents = members.groupBy(*run).agg(
         F.min("created_time").alias("started_at"),
         F.max("created_time").alias("ended_at"),
@@ -75,10 +74,11 @@ def _surprising_hours(hourly: DataFrame, min_ratio: float, min_surprise: float)
     """Each `subject` and `hour` of a surprising run, with the run's `first_hour`."""
     run = Window.partitionBy("subject", "run_no")
     seen, expected = F.sum("customers").over(run), F.sum("expected").over(run)
+    surprise = seen * F.ln(seen / expected) - seen + expected
     return (
         hourly.where(F.col("customers") >= min_ratio * F.col("expected"))
         .withColumn("run_no", F.col("hour") - F.row_number().over(Window.partitionBy("subject").orderBy("hour")))
-        .withColumns({"first_hour": F.min("hour").over(run), "surprise": seen * F.ln(seen / expected) - seen + expected})
+        .withColumns({"first_hour": F.min("hour").over(run), "surprise": surprise})
         .where(F.col("surprise") >= min_surprise)
         .select("subject", "hour", "first_hour")
     )

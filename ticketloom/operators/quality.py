@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import digest, each_of, first_match, share_within
-from ticketloom.functions.payloads import member_types, parse_members
+from ticketloom.functions.payloads import member_keys, member_types, value_initials
 from ticketloom.functions.text import tidy_code
 from ticketloom.functions.times import utc_date
 from ticketloom.model import PRIORITIES, REQUEST_TYPES, ROUTING, SLA_HOURS, TICKET_FIELDS
@@ -105,16 +105,24 @@ def daily_outcomes(messages: DataFrame) -> DataFrame:
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """Every top-level key and JSON type that senders use, since when, and whether the schema expects it."""
+    """Every top-level key and JSON type that senders use, since when, and whether the schema expects it.
+
+    Payloads come in few layouts, so messages are counted by layout before these are taken apart.
+    """
+    layouts = messages.groupBy(member_keys("msg_value").alias("keys"), value_initials("msg_value").alias("initials"))
     return (
-        messages.select("msg_timestamp", parse_members("msg_value").alias("members"))
-        .select("msg_timestamp", F.inline(member_types(F.col("members"))))
-        .groupBy("field_name", "json_type")
-        .agg(
+        layouts.agg(
             F.count("*").alias("n_messages"),
             F.min("msg_timestamp").alias("first_arrival"),
             F.max("msg_timestamp").alias("last_arrival"),
         )
+        .select("*", F.inline(member_types(F.col("keys"), F.col("initials"))))
+        .groupBy("field_name", "json_type")
+        .agg(
+            F.sum("n_messages").alias("n_messages"),
+            F.min("first_arrival").alias("first_arrival"),
+            F.max("last_arrival").alias("last_arrival"),
+        )
         .withColumn("expected", F.col("field_name").isin(*TICKET_FIELDS) & (F.col("json_type") == "string"))
     )
 

@@ -12,31 +12,28 @@ from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.validation import accepted, validate
 from ticketloom.workspace import materialize
 
-# Three hex digits make 4,096 buckets in each stratum.
-_BUCKET_DIGITS = 3
+# The leading 12 bits of a draw make 4,096 buckets in each stratum.
+_BUCKET_BITS = 12
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
     """One in `one_in` of the distinct rows of each stratum, rounded up, with the stratum's `group_size`.
 
-    The rows with the lowest seeded digests are drawn, so neither row order nor repeats matter. A first pass
-    counts the digests by their leading bits, which shows the buckets that a quota reaches. Only the rows of
-    those buckets are then shuffled in full, and each bucket is sorted by itself.
+    The rows with the lowest seeded hashes are drawn, so neither row order nor repeats matter. A first pass
+    counts the rows by the leading bits of their hash, which shows the buckets that a quota reaches. Only the
+    rows of those buckets are then shuffled in full, and each bucket is sorted by itself.
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1.")
     place = [*strata, "_bucket"]
-    draws = (
-        rows.withColumn("_seed", F.lit(seed))
-        .withColumn("_draw", digest("_seed", *rows.columns))
-        .withColumn("_bucket", F.substring(F.hex(F.substring("_draw", 1, 2)), 1, _BUCKET_DIGITS))
-    )
+    draws = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *rows.columns))
+    draws = draws.withColumn("_bucket", F.shiftright("_draw", 64 - _BUCKET_BITS))
     stratum = Window.partitionBy(*strata)
     quota = floor_div(F.col("group_size") + (one_in - 1), one_in)
     in_lower_buckets = F.sum("_size").over(stratum.orderBy("_bucket")) - F.col("_size")
     reached = materialize(
         draws.groupBy(*place)
-        .agg(F.count_distinct("_draw").alias("_size"))
+        .agg(F.count_distinct(digest(*rows.columns)).alias("_size"))
         .withColumn("group_size", F.sum("_size").over(stratum))
         .select(*place, "group_size", (quota - in_lower_buckets).alias("_wanted"))
         .where(F.col("_wanted") > 0),
@@ -45,7 +42,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     return (
         join_skewed(draws, reached, place)
         .distinct()
-        .withColumn("_turn", F.row_number().over(Window.partitionBy(*place).orderBy("_draw")))
+        .withColumn("_turn", F.row_number().over(Window.partitionBy(*place).orderBy("_draw", *rows.columns)))
         .where(F.col("_turn") <= F.col("_wanted"))
         .select(*rows.columns, "group_size")
     )

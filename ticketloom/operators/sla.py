@@ -5,15 +5,16 @@ A ticket has no closing event, so its window runs from its creation, inclusive,
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import floor_div, is_urgent
 from ticketloom.functions.office_hours import OfficeHours
-from ticketloom.functions.times import HOUR, MINUTE, micros, micros_between, period_number, utc_week
+from ticketloom.functions.times import HOUR, MINUTE, micros, micros_between, period_start, shift, utc_week
 from ticketloom.operators.enrichment import on_timeline, route, with_created_time
-from ticketloom.operators.ordering import with_rank, with_running
-from ticketloom.operators.validation import accepted, validate
+from ticketloom.operators.joins import join_skewed
+from ticketloom.operators.ordering import with_rank
+from ticketloom.operators.validation import accepted, screen, validate
 from ticketloom.workspace import materialize
 
 
@@ -29,6 +30,25 @@ def with_office_deadline(tickets: DataFrame, office: OfficeHours = OfficeHours()
     )
 
 
+def lost_in_transit(messages: DataFrame) -> DataFrame:
+    """Per week of arrival and priority, the share of the SLA that valid tickets spent on their way to the topic.
+
+    A ticket's share is held between 0 and 1, so that one wrong clock cannot sway a week's mean.
+    """
+    share = micros_between("created_time", "msg_timestamp") / micros_between("created_time", "due_at")
+    return (
+        on_timeline(accepted(screen(messages)))
+        .withColumn("lost_share", F.least(F.greatest(share, F.lit(0)), F.lit(1)))
+        .groupBy(utc_week("msg_timestamp").alias("arrival_week"), "priority")
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_if(F.col("lost_share") >= 0.5).alias("n_half_lost"),
+            F.count_if(F.col("lost_share") == 1).alias("n_all_lost"),
+            F.avg("lost_share").alias("mean_lost_share"),
+        )
+    )
+
+
 def open_windows_by_hour(tickets: DataFrame) -> DataFrame:
     """At each whole hour: a team's running windows, the urgent ones, and those ending within the hour.
 
@@ -56,33 +76,52 @@ def open_windows_by_hour(tickets: DataFrame) -> DataFrame:
 def weekly_peak_load(tickets: DataFrame) -> DataFrame:
     """Per team and week, the most windows running when a ticket was raised, and when that first happened.
 
-    Each window adds one at its start and takes one away at its end; the load is the running sum.
+    Each window adds one at its start and takes one away at its end; the load is the running sum. Totals by
+    minute show where a peak can lie, so only the steps of those minutes are shuffled and put in order.
     """
+    windows = materialize(on_timeline(tickets).select("support_team", "created_time", "sla_hours"), "sla-windows")
     ends = F.array(
         F.struct(F.col("created_time").alias("instant"), F.lit(1).alias("step")),
-        F.struct(F.col("due_at").alias("instant"), F.lit(-1).alias("step")),
-    )
-    changes = materialize(
-        on_timeline(tickets)
-        .select("support_team", F.inline(ends))
-        .groupBy("support_team", "instant")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("raised")),
-        "load-changes",
+        F.struct(shift("created_time", HOUR, F.col("sla_hours")).alias("instant"), F.lit(-1).alias("step")),
     )
-    minute = period_number("instant", MINUTE)
-    loads = with_running(changes, ["support_team"], "instant", minute, F.sum, {"load_before": "change"})
-    load = F.zeroifnull("load_before") + F.col("change")
+    steps = windows.select("support_team", F.inline(ends)).withColumn("minute", period_start("instant", MINUTE))
+    minutes = materialize(_possible_peak_minutes(steps), "peak-minutes")
+
+    within_minute = Window.partitionBy("support_team", "minute").orderBy("instant")
     return (
-        loads.where(F.col("raised") > 0)
-        .groupBy("support_team", utc_week("instant").alias("week_start"))
+        _add_up_steps(join_skewed(steps, minutes, ["support_team", "minute"]), *minutes.columns, "instant")
+        .withColumn("load", F.col("load_before") + F.sum("change").over(within_minute))
+        .where(F.col("raised") > 0)
+        .groupBy("support_team", "week_start", "n_rows")
         .agg(
-            F.sum("raised").alias("n_rows"),
-            F.max(load).alias("peak_load"),
-            F.min_by("instant", F.struct(-load, "instant")).alias("peak_at"),
+            F.max("load").alias("peak_load"),
+            F.min_by("instant", F.struct(-F.col("load"), "instant")).alias("peak_at"),
         )
     )
 
 
+def _possible_peak_minutes(steps: DataFrame) -> DataFrame:
+    """The minutes that may hold their week's peak, each with the `load_before` it and the week's `n_rows`.
+
+    The last ticket of a minute meets at least the load with which the minute ends. A minute that would stay
+    below the week's highest such load, even if none of its windows closed, cannot hold the peak.
+    """
+    week = Window.partitionBy("support_team", "week_start")
+    return (
+        _add_up_steps(steps, "support_team", "minute")
+        .withColumn("load_after", F.sum("change").over(Window.partitionBy("support_team").orderBy("minute")))
+        .where(F.col("raised") > 0)
+        .withColumns({"load_before": F.col("load_after") - F.col("change"), "week_start": utc_week("minute")})
+        .withColumns({"n_rows": F.sum("raised").over(week), "peak_at_least": F.max("load_after").over(week)})
+        .where(F.col("load_before") + F.col("raised") >= F.col("peak_at_least"))
+        .select("support_team", "minute", "week_start", "n_rows", "load_before")
+    )
+
+
+def _add_up_steps(steps: DataFrame, *keys: str) -> DataFrame:
+    return steps.groupBy(*keys).agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("raised"))
+
+
 def due_queue(tickets: DataFrame, moment: datetime) -> DataFrame:
     """Each team's valid tickets whose window is running at `moment`, numbered from the nearest deadline."""
     now = F.lit(moment)

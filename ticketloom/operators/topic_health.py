@@ -100,7 +100,8 @@ def lateness_by_wait(
 def copies_by_memory(messages: DataFrame, memory_minutes: Sequence[int] = (1, 10, 60, 1440, 10080)) -> DataFrame:
     """For each length of memory, how many copies of valid tickets come later than that after the original."""
     arrival = F.col("msg_timestamp")
-    arrivals = materialize(accepted(screen(messages)).select(digest(*TICKET_FIELDS).alias("ticket"), arrival), "arrivals")
+    valid = accepted(screen(messages))
+    arrivals = materialize(valid.select(digest(*TICKET_FIELDS).alias("ticket"), arrival), "arrivals")
     repeated = (
         arrivals.groupBy("ticket")
         .agg(F.min(arrival).alias("first_arrival"), F.count("*").alias("n_arrivals"))

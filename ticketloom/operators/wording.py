@@ -1,13 +1,16 @@
-"""What customers write: recurring requests and rising words."""
+"""What customers write: recurring requests, resubmitted ones and rising words."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.columns import evaluated_once
+from ticketloom.functions.columns import digest, evaluated_once, floor_div
 from ticketloom.functions.text import distinct_terms, request_pattern
-from ticketloom.functions.times import utc_week
+from ticketloom.functions.times import SECOND, micros, micros_between, utc_week
 from ticketloom.operators.enrichment import on_timeline, route
+from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.ordering import top_per_key
+from ticketloom.operators.validation import accepted, validate
+from ticketloom.workspace import materialize
 
 
 def frequent_patterns(tickets: DataFrame, limit: int = 20) -> DataFrame:
@@ -23,6 +26,32 @@ def frequent_patterns(tickets: DataFrame, limit: int = 20) -> DataFrame:
     return top.select("support_team", "pattern_rank", "request_pattern", "n_rows", "n_customers")
 
 
+def resubmissions(tickets: DataFrame) -> DataFrame:
+    """Valid tickets whose customer had sent the same text under another id on the same UTC day.
+
+    Each names the `original_id`, the day's first ticket with that text. Rows with one id are a redelivery and
+    count once, at their earliest time. Tickets are matched through a digest of what they share, never in pairs.
+    """
+    sent = materialize(
+        on_timeline(accepted(validate(tickets)))
+        .groupBy(digest("customer_id", "created_date", "request").alias("same_request"), "ticket_id", "customer_id")
+        .agg(F.min("created_time").alias("created_time")),
+        "sent-requests",
+    )
+    originals = (
+        sent.groupBy("same_request")
+        .agg(F.min(F.struct("created_time", "ticket_id")).alias("original"), F.count("*").alias("n_ids"))
+        .where(F.col("n_ids") > 1)
+    )
+    seconds_later = floor_div(micros_between("original.created_time", "created_time"), micros(SECOND))
+    return (
+        join_skewed(sent, originals, ["same_request"])
+        .where(F.col("ticket_id") != F.col("original.ticket_id"))
+        .withColumns({"original_id": F.col("original.ticket_id"), "seconds_later": seconds_later})
+        .select("ticket_id", "customer_id", "created_time", "original_id", "seconds_later")
+    )
+
+
 def rising_terms(tickets: DataFrame, limit: int = 10, min_rows: int = 5) -> DataFrame:
     """For each week that follows one with tickets, the words whose use in requests grew the most."""
     dated = on_timeline(tickets).withColumn("week_start", utc_week("created_time"))

@@ -10,7 +10,9 @@ from ticketloom.model import POSITION, ROUTED_FIELDS, TICKET_FIELDS
 from ticketloom.operators.enrichment import enrich, with_created_time
 from ticketloom.operators.records import RECORD_SCHEMA, decode
 from ticketloom.operators.rules import TEAM_RULES, apply_rules
+from ticketloom.operators.volume import count_tickets
 from ticketloom.sinks.kafka import Publisher
+from ticketloom.sources.folder_topic import stream_folder_topic
 from ticketloom.sources.synthetic import generate
 from ticketloom.sources.tables import read_table, stream_table, table_path
 from ticketloom.streaming.enrichment import SINKS, DatedSlas, Enrichment, Quarantine, TeamDispatch
@@ -79,6 +81,14 @@ def stream_fanout_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_table(spark, data_dir, "ticket_messages")).stored_counts()
 
 
+def stream_published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole way of a ticket: publish the table, run the main job on those records, and count what it stored."""
+    topic = new_folder(spark, "topic")
+    Publisher.to_folder(topic).send(read_table(spark, data_dir, "tickets"))
+    job = Enrichment(spark, new_folder(spark, "enriched"), sinks=["parquet"])
+    return count_tickets(job.catch_up(stream_folder_topic(spark, topic)).read())
+
+
 def stream_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid messages enriched and quarantine the others; every message comes back with its verdict."""
     job = Quarantine(spark, new_folder(spark, "screened"))

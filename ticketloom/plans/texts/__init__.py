@@ -23,6 +23,11 @@ def trending_request_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return wording.rising_terms(read_table(spark, data_dir, "tickets"))
 
 
+def resubmitted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets that repeat, under a new id, a request that their customer sent earlier that day: ones to merge."""
+    return wording.resubmissions(read_table(spark, data_dir, "tickets"))
+
+
 def ticket_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets that name each other, directly or through others, gathered into one case."""
     return threads.threads(read_table(spark, data_dir, "tickets"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.operators import topic_health
+from ticketloom.operators import sla, topic_health
 from ticketloom.operators.sketches import daily_delay_quantiles
 from ticketloom.sources.tables import read_table
 
@@ -37,6 +37,11 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_delay_quantiles(read_table(spark, data_dir, "ticket_messages"))
 
 
+def sla_lost_in_transit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and priority, how much of their SLA tickets had used up before they reached the topic."""
+    return sla.lost_in_transit(read_table(spark, data_dir, "ticket_messages"))
+
+
 def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after a ticket its copies arrive, to choose how long deduplication must remember it."""
     return topic_health.copies_by_memory(read_table(spark, data_dir, "ticket_messages"))

@@ -1,20 +1,24 @@
 """Printing a stream."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def console_writer(tickets: DataFrame, checkpoint: str, rows: int = 20) -> DataStreamWriter:
-    """A writer that takes every ticket and prints each batch's `rows` newest ones, with cells untruncated.
+def console_writer(
+    messages: DataFrame, checkpoint: str, present: Callable[[DataFrame], DataFrame], rows: int = 20
+) -> DataStreamWriter:
+    """A writer that takes every message and prints each batch's `rows` newest ones, with cells untruncated.
 
     Spark's own console sink shows as many rows, but first gathers the whole batch in one process. Here each
-    task hands over only the rows that could be shown.
+    task hands over only the messages that could be shown, and `present` turns just those into tickets.
     """
 
     def print_batch(batch: DataFrame, batch_id: int) -> None:
         print(f"Batch: {batch_id}")
-        batch.orderBy(F.desc("created_at")).show(rows, truncate=False)
+        present(batch.orderBy(F.desc("msg_timestamp")).limit(rows)).show(rows, truncate=False)
         print(flush=True)
 
-    return tickets.writeStream.foreachBatch(print_batch).option("checkpointLocation", checkpoint)
+    return messages.writeStream.foreachBatch(print_batch).option("checkpointLocation", checkpoint)

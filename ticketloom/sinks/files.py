@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ticketloom.sinks.checkpoints import refuse_lost_checkpoint
+from ticketloom.sinks.folders import Folder
+
 # Spelling out nulls gives every JSON line the same keys.
 _WRITE_OPTIONS = {"json": {"ignoreNullFields": "false"}, "parquet": {}}
 FILE_FORMATS = tuple(_WRITE_OPTIONS)
@@ -21,6 +24,7 @@ class FileSink:
 
     def writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that appends the stream. The folder must always be written with the same checkpoint."""
+        refuse_lost_checkpoint(Folder(self.spark, checkpoint), [Folder(self.spark, self.path)])
         options = {"path": self.path, "checkpointLocation": checkpoint, **_WRITE_OPTIONS[self.format]}
         return stream.writeStream.format(self.format).options(**options)
 

@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over files and folders whose names start with one of these.
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """A path on local disk, HDFS or an object store."""
@@ -32,11 +35,14 @@ class Folder:
         """The bytes in all files below the folder."""
         return self._file_system.getContentSummary(self._handle).getLength()
 
-    def names(self, prefix: str) -> list[str]:
-        """What follows `prefix` in the names of the entries that start with it."""
-        entries = self._file_system.listStatus(self._handle) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    def holds_data(self) -> bool:
+        """Whether the folder has any entry that is not hidden."""
+        return any(not name.startswith(_HIDDEN) for name in self._entries())
+
+    def names(self, prefix: str = "") -> list[str]:
+        """What follows `prefix` in the names of the entries that start with it and are not hidden."""
+        visible = (name for name in self._entries() if not name.startswith(_HIDDEN))
+        return [name.removeprefix(prefix) for name in visible if name.startswith(prefix)]
 
     def move_to(self, target: Self) -> None:
         """Rename the folder to `target`, which must not exist."""
@@ -56,3 +62,7 @@ class Folder:
     def discard(self) -> None:
         """Remove the folder. Only for folders that this run wrote itself."""
         self._file_system.delete(self._handle, True)
+
+    def _entries(self) -> Iterator[str]:
+        if self.exists():
+            yield from (entry.getPath().getName() for entry in self._file_system.listStatus(self._handle))

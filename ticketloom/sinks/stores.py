@@ -1,46 +1,51 @@
-"""Plain Parquet folders that batch jobs and `foreachBatch` can write to again after a failure.
+"""Parquet folders that `foreachBatch` can append to again after a failure.
 
 Spark writes into a hidden draft folder, and one rename under the batch's number publishes it. Readers never
 see half a write, a replayed batch finds its number taken, and nothing is overwritten. Like Spark's streaming
 checkpoints, this takes one writer per store and a file system whose renames are atomic.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticketloom.session import unless_configured
 from ticketloom.sinks.folders import Folder
-from ticketloom.workspace import cached
 
 MAX_ROWS_PER_FILE = 5_000_000
-# The folder name that Spark gives to the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Finish = Callable[[Folder], None]
+# Opening a file takes as long for a few rows as for many, so even small partitions are shared among the tasks.
+_SHARE_OUT_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
-class _Store:
+class Store:
+    """A folder of Parquet files with a fixed schema, which reads as an empty table until it is written."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
 
-    def _scan(self, subfolders: Collection[str]) -> DataFrame:
+    def _scan(self, subfolders: Collection[str], **options: str) -> DataFrame:
         if not subfolders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).where(F.lit(False)).select(*nulls)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{name}" for name in subfolders)).select(*self.schema.names)
+        paths = (f"{self.folder.path}/{name}" for name in subfolders)
+        return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(*self.schema.names)
 
+    @staticmethod
+    def _write(rows: DataFrame, draft: Folder, partition_by: str | None = None, rebalance: bool = False) -> None:
+        """Write a draft. `rebalance` first gives a small partition to one task and a large one to several."""
+        if partition_by and rebalance:
+            rows = rows.hint("rebalance", partition_by)
+        with unless_configured(rows.sparkSession, _SHARE_OUT_SMALL_WRITES if partition_by else {}):
+            rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(draft.path, partitionBy=partition_by)
 
-class AppendStore(_Store):
-    """Rows added batch by batch under `batch_id=<n>`. Any Parquet reader can read the folder as it is."""
 
-    def batches(self) -> list[int]:
-        """The numbers of the stored batches, in order."""
-        return sorted(map(int, self.folder.names("batch_id=")))
+class AppendStore(Store):
+    """Rows added batch by batch under `batch_id=<n>`. Any Parquet reader can read the folder as it is."""
 
     def batch_folder(self, batch_id: int) -> Folder:
         """Where a batch lies once it is stored."""
@@ -48,173 +53,49 @@ class AppendStore(_Store):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the batch unless it is there already."""
-        if not self.batch_folder(batch_id).exists():
+        target = self.batch_folder(batch_id)
+        if not target.exists():
             with self.folder.draft() as draft:
-                rows.select(*self.schema.names).write.parquet(draft.path)
-                draft.move_to(self.batch_folder(batch_id))
+                self._write(rows.select(*self.schema.names), draft)
+                draft.move_to(target)
 
     def read(self, batches: Collection[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        return self._scan([f"batch_id={number}" for number in (self.batches() if batches is None else batches)])
-
-
-def append_split(rows: DataFrame, by: str, stores: Mapping[str, AppendStore], batch_id: int, via: Folder) -> None:
-    """Append each row to the store named in its column `by`, in one pass drafted under `via`."""
-    waiting = {name: store.batch_folder(batch_id) for name, store in stores.items()}
-    with via.draft() as draft:
-        rows.withColumn("store", F.col(by)).write.partitionBy("store").parquet(draft.path)
-        for name in draft.names("store="):
-            if not waiting[name].exists():
-                (draft / f"store={name}").move_to(waiting[name])
+        if batches is None:
+            return self._scan([""] if self.folder.holds_data() else [])
+        return self._scan([f"batch_id={number}" for number in batches])
 
 
-class VersionedTable(_Store):
-    """A table that changes by numbered versions under `version=<n>`.
+class SplitStore(Store):
+    """Rows added batch by batch to a folder for each value of the column `by`, which is never null.
 
-    With `partition_by`, a version holds only the partitions that it replaces, and every partition is read
-    from the newest version that has it. Partitions go by their folder names, such as "2026-03-16". Data that
-    this object wrote is removed `keep_versions` versions after it was replaced; earlier runs' data stays.
+    A part lies under `<value>/batch_id=<n>` with all columns, so any Parquet reader can read it by itself.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: str | None = None,
-        keep_versions: int = 10,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, by: str) -> None:
         super().__init__(spark, path, schema)
-        self.partition_by = partition_by
-        self.keep_versions = keep_versions
-        self._written: list[int] = []
-
-    def versions(self) -> list[int]:
-        """The numbers of the published versions, in order."""
-        return sorted(map(int, self.folder.names("version=")))
-
-    def latest_version(self) -> int:
-        """The newest version's number, or -1 for a table that was never written."""
-        return max(self.versions(), default=-1)
-
-    def version_folder(self, version: int) -> Folder:
-        """Where a version lies once it is published."""
-        return self.folder / f"version={version}"
-
-    def partitions_in(self, folder: Folder) -> set[str]:
-        """The partitions in a version or draft. A table without partitions has the single one ""."""
-        return set(folder.names(f"{self.partition_by}=")) if self.partition_by else {""}
-
-    def changed_in(self, version: int) -> set[str]:
-        """The partitions that a version replaced."""
-        return self.partitions_in(self.version_folder(version))
-
-    def partitions(self) -> dict[str, int]:
-        """Every partition with the version that holds its current rows."""
-        return {name: version for version in self.versions() for name in self.changed_in(version)}
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        return self._scan(
-            [
-                self._subfolder(version, name)
-                for name, version in self.partitions().items()
-                if partitions is None or name in partitions
-            ]
-        )
-
-    def is_published(self, version: int | None) -> bool:
-        """Whether writing this version would be a replay. Only the newest one can be replayed."""
-        latest = self.latest_version()
-        if version is not None and version < latest:
-            raise ValueError(f"{self.folder.path} is at version {latest}, past {version}. Was its checkpoint lost?")
-        return version == latest
-
-    def publish(
-        self,
-        rows: DataFrame,
-        version: int | None = None,
-        *,
-        replacing: Collection[str] = (),
-        rebalance: bool = True,
-        finish: Finish | None = None,
-    ) -> None:
-        """Replace the partitions that occur in `rows` or are named in `replacing`, all at once.
-
-        `version` is a stream's batch number, and by default the next free one. `rebalance` shuffles the rows
-        so that a small partition gets one file and a large one several tasks; rows that fall in a few
-        partitions per task do better without. `finish` gets the written draft, and rejects it by raising.
+        self.by = by
+
+    def parts(self) -> set[str]:
+        """The values that have a folder, as text."""
+        return set(self.folder.names())
+
+    def append(self, rows: DataFrame, batch_id: int, *, rebalance: bool = True) -> set[str]:
+        """Store the batch in those of its parts that lack it, and return all of its parts.
+
+        `rebalance` costs a shuffle, and saves each task from writing a small file to every part.
         """
-        if self.is_published(version):
-            return
-        version = self.latest_version() + 1 if version is None else version
-        rows = rows.select(*self.schema.names)
-        if self.partition_by and rebalance:
-            rows = rows.hint("rebalance", self.partition_by)
+        labelled = rows.select(*self.schema.names, F.col(self.by).alias("part"))
         with self.folder.draft() as draft:
-            rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(draft.path, partitionBy=self.partition_by)
-            for emptied in set(replacing) - self.partitions_in(draft):
-                (draft / f"{self.partition_by}={emptied}").create()
-            if finish:
-                finish(draft)
-            draft.move_to(self.version_folder(version))
-        self._written.append(version)
-        self._discard_own_superseded()
-
-    def refresh(self, partitions: Collection[str], rows: DataFrame, version: int | None = None) -> None:
-        """Replace exactly the given partitions, with those of `rows` that belong in them."""
-        self.publish(rows.where(self._partition_name().isin(*partitions)), version, replacing=partitions)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        version: int | None = None,
-        *,
-        reach: Callable[[DataFrame], Collection[str]] | None = None,
-        finish: Finish | None = None,
-    ) -> None:
-        """Upsert: rewrite the partitions that `changes` touch as `combine` of their old and new rows.
-
-        `reach` names those partitions, where they are more than the ones in which the changes belong.
-        """
-        if self.is_published(version):
-            return
-        changes = combine(changes).select(*self.schema.names)
-        if not self.versions():
-            self.publish(changes, version, finish=finish)
-            return
-        with cached(changes):
-            touched = (reach or self._partitions_of)(changes)
-            merged = combine(self.read(touched).unionByName(changes))
-            self.publish(merged, version, replacing=touched, finish=finish)
-
-    def superseded(self, among: Collection[int] | None = None) -> list[Folder]:
-        """The folders whose rows a later version has replaced, looking at all versions or only `among` some."""
-        folders: list[Folder] = []
-        replaced: set[str] = set()
-        for age, version in enumerate(sorted(self.versions() if among is None else among, reverse=True)):
-            own = self.changed_in(version)
-            if age and own <= replaced:
-                folders.append(self.version_folder(version))
-            else:
-                folders += (self.folder / self._subfolder(version, name) for name in sorted(own & replaced))
-            replaced |= own
-        return folders
-
-    def _discard_own_superseded(self) -> None:
-        settled = self._written[: max(0, len(self._written) - self.keep_versions)]
-        for folder in self.superseded(among=settled):
-            folder.discard()
-        self._written = [version for version in self._written if self.version_folder(version).exists()]
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        if not self.partition_by:
-            return {""}
-        return {name for (name,) in rows.select(self._partition_name()).distinct().collect()}
-
-    def _partition_name(self) -> Column:
-        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
-
-    def _subfolder(self, version: int, partition: str) -> str:
-        return f"version={version}" + (f"/{self.partition_by}={partition}" if self.partition_by else "")
+            self._write(labelled, draft, "part", rebalance)
+            parts = set(draft.names("part="))
+            for part in parts:
+                target = self.folder / f"{part}/batch_id={batch_id}"
+                if not target.exists():
+                    (draft / f"part={part}").move_to(target)
+        return parts
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given parts, or of all."""
+        stored = self.parts() if parts is None else self.parts().intersection(parts)
+        return self._scan(sorted(stored), recursiveFileLookup="true")

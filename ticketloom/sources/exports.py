@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.model import TICKET_FIELDS
 from ticketloom.operators.records import decode
+from ticketloom.sources.batch_size import with_file_limit
 
 
 def is_blank_line() -> Column:
@@ -29,7 +30,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_exports(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """The lines of files as they land in `folder`, each file once. `number_lines` gives their `line_no`."""
-    return _with_origin(spark.readStream.options(**options).text(folder, lineSep="\n"))
+    return _with_origin(spark.readStream.options(**with_file_limit(spark, options)).text(folder, lineSep="\n"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.settings import Settings
-
-# Spark cuts a partition's backlog into tasks of at most this many messages, so a hot partition is shared out.
-MESSAGES_PER_TASK = 1_000_000
+from ticketloom.sources.batch_size import MESSAGES_PER_TASK, with_message_limit
 
 
 def consumer_options(settings: Settings) -> dict[str, str]:
@@ -40,7 +38,8 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 def stream_topic(spark: SparkSession, settings: Settings, **options: str | int) -> DataFrame:
     """The topic as a stream of messages. `options`, such as `maxOffsetsPerTrigger`, go to the connector."""
-    return as_messages(spark.readStream.load(format="kafka", **consumer_options(settings) | options))
+    options = {**consumer_options(settings), **with_message_limit(spark, options)}
+    return as_messages(spark.readStream.load(format="kafka", **options))
 
 
 def read_topic(spark: SparkSession, settings: Settings, **options: str | int) -> DataFrame:

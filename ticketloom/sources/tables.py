@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.model import MESSAGE_SCHEMA, TICKET_SCHEMA
+from ticketloom.model import MESSAGE_SCHEMA, TICKET_FIELDS, TICKET_SCHEMA
+from ticketloom.sinks.versioned import VersionedTable
+from ticketloom.sources.batch_size import with_file_limit
 
 # Declared schemas spare every read a pass over the file footers, and streams cannot do without them.
 SCHEMAS = {
@@ -26,12 +28,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """The six ticket fields of a plain Parquet table, or of the current rows of a versioned one."""
+    if VersionedTable(spark, path, TICKET_SCHEMA).versions():
+        return VersionedTable.open(spark, path).read().select(*TICKET_FIELDS)
+    return spark.read.schema(TICKET_SCHEMA).parquet(path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
     """One table of a data folder as a stream from its start, with files added later as new arrivals.
 
     `ticket_messages` read this way stands in for the topic where there is no broker. `options` go to Spark's
-    file source; `maxFilesPerTrigger` or `maxBytesPerTrigger` cuts a backlog into batches.
+    file source; `maxFilesPerTrigger` or `maxBytesPerTrigger` sets the size of a batch.
     """
     # The file source refuses the path of a single file but takes a pattern that matches only that file.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**with_file_limit(spark, options)).parquet(pattern)

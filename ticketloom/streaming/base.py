@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticketloom.session import unless_configured
-from ticketloom.sinks.stores import AppendStore, VersionedTable
+from ticketloom.sinks.checkpoints import refuse_lost_checkpoint
+from ticketloom.sinks.folders import Folder
+from ticketloom.sinks.stores import AppendStore, SplitStore
+from ticketloom.sinks.versioned import VersionedTable
 
 _POLL_SECONDS = 0.2
 
@@ -41,6 +44,14 @@ class StreamJob(ABC):
         self.root = str(root).rstrip("/")
         self.checkpoint = f"{self.root}/_checkpoint"
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Self:
+        """The job that has run under `root`, for reading its results."""
+        job = cls(spark, root)
+        if not Folder(spark, job.checkpoint).exists():
+            raise FileNotFoundError(f"No streaming job has run under {root}.")
+        return job
+
     @abstractmethod
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         """The job's queries, ready to start."""
@@ -60,18 +71,16 @@ class StreamJob(ABC):
         """Process what the stream holds now and has not been processed before, then return."""
         return self.run(stream, availableNow=True)
 
-    def _append_store(self, name: str, schema: str) -> AppendStore:
-        return AppendStore(self.spark, f"{self.root}/{name}", schema)
-
-    def _table(self, name: str, schema: str, partition_by: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema, partition_by)
-
 
 class BatchwiseJob(StreamJob):
     """A job that reads the stream once and hands each micro-batch to `store`."""
 
     output_mode: ClassVar[str] = "append"
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self._outputs: list[Folder] = []
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is declared on the stream itself."""
         return stream
@@ -81,5 +90,20 @@ class BatchwiseJob(StreamJob):
         """Store one batch of the prepared stream. After a failure the same batch comes again."""
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        refuse_lost_checkpoint(Folder(self.spark, self.checkpoint), self._outputs)
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         return [writer.option("checkpointLocation", self.checkpoint)]
+
+    def _append_store(self, name: str, schema: str) -> AppendStore:
+        return AppendStore(self.spark, self._output_path(name), schema)
+
+    def _split_store(self, name: str, schema: str, by: str) -> SplitStore:
+        return SplitStore(self.spark, self._output_path(name), schema, by)
+
+    def _table(self, name: str, schema: str, partition_by: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, self._output_path(name), schema, partition_by)
+
+    def _output_path(self, name: str) -> str:
+        folder = Folder(self.spark, f"{self.root}/{name}")
+        self._outputs.append(folder)
+        return folder.path

@@ -35,7 +35,7 @@ class RunningCounts(BatchwiseJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A replayed batch must run again for Spark to commit its state. It publishes an equal snapshot.
-        self.snapshots.publish(batch.repartition(1))
+        self.snapshots.publish(batch)
 
     def read(self) -> DataFrame:
         return self.snapshots.read()

@@ -3,19 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ticketloom.model import (
-    ENRICHED_FIELDS,
-    ENRICHED_SCHEMA,
-    MESSAGE_SCHEMA,
-    POSITION,
-    POSITION_SCHEMA,
-    TEAMS,
-)
+from ticketloom.model import ENRICHED_FIELDS, ENRICHED_SCHEMA, MESSAGE_SCHEMA, POSITION, POSITION_SCHEMA
 from ticketloom.operators.enrichment import enrich, with_created_time
 from ticketloom.operators.records import decode
 from ticketloom.operators.rules import SLA_RULES, apply_rules
@@ -23,7 +17,6 @@ from ticketloom.operators.validation import accepted, rejected, screen
 from ticketloom.sinks.console import console_writer
 from ticketloom.sinks.files import FILE_FORMATS, FileSink
 from ticketloom.sinks.folders import Folder
-from ticketloom.sinks.stores import append_split
 from ticketloom.sources.tables import SCHEMAS
 from ticketloom.streaming.base import BatchwiseJob, StreamJob
 from ticketloom.workspace import cached
@@ -56,11 +49,20 @@ class Enrichment(StreamJob):
             if name in FILE_FORMATS
         }
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Self:
+        formats = [name for name in FILE_FORMATS if Folder(spark, f"{root}/{name}").exists()]
+        return cls(spark, root, formats) if formats else super().open(spark, root)
+
+    def tickets_of(self, messages: DataFrame) -> DataFrame:
+        """The nine columns that every sink gets for a message."""
+        return enrich(decode(messages), now=self.now).select(*ENRICHED_FIELDS)
+
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        tickets = enrich(decode(stream), now=self.now).select(*ENRICHED_FIELDS)
+        tickets = self.tickets_of(stream)
         writers = [sink.writer(tickets, self._checkpoint_of(name)) for name, sink in self.files.items()]
         if self.prints:
-            writers.append(console_writer(tickets, self._checkpoint_of("console")))
+            writers.append(console_writer(stream, self._checkpoint_of("console"), self.tickets_of))
         return writers
 
     def read(self) -> DataFrame:
@@ -113,30 +115,33 @@ class TeamDispatch(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.inboxes = {team: self._append_store(team, _PLACED_TICKET_SCHEMA) for team in TEAMS}
+        self.inboxes = self._split_store("", _PLACED_TICKET_SCHEMA, by="support_team")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return enrich(decode(stream)).select(*POSITION, *ENRICHED_FIELDS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        append_split(batch, "support_team", self.inboxes, batch_id, via=Folder(self.spark, self.root))
+        self.inboxes.append(batch, batch_id, rebalance=False)
 
     def read(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, (inbox.read() for inbox in self.inboxes.values()))
+        return self.inboxes.read()
 
 
 class DatedSlas(BatchwiseJob):
     """Store every message with the SLA of the dated rule that was in force when its ticket was created.
 
-    The Parquet table at `rules_path` is read again for each batch, so a new rule needs no restart.
+    The Parquet table at `rules_path` is read again for each batch, so a new rule needs no restart. A job
+    without one can only be read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rules_path: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, rules_path: str | None = None) -> None:
         super().__init__(spark, root)
         self.rules_path = rules_path
         self.tickets = self._append_store("tickets", f"{_PLACED_TICKET_SCHEMA}, rule_id bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        if self.rules_path is None:
+            raise ValueError("The job needs a table of rules to run.")
         return with_created_time(enrich(decode(stream))).select(*POSITION, *ENRICHED_FIELDS, "created_time")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

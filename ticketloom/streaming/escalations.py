@@ -20,10 +20,8 @@ class Escalations(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.history = self._table(
-            "history",
-            f"{_MESSAGE}, request_type string, created_time timestamp, created_date date",
-            partition_by="created_date",
+        self.history = self._split_store(
+            "history", f"{_MESSAGE}, request_type string, created_time timestamp, created_date date", by="created_date"
         )
         self.escalations = self._table(
             "escalations",
@@ -35,8 +33,8 @@ class Escalations(BatchwiseJob):
         return timely(stream).select(*self.history.schema.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.history.merge(batch, lambda messages: messages, batch_id)
-        affected = with_neighbours(self.history.changed_in(batch_id), 1)
+        touched = self.history.append(batch, batch_id)
+        affected = with_neighbours(touched, 1)
         found = find_escalations(self.history.read(with_neighbours(affected, -1)), within=DAY)
         self.escalations.refresh(affected, found, batch_id)
 

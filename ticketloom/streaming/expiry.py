@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.times import utc_date
 from ticketloom.operators.enrichment import with_deadline
+from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.validation import screen
 from ticketloom.streaming.base import BatchwiseJob
 from ticketloom.workspace import cached
@@ -17,27 +18,26 @@ class ExpiryNotices(BatchwiseJob):
     """Write one notice per valid ticket when the stream's clock reaches its deadline.
 
     The clock is the latest arrival of any message, so a replay gives the same notices as the live stream did.
-    Deadlines are stored by day. A batch looks only at the days that it adds to and those that the clock
-    passes through.
+    Every sighting of a ticket is appended under the day of its deadline. A batch reads only the days that it
+    adds to and those that the clock passes through, and rewrites nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.clock = self._table("clock", "time timestamp")
-        self.deadlines = self._table(
-            "deadlines",
-            f"{_TICKET_SCHEMA}, first_arrival timestamp, first_batch bigint, due_date date",
-            partition_by="due_date",
+        self.sightings = self._split_store(
+            "sightings", f"{_TICKET_SCHEMA}, msg_timestamp timestamp, batch_no bigint, due_date date", by="due_date"
         )
         self.notices = self._append_store(
             "notices", f"{_TICKET_SCHEMA}, first_arrival timestamp, arrived_expired boolean"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        # A rejected message has no deadline, but it still moves the clock.
         return (
             with_deadline(screen(stream))
             .withColumn("due_at", F.when(F.col("reject_reason").isNull(), F.col("due_at")))
-            .select(*_TICKET, F.col("msg_timestamp").alias("first_arrival"))
+            .select(*_TICKET, "msg_timestamp", utc_date("due_at").alias("due_date"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -46,42 +46,46 @@ class ExpiryNotices(BatchwiseJob):
             return
         with cached(batch):
             before, now = self._clock_before_and_after(batch)
-            seen = {"first_batch": F.lit(batch_id).cast("bigint"), "due_date": utc_date("due_at")}
-            self.deadlines.merge(batch.dropna(subset="due_at").withColumns(seen), _first_sightings, batch_id)
-
-        days = self.deadlines.changed_in(batch_id)
-        if before.day is not None:
-            days |= {day for day in self.deadlines.partitions() if before.day <= day <= now.day}
-        due = F.unix_micros("due_at")
-        unannounced = (F.col("first_batch") == batch_id) | (due > before.micros)
-        expired = self.deadlines.read(days).where(unannounced & (due <= now.micros))
-        self.notices.append(expired.withColumn("arrived_expired", _arrived_expired()), batch_id)
+            arrivals = batch.dropna(subset="due_at").withColumn("batch_no", F.lit(batch_id).cast("bigint"))
+            days = self.sightings.append(arrivals, batch_id)
+            if before.day is not None:
+                days |= {day for day in self.sightings.parts() if before.day <= day <= now.day}
+            expired = self.sightings.read(days).where(_is_due_by(now))
+            self.notices.append(_unannounced(expired, arrivals, _is_due_by(before), batch_id), batch_id)
 
         time = F.timestamp_micros(F.lit(now.micros).cast("bigint")).alias("time")
         self.clock.publish(self.spark.range(1, numPartitions=1).select(time), batch_id)
 
     def read(self) -> DataFrame:
         """The notices, with `first_arrival` as known now: a copy that arrived earlier may be read later."""
-        return (
-            self.notices.read()
-            .select(*_TICKET)
-            .join(self.deadlines.read(), list(_TICKET))
-            .select(*_TICKET, "first_arrival", _arrived_expired().alias("arrived_expired"))
-        )
+        tickets = _first_sightings(self.sightings.read()).drop("first_batch")
+        return tickets.join(self.notices.read(), list(_TICKET), "left_semi")
 
     def _clock_before_and_after(self, batch: DataFrame) -> Row:
+        """Two readings of the clock, each with its `micros` and its `day`; both are null before any message."""
+
         def reading(time: Column) -> Column:
             return F.struct(F.unix_micros(time).alias("micros"), utc_date(time).cast("string").alias("day"))
 
-        times = batch.select("first_arrival").unionByName(self.clock.read(), allowMissingColumns=True)
-        return times.agg(reading(F.max("time")), reading(F.max(F.coalesce("time", "first_arrival")))).first()
+        times = batch.select("msg_timestamp").unionByName(self.clock.read(), allowMissingColumns=True)
+        return times.agg(reading(F.max("time")), reading(F.max(F.coalesce("time", "msg_timestamp")))).first()
+
+
+def _is_due_by(reading: Row) -> Column:
+    return F.lit(False) if reading.micros is None else F.col("due_at") <= F.timestamp_micros(F.lit(reading.micros))
 
 
-def _arrived_expired() -> Column:
-    return F.col("first_arrival") > F.col("due_at")
+def _unannounced(expired: DataFrame, arrivals: DataFrame, was_due: Column, batch_id: int) -> DataFrame:
+    """The tickets whose deadline the clock has just passed, and those first seen after it `was_due`."""
+    latecomers = arrivals.where(was_due).select(*_TICKET).distinct()
+    of_latecomers = join_skewed(expired.where(was_due), latecomers, _TICKET, "left_semi")
+    tickets = _first_sightings(expired.where(~was_due).unionByName(of_latecomers))
+    return tickets.where(~was_due | (F.col("first_batch") == batch_id))
 
 
-def _first_sightings(deadlines: DataFrame) -> DataFrame:
-    return deadlines.groupBy("due_date", *_TICKET).agg(
-        F.min("first_arrival").alias("first_arrival"), F.min("first_batch").alias("first_batch")
+def _first_sightings(sightings: DataFrame) -> DataFrame:
+    return (
+        sightings.groupBy(*_TICKET)
+        .agg(F.min("msg_timestamp").alias("first_arrival"), F.min("batch_no").alias("first_batch"))
+        .withColumn("arrived_expired", F.col("first_arrival") > F.col("due_at"))
     )

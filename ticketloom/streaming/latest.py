@@ -1,5 +1,7 @@
 """The latest ticket under each message key."""
 
+from itertools import count, takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +53,8 @@ class LatestTickets(BatchwiseJob):
         return current.where(~F.col("deleted")).select(record_key, *POSITION, *ROUTED_FIELDS)
 
     def _pending_batches(self) -> list[int]:
-        merged_up_to = self.merged.latest_version()
-        return [number for number in self.changes.batches() if number > merged_up_to]
+        since_merge = count(self.merged.latest_version() + 1)
+        return list(takewhile(lambda number: self.changes.batch_folder(number).exists(), since_merge))
 
     def _stored(self, pending: list[int]) -> DataFrame:
         return self.merged.read().unionByName(self.changes.read(pending))

@@ -39,7 +39,9 @@ def first_copies(stream: DataFrame, columns: Sequence[str], remember: timedelta
             digests = batch.column("_digest")
             yield batch.take(pc.index_in(pc.unique(digests), digests))
 
-    marked = stream.select(*columns, digest(*columns).alias("_digest"))
+    # As text, a time would depend on the session's zone and be ambiguous where clocks go back.
+    values = (F.unix_micros(name) if kind == "timestamp" else name for name, kind in stream.select(*columns).dtypes)
+    marked = stream.select(*columns, digest(*values).alias("_digest"))
     thinned = marked.mapInArrow(thin_out, marked.schema)
     if remember is None:
         return thinned.dropDuplicates(["_digest"]).select(*columns)

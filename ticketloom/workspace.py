@@ -4,12 +4,17 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketloom.sinks.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session that names none is given a temporary one."""
@@ -25,7 +30,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/ticketloom/{purpose}-{uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/ticketloom/{purpose}-{uuid4().hex}"
+    _scratch_folders.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that it made through `new_folder` and `materialize`.
+
+    Results may be read from those folders, so write them elsewhere before the block ends.
+    """
+    made: list[str] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for path in made:
+            Folder(spark, path).discard()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
