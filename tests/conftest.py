@@ -3,7 +3,7 @@
 import inspect
 import os
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_data
 from tests.support import LOCAL_SESSION, add_file
+from ticketloom.cli import build_parser
 from ticketloom.session import build_session
 from ticketloom.sources.tables import SCHEMAS
 
@@ -56,6 +57,25 @@ def any_data(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def command(spark: SparkSession) -> Callable[..., None]:
+    """Run a command of the command line in the tests' session."""
+
+    def run(*arguments: object) -> None:
+        args = build_parser().parse_args([str(argument) for argument in arguments])
+        args.run(spark, args)
+
+    return run
+
+
+@pytest.fixture
+def environment(monkeypatch: pytest.MonkeyPatch, tmp_path: Path) -> None:
+    """Deployment settings with brokers that are made up for the tests."""
+    monkeypatch.setenv("KAFKA_BOOTSTRAP_SERVERS", "one:9092,two:9092")
+    monkeypatch.setenv("KAFKA_TOPIC", "support")
+    monkeypatch.setenv("OUTPUT_PATH", str(tmp_path / "out"))
+
+
 @pytest.fixture(autouse=True)
 def _run_cases_side_by_side(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> None:
     """At the first case of a test marked `side_by_side`, run all of its selected cases in a few threads.

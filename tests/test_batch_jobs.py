@@ -10,13 +10,16 @@ from tests.support import MONDAY, add_file, assert_same_rows, data_files, frame,
 from ticketloom.functions.times import DAY, HOUR
 from ticketloom.jobs import daily_store
 from ticketloom.jobs.cleaning import CheckedTickets
+from ticketloom.jobs.customer_sketches import CustomerSketches
 from ticketloom.jobs.daily_store import DailyStore
 from ticketloom.jobs.loading import load_exports, merge_exports
 from ticketloom.jobs.reconciliation import reconcile
 from ticketloom.jobs.replay import Replay
 from ticketloom.model import TICKET_FIELDS, TICKET_SCHEMA
 from ticketloom.operators.enrichment import with_created_time
+from ticketloom.session import unless_configured
 from ticketloom.sinks.versioned import VersionedTable
+from ticketloom.sources.exports import read_export_lines
 from ticketloom.sources.tables import read_table, stream_table
 from ticketloom.streaming.enrichment import Enrichment
 
@@ -33,6 +36,13 @@ def test_a_bad_line_of_an_export_affects_neither_its_neighbours_nor_the_job(spar
     )
 
 
+def test_lines_keep_their_numbers_when_the_cluster_changes_size(spark, tmp_path):
+    (tmp_path / "export.jsonl").write_text("".join(f"{number}\n" for number in range(1, 2001)))
+    with unless_configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = read_export_lines(spark, str(tmp_path))
+    assert_same_rows(lines.drop("file_name"), [(number, str(number)) for number in range(1, 2001)])
+
+
 def test_merging_the_same_files_again_changes_no_ticket(spark, awkward_data, tmp_path):
     inputs = read_table(spark, awkward_data, "tickets"), read_table(spark, awkward_data, "ticket_files")
     first, second = merge_exports(*inputs, tmp_path), merge_exports(*inputs, tmp_path)
@@ -117,6 +127,16 @@ def test_a_compaction_that_loses_rows_is_not_published(spark, awkward_data, tmp_
     assert store.read().isEmpty()
 
 
+def test_a_load_of_sketches_counts_once_and_corrects_earlier_days(spark, tmp_path):
+    store = CustomerSketches(spark, tmp_path)
+    store.add(frame(spark, [ticket(customer_id="A"), ticket(at=MONDAY - 3 * DAY, customer_id="B")]), 20260302)
+    for _ in range(2):
+        store.add(frame(spark, [ticket(customer_id="A"), ticket(customer_id="")]), 20260309)
+    rolling = store.rolling().drop("support_team")
+    assert_same_rows(rolling, [(date(2026, 2, 27), 1, 1, 1), (MONDAY.date(), 3, 2, 3)])
+    assert_same_rows(store.between(MONDAY.date(), date(2026, 3, 31)), [("TechSupport_Tier2", 2)])
+
+
 def test_a_replay_goes_by_offsets_and_records_them(spark, tmp_path):
     hours = {0: [-1, 0, -2, 24, 1], 1: [-1], 2: [5, 6]}
     messages = [

@@ -6,19 +6,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MONDAY, assert_matches_sql, assert_same_rows, frame, ticket
+from tests.support import MONDAY, add_file, assert_matches_sql, assert_same_rows, frame, message, ticket
 from ticketloom.functions.times import DAY, parse_instant
 from ticketloom.learning.forecast import forecast_volume
-from ticketloom.learning.labels import suggest_priorities, suggest_types
+from ticketloom.learning.labels import suggest_priorities, suggest_types, train
 from ticketloom.learning.returns import score_returns
 from ticketloom.learning.segments import segment_customers
 from ticketloom.model import PRIORITIES, REQUEST_TYPES, TEAMS, TICKET_FIELDS
 from ticketloom.operators.customers import rows_by_team
 from ticketloom.plans.customers import customer_segments, predict_customer_return
+from ticketloom.plans.live import stream_triage_suggestions
 from ticketloom.plans.statements import with_shared_relations
 from ticketloom.plans.texts import predict_priority, predict_request_type
 from ticketloom.plans.workload import forecast_team_volume
-from ticketloom.sources.tables import read_table
+from ticketloom.sources.tables import read_table, stream_table
+from ticketloom.streaming.triage import Triage
 
 CUTOFF = datetime(2026, 4, 13, tzinfo=UTC)
 
@@ -57,6 +59,42 @@ def test_classes_without_examples_and_later_labels_do_not_confuse_the_suggestion
     assert_same_rows(priorities, [("URGENT", 2)] * 6)
 
 
+def test_triage_prefers_the_senders_value_then_a_repair_then_the_saved_model(spark, tmp_path):
+    examples = [
+        ticket(1, request="écran figé", request_type="BUG", priority="URGENT"),
+        ticket(2, request="facture fausse", request_type="BILLING", priority="MEDIUM"),
+    ]
+    train(frame(spark, examples), tmp_path / "models")
+    arrivals = [
+        ticket(3, request="Mon écran est figé", request_type=None, priority="LOW"),
+        ticket(4, request="facture fausse", request_type=" general", priority="P1"),
+        ticket(5, request="", request_type="OTHER"),
+        ticket(6),
+        None,
+    ]
+    for batch in (arrivals[:1], arrivals[1:]):
+        add_file(tmp_path, "ticket_messages", [message(offset, row) for offset, row in enumerate(batch)])
+        job = Triage(spark, tmp_path / "job", tmp_path / "models")
+        job.catch_up(stream_table(spark, tmp_path, "ticket_messages"))
+    assert_same_rows(
+        job.read().select("ticket_id", "suggested_team", "type_source", "suggested_sla_hours", "priority_source"),
+        [
+            ("TCK-00000003", "DevOps_Squad", "model", 48, "sender"),
+            ("TCK-00000004", "Helpdesk_Tier1", "repair", 24, "model"),
+        ],
+    )
+
+
+@pytest.mark.side_by_side
+def test_triage_has_a_suggestion_for_every_message_that_needs_one(spark, any_data):
+    suggestions = stream_triage_suggestions(spark, any_data)
+    usable = F.col("suggested_type").isin(*REQUEST_TYPES) & F.col("suggested_priority").isin(*PRIORITIES)
+    in_need = f"""SELECT msg_partition, msg_offset FROM message_facts
+        WHERE request <> '' AND (request_type IN {REQUEST_TYPES} AND priority IN {PRIORITIES}) IS NOT TRUE"""
+    served = suggestions.where(usable).select("msg_partition", "msg_offset")
+    assert_matches_sql(served, any_data, with_shared_relations(in_need))
+
+
 @pytest.mark.side_by_side
 def test_the_forecast_covers_every_team_and_day_and_beats_a_flat_one(spark, any_data):
     forecast = forecast_team_volume(spark, any_data)

@@ -1,6 +1,7 @@
 """The skew-safe ordered operators against plain windows, and the graph algorithms against plain Python."""
 
 from random import Random
+from statistics import median
 
 import pytest
 from pyspark.sql import Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from ticketloom.functions.columns import floor_div
 from ticketloom.operators.graph import connected_components, find_roots
-from ticketloom.operators.ordering import with_previous, with_rank, with_running
+from ticketloom.operators.ordering import median_per_key, with_previous, with_rank, with_running
 from ticketloom.session import unless_configured
 
 STRETCH_WIDTHS = [1, 37, 10_000]
@@ -56,6 +57,21 @@ def test_ranks_run_on_across_partitions(spark, rows, keys):
     assert_same_rows(ranked, rows.select("*", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))))
 
 
+def test_medians_are_exact_for_ties_close_values_and_a_middle_between_two_bands(spark):
+    random = Random(4)
+    values_by_key = {
+        "one": [7],
+        "far apart": [1, 10**15],
+        "all equal": [5] * 10,
+        "tie ends at the middle": [3, 3, 3, 4, 9, 9],
+        "one band": random.choices(range(10_000, 10_020), k=500),
+        None: random.choices(range(1, 10**9), k=1001),
+    }
+    pairs = [(key, value) for key, values in values_by_key.items() for value in values]
+    medians = median_per_key(spark.createDataFrame(pairs, "key string, value bigint"), ["key"], "value", "median")
+    assert_same_rows(medians, [(key, float(median(values))) for key, values in values_by_key.items()])
+
+
 def test_components_of_a_long_path_a_hub_a_ring_and_random_links(spark):
     random = Random(2)
     path = random.sample(range(300), 300)

@@ -3,12 +3,15 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import timedelta, timezone
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql
+from tests.support import MONDAY, add_file, assert_matches_sql, assert_same_rows, ticket
+from ticketloom.functions.times import DAY, HOUR
+from ticketloom.operators.enrichment import created_between
 from ticketloom.operators.joins import join_skewed
 from ticketloom.plans.catalog import all_queries
 from ticketloom.plans.statements import statements
@@ -42,6 +45,16 @@ def test_counting_reads_three_columns_and_combines_before_its_one_shuffle(spark,
     assert (plan.count("partial_count"), plan.count("Exchange")) == (1, 1)
 
 
+@pytest.mark.parametrize("zone_hours", [-18, 0, 18])
+def test_a_period_is_pushed_to_the_scan_and_keeps_its_ends_in_any_zone(spark, tmp_path, zone_hours):
+    start, end, tick = MONDAY, MONDAY + DAY, timedelta(microseconds=1)
+    times = [time.astimezone(timezone(zone_hours * HOUR)) for time in (start - tick, start, end, end + tick)]
+    add_file(tmp_path, "tickets", [ticket(number, time) for number, time in enumerate(times)])
+    within = created_between(read_table(spark, tmp_path, "tickets"), start, end).select("ticket_id")
+    assert_same_rows(within, [("TCK-00000001",), ("TCK-00000002",)])
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at", final_plan(within))
+
+
 @pytest.mark.parametrize(
     "name", ["out_of_order_report", "topic_offset_gaps", "sla_peak_load", "team_transitions", "repeat_contacts"]
 )

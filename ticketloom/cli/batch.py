@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 from ticketloom.cli.arguments import Commands, add_command, instant
 from ticketloom.cli.topic import add_topic_arguments, message_table
 from ticketloom.jobs.cleaning import CheckedTickets
+from ticketloom.jobs.customer_sketches import CustomerSketches
 from ticketloom.jobs.daily_store import DailyStore
 from ticketloom.jobs.loading import load_exports, merge_exports
 from ticketloom.jobs.reconciliation import reconcile
 from ticketloom.jobs.replay import Replay
+from ticketloom.learning.labels import train
 from ticketloom.model import ENRICHED_SCHEMA
 from ticketloom.sinks.files import FileSink
 from ticketloom.sources.exports import read_export_lines
@@ -53,6 +55,15 @@ def register(commands: Commands) -> None:
     parser.add_argument("last_day", type=date.fromisoformat)
     parser.add_argument("rules", help="the data folder that holds routing_rules and sla_rules")
 
+    parser = add_command(commands, "sketch", _sketch)
+    parser.add_argument("tickets", help="a Parquet table of tickets that have not been added before")
+    parser.add_argument("store", help="the folder of the sketches")
+    parser.add_argument("load_no", type=int, help="a number that rises from load to load, such as 20260413")
+
+    parser = add_command(commands, "train", _train)
+    parser.add_argument("tickets", help="the Parquet table of tickets")
+    parser.add_argument("models", help="the new folder of the classifiers")
+
     parser = add_command(commands, "replay", _replay)
     parser.add_argument("start", type=instant, help="inclusive")
     parser.add_argument("end", type=instant, help="exclusive")
@@ -102,6 +113,16 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     DailyStore(spark, args.store).backfill(args.first_day, args.last_day, *rules)
 
 
+def _sketch(spark: SparkSession, args: Namespace) -> None:
+    """Add tickets to the daily sketches of each team's customers."""
+    CustomerSketches(spark, args.store).add(read_tickets(spark, args.tickets), args.load_no)
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Learn request types and priorities from a ticket table, and save the classifiers for `triage`."""
+    train(read_tickets(spark, args.tickets), args.models)
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Decode, enrich and store a stretch of the topic again."""
     messages = message_table(spark, args, **period_options(args.start, args.end))

@@ -20,12 +20,14 @@ from ticketloom.streaming.redeliveries import DistinctTickets
 from ticketloom.streaming.sensors import SensorExport
 from ticketloom.streaming.sessions import CustomerSessions
 from ticketloom.streaming.surges import UrgentSurges
+from ticketloom.streaming.triage import Triage
 
 JOBS: dict[str, type[StreamJob]] = {
     "enrich": Enrichment,
     "quarantine": Quarantine,
     "dispatch": TeamDispatch,
     "dated-slas": DatedSlas,
+    "triage": Triage,
     "distinct": DistinctTickets,
     "latest": LatestTickets,
     "running-counts": RunningCounts,
@@ -58,6 +60,7 @@ def register(commands: Commands) -> None:
     sinks = {"nargs": "+", "choices": SINKS, "default": DEFAULT_SINKS}
     _add_job_parameter(parsers["enrich"], "--sinks", **sinks, help=f"default: {' '.join(DEFAULT_SINKS)}")
     _add_job_parameter(parsers["dated-slas"], "rules_path", help="the Parquet table of SLA rules")
+    _add_job_parameter(parsers["triage"], "models_path", help="the folder that `train` wrote")
     _add_job_parameter(
         parsers["distinct"], "--remember", type=hours, metavar="HOURS", help="how long copies are recognised"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.cli.arguments import Commands, add_command, instant
 from ticketloom.cli.consumers import JOBS, default_root
+from ticketloom.jobs.customer_sketches import CustomerSketches
 from ticketloom.plans.catalog import Query, all_queries
 from ticketloom.sinks.versioned import VersionedTable
 
@@ -38,6 +39,11 @@ def register(commands: Commands) -> None:
     parser = _with_output_arguments(add_command(commands, "table", _table))
     parser.add_argument("table", help="a folder of version=<n> folders")
 
+    parser = _with_output_arguments(add_command(commands, "customers-between", _customers_between))
+    parser.add_argument("store", help="the folder that `sketch` writes")
+    parser.add_argument("first_day", type=date.fromisoformat)
+    parser.add_argument("last_day", type=date.fromisoformat)
+
     parser = add_command(commands, "superseded", _superseded)
     parser.add_argument("table", help="a folder of version=<n> folders")
 
@@ -73,6 +79,11 @@ def _table(spark: SparkSession, args: Namespace) -> None:
     _deliver(VersionedTable.open(spark, args.table).read(), args)
 
 
+def _customers_between(spark: SparkSession, args: Namespace) -> None:
+    """Estimate each team's distinct customers over a range of days from stored sketches."""
+    _deliver(CustomerSketches(spark, args.store).between(args.first_day, args.last_day), args)
+
+
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a versioned table that hold only replaced rows. Nothing is removed."""
     for folder in VersionedTable.open(spark, args.table).superseded():

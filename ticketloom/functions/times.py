@@ -3,7 +3,7 @@
 Everything works on microseconds since 1970, so no result depends on the session's time zone.
 """
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
+_GREATEST_OFFSET = 18 * HOUR
 
 
 def micros(length: timedelta) -> int:
@@ -34,6 +35,16 @@ def parse_instant(text: Column | str) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), text.try_cast(TimestampType()))
 
 
+def may_lie_between(text: Column | str, start: datetime, end: datetime) -> Column:
+    """False for ISO-8601 text whose date shows that, in any zone, it is before `start` or after `end`.
+
+    This compares the text as it is, so Parquet can skip row groups by it and few rows are left to parse.
+    """
+    first_date = (start.astimezone(UTC) - _GREATEST_OFFSET).date()
+    last_date = (end.astimezone(UTC) + _GREATEST_OFFSET).date()
+    return (as_column(text) >= first_date.isoformat()) & (as_column(text) < (last_date + DAY).isoformat())
+
+
 def format_instant(time: Column | str) -> Column:
     """An instant as ISO-8601 text in UTC, such as 2026-03-02T09:15:04.123456+00:00."""
     on_utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))

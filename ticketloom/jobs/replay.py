@@ -48,5 +48,7 @@ class Replay:
         self.ranges.publish(offset_ranges(messages, start, end))
         offset = F.col("msg_offset")
         in_range = (F.col("start_offset") <= offset) & (offset < F.col("end_offset"))
-        self.tickets.publish(enrich(decode(messages.join(self.ranges.read(), "msg_partition").where(in_range))))
+        # No message in a range arrived at or after `end`. Saying so lets the scan skip the later files.
+        earlier = messages.where(F.col("msg_timestamp") < F.lit(end))
+        self.tickets.publish(enrich(decode(earlier.join(self.ranges.read(), "msg_partition").where(in_range))))
         return self.tickets.read()

@@ -1,13 +1,14 @@
 """Forecasting each team's daily volume."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import each_of
+from ticketloom.functions.times import DAY
 from ticketloom.model import TEAMS
-from ticketloom.operators.enrichment import on_timeline
+from ticketloom.operators.enrichment import created_between
 
 _FLAT_DAYS = 28
 
@@ -21,11 +22,10 @@ def forecast_volume(tickets: DataFrame, first_day: date, days: int = 14, history
     """
     day = F.col("day")
     earliest = -max(7 * history_weeks, _FLAT_DAYS)
+    midnight = datetime.combine(first_day, time(), UTC)
     counts = (
-        on_timeline(tickets)
-        .select("support_team", F.datediff("created_date", F.lit(first_day)).alias("day"))
-        .where(day.between(earliest, days - 1))
-        .groupBy("support_team", "day")
+        created_between(tickets, midnight + earliest * DAY, midnight + days * DAY)
+        .groupBy("support_team", F.datediff("created_date", F.lit(first_day)).alias("day"))
         .count()
     )
     calendar = tickets.sparkSession.range(earliest, days, numPartitions=1).select(

@@ -1,11 +1,12 @@
 """Suggesting a request type or a priority from what the customer wrote."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import look_up
@@ -20,52 +21,95 @@ _SLOTS = 1 << 16
 _SMOOTHING = 0.01
 
 
-class WordClassifier:
-    """Naive Bayes over the array of strings `words`. Learning takes one pass, and predicting no shuffle."""
+@dataclass(frozen=True)
+class Label:
+    """A ticket `field` that can be learned from the request and from the other fields named in `clues`."""
 
-    def __init__(self, examples: DataFrame, words: Column, label: str, classes: Sequence[str]) -> None:
-        self._words = words
-        self._classes = list(classes)
-        self._hasher = HashingTF(inputCol="_words", outputCol="_slots", numFeatures=_SLOTS)
-        self.model = self._learn(examples, label)
+    field: str
+    classes: tuple[str, ...]
+    clues: tuple[str, ...] = ()
 
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the column `name` with each row's most likely class."""
-        scored = self.model.transform(self._hasher.transform(rows.withColumn("_words", self._words)))
-        return scored.select(*rows.columns, F.lit(self._classes)[F.col("prediction").cast("int")].alias(name))
+    def is_known(self) -> Column:
+        """Whether a ticket's field is exactly one of the classes; never null."""
+        return F.ifnull(F.col(self.field).isin(*self.classes), F.lit(False))
 
-    def _learn(self, examples: DataFrame, label: str) -> NaiveBayesModel:
-        class_no = F.array_position(F.lit(self._classes), F.col(label)) - 1
-        labelled = examples.select(class_no.alias("label"), self._words.alias("_words"))
+    def words(self) -> Column:
+        """The different words of the request, and one more for the value of each clue."""
+        clues = F.array(*(F.concat_ws("=", F.lit(name), name) for name in self.clues))
+        return F.concat(distinct_terms("request", min_length=2), clues)
+
+
+REQUEST_TYPE = Label("request_type", REQUEST_TYPES)
+PRIORITY = Label("priority", PRIORITIES, clues=("request_type",))
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """Naive Bayes over a label's words. Learning takes one pass, and predicting no shuffle."""
+
+    label: Label
+    model: NaiveBayesModel
+
+    @classmethod
+    def learn(cls, label: Label, tickets: DataFrame) -> Self:
+        """Learn from the distinct tickets that have a text and a known label."""
+        examples = with_text(tickets).where(label.is_known()).select(*TICKET_FIELDS).distinct()
+        class_no = F.array_position(F.lit(list(label.classes)), F.col(label.field)) - 1
+        labelled = examples.select(class_no.alias("label"), label.words().alias("_words"))
         # One blank example per class keeps the numbering intact where a class, or every class, has none.
-        blanks = examples.sparkSession.range(len(self._classes), numPartitions=1).select(
+        blanks = tickets.sparkSession.range(len(label.classes), numPartitions=1).select(
             F.col("id").alias("label"), F.array().cast("array<string>").alias("_words")
         )
         learner = NaiveBayes(featuresCol="_slots", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
-        with cached(self._hasher.transform(labelled.unionByName(blanks)).drop("_words")) as training:
-            return learner.fit(training)
+        with cached(_hash_words(labelled.unionByName(blanks))) as training:
+            return cls(label, learner.fit(training))
+
+    @classmethod
+    def load(cls, spark: SparkSession, label: Label, folder: str) -> Self:
+        """The label's classifier that was saved in `folder`."""
+        return cls(label, NaiveBayesModel.read().session(spark).load(f"{folder}/{label.field}"))
+
+    def save(self, folder: str) -> None:
+        """Write the model to `<folder>/<field>`, which must not exist yet."""
+        self.model.save(f"{folder}/{self.label.field}")
+
+    def predict(self, tickets: DataFrame, name: str) -> DataFrame:
+        """Add the column `name` with the most likely class to tickets that have a text, in a table or a stream."""
+        scored = self.model.transform(_hash_words(tickets.withColumn("_words", self.label.words())))
+        predicted = F.lit(list(self.label.classes))[F.col("prediction").cast("int")]
+        return scored.select(*tickets.columns, predicted.alias(name))
+
+
+def with_text(tickets: DataFrame) -> DataFrame:
+    """The tickets whose request is neither null nor empty."""
+    return tickets.where(F.col("request") != "")
+
+
+def train(tickets: DataFrame, folder: str) -> None:
+    """Learn request types and priorities from all of `tickets`, and save both classifiers in a new folder."""
+    for label in (REQUEST_TYPE, PRIORITY):
+        Classifier.learn(label, tickets).save(folder)
 
 
 def suggest_types(tickets: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn request types from texts before `cutoff`, and suggest a type and team for all other tickets."""
-    words = distinct_terms("request", min_length=2)
-    suggested = _suggest(tickets, cutoff, words, "request_type", REQUEST_TYPES, "predicted_type")
+    suggested = _predict_held_out(tickets, cutoff, REQUEST_TYPE, "predicted_type")
     return suggested.withColumn("suggested_team", look_up(ROUTING, "predicted_type"))
 
 
 def suggest_priorities(tickets: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn priorities from texts and types before `cutoff`, and suggest a priority and SLA for the rest."""
-    request_type = F.concat_ws("=", F.lit("request_type"), "request_type")
-    words = F.array_append(distinct_terms("request", min_length=2), request_type)
-    suggested = _suggest(tickets, cutoff, words, "priority", PRIORITIES, "predicted_priority")
+    suggested = _predict_held_out(tickets, cutoff, PRIORITY, "predicted_priority")
     return suggested.withColumn("suggested_sla_hours", look_up(SLA_HOURS, "predicted_priority"))
 
 
-def _suggest(
-    tickets: DataFrame, cutoff: datetime, words: Column, label: str, classes: Sequence[str], name: str
-) -> DataFrame:
+def _predict_held_out(tickets: DataFrame, cutoff: datetime, label: Label, name: str) -> DataFrame:
     """Split the distinct tickets with a text and a time into examples and the rest, and predict the rest."""
-    usable = on_timeline(tickets.where(F.col("request") != ""))
-    is_example = F.col(label).isNotNull() & F.col(label).isin(*classes) & (F.col("created_time") < F.lit(cutoff))
-    examples, others = (usable.where(side).select(*TICKET_FIELDS).distinct() for side in (is_example, ~is_example))
-    return WordClassifier(examples, words, label, classes).predict(others, name)
+    usable = on_timeline(with_text(tickets))
+    is_example = label.is_known() & (F.col("created_time") < F.lit(cutoff))
+    held_out = usable.where(~is_example).select(*TICKET_FIELDS).distinct()
+    return Classifier.learn(label, usable.where(is_example)).predict(held_out, name)
+
+
+def _hash_words(rows: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="_words", outputCol="_slots", numFeatures=_SLOTS).transform(rows).drop("_words")

@@ -46,3 +46,4 @@ ROUTING = Lookup(
 SLA_HOURS = Lookup({"URGENT": 2, "HIGH": 6, "MEDIUM": 24}, default=48)
 
 TEAMS = (*ROUTING.entries.values(), ROUTING.default)
+LONGEST_SLA_HOURS = max(*SLA_HOURS.entries.values(), SLA_HOURS.default)

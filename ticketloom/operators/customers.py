@@ -7,21 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import is_urgent, name_of_greatest, share_within
-from ticketloom.functions.times import (
-    HOUR,
-    MINUTE,
-    SECOND,
-    WEEK,
-    micros,
-    micros_between,
-    period_number,
-    utc_date,
-    utc_week,
-)
+from ticketloom.functions.times import HOUR, SECOND, WEEK, micros, micros_between, utc_date, utc_week
 from ticketloom.model import TEAMS
 from ticketloom.operators.enrichment import on_timeline, route
 from ticketloom.operators.joins import join_skewed
-from ticketloom.operators.ordering import top_per_key, with_previous, with_rank
+from ticketloom.operators.ordering import median_per_key, time_stretch, top_per_key, with_previous, with_rank
+from ticketloom.workspace import materialize
 
 
 def of_known_customers(tickets: DataFrame) -> DataFrame:
@@ -42,7 +33,7 @@ def rows_by_team(tickets: DataFrame) -> DataFrame:
 def _contacts(tickets: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Distinct contacts, each with the `previous` one of its key and the `gap` to it in microseconds."""
     distinct = on_timeline(of_known_customers(tickets)).select(*keys, *order).distinct()
-    linked = with_previous(distinct, keys, order, period_number("created_time", MINUTE))
+    linked = with_previous(distinct, keys, order, time_stretch("created_time"))
     return linked.withColumn("gap", micros_between("previous.created_time", "created_time"))
 
 
@@ -55,36 +46,19 @@ def profiles(tickets: DataFrame) -> DataFrame:
 
 
 def _rhythms(tickets: DataFrame) -> DataFrame:
-    """First and last contact, active days and the exact median gap of each customer.
-
-    The median is read from a histogram of gaps. A customer's gaps add up to the time between their first
-    and last contact, so even a year of contacts has under eight million different ones.
-    """
+    """First and last contact, active days and the exact median gap of each customer."""
     opens_day = ~utc_date("created_time").eqNullSafe(utc_date("previous.created_time"))
-    histogram = (
-        _contacts(tickets, ["customer_id"], ["created_time"])
-        .groupBy("customer_id", "gap")
-        .agg(
-            F.count("gap").alias("n_gaps"),
-            F.count_if(opens_day).alias("new_days"),
-            F.min("created_time").alias("first_seen"),
-            F.max("created_time").alias("last_seen"),
-        )
+    contacts = materialize(
+        _contacts(tickets, ["customer_id"], ["created_time"]).withColumn("opens_day", opens_day).drop("previous"),
+        "contacts",
     )
-    by_gap = Window.partitionBy("customer_id").orderBy("gap")
-    up_to_here = F.sum("n_gaps").over(by_gap)
-    n_all = F.sum("n_gaps").over(by_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    is_middle = n_all.between(2 * (up_to_here - F.col("n_gaps")), 2 * up_to_here)
-    return (
-        histogram.withColumn("middle_gap", F.when(is_middle, F.col("gap")))
-        .groupBy("customer_id")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("new_days").alias("active_days"),
-            (F.avg("middle_gap") / micros(SECOND)).alias("median_gap_seconds"),
-        )
+    spans = contacts.groupBy("customer_id").agg(
+        F.min("created_time").alias("first_seen"),
+        F.max("created_time").alias("last_seen"),
+        F.count_if("opens_day").alias("active_days"),
     )
+    gaps = contacts.dropna(subset="gap").withColumn("seconds", F.col("gap") / micros(SECOND))
+    return spans.join(median_per_key(gaps, ["customer_id"], "seconds", "median_gap_seconds"), "customer_id", "left")
 
 
 def top_by_team(tickets: DataFrame, limit: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import evaluated_once, look_up
-from ticketloom.functions.times import HOUR, parse_instant, shift, utc_date
+from ticketloom.functions.times import HOUR, may_lie_between, parse_instant, shift, utc_date
 from ticketloom.model import ROUTING, SLA_HOURS, Lookup
 
 
@@ -44,3 +44,9 @@ def with_deadline(tickets: DataFrame) -> DataFrame:
 def on_timeline(tickets: DataFrame) -> DataFrame:
     """The tickets whose creation time is readable, with the columns of `with_deadline`."""
     return with_deadline(tickets).where(F.col("created_time").isNotNull())
+
+
+def created_between(tickets: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The tickets of `on_timeline` that were created from `start` to `end`, both included."""
+    nearby = tickets.where(may_lie_between("created_at", start, end))
+    return with_deadline(nearby).where(F.col("created_time").between(F.lit(start), F.lit(end)))

@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.times import MINUTE, period_number, shift
+from ticketloom.functions.times import shift
 from ticketloom.model import PRIORITIES
 from ticketloom.operators.joins import join_skewed
-from ticketloom.operators.ordering import with_running
+from ticketloom.operators.ordering import time_stretch, with_running
 
 
 def find_escalations(tickets: DataFrame, within: timedelta) -> DataFrame:
@@ -24,7 +24,7 @@ def find_escalations(tickets: DataFrame, within: timedelta) -> DataFrame:
         *(F.max(F.when(F.col("priority") == name, time)).alias(name) for name in last_seen.values())
     )
     history = (
-        with_running(instants, keys, "created_time", period_number(time, MINUTE), F.max, last_seen)
+        with_running(instants, keys, "created_time", time_stretch(time), F.max, last_seen)
         .where(F.greatest(*last_seen) >= shift(time, -within))
         .select(*keys, time, F.array(*last_seen).alias("_last_seen"))
     )

@@ -2,8 +2,7 @@
 
 A window over a key sorts all of that key's rows in one task. These operators cut each key's rows into
 consecutive stretches, work inside every stretch at once, and connect the stretches through one or two rows
-apiece. `stretch` is an expression that never falls as the order rises. The minute of an instant is a good
-one: it bounds the distinct instants of a stretch, and a year has only half a million minutes.
+apiece. `stretch` is an expression that never falls as the order rises, such as `time_stretch`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,8 +10,18 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketloom.functions.times import MINUTE, period_number
+from ticketloom.operators.joins import join_skewed
 from ticketloom.workspace import materialize
 
+# The values in one band of `median_per_key` differ by less than 5%.
+_BANDS_PER_DOUBLING = 16
+
+
+def time_stretch(time: Column | str) -> Column:
+    """The quarter of an hour that holds `time`: a year of one key's rows is cut into 35,000 stretches."""
+    return period_number(time, 15 * MINUTE)
+
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column) -> DataFrame:
     """Add `previous`: a struct of the non-key columns of the key's preceding row, null in its first row.
@@ -89,6 +98,39 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return placed.join(offsets, place).select(*rows.columns, (F.col("_serial") + F.col("_offset")).alias(name))
 
 
+def median_per_key(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """One row per key with `name`: the exact median of the column `value`, which must be positive.
+
+    `rows` is read twice. The first pass counts each key's values in narrow bands, which shows the band of the
+    middle value, or of the middle two. The second pass puts only the values of those bands in order.
+    """
+    band = [*keys, "_band"]
+    size, below = F.col("count"), F.col("_below")
+    holds_middle = F.col("_total").between(2 * below, 2 * (below + size))
+
+    def size_before(order: str, within: Sequence[str]) -> Column:
+        return F.sum(size).over(Window.partitionBy(*within).orderBy(order)) - size
+
+    banded = rows.select(*keys, value, F.floor(F.log2(value) * _BANDS_PER_DOUBLING).alias("_band"))
+    middle_bands = materialize(
+        banded.groupBy(*band)
+        .count()
+        .withColumns({"_below": size_before("_band", keys), "_total": F.sum(size).over(Window.partitionBy(*keys))})
+        .where(holds_middle)
+        .drop("count"),
+        "middle-bands",
+    )
+    return (
+        join_skewed(banded, middle_bands, band)
+        .groupBy(*middle_bands.columns, value)
+        .count()
+        .withColumn("_below", below + size_before(value, band))
+        .where(holds_middle)
+        .groupBy(*keys)
+        .agg(F.avg(value).alias(name))
+    )
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, name: str
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 A ticket has no closing event, so its window runs from its creation, inclusive, to its deadline, exclusive.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ticketloom.functions.columns import floor_div, is_urgent
 from ticketloom.functions.office_hours import OfficeHours
 from ticketloom.functions.times import HOUR, MINUTE, micros, micros_between, period_start, shift, utc_week
-from ticketloom.operators.enrichment import on_timeline, route, with_created_time
+from ticketloom.model import LONGEST_SLA_HOURS
+from ticketloom.operators.enrichment import created_between, on_timeline, route, with_created_time
 from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.ordering import with_rank
 from ticketloom.operators.validation import accepted, screen, validate
@@ -124,9 +125,10 @@ def _add_up_steps(steps: DataFrame, *keys: str) -> DataFrame:
 
 def due_queue(tickets: DataFrame, moment: datetime) -> DataFrame:
     """Each team's valid tickets whose window is running at `moment`, numbered from the nearest deadline."""
+    moment = moment.astimezone(UTC)
     now = F.lit(moment)
     entry = ["ticket_id", "customer_id", "sla_hours", "due_at"]
-    running = on_timeline(tickets).where((F.col("created_time") <= now) & (now < F.col("due_at")))
+    running = created_between(tickets, moment - LONGEST_SLA_HOURS * HOUR, moment).where(now < F.col("due_at"))
     entries = accepted(validate(running)).select("support_team", *entry).distinct()
     queue = with_rank(
         entries, ["support_team"], ["due_at", "sla_hours", "ticket_id", "customer_id"], "queue_position"

@@ -11,7 +11,7 @@ from ticketloom.functions.times import MINUTE, micros, micros_between, period_nu
 from ticketloom.model import POSITION, TICKET_FIELDS
 from ticketloom.operators.enrichment import with_created_time
 from ticketloom.operators.joins import join_skewed
-from ticketloom.operators.ordering import with_previous, with_running
+from ticketloom.operators.ordering import time_stretch, with_previous, with_running
 from ticketloom.operators.records import decode
 from ticketloom.operators.validation import accepted, screen
 from ticketloom.workspace import materialize
@@ -141,7 +141,7 @@ def longest_silences(messages: DataFrame, limit: int = 20, aftermath: timedelta
     arrivals = messages.select("msg_timestamp")
     longest_first = [F.desc("silence_micros"), "silence_start"]
     silences = (
-        with_previous(arrivals.distinct(), [], ["msg_timestamp"], period_number("msg_timestamp", MINUTE))
+        with_previous(arrivals.distinct(), [], ["msg_timestamp"], time_stretch("msg_timestamp"))
         .where(F.col("previous").isNotNull())
         .select(
             F.col("previous.msg_timestamp").alias("silence_start"),

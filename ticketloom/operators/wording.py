@@ -54,14 +54,20 @@ def resubmissions(tickets: DataFrame) -> DataFrame:
 
 def rising_terms(tickets: DataFrame, limit: int = 10, min_rows: int = 5) -> DataFrame:
     """For each week that follows one with tickets, the words whose use in requests grew the most."""
-    dated = on_timeline(tickets).withColumn("week_start", utc_week("created_time"))
-    comparable_weeks = dated.select(F.date_add("week_start", 7).alias("week_start")).distinct()
+    # A request without words counts under a null term, so that every week with tickets shows up.
+    uses = materialize(
+        on_timeline(tickets)
+        .withColumn("week_start", utc_week("created_time"))
+        .withColumn("term", F.explode_outer(distinct_terms("request")))
+        .groupBy("week_start", "term")
+        .agg(F.count("*").alias("n_rows")),
+        "term-uses",
+    )
+    comparable_weeks = uses.select(F.date_add("week_start", 7).alias("week_start")).distinct()
     week_before = Window.partitionBy("term").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     rows, before = F.col("n_rows"), F.col("n_before")
     risers = (
-        dated.select("week_start", F.explode(distinct_terms("request")).alias("term"))
-        .groupBy("week_start", "term")
-        .agg(F.count("*").alias("n_rows"))
+        uses.dropna(subset="term")
         .withColumn("n_before", F.coalesce(F.sum(rows).over(week_before), F.lit(0)))
         .where((rows >= min_rows) & (rows > before))
         .withColumn("growth", (rows + 1) / (before + 1))

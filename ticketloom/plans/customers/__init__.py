@@ -4,11 +4,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketloom.jobs.customer_sketches import CustomerSketches
 from ticketloom.learning.returns import score_returns
 from ticketloom.learning.segments import segment_customers
-from ticketloom.operators import customers, sketches
+from ticketloom.operators import customers
 from ticketloom.sources.tables import read_table
-from ticketloom.workspace import materialize
+from ticketloom.workspace import new_folder
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,9 @@ def customer_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's distinct customers per day and over 28 days, estimated from stored daily sketches."""
-    daily = sketches.daily_customer_sketches(read_table(spark, data_dir, "tickets"))
-    return sketches.rolling_customers(materialize(daily, "customer-sketches"))
+    store = CustomerSketches(spark, new_folder(spark, "customer-sketches"))
+    store.add(read_table(spark, data_dir, "tickets"), load_no=0)
+    return store.rolling()
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

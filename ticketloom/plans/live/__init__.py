@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.sources.tables import stream_table
+from ticketloom.learning.labels import train
+from ticketloom.sources.tables import read_table, stream_table
 from ticketloom.streaming.base import StreamJob
 from ticketloom.streaming.counts import DailyCounts, HeavyCustomers, HourlyCounts, RunningCounts
 from ticketloom.streaming.escalations import Escalations
@@ -11,6 +12,7 @@ from ticketloom.streaming.latest import LatestTickets
 from ticketloom.streaming.sensors import SensorExport
 from ticketloom.streaming.sessions import CustomerSessions
 from ticketloom.streaming.surges import UrgentSurges
+from ticketloom.streaming.triage import Triage
 from ticketloom.workspace import new_folder
 
 
@@ -58,6 +60,14 @@ def stream_priority_escalations(spark: SparkSession, data_dir: str) -> DataFrame
     return _result_of(Escalations, spark, data_dir)
 
 
+def stream_triage_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A team and an SLA for messages with an unknown type or priority, as learned from the ticket table."""
+    models = new_folder(spark, "classifiers")
+    train(read_table(spark, data_dir, "tickets"), models)
+    job = Triage(spark, new_folder(spark, "triage"), models)
+    return job.catch_up(stream_table(spark, data_dir, "ticket_messages")).read()
+
+
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with over 0.5% of all messages, found with a fixed number of counters."""
     return _result_of(HeavyCustomers, spark, data_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticketloom.model import TICKET_FIELDS
 from ticketloom.operators.records import decode
 from ticketloom.sources.batch_size import with_file_limit
+from ticketloom.workspace import materialize
 
 
 def is_blank_line() -> Column:
@@ -25,7 +26,9 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files at `path`, as `file_name`, `line_no` and `line_text`."""
-    return number_lines(_with_origin(spark.read.text(path, lineSep="\n")))
+    lines = _with_serial(_with_origin(spark.read.text(path, lineSep="\n")))
+    # Splits depend on the number of cores, so two scans could differ if executors came or went in between.
+    return _with_line_no(materialize(lines, "export-lines"))
 
 
 def stream_exports(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
@@ -33,14 +36,22 @@ def stream_exports(spark: SparkSession, folder: str, **options: str | int) -> Da
     return _with_origin(spark.readStream.options(**with_file_limit(spark, options)).text(folder, lineSep="\n"))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """A batch of `stream_exports` as `file_name`, `line_no` and `line_text`.
+def number_lines(batch: DataFrame) -> DataFrame:
+    """A micro-batch of `stream_exports`, whose splits are fixed, as `file_name`, `line_no` and `line_text`."""
+    return _with_line_no(_with_serial(batch))
+
+
+def _with_serial(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("serial", F.monotonically_increasing_id())
+
+
+def _with_line_no(serial: DataFrame) -> DataFrame:
+    """Turn each task's serial numbers into positions in the file.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and one row per split tells how
     many lines came before it, so no file is gathered or sorted.
     """
     split = ["file_name", "split_start"]
-    serial = lines.withColumn("serial", F.monotonically_increasing_id())
     sizes = serial.groupBy(*split).agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
     last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
     offsets = sizes.select(*split, (last_line - F.col("last_serial")).alias("offset"))
