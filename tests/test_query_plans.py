@@ -101,3 +101,10 @@ def test_a_hot_join_key_is_split_even_where_the_lookup_was_just_grouped_by_it(sp
     with unless_configured(spark, as_if_large):
         assert "skew=true" not in final_plan(rows.join(lookup, "key").agg(F.sum("id"), F.sum("count")))
         assert "skew=true" in final_plan(join_skewed(rows, lookup, ["key"]).agg(F.sum("id"), F.sum("count")))
+
+
+def test_a_skewed_join_matches_null_keys_and_refuses_keys_of_different_types(spark):
+    rows = spark.createDataFrame([(1,), (None,)], "key int")
+    assert_same_rows(join_skewed(rows, rows, ["key"]), rows)
+    with pytest.raises(TypeError, match="same types"):
+        join_skewed(rows, spark.range(2).toDF("key"), ["key"])

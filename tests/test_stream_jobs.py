@@ -139,6 +139,14 @@ def test_a_notice_is_written_by_the_batch_whose_clock_reaches_the_deadline(spark
     assert_same_rows(notices, [(2, "TCK-00000001", False), (3, "TCK-00000002", True)])
 
 
+def test_a_copy_that_arrived_first_but_is_read_last_corrects_its_notice(spark, root, feed):
+    job = ExpiryNotices(spark, root)
+    assert feed(job, sent(arrival=MONDAY + 3 * DAY)).first().arrived_expired
+    (notice,) = feed(job, sent(arrival=MONDAY)).collect()
+    assert not notice.arrived_expired
+    assert job.notices.read().count() == 1
+
+
 @pytest.mark.parametrize("order", ["heavy first", "heavy last", "mixed"])
 def test_heavy_customers_are_found_with_fewer_counters_than_customers(spark, root, feed, order):
     customers = ["flood"] * 700 + ["just over"] * 151 + ["under half"] * 74 + [f"one-off {n}" for n in range(2075)]

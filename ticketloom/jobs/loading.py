@@ -51,6 +51,6 @@ def apply_corrections(tickets: DataFrame, corrections: DataFrame) -> DataFrame:
     existing = join_skewed(tickets, corrections, _IDENTITY, "left").select(
         *_IDENTITY, F.coalesce(new, old).alias("content"), action.alias("merge_action")
     )
-    known = join_skewed(tickets, corrections, _IDENTITY, "left_semi").select(*_IDENTITY).distinct()
+    known = tickets.select(*_IDENTITY).distinct()
     added = corrections.join(known, _IDENTITY, "left_anti").withColumn("merge_action", F.lit("inserted"))
     return existing.unionByName(added).select(*_IDENTITY, "content.*", "merge_action")

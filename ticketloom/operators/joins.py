@@ -14,8 +14,13 @@ def join_skewed(
     Spark broadcasts a lookup that is under its size threshold. Above it, adaptive execution splits a hot key
     over many tasks, but only if both sides come straight from a shuffle and nothing relies on the join's
     partitioning. A lookup that was just grouped by the keys, or a grouping by them right after the join,
-    silently rules that out. Joining on a struct of the keys gives the join shuffles of its own.
+    silently rules that out. Joining on a struct of the keys gives the join shuffles of its own. The keys must
+    have the same types on both sides.
     """
-    packed = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
-    same_key = F.struct(*keys) == F.col("_key")
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"The join keys {list(keys)} must have the same types on both sides.")
+    key = F.struct(*keys)
+    packed = lookup.withColumn("_key", key).drop(*keys)
+    # Spark sorts fastest where a number comes first, so the hashes are compared before the keys themselves.
+    same_key = (F.xxhash64(key) == F.xxhash64("_key")) & (key == F.col("_key"))
     return rows.join(packed, same_key if also is None else same_key & also, how).drop("_key")

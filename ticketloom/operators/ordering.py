@@ -7,7 +7,7 @@ apiece. `stretch` is an expression that never falls as the order rises, such as
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticketloom.functions.times import MINUTE, period_number
@@ -26,26 +26,24 @@ def time_stretch(time: Column | str) -> Column:
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column) -> DataFrame:
     """Add `previous`: a struct of the non-key columns of the key's preceding row, null in its first row.
 
-    Rows must be unique in `keys` and `order` together.
+    Rows must be unique in `keys` and `order` together, and the first column of `order` is never null.
     """
     values = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    packed = rows.select(*keys, stretch.alias("_stretch"), F.struct(*values).alias("_row"))
-    by_order = [F.col("_row")[name] for name in order]
-    inside = Window.partitionBy(*keys, "_stretch").orderBy(*by_order)
-    across = Window.partitionBy(*keys).orderBy(*by_order)
-
-    linked = packed.withColumns(
-        {"_before": F.lag("_row").over(inside), "_is_last": F.lead(F.lit(False), 1, True).over(inside)}
-    )
-    is_first = F.col("_before").isNull()
-    later_rows = linked.where(~is_first).select(*keys, "_row", F.col("_before").alias("previous"))
-    first_rows = (
-        linked.where(is_first | F.col("_is_last"))
-        .withColumn("previous", F.lag("_row").over(across))
-        .where(is_first)
-        .select(*keys, "_row", "previous")
+    inside = Window.partitionBy(*keys, "_stretch").orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy(*order)
+    is_first, is_last = F.col("_is_first"), F.col("_is_last")
+
+    def previous(window: WindowSpec) -> Column:
+        row = F.struct(*(F.lag(name).over(window).alias(name) for name in values))
+        return F.when(F.lag(order[0]).over(window).isNotNull(), row)
+
+    linked = (
+        rows.withColumn("_stretch", stretch)
+        .withColumns({"previous": previous(inside), "_is_last": F.lead(order[0]).over(inside).isNull()})
+        .withColumn("_is_first", F.col("previous").isNull())
     )
-    return later_rows.unionByName(first_rows).select(*keys, "_row.*", "previous")
+    first_rows = linked.where(is_first | is_last).withColumn("previous", previous(across)).where(is_first)
+    return linked.where(~is_first).unionByName(first_rows).select(*keys, *values, "previous")
 
 
 def with_running(

@@ -10,6 +10,7 @@ from ticketloom.functions.times import utc_date
 from ticketloom.model import PRIORITIES, REQUEST_TYPES, ROUTING, SLA_HOURS, TICKET_FIELDS
 from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.validation import screen
+from ticketloom.workspace import materialize
 
 
 def id_audit(tickets: DataFrame) -> DataFrame:
@@ -25,13 +26,15 @@ def id_audit(tickets: DataFrame) -> DataFrame:
 def repeated_ids(tickets: DataFrame) -> DataFrame:
     """Ids found in several rows, and whether those are redelivered, edited or different tickets.
 
-    Rows shrink to versions, then origins, then ids, so each step combines map-side however common one id
-    is. Request texts cross the shuffle as digests.
+    Most ids occur once, and a pass over the ids alone rules those out. The other rows shrink to versions,
+    then origins, then ids, so each step combines map-side however common one id is.
     """
     origin = ["ticket_id", "customer_id", "created_at"]
     kind = first_match({"collision": F.col("n_origins") > 1, "edited": F.col("n_versions") > 1}, "redelivered")
+    uses = tickets.dropna(subset="ticket_id").groupBy("ticket_id").count()
+    repeated = materialize(uses.where(F.col("count") > 1).drop("count"), "repeated-ids")
     return (
-        tickets.where(F.col("ticket_id").isNotNull())
+        join_skewed(tickets, repeated, ["ticket_id"], "left_semi")
         .groupBy(*origin, digest("request", "request_type", "priority"))
         .count()
         .groupBy(*origin)
@@ -42,7 +45,6 @@ def repeated_ids(tickets: DataFrame) -> DataFrame:
             F.sum("n_versions").alias("n_versions"),
             F.count("*").alias("n_origins"),
         )
-        .where(F.col("n_rows") > 1)
         .withColumn("kind", kind)
     )
 

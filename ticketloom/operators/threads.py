@@ -15,18 +15,27 @@ from ticketloom.workspace import materialize
 
 def _mentions(tickets: DataFrame) -> DataFrame:
     """Each `ticket_id` with each id that it `mentions`, once."""
-    return (
+    return materialize(
         tickets.where(F.col("request").contains(TICKET_PREFIX))
         .select("ticket_id", F.explode(mentioned_ids("request")).alias("mentions"))
-        .distinct()
+        .distinct(),
+        "mentions",
     )
 
 
+def _taking_part(tickets: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The tickets whose id is at either end of a mention. Most are not, and need no further work."""
+    ends = mentions.select(F.explode(F.array("ticket_id", "mentions")).alias("ticket_id")).distinct()
+    return join_skewed(tickets, ends, ["ticket_id"], "left_semi")
+
+
 def threads(tickets: DataFrame) -> DataFrame:
     """Each ticket id with the least id and the size of its thread: all ids linked to it by mentions."""
     identified = tickets.where(F.col("ticket_id").isNotNull())
     ids = identified.select("ticket_id").distinct()
-    links = join_skewed(_mentions(identified), ids.toDF("mentions"), ["mentions"]).toDF("source", "target")
+    mentions = _mentions(identified)
+    known = _taking_part(identified, mentions).select("ticket_id").distinct()
+    links = join_skewed(mentions, known.toDF("mentions"), ["mentions"]).toDF("source", "target")
     members = materialize(connected_components(links).toDF("ticket_id", "component"), "thread-members")
     summaries = members.groupBy("component").agg(F.min("ticket_id").alias("least"), F.count("*").alias("size"))
     return ids.join(join_skewed(members, summaries, ["component"]), "ticket_id", "left").select(
@@ -43,10 +52,13 @@ def follow_ups(tickets: DataFrame) -> DataFrame:
     chains cannot loop.
     """
     timed = on_timeline(tickets.where(F.col("ticket_id").isNotNull()))
-    raised = timed.groupBy("ticket_id").agg(F.min("created_time").alias("raised_at"))
-    mentions = join_skewed(_mentions(timed), raised.toDF("mentions", "mentioned_at"), ["mentions"])
+    mentions = _mentions(timed)
+    raised = materialize(
+        _taking_part(timed, mentions).groupBy("ticket_id").agg(F.min("created_time").alias("raised_at")), "raised"
+    )
     links = (
-        join_skewed(mentions, raised, ["ticket_id"])
+        mentions.transform(join_skewed, raised, ["ticket_id"])
+        .transform(join_skewed, raised.toDF("mentions", "mentioned_at"), ["mentions"])
         .where(F.col("mentioned_at") < F.col("raised_at"))
         .groupBy(F.col("ticket_id").alias("node"))
         .agg(

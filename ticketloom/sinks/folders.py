@@ -35,14 +35,19 @@ class Folder:
         """The bytes in all files below the folder."""
         return self._file_system.getContentSummary(self._handle).getLength()
 
+    def entries(self) -> Iterator[str]:
+        """The names in the folder that are not hidden. Each is fetched from the JVM when it is asked for."""
+        listing = self._file_system.listStatus(self._handle) if self.exists() else []
+        names = (entry.getPath().getName() for entry in listing)
+        return (name for name in names if not name.startswith(_HIDDEN))
+
     def holds_data(self) -> bool:
         """Whether the folder has any entry that is not hidden."""
-        return any(not name.startswith(_HIDDEN) for name in self._entries())
+        return any(self.entries())
 
-    def names(self, prefix: str = "") -> list[str]:
-        """What follows `prefix` in the names of the entries that start with it and are not hidden."""
-        visible = (name for name in self._entries() if not name.startswith(_HIDDEN))
-        return [name.removeprefix(prefix) for name in visible if name.startswith(prefix)]
+    def names(self, prefix: str) -> list[str]:
+        """What follows `prefix` in the entries that start with it."""
+        return [name.removeprefix(prefix) for name in self.entries() if name.startswith(prefix)]
 
     def move_to(self, target: Self) -> None:
         """Rename the folder to `target`, which must not exist."""
@@ -62,7 +67,3 @@ class Folder:
     def discard(self) -> None:
         """Remove the folder. Only for folders that this run wrote itself."""
         self._file_system.delete(self._handle, True)
-
-    def _entries(self) -> Iterator[str]:
-        if self.exists():
-            yield from (entry.getPath().getName() for entry in self._file_system.listStatus(self._handle))

@@ -78,7 +78,7 @@ class SplitStore(Store):
 
     def parts(self) -> set[str]:
         """The values that have a folder, as text."""
-        return set(self.folder.names())
+        return set(self.folder.entries())
 
     def append(self, rows: DataFrame, batch_id: int, *, rebalance: bool = True) -> set[str]:
         """Store the batch in those of its parts that lack it, and return all of its parts.
@@ -99,3 +99,7 @@ class SplitStore(Store):
         """The rows of the given parts, or of all."""
         stored = self.parts() if parts is None else self.parts().intersection(parts)
         return self._scan(sorted(stored), recursiveFileLookup="true")
+
+    def read_batch(self, batch_id: int, parts: Collection[str]) -> DataFrame:
+        """The rows of one batch in some of the parts that `append` returned for it."""
+        return self._scan([f"{part}/batch_id={batch_id}" for part in sorted(parts)], recursiveFileLookup="true")

@@ -37,6 +37,11 @@ class VersionedTable(Store):
         self._written: list[int] = []
         self._listings: dict[int, frozenset[str]] = {}
 
+    @staticmethod
+    def lies_at(spark: SparkSession, path: str) -> bool:
+        """Whether `path` holds a versioned table rather than plain files."""
+        return next(Folder(spark, path).entries(), "").startswith("version=")
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """The table at `path`, with the columns and the partitioning of its newest version that has files."""
@@ -45,7 +50,7 @@ class VersionedTable(Store):
             newest = folder / f"version={version}"
             if spark.read.format("binaryFile").load(newest.path).select("path").isEmpty():
                 continue
-            partition_by = next((name.partition("=")[0] for name in newest.names() if "=" in name), None)
+            partition_by = next((name.partition("=")[0] for name in newest.entries() if "=" in name), None)
             # A partition column that holds only nulls in this version has no type of its own.
             types = spark.read.parquet(newest.path).dtypes
             schema = ", ".join(f"{name} {'string' if kind == 'void' else kind}" for name, kind in types)

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tickets(spark: SparkSession, path: str) -> DataFrame:
     """The six ticket fields of a plain Parquet table, or of the current rows of a versioned one."""
-    if VersionedTable(spark, path, TICKET_SCHEMA).versions():
+    if VersionedTable.lies_at(spark, path):
         return VersionedTable.open(spark, path).read().select(*TICKET_FIELDS)
     return spark.read.schema(TICKET_SCHEMA).parquet(path)
 

@@ -1,6 +1,9 @@
 """Notices for SLA windows that have run out."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.times import utc_date
@@ -8,12 +11,30 @@ from ticketloom.operators.enrichment import with_deadline
 from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.validation import screen
 from ticketloom.streaming.base import BatchwiseJob
-from ticketloom.workspace import cached
 
 _TICKET = ("ticket_id", "customer_id", "support_team", "due_at")
 _TICKET_SCHEMA = "ticket_id string, customer_id string, support_team string, due_at timestamp"
 
 
+@dataclass(frozen=True)
+class _Reading:
+    """The stream's clock in microseconds since 1970, and its UTC day. Both are None before any message."""
+
+    micros: int | None = None
+    day: str | None = None
+
+    @classmethod
+    def latest_of(cls, times: DataFrame) -> Self:
+        latest = F.max("msg_timestamp")
+        return cls(*times.agg(F.unix_micros(latest), utc_date(latest).cast("string")).first())
+
+    def time(self) -> Column:
+        return F.timestamp_micros(F.lit(self.micros).cast("bigint"))
+
+    def has_reached_deadline(self) -> Column:
+        return F.lit(False) if self.micros is None else F.col("due_at") <= self.time()
+
+
 class ExpiryNotices(BatchwiseJob):
     """Write one notice per valid ticket when the stream's clock reaches its deadline.
 
@@ -24,9 +45,9 @@ class ExpiryNotices(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.clock = self._table("clock", "time timestamp")
+        self.clock = self._table("clock", "msg_timestamp timestamp")
         self.sightings = self._split_store(
-            "sightings", f"{_TICKET_SCHEMA}, msg_timestamp timestamp, batch_no bigint, due_date date", by="due_date"
+            "sightings", f"{_TICKET_SCHEMA}, msg_timestamp timestamp, batch_no bigint, overdue boolean, day date", "day"
         )
         self.notices = self._append_store(
             "notices", f"{_TICKET_SCHEMA}, first_arrival timestamp, arrived_expired boolean"
@@ -37,55 +58,47 @@ class ExpiryNotices(BatchwiseJob):
         return (
             with_deadline(screen(stream))
             .withColumn("due_at", F.when(F.col("reject_reason").isNull(), F.col("due_at")))
-            .select(*_TICKET, "msg_timestamp", utc_date("due_at").alias("due_date"))
+            .select(*_TICKET, "msg_timestamp", utc_date(F.coalesce("due_at", "msg_timestamp")).alias("day"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The clock is published last, so a replayed batch that gets past this point still finds the old one.
         if self.clock.is_published(batch_id):
             return
-        with cached(batch):
-            before, now = self._clock_before_and_after(batch)
-            arrivals = batch.dropna(subset="due_at").withColumn("batch_no", F.lit(batch_id).cast("bigint"))
-            days = self.sightings.append(arrivals, batch_id)
-            if before.day is not None:
-                days |= {day for day in self.sightings.parts() if before.day <= day <= now.day}
-            expired = self.sightings.read(days).where(_is_due_by(now))
-            self.notices.append(_unannounced(expired, arrivals, _is_due_by(before), batch_id), batch_id)
-
-        time = F.timestamp_micros(F.lit(now.micros).cast("bigint")).alias("time")
-        self.clock.publish(self.spark.range(1, numPartitions=1).select(time), batch_id)
+        before = _Reading.latest_of(self.clock.read()) if self.clock.versions() else _Reading()
+        marks = {"batch_no": F.lit(batch_id).cast("bigint"), "overdue": before.has_reached_deadline()}
+        days = self.sightings.append(batch.withColumns(marks), batch_id)
+        arrivals = self.sightings.read_batch(batch_id, days)
+        now = _Reading.latest_of(arrivals.select("msg_timestamp").unionByName(self.clock.read()))
+
+        if before.day is not None:
+            days |= {day for day in self.sightings.parts() if before.day <= day <= now.day}
+        expired = self.sightings.read(days).where(now.has_reached_deadline())
+        self.notices.append(_unannounced(expired, arrivals, before, batch_id), batch_id)
+        self.clock.publish(self.spark.range(1, numPartitions=1).select(now.time().alias("msg_timestamp")), batch_id)
 
     def read(self) -> DataFrame:
-        """The notices, with `first_arrival` as known now: a copy that arrived earlier may be read later."""
-        tickets = _first_sightings(self.sightings.read()).drop("first_batch")
-        return tickets.join(self.notices.read(), list(_TICKET), "left_semi")
-
-    def _clock_before_and_after(self, batch: DataFrame) -> Row:
-        """Two readings of the clock, each with its `micros` and its `day`; both are null before any message."""
+        """The notices, with `first_arrival` as known now: a copy that arrived earlier may be read after its notice."""
+        overdue = self.sightings.read().where("overdue")
+        copies = overdue.groupBy(*_TICKET).agg(F.min("msg_timestamp").alias("copy_arrival"))
+        corrected = self.notices.read().join(copies, list(_TICKET), "left")
+        return _as_notices(corrected.withColumn("first_arrival", F.least("first_arrival", "copy_arrival")))
 
-        def reading(time: Column) -> Column:
-            return F.struct(F.unix_micros(time).alias("micros"), utc_date(time).cast("string").alias("day"))
 
-        times = batch.select("msg_timestamp").unionByName(self.clock.read(), allowMissingColumns=True)
-        return times.agg(reading(F.max("time")), reading(F.max(F.coalesce("time", "msg_timestamp")))).first()
-
-
-def _is_due_by(reading: Row) -> Column:
-    return F.lit(False) if reading.micros is None else F.col("due_at") <= F.timestamp_micros(F.lit(reading.micros))
-
-
-def _unannounced(expired: DataFrame, arrivals: DataFrame, was_due: Column, batch_id: int) -> DataFrame:
-    """The tickets whose deadline the clock has just passed, and those first seen after it `was_due`."""
+def _unannounced(expired: DataFrame, arrivals: DataFrame, before: _Reading, batch_id: int) -> DataFrame:
+    """Notices for the deadlines that the clock has just passed, and for overdue tickets not seen `before`."""
+    was_due = before.has_reached_deadline()
     latecomers = arrivals.where(was_due).select(*_TICKET).distinct()
     of_latecomers = join_skewed(expired.where(was_due), latecomers, _TICKET, "left_semi")
-    tickets = _first_sightings(expired.where(~was_due).unionByName(of_latecomers))
-    return tickets.where(~was_due | (F.col("first_batch") == batch_id))
-
-
-def _first_sightings(sightings: DataFrame) -> DataFrame:
-    return (
-        sightings.groupBy(*_TICKET)
+    return _as_notices(
+        expired.where(~was_due)
+        .unionByName(of_latecomers)
+        .groupBy(*_TICKET)
         .agg(F.min("msg_timestamp").alias("first_arrival"), F.min("batch_no").alias("first_batch"))
-        .withColumn("arrived_expired", F.col("first_arrival") > F.col("due_at"))
+        .where(~was_due | (F.col("first_batch") == batch_id))
     )
+
+
+def _as_notices(tickets: DataFrame) -> DataFrame:
+    arrived_expired = F.col("first_arrival") > F.col("due_at")
+    return tickets.select(*_TICKET, "first_arrival", arrived_expired.alias("arrived_expired"))
