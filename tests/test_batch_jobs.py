@@ -6,17 +6,28 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MONDAY, add_file, assert_same_rows, data_files, frame, message, rows_of, ticket
+from tests.support import (
+    MONDAY,
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    frame,
+    message,
+    rows_of,
+    ticket,
+)
 from ticketloom.functions.times import DAY, HOUR
 from ticketloom.jobs import daily_store
 from ticketloom.jobs.cleaning import CheckedTickets
 from ticketloom.jobs.customer_sketches import CustomerSketches
 from ticketloom.jobs.daily_store import DailyStore
-from ticketloom.jobs.loading import load_exports, merge_exports
+from ticketloom.jobs.loading import apply_corrections, latest_lines, load_exports, merge_exports
 from ticketloom.jobs.reconciliation import reconcile
 from ticketloom.jobs.replay import Replay
 from ticketloom.model import TICKET_FIELDS, TICKET_SCHEMA
 from ticketloom.operators.enrichment import with_created_time
+from ticketloom.plans.statements import statements
 from ticketloom.session import unless_configured
 from ticketloom.sinks.versioned import VersionedTable
 from ticketloom.sources.exports import read_export_lines
@@ -50,6 +61,13 @@ def test_merging_the_same_files_again_changes_no_ticket(spark, awkward_data, tmp
     assert_same_rows(second, first.withColumn("merge_action", F.lit("kept")))
 
 
+@pytest.mark.parametrize("flood_rows", [1, 2])
+def test_floods_of_copies_are_corrected_like_any_other_ticket(spark, awkward_data, flood_rows):
+    corrections = latest_lines(read_table(spark, awkward_data, "ticket_files"))
+    merged = apply_corrections(read_table(spark, awkward_data, "tickets"), corrections, flood_rows)
+    assert_matches_sql(merged, awkward_data, statements()["merge_ticket_files"])
+
+
 def test_recovered_tickets_enter_the_clean_store_once(spark, tmp_path):
     store = CheckedTickets(spark, tmp_path)
     near_miss, hopeless = ticket(2, priority="high"), ticket(3, customer_id="1000", priority="P1")

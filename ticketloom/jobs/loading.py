@@ -30,8 +30,7 @@ def merge_exports(tickets: DataFrame, lines: DataFrame, table_path: str) -> Data
     stops halfway leaves the last version in place.
     """
     table = VersionedTable(tickets.sparkSession, table_path, f"{TICKET_SCHEMA}, merge_action string")
-    corrections = materialize(latest_lines(lines), "corrections")
-    table.publish(apply_corrections(table.read() if table.versions() else tickets, corrections))
+    table.publish(apply_corrections(table.read() if table.versions() else tickets, latest_lines(lines)))
     return table.read()
 
 
@@ -41,16 +40,24 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     return accepted(screen(lines, "line_text")).groupBy(*_IDENTITY).agg(last.alias("content"))
 
 
-def apply_corrections(tickets: DataFrame, corrections: DataFrame) -> DataFrame:
+def apply_corrections(tickets: DataFrame, corrections: DataFrame, flood_rows: int = 10_000) -> DataFrame:
     """Tickets with the content of `latest_lines`, plus its unknown tickets, each with its `merge_action`.
 
-    One full outer join would say the same, but Spark cannot split a hot key in it.
+    Counting the rows of each identity shows which tickets are unknown, and which have at least `flood_rows`
+    copies. Floods are joined apart, so that they do not land on one task of the main join.
     """
     old, new = F.struct(*_CONTENT), F.col("content")
+    is_flood = F.col("count") >= flood_rows
+    counted = tickets.groupBy(*_IDENTITY).count().join(corrections, _IDENTITY, "full")
+    identities = materialize(counted.where(new.isNotNull() | is_flood), "identities")
+    floods = materialize(identities.where(is_flood), "floods")
+
+    ordinary = join_skewed(tickets, floods, _IDENTITY, "left_anti")
     action = F.when(new.isNull() | new.eqNullSafe(old), "kept").otherwise("updated")
-    existing = join_skewed(tickets, corrections, _IDENTITY, "left").select(
-        *_IDENTITY, F.coalesce(new, old).alias("content"), action.alias("merge_action")
+    existing = (
+        join_skewed(ordinary, identities, _IDENTITY, "left")
+        .unionByName(join_skewed(tickets, floods, _IDENTITY))
+        .select(*_IDENTITY, F.coalesce(new, old).alias("content"), action.alias("merge_action"))
     )
-    known = tickets.select(*_IDENTITY).distinct()
-    added = corrections.join(known, _IDENTITY, "left_anti").withColumn("merge_action", F.lit("inserted"))
+    added = identities.where(F.col("count").isNull()).drop("count").withColumn("merge_action", F.lit("inserted"))
     return existing.unionByName(added).select(*_IDENTITY, "content.*", "merge_action")
