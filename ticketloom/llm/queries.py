@@ -7,8 +7,11 @@ from ticketloom.llm.decontamination import contamination_report, find_benchmark_
 from ticketloom.llm.frames import document_key, text_or_empty
 from ticketloom.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from ticketloom.llm.licenses import WORD, find_licenses
+from ticketloom.llm.main_text import extract_main_text, fit_token_weights, label_by_markup
 from ticketloom.llm.mixing import draw_mix, measure_documents, plan_targets, weights_in_turn
 from ticketloom.llm.near_duplicates import find_near_duplicates
+from ticketloom.llm.pii import find_pii, standard_pii_model
+from ticketloom.llm.pii_patterns import PATTERN_KINDS
 from ticketloom.llm.quality import assess_quality, fit_language_references
 from ticketloom.llm.similarity import Similarity
 from ticketloom.llm.tables import read_corpus_table
@@ -88,5 +91,30 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "score", "block_probability")
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each page, with weights from the pages that mark their article."""
+    pages = read_corpus_table(spark, sf_dir, "pages")
+    texts = extract_main_text(pages, fit_token_weights(label_by_markup(pages)))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data as kind:start:end, with counts and a digest of what the patterns alone find."""
+    matches = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_pii(read_corpus_table(spark, sf_dir, "documents"), standard_pii_model()).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(written(matches), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
 def _listed(values: Column) -> Column:
     return F.concat_ws(",", F.sort_array(F.collect_set(values)))
