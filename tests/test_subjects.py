@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from tests.support import MONDAY, assert_same_rows, frame, ticket
+from ticketloom.functions.columns import each_of
 from ticketloom.functions.text import distinct_clauses
 from ticketloom.functions.times import DAY, MINUTE
 from ticketloom.learning.topics import find_topics, topics_of_subjects
@@ -68,6 +69,46 @@ def test_a_burst_from_many_customers_is_an_incident_but_a_flood_or_a_rush_hour_i
     assert len(rows) <= len(burst) + 3
 
 
+def signed(random, row):
+    company = "".join(random.choices("bcdfglmnprstaeiou", k=12))
+    return row | {"request": f"{row['request']}\nBien à vous le service des achats de la société {company}"}
+
+
+def test_a_burst_is_found_although_every_ticket_ends_with_a_longer_signature_of_its_own(spark, background):
+    random = Random(2)
+    burst = [report(random, 5000 + n, "la carte se fige", MONDAY + 3 * DAY + 4 * n * MINUTE) for n in range(30)]
+    rows = find_incidents(frame(spark, background + [signed(random, row) for row in burst])).collect()
+    assert {row.fault for row in rows} == {"la carte se fige"}
+    assert {row["ticket_id"] for row in burst} <= {row.ticket_id for row in rows}
+
+
+@pytest.mark.parametrize("copies", [1, 100])
+def test_a_subject_does_not_change_with_the_number_of_unrelated_rows(spark, background, copies):
+    signature = "Bien cordialement le service des achats de Lyon"
+    from_lyon = [
+        row | {"customer_id": "CUST-LYON", "request": f"{row['request']} {signature}"} for row in background[:12]
+    ]
+    others = frame(spark, background).withColumn("copy", each_of(range(copies))).drop("copy")
+    subjects = with_subject(frame(spark, from_lyon).union(others)).where("customer_id = 'CUST-LYON'")
+    expected = [(row["ticket_id"], fault) for row in from_lyon for fault in FAMILY_OF if fault in row["request"]]
+    assert_same_rows(subjects.select("ticket_id", "subject"), expected)
+
+
+def test_signatures_do_not_become_subjects_of_topics(spark, background):
+    random = Random(3)
+    rows = topics_of_subjects(frame(spark, [signed(random, row) for row in background]), topics=4, seed=0).collect()
+    assert {row.subject for row in rows} == set(FAMILY_OF)
+
+
+def test_a_subject_of_short_words_gets_a_topic(spark):
+    topics = find_topics(frame(spark, [ticket(request="VPN HS")]))
+    assert_same_rows(topics.select("topic_id", "top_terms"), [(1, "hs, vpn")])
+
+
+def test_the_sample_data_has_incidents(spark, sample_data):
+    assert shared_incidents(spark, sample_data).select("incident_id").distinct().count() >= 3
+
+
 def test_topics_recover_families_finer_than_the_request_types(spark, background):
     rows = topics_of_subjects(frame(spark, background), topics=len(FAMILIES), seed=0).collect()
     assert len({row.topic for row in rows}) == len({(row.topic, FAMILY_OF[row.subject]) for row in rows}) == 4

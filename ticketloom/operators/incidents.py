@@ -6,31 +6,36 @@ from pyspark.sql import functions as F
 from ticketloom.functions.times import HOUR, period_number
 from ticketloom.operators.enrichment import with_created_time
 from ticketloom.operators.joins import join_skewed
-from ticketloom.operators.subjects import with_subject
+from ticketloom.operators.ordering import top_per_key
+from ticketloom.operators.subjects import with_clauses
 from ticketloom.workspace import materialize
 
+_TICKET = ("ticket_id", "customer_id", "created_at")
+
 
 def find_incidents(
     tickets: DataFrame, min_customers: int = 5, min_ratio: float = 3, min_surprise: float = 15
 ) -> DataFrame:
     """One row per distinct ticket that is part of an incident, with the incident's id, fault, span and size.
 
-    An incident is a run of hours in each of which a subject is reported by `min_ratio` times the expected
-    number of customers. The run as a whole must have `min_customers` different customers and a Poisson
-    log-likelihood ratio of `min_surprise`; by chance, 15 comes up less than once in a million runs. Tickets
-    are grouped by subject and never compared in pairs.
+    Every clause of a text, stock phrases aside, is a subject that it reports. An incident is a run of hours in
+    each of which a subject is reported by `min_ratio` times the expected number of customers. The run as a whole
+    must have `min_customers` different customers and a Poisson log-likelihood ratio of `min_surprise`; by chance,
+    15 comes up less than once in a million runs. A ticket with several such clauses joins the most surprising
+    run. Tickets are grouped by clause and never compared in pairs.
     """
     distinct = tickets.select("ticket_id", "customer_id", "created_at", "request", "request_type").distinct()
-    reports = materialize(
-        with_subject(with_created_time(distinct))
-        .dropna(subset=["subject", "created_time"])
-        .select("subject", "ticket_id", "customer_id", "created_at", "created_time")
-        .withColumn("hour", period_number("created_time", HOUR)),
-        "fault-reports",
+    reports = (
+        with_clauses(with_created_time(distinct).drop("created_date"))
+        .dropna(subset=["clause", "created_time"])
+        .select(F.col("clause").alias("subject"), *_TICKET, "created_time")
+        .withColumn("hour", period_number("created_time", HOUR))
     )
     run = ["subject", "first_hour"]
     hours = materialize(_surprising_hours(_hourly_reports(reports), min_ratio, min_surprise), "incident-hours")
-    members = join_skewed(reports, hours, ["subject", "hour"]).distinct()
+    in_runs = join_skewed(reports, hours, ["subject", "hour"])
+    most_surprising = top_per_key(in_runs, _TICKET, [F.desc("surprise"), "subject"], 1, "choice")
+    members = materialize(most_surprising, "incident-tickets")
     incidents = members.groupBy(*run).agg(
         F.min("created_time").alias("started_at"),
         F.max("created_time").alias("ended_at"),
@@ -71,7 +76,7 @@ def _hourly_reports(reports: DataFrame) -> DataFrame:
 
 
 def _surprising_hours(hourly: DataFrame, min_ratio: float, min_surprise: float) -> DataFrame:
-    """Each `subject` and `hour` of a surprising run, with the run's `first_hour`."""
+    """Each `subject` and `hour` of a surprising run, with the run's `first_hour` and `surprise`."""
     run = Window.partitionBy("subject", "run_no")
     seen, expected = F.sum("customers").over(run), F.sum("expected").over(run)
     surprise = seen * F.ln(seen / expected) - seen + expected
@@ -80,5 +85,5 @@ def _surprising_hours(hourly: DataFrame, min_ratio: float, min_surprise: float)
         .withColumn("run_no", F.col("hour") - F.row_number().over(Window.partitionBy("subject").orderBy("hour")))
         .withColumns({"first_hour": F.min("hour").over(run), "surprise": surprise})
         .where(F.col("surprise") >= min_surprise)
-        .select("subject", "hour", "first_hour")
+        .select("subject", "hour", "first_hour", "surprise")
     )
