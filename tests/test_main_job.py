@@ -66,6 +66,17 @@ def test_every_sink_resumes_with_only_the_new_messages(spark, topic, tmp_path, c
         assert_same_rows(stored_by, [("TCK-00000001", 1), ("TCK-00000002", 2), ("TCK-00000002", 2)])
 
 
+@pytest.mark.parametrize(("preview", "shown", "heading"), [(None, 1200, "1200 rows"), (20, 20, "20 of 1200 rows")])
+def test_the_console_prints_a_whole_batch_unless_asked_for_a_preview(
+    spark, topic, tmp_path, capsys, preview, shown, heading
+):
+    stream = topic(*(ticket(number, request="deux\nlignes") for number in range(1200)))
+    Enrichment(spark, tmp_path / "out", ["console"], preview=preview).catch_up(stream)
+    title, columns, *lines = capsys.readouterr().out.strip().split("\n")
+    assert (title, columns) == (f"Batch 0: {heading}", " | ".join(ENRICHED_FIELDS))
+    assert len(lines) == len({line.partition(" | ")[0] for line in lines}) == shown
+
+
 def test_files_of_an_unfinished_batch_are_not_read(spark, topic, tmp_path):
     job = Enrichment(spark, tmp_path / "out", ["json"]).catch_up(topic(ticket(1)))
     (tmp_path / "out" / "json" / "part-99999-cut-short.json").write_text(json.dumps(ticket(2)))

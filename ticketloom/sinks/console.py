@@ -1,24 +1,45 @@
 """Printing a stream."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ticketloom.workspace import cached
+
+_SEPARATOR = " | "
+_LINES_PER_CHUNK = 500
+
 
-def console_writer(
-    messages: DataFrame, checkpoint: str, present: Callable[[DataFrame], DataFrame], rows: int = 20
-) -> DataStreamWriter:
-    """A writer that takes every message and prints each batch's `rows` newest ones, with cells untruncated.
+def console_writer(stream: DataFrame, checkpoint: str, preview: int | None = None) -> DataStreamWriter:
+    """A writer that prints every row of every batch on a line, with cells untruncated.
 
-    Spark's own console sink shows as many rows, but first gathers the whole batch in one process. Here each
-    task hands over only the messages that could be shown, and `present` turns just those into tickets.
+    With `preview` it prints only that many rows of a batch, and says of how many.
     """
 
     def print_batch(batch: DataFrame, batch_id: int) -> None:
-        print(f"Batch: {batch_id}")
-        present(batch.orderBy(F.desc("msg_timestamp")).limit(rows)).show(rows, truncate=False)
+        with cached(_lines(batch)) as lines:
+            total = lines.count()
+            is_cut = preview is not None and preview < total
+            print(f"Batch {batch_id}: {f'{preview} of ' if is_cut else ''}{total} rows")
+            print(_SEPARATOR.join(batch.columns))
+            for (chunk,) in _chunks(lines.limit(preview) if is_cut else lines).toLocalIterator(prefetchPartitions=True):
+                print(chunk)
         print(flush=True)
 
-    return messages.writeStream.foreachBatch(print_batch).option("checkpointLocation", checkpoint)
+    return stream.writeStream.foreachBatch(print_batch).option("checkpointLocation", checkpoint)
+
+
+def _lines(rows: DataFrame) -> DataFrame:
+    line = F.concat_ws(_SEPARATOR, *(F.ifnull(F.col(name).cast("string"), F.lit("NULL")) for name in rows.columns))
+    for line_break, spelling in (("\n", r"\n"), ("\r", r"\r")):
+        line = F.replace(line, F.lit(line_break), F.lit(spelling))
+    return rows.select(line.alias("line"))
+
+
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Runs of lines as single texts, in shuffle partitions that can be fetched one at a time.
+
+    Spark's own console sink would gather the whole batch in one process.
+    """
+    runs = lines.withColumn("run", F.floor(F.monotonically_increasing_id() / _LINES_PER_CHUNK)).groupBy("run")
+    return runs.agg(F.concat_ws("\n", F.collect_list("line"))).sortWithinPartitions("run").drop("run")

@@ -33,15 +33,22 @@ class Enrichment(StreamJob):
     Nothing is filtered or deduplicated: a broken payload is stored as six nulls with the default team and
     SLA. Files go to `<root>/json` and `<root>/parquet`. Each sink is a query of its own, with its own
     progress and `processed_at`, so that a slow one does not hold up the others; a failing one stops them all.
+    The console shows every ticket, unless `preview` limits it to so many of each batch.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, sinks: Sequence[str] = DEFAULT_SINKS, now: datetime | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        sinks: Sequence[str] = DEFAULT_SINKS,
+        now: datetime | None = None,
+        preview: int | None = None,
     ) -> None:
         super().__init__(spark, root)
         if not sinks or not set(sinks) <= set(SINKS):
             raise ValueError(f"Choose one or more sinks of {SINKS}, not {sinks}.")
         self.now = now
+        self.preview = preview
         self.prints = "console" in sinks
         self.files = {
             name: FileSink(spark, f"{self.root}/{name}", ENRICHED_SCHEMA, name)
@@ -62,7 +69,7 @@ class Enrichment(StreamJob):
         tickets = self.tickets_of(stream)
         writers = [sink.writer(tickets, self._checkpoint_of(name)) for name, sink in self.files.items()]
         if self.prints:
-            writers.append(console_writer(stream, self._checkpoint_of("console"), self.tickets_of))
+            writers.append(console_writer(tickets, self._checkpoint_of("console"), self.preview))
         return writers
 
     def read(self) -> DataFrame:
