@@ -149,6 +149,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session_without_shared_folder(master))
 
 
+def test_a_cluster_refuses_a_folder_on_local_disks_unless_it_is_declared_a_mount():
+    session, settings = session_without_shared_folder("yarn"), {"spark.checkpoint.dir": "file:///scratch"}
+    session.conf.get = settings.get
+    with pytest.raises(RuntimeError, match="own disk"):
+        shared_folder(session)
+    settings["spark.ticketloom.sharedFolderIsMounted"] = "true"
+    assert shared_folder(session) == "file:///scratch"
+
+
 def test_a_local_session_gets_a_temporary_folder():
     session = session_without_shared_folder("local[2]")
     shared_folder(session)

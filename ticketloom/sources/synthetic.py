@@ -53,9 +53,10 @@ def generate(samples: DataFrame, rows: int, seed: int, start: datetime, step: ti
 
 
 def generate_stream(samples: DataFrame, rows_per_second: int, seed: int) -> DataFrame:
-    """An endless stream of such tickets, each created at the moment it is emitted."""
+    """A stream of such tickets, each created at the moment it is emitted. It fails rather than repeat an id."""
     ticks = samples.sparkSession.readStream.load(format="rate", rowsPerSecond=rows_per_second)
-    return _draw_tickets(ticks.withColumnsRenamed({"value": "number", "timestamp": "time"}), samples, seed)
+    number = F.when(F.col("value") < ID_SPACE, F.col("value")).otherwise(F.raise_error("All ticket ids are used up."))
+    return _draw_tickets(ticks.select(number.alias("number"), F.col("timestamp").alias("time")), samples, seed)
 
 
 def _draw_tickets(numbered: DataFrame, samples: DataFrame, seed: int) -> DataFrame:

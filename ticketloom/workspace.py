@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketloom.sinks.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Set this to "true" where a `file:` path is a network mount that all machines of the cluster share.
+MOUNTED_SETTING = "spark.ticketloom.sharedFolderIsMounted"
 
 _scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
@@ -21,6 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
+        on_several_machines = not context.master.startswith("local")
+        if on_several_machines and folder.startswith("file:") and spark.conf.get(MOUNTED_SETTING, None) != "true":
+            raise RuntimeError(f"{folder} is on each machine's own disk, unless {MOUNTED_SETTING} says otherwise.")
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
