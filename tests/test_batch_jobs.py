@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,13 +19,14 @@ from tests.support import (
     ticket,
 )
 from ticketloom.functions.times import DAY, HOUR
-from ticketloom.jobs import daily_store
+from ticketloom.jobs import daily_store, loading
 from ticketloom.jobs.cleaning import CheckedTickets
 from ticketloom.jobs.customer_sketches import CustomerSketches
 from ticketloom.jobs.daily_store import DailyStore
 from ticketloom.jobs.loading import apply_corrections, latest_lines, load_exports, merge_exports
 from ticketloom.jobs.reconciliation import reconcile
 from ticketloom.jobs.replay import Replay
+from ticketloom.jobs.warehouse import TicketWarehouse
 from ticketloom.model import TICKET_FIELDS, TICKET_SCHEMA
 from ticketloom.operators.enrichment import with_created_time
 from ticketloom.plans.statements import statements
@@ -61,6 +63,14 @@ def test_merging_the_same_files_again_changes_no_ticket(spark, awkward_data, tmp
     assert_same_rows(second, first.withColumn("merge_action", F.lit("kept")))
 
 
+def test_a_crash_in_the_first_merge_leaves_the_tickets_readable(spark, awkward_data, tmp_path, monkeypatch):
+    tickets = read_table(spark, awkward_data, "tickets")
+    monkeypatch.setattr(loading, "apply_corrections", Mock(side_effect=OSError("machine lost")))
+    with pytest.raises(OSError, match="machine lost"):
+        merge_exports(tickets, read_table(spark, awkward_data, "ticket_files"), tmp_path)
+    assert_same_rows(VersionedTable.open(spark, tmp_path).read().drop("merge_action"), tickets)
+
+
 @pytest.mark.parametrize("flood_rows", [1, 2])
 def test_floods_of_copies_are_corrected_like_any_other_ticket(spark, awkward_data, flood_rows):
     corrections = latest_lines(read_table(spark, awkward_data, "ticket_files"))
@@ -136,6 +146,19 @@ def test_files_are_not_compacted_again_once_their_version_has_been_replaced(spar
     assert not store.table.superseded()
 
 
+def test_compaction_adds_to_full_layers_and_rewrites_only_the_last_small_one(spark, tmp_path):
+    job, store = Enrichment(spark, tmp_path / "live", ["json"]), DailyStore(spark, tmp_path / "compact")
+    store.table.keep_versions = 0
+    for number, full_bytes in enumerate([1, 1, 10**9]):
+        add_file(tmp_path, "ticket_messages", [message(0, ticket(number)), message(1, None)])
+        job.catch_up(stream_table(spark, tmp_path, "ticket_messages"))
+        store.compact(job.files["json"], full_bytes, files_at_once=1)
+    reopened = VersionedTable.open(spark, tmp_path / "compact")
+    assert list(reopened.layers().values()) == [[0, 2], [0, 2]]
+    assert not reopened.superseded()
+    assert_same_rows(reopened.read().drop("created_date"), job.read())
+
+
 def test_a_compaction_that_loses_rows_is_not_published(spark, awkward_data, tmp_path, monkeypatch):
     job = Enrichment(spark, tmp_path / "live", ["json"]).catch_up(stream_table(spark, awkward_data, "ticket_messages"))
     monkeypatch.setattr(daily_store, "with_created_time", lambda rows: with_created_time(rows).dropna())
@@ -182,3 +205,19 @@ def test_reconciliation_stores_what_only_the_topic_holds(spark, tmp_path):
     assert_same_rows(days, [(MONDAY.date(), 1, 1, 1), (date(2026, 1, 5), 0, 0, 1)])
     missing = VersionedTable(spark, tmp_path, TICKET_SCHEMA).read()
     assert_same_rows(missing, [[edited[name] for name in TICKET_FIELDS]])
+
+
+def test_warehouse_keys_never_change_and_a_run_that_stops_halfway_leaves_no_fact_without_members(spark, tmp_path):
+    first, second = ticket(1, customer_id="CUST-5"), ticket(1, customer_id="CUST-3", created_at="hier")
+    TicketWarehouse(spark, tmp_path).load(frame(spark, [first, first, ticket(priority="P1")]))
+    loaded = rows_of(TicketWarehouse(spark, tmp_path).read())
+
+    crashing = TicketWarehouse(spark, tmp_path)
+    crashing.facts.append = Mock(side_effect=OSError("machine lost"))
+    with pytest.raises(OSError, match="machine lost"):
+        crashing.load(frame(spark, [second]))
+    assert rows_of(crashing.read()) == loaded
+
+    TicketWarehouse(spark, tmp_path).load(frame(spark, [first, second, ticket(2, customer_id="CUST-1")]))
+    facts = TicketWarehouse(spark, tmp_path).read().select("customer_id", "customer_key", "date_key", "run_no")
+    assert_same_rows(facts, [("CUST-5", 1, 1, 1), ("CUST-3", 2, 2, 2), ("CUST-1", 3, 1, 2)])

@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from datetime import timedelta, timezone
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.support import MONDAY, add_file, assert_matches_sql, assert_same_rows, ticket
 from ticketloom.functions.times import DAY, HOUR
+from ticketloom.jobs.loading import apply_corrections
+from ticketloom.jobs.replay import messages_within, offset_ranges
+from ticketloom.operators.customers import profiles
 from ticketloom.operators.enrichment import created_between
-from ticketloom.operators.joins import join_skewed
+from ticketloom.operators.joins import join_skewed, split_by_presence
 from ticketloom.plans.catalog import all_queries
 from ticketloom.plans.statements import statements
 from ticketloom.session import unless_configured
@@ -108,3 +112,52 @@ def test_a_skewed_join_matches_null_keys_and_refuses_keys_of_different_types(spa
     assert_same_rows(join_skewed(rows, rows, ["key"]), rows)
     with pytest.raises(TypeError, match="same types"):
         join_skewed(rows, spark.range(2).toDF("key"), ["key"])
+
+
+def shuffled_rows(spark, work):
+    """How many rows all stages together wrote to shuffles while `work` ran."""
+    context = spark.sparkContext
+    context.addJobTag(tag := uuid4().hex)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_a_merge_does_not_shuffle_tickets_that_have_no_correction(spark, tmp_path):
+    add_file(tmp_path, "tickets", map(ticket, range(5000)))
+    tickets = read_table(spark, tmp_path, "tickets")
+    content = F.struct("request", "request_type", F.lit("HIGH").alias("priority")).alias("content")
+    corrections = tickets.where("ticket_id < 'TCK-00000005'").select("ticket_id", "customer_id", "created_at", content)
+    assert 0 < shuffled_rows(spark, lambda: apply_corrections(tickets, corrections).collect()) < 100
+
+
+def test_profiles_shuffle_a_row_for_each_customer_and_not_for_each_contact(spark, tmp_path):
+    add_file(tmp_path, "tickets", (ticket(n, MONDAY + n * HOUR, customer_id=f"CUST-{n % 20}") for n in range(5000)))
+    assert 0 < shuffled_rows(spark, lambda: profiles(read_table(spark, tmp_path, "tickets")).collect()) < 200
+
+
+@pytest.mark.parametrize("busy_rows", [0, 12])
+def test_profiles_are_the_same_whichever_customers_count_as_busy(spark, awkward_data, busy_rows):
+    result = profiles(read_table(spark, awkward_data, "tickets"), busy_rows)
+    assert_matches_sql(result, awkward_data, statements()["customer_profiles"])
+
+
+def test_a_replay_pushes_both_time_bounds_into_the_scan_of_payloads(spark, awkward_data):
+    messages = read_table(spark, awkward_data, "ticket_messages")
+    ranges = offset_ranges(messages, MONDAY + 35 * DAY, MONDAY + 42 * DAY)
+    with unless_configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        (scan,) = [line for line in final_plan(messages_within(messages, ranges)).splitlines() if "msg_value:" in line]
+    assert re.search(r"GreaterThanOrEqual\(msg_timestamp.*LessThanOrEqual\(msg_timestamp", scan)
+
+
+def test_a_split_by_presence_loses_no_row_and_lets_few_strangers_through(spark):
+    rows = spark.range(100_000).select(F.nullif("id", F.lit(7)).alias("slot"))
+    others = rows.where("slot IS NULL OR slot % 100 = 0")
+    likely, absent = split_by_presence(rows, others, "slot")
+    assert others.exceptAll(likely).isEmpty()
+    assert 1001 <= likely.count() == 100_000 - absent.count() < 1100

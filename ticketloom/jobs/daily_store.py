@@ -13,6 +13,7 @@ from ticketloom.operators.rules import SLA_RULES, TEAM_RULES, apply_rules
 from ticketloom.sinks.files import FileSink
 from ticketloom.sinks.folders import Folder
 from ticketloom.sinks.versioned import NOTES, VersionedTable
+from ticketloom.workspace import cached
 
 
 class DailyStore:
@@ -37,35 +38,46 @@ class DailyStore:
         rerouted = apply_rules(tickets, routing_rules, TEAM_RULES)
         self.table.publish(stamp(apply_rules(rerouted, sla_rules, SLA_RULES)), rebalance=False)
 
-    def compact(self, source: FileSink) -> None:
-        """Add the committed JSON files of a stream that no earlier compaction took in.
+    def compact(self, source: FileSink, full_bytes: int = 128 << 20, files_at_once: int = 50_000) -> None:
+        """Add the committed JSON files of a stream that no earlier compaction took in, `files_at_once` to a version.
 
-        Only the days that get new rows are rewritten. The result is published if its row count is that of
-        those days before plus the lines of the new files, and it records these files in the same step. The
-        source is only read, so its job can go on running.
+        A day's new rows are written together with its last layer until that has `full_bytes`, and full layers are
+        never rewritten. A version is published if its row count is that of the layers that it replaces plus the
+        lines of the new files, and it records these files in the same step. The source is only read, so its job
+        can go on running.
         """
-        taken = self._compacted_file_names()
-        paths = [unquote(uri) for uri in source.read().inputFiles() if uri.rpartition("/")[2] not in taken]
-        if paths:
-            tickets = with_created_time(self.table.spark.read.json(paths, source.schema))
-            self.table.merge(tickets, finish=lambda draft: self._note_files_and_check(draft, paths))
+        committed = source.committed_files()
+        while True:
+            waiting = committed.join(self._noted_files(self.table.notes()), "file_name", "left_anti")
+            paths = [unquote(row.file_path) for row in waiting.orderBy("file_name").take(files_at_once)]
+            if paths:
+                self._take_in(paths, source.schema, full_bytes)
+            if len(paths) < files_at_once:
+                return
 
-    def _note_files_and_check(self, draft: Folder, paths: list[str]) -> None:
+    def _take_in(self, paths: list[str], schema: str, full_bytes: int) -> None:
+        table, layers = self.table, self.table.layers()
+        with cached(with_created_time(table.spark.read.json(paths, schema)).select(*table.schema.names)) as tickets:
+            reopened = table.partitions_of(tickets) & layers.keys()
+            small = {day for day in reopened if table.layer_folder(layers[day][-1], day).size() < full_bytes}
+            rewritten = table.read_last_layers(small)
+            table.publish(
+                tickets.unionByName(rewritten),
+                keeping={day: len(layers[day]) - (day in small) for day in reopened},
+                finish=lambda draft: self._note_files_and_check(draft, paths, rewritten),
+            )
+
+    def _note_files_and_check(self, draft: Folder, paths: list[str], rewritten: DataFrame) -> None:
         spark = self.table.spark
         files = spark.read.text(paths).groupBy(F.col("_metadata.file_name")).agg(F.count("*").alias("n_lines"))
         files.write.parquet((draft / NOTES).path)
 
         added = self._noted_files([draft / NOTES]).agg(F.zeroifnull(F.sum("n_lines"))).first()[0]
-        expected = added + self.table.read(self.table.partitions_in(draft)).count()
+        expected = added + rewritten.count()
         found = spark.read.schema(self.table.schema).parquet(draft.path).count()
         if found != expected:
             raise RuntimeError(f"Compacting into {self.table.folder.path} gave {found} rows instead of {expected}.")
 
-    def _compacted_file_names(self) -> set[str]:
-        """Like Spark's own list of a source's files, this is one name per file and none of their data."""
-        notes = self.table.notes()
-        return {row.file_name for row in self._noted_files(notes).collect()} if notes else set()
-
     def _noted_files(self, notes: list[Folder]) -> DataFrame:
         reader = self.table.spark.read.schema("file_name string, n_lines bigint")
         return reader.parquet(*(f"{folder.path}/*.parquet" for folder in notes))

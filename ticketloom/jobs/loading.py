@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.model import ENRICHED_SCHEMA, TICKET_SCHEMA
 from ticketloom.operators.enrichment import enrich
-from ticketloom.operators.joins import join_skewed
+from ticketloom.operators.joins import join_skewed, split_by_presence
 from ticketloom.operators.validation import accepted, screen
 from ticketloom.sinks.versioned import VersionedTable
 from ticketloom.sources.exports import read_exports
@@ -26,11 +26,13 @@ def load_exports(spark: SparkSession, exports_path: str, table_path: str) -> Dat
 def merge_exports(tickets: DataFrame, lines: DataFrame, table_path: str) -> DataFrame:
     """Merge the valid `lines` of export files into the table at `table_path`, and return that table.
 
-    The table starts out as `tickets`, which is not changed. Each merge publishes a new version, so one that
-    stops halfway leaves the last version in place.
+    Version 0 of the table is a copy of `tickets`, which is not changed. Each merge publishes a new version, so
+    one that stops halfway leaves the last version in place.
     """
     table = VersionedTable(tickets.sparkSession, table_path, f"{TICKET_SCHEMA}, merge_action string")
-    table.publish(apply_corrections(table.read() if table.versions() else tickets, latest_lines(lines)))
+    if not table.versions():
+        table.publish(tickets.withColumn("merge_action", F.lit("kept")))
+    table.publish(apply_corrections(table.read(), latest_lines(lines)))
     return table.read()
 
 
@@ -43,21 +45,27 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 def apply_corrections(tickets: DataFrame, corrections: DataFrame, flood_rows: int = 10_000) -> DataFrame:
     """Tickets with the content of `latest_lines`, plus its unknown tickets, each with its `merge_action`.
 
-    Counting the rows of each identity shows which tickets are unknown, and which have at least `flood_rows`
-    copies. Floods are joined apart, so that they do not land on one task of the main join.
+    Tickets that a Bloom filter shows to have no correction pass through without a shuffle. Counting the others
+    shows which corrections are of unknown tickets, and which have at least `flood_rows` copies. Floods are joined
+    apart, so that they do not land on one task of the main join.
     """
     old, new = F.struct(*_CONTENT), F.col("content")
+    corrections = materialize(corrections, "corrections")
+    suspects, untouched = split_by_presence(tickets.select(*_IDENTITY, *_CONTENT), corrections, *_IDENTITY)
     is_flood = F.col("count") >= flood_rows
-    counted = tickets.groupBy(*_IDENTITY).count().join(corrections, _IDENTITY, "full")
+    counted = suspects.groupBy(*_IDENTITY).count().join(corrections, _IDENTITY, "full")
     identities = materialize(counted.where(new.isNotNull() | is_flood), "identities")
-    floods = materialize(identities.where(is_flood), "floods")
+    floods = identities.where(is_flood)
 
-    ordinary = join_skewed(tickets, floods, _IDENTITY, "left_anti")
+    if floods.isEmpty():
+        matched = join_skewed(suspects, identities, _IDENTITY, "left")
+    else:
+        floods = materialize(floods, "floods")
+        ordinary = join_skewed(join_skewed(suspects, floods, _IDENTITY, "left_anti"), identities, _IDENTITY, "left")
+        matched = ordinary.unionByName(join_skewed(suspects, floods, _IDENTITY))
     action = F.when(new.isNull() | new.eqNullSafe(old), "kept").otherwise("updated")
-    existing = (
-        join_skewed(ordinary, identities, _IDENTITY, "left")
-        .unionByName(join_skewed(tickets, floods, _IDENTITY))
-        .select(*_IDENTITY, F.coalesce(new, old).alias("content"), action.alias("merge_action"))
+    existing = matched.unionByName(untouched, allowMissingColumns=True).select(
+        *_IDENTITY, F.coalesce(new, old).alias("content"), action.alias("merge_action")
     )
     added = identities.where(F.col("count").isNull()).drop("count").withColumn("merge_action", F.lit("inserted"))
     return existing.unionByName(added).select(*_IDENTITY, "content.*", "merge_action")

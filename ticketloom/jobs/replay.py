@@ -32,6 +32,19 @@ def offset_ranges(messages: DataFrame, start: datetime, end: datetime) -> DataFr
     )
 
 
+def messages_within(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages in the `ranges` of `offset_ranges`.
+
+    A first pass over positions and times finds their earliest and latest arrival. With those bounds the scan
+    that reads the payloads skips all other history.
+    """
+    offset, arrival = F.col("msg_offset"), F.col("msg_timestamp")
+    in_range = (F.col("start_offset") <= offset) & (offset < F.col("end_offset"))
+    within = messages.join(ranges, "msg_partition").where(in_range)
+    bounds = within.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
+    return within.where(arrival.between(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)))
+
+
 class Replay:
     """A folder, apart from any live job, with replayed `tickets` and the offset `ranges` they came from."""
 
@@ -46,9 +59,5 @@ class Replay:
     def run(self, messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
         """Decode, enrich and store the messages within the period's offsets, and return them."""
         self.ranges.publish(offset_ranges(messages, start, end))
-        offset = F.col("msg_offset")
-        in_range = (F.col("start_offset") <= offset) & (offset < F.col("end_offset"))
-        # No message in a range arrived at or after `end`. Saying so lets the scan skip the later files.
-        earlier = messages.where(F.col("msg_timestamp") < F.lit(end))
-        self.tickets.publish(enrich(decode(earlier.join(self.ranges.read(), "msg_partition").where(in_range))))
+        self.tickets.publish(enrich(decode(messages_within(messages, self.ranges.read()))))
         return self.tickets.read()

@@ -37,16 +37,48 @@ def _contacts(tickets: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return linked.withColumn("gap", micros_between("previous.created_time", "created_time"))
 
 
-def profiles(tickets: DataFrame) -> DataFrame:
-    """One row per customer: volume, urgent tickets, main team and the rhythm of their contacts."""
-    volumes = rows_by_team(tickets).select(
-        "customer_id", "n_rows", "n_urgent", name_of_greatest(TEAMS).alias("main_team")
+def profiles(tickets: DataFrame, busy_rows: int = 100_000) -> DataFrame:
+    """One row per customer: volume, urgent tickets, main team and the rhythm of their contacts.
+
+    The contacts of a customer with at most `busy_rows` rows fit into one array, which takes a single shuffle. Only
+    those of busier customers are cut into stretches. The result is the same either way.
+    """
+    volumes = materialize(
+        rows_by_team(tickets).select("customer_id", "n_rows", "n_urgent", name_of_greatest(TEAMS).alias("main_team")),
+        "customer-volumes",
     )
-    return volumes.join(_rhythms(tickets), "customer_id", "left").fillna({"active_days": 0})
+    busy = volumes.where(F.col("n_rows") > busy_rows).select("customer_id")
+    if busy.isEmpty():
+        rhythms = _rhythms_from_arrays(tickets)
+    else:
+        busy = materialize(busy, "busy-customers")
+        of_busy, of_others = (join_skewed(tickets, busy, ["customer_id"], how) for how in ("left_semi", "left_anti"))
+        rhythms = _rhythms_from_arrays(of_others).unionByName(_rhythms_from_stretches(of_busy))
+    return volumes.join(rhythms, "customer_id", "left").fillna({"active_days": 0})
 
 
-def _rhythms(tickets: DataFrame) -> DataFrame:
+def _rhythms_from_arrays(tickets: DataFrame) -> DataFrame:
     """First and last contact, active days and the exact median gap of each customer."""
+    times, gaps, n_gaps = F.col("times"), F.col("gaps"), F.size("times") - 1
+    later_times = F.slice(times, 2, n_gaps)
+    middle_two = F.get(gaps, F.shiftright(n_gaps - 1, 1)) + F.get(gaps, F.shiftright(n_gaps, 1))
+    return (
+        on_timeline(of_known_customers(tickets))
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_set("created_time")).alias("times"))
+        .withColumn("gaps", F.sort_array(F.transform(later_times, lambda time, n: micros_between(times[n], time))))
+        .select(
+            "customer_id",
+            times[0].alias("first_seen"),
+            times[n_gaps].alias("last_seen"),
+            F.size(F.array_distinct(F.transform(times, utc_date))).cast("bigint").alias("active_days"),
+            (middle_two / (2 * micros(SECOND))).alias("median_gap_seconds"),
+        )
+    )
+
+
+def _rhythms_from_stretches(tickets: DataFrame) -> DataFrame:
+    """The same for customers whose contacts must be spread over many tasks."""
     opens_day = ~utc_date("created_time").eqNullSafe(utc_date("previous.created_time"))
     contacts = materialize(
         _contacts(tickets, ["customer_id"], ["created_time"]).withColumn("opens_day", opens_day).drop("previous"),

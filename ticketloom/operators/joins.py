@@ -1,10 +1,13 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows, or few rows have a partner."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most rows, of 64 bits each, in the Bloom filter of `split_by_presence`: 4 MB with their keys.
+_FILTER_ROWS = 1 << 18
+
 
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
@@ -24,3 +27,22 @@ def join_skewed(
     # Spark sorts fastest where a number comes first, so the hashes are compared before the keys themselves.
     same_key = (F.xxhash64(key) == F.xxhash64("_key")) & (key == F.col("_key"))
     return rows.join(packed, same_key if also is None else same_key & also, how).drop("_key")
+
+
+def split_by_presence(rows: DataFrame, others: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """`rows` in two parts, without a shuffle: those whose `keys` may occur in `others`, and those whose keys don't.
+
+    Only the first part needs to enter a join with `others`. The test is a broadcast Bloom filter of bounded
+    size: very many keys make it less selective, never wrong. The keys must have the same types on both sides.
+    """
+    digest = F.xxhash64(*keys)
+    slot = F.pmod(digest, F.lit(_FILTER_ROWS))
+    one = F.lit(1).cast("long")
+    first, second = (F.call_function("shiftleft", one, F.shiftright(digest, by).cast("int")) for by in (40, 52))
+    bits = first.bitwiseOR(second)
+    bloom = others.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("present"))
+    probed = rows.select(F.struct("*").alias("row"), slot.alias("slot"), bits.alias("bits")).join(
+        F.broadcast(bloom), "slot", "left"
+    )
+    found = F.col("present").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
+    return probed.where(found).select("row.*"), probed.where(~found).select("row.*")

@@ -1,14 +1,17 @@
-"""Keeping stored tickets right: merges, backfills, repairs, replays and reconciliation."""
+"""Keeping stored tickets right: merges, backfills, repairs, replays, reconciliation and warehouse loads."""
 
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ticketloom.functions.times import parse_instant
 from ticketloom.jobs.cleaning import CheckedTickets
 from ticketloom.jobs.daily_store import DailyStore
 from ticketloom.jobs.loading import merge_exports
 from ticketloom.jobs.reconciliation import reconcile
 from ticketloom.jobs.replay import Replay
+from ticketloom.jobs.warehouse import TicketWarehouse
 from ticketloom.model import TICKET_FIELDS
 from ticketloom.operators.rules import SLA_RULES, TEAM_RULES, audit_rules, change_impact
 from ticketloom.sources.tables import read_table
@@ -70,3 +73,14 @@ def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the tickets that both the topic and the table hold, and those that only one of them does."""
     messages, tickets = read_table(spark, data_dir, "ticket_messages"), read_table(spark, data_dir, "tickets")
     return reconcile(messages, tickets, new_folder(spark, "topic-only"))
+
+
+def load_ticket_warehouse(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 4, 1, tzinfo=UTC)
+) -> DataFrame:
+    """The facts of a star schema after three loads: the tickets before the cutoff, then all, then all again."""
+    tickets = read_table(spark, data_dir, "tickets")
+    root = new_folder(spark, "warehouse")
+    for delivery in (tickets.where(parse_instant("created_at") < F.lit(cutoff)), tickets, tickets):
+        TicketWarehouse(spark, root).load(delivery)
+    return TicketWarehouse(spark, root).read()

@@ -31,3 +31,8 @@ class FileSink:
     def read(self) -> DataFrame:
         """The committed rows. Files left by a batch that was cut short are not in the log and are skipped."""
         return self.spark.read.load(self.path, self.format, self.schema)
+
+    def committed_files(self) -> DataFrame:
+        """The `file_name` and the `file_path`, as a URI, of every committed file that is not empty. None is opened."""
+        files = self.spark.read.format("binaryFile").load(self.path).where("length > 0")
+        return files.select("_metadata.file_name", "_metadata.file_path")

@@ -51,6 +51,10 @@ class AppendStore(Store):
         """Where a batch lies once it is stored."""
         return self.folder / f"batch_id={batch_id}"
 
+    def next_batch_id(self) -> int:
+        """The number after that of the last stored batch, for writers that have no stream to number them."""
+        return max(map(int, self.folder.names("batch_id=")), default=-1) + 1
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the batch unless it is there already."""
         target = self.batch_folder(batch_id)
@@ -99,7 +103,3 @@ class SplitStore(Store):
         """The rows of the given parts, or of all."""
         stored = self.parts() if parts is None else self.parts().intersection(parts)
         return self._scan(sorted(stored), recursiveFileLookup="true")
-
-    def read_batch(self, batch_id: int, parts: Collection[str]) -> DataFrame:
-        """The rows of one batch in some of the parts that `append` returned for it."""
-        return self._scan([f"{part}/batch_id={batch_id}" for part in sorted(parts)], recursiveFileLookup="true")

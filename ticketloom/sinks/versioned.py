@@ -4,7 +4,7 @@ Spark's own overwrite deletes the old files before it moves the new ones in, so
 loses both. Here a write goes to a draft folder, and one rename publishes it beside the earlier versions.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,14 +18,17 @@ from ticketloom.workspace import cached
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A hidden folder in which a version may record where its rows came from. It outlives those rows.
 NOTES = "_notes"
+# A hidden folder with an entry `<n>@<partition>` where a version leaves the first n layers of a partition in place.
+_KEPT_LAYERS = "_kept"
 
 
 class VersionedTable(Store):
     """A table that changes by numbered versions under `version=<n>`.
 
     With `partition_by`, a version holds only the partitions that it replaces, and every partition is read
-    from the newest version that has it. Partitions go by their folder names, such as "2026-03-16". Data that
-    this object wrote is removed `keep_versions` versions after it was replaced; earlier runs' data stays.
+    from the newest version that has it, and from any earlier *layers* that this version kept. Partitions go by
+    their folder names, such as "2026-03-16". Data that this object wrote is removed `keep_versions` versions
+    after it was replaced; earlier runs' data stays.
     """
 
     def __init__(
@@ -35,7 +38,7 @@ class VersionedTable(Store):
         self.partition_by = partition_by
         self.keep_versions = keep_versions
         self._written: list[int] = []
-        self._listings: dict[int, frozenset[str]] = {}
+        self._listings: dict[int, dict[str, int]] = {}
 
     @staticmethod
     def lies_at(spark: SparkSession, path: str) -> bool:
@@ -74,14 +77,25 @@ class VersionedTable(Store):
         return frozenset(folder.names(f"{self.partition_by}=") if self.partition_by else [""])
 
     def changed_in(self, version: int) -> frozenset[str]:
-        """The partitions that a published version replaced."""
-        if version not in self._listings:
-            self._listings[version] = self.partitions_in(self.version_folder(version))
-        return self._listings[version]
+        """The partitions that a published version wrote."""
+        return frozenset(self._kept_layers(version))
+
+    def layers(self, up_to: int | None = None) -> dict[str, list[int]]:
+        """Every partition with the versions that hold its rows, oldest first: now, or as of a version."""
+        layers: dict[str, list[int]] = {}
+        for version in self.versions():
+            if up_to is None or version <= up_to:
+                for name, kept in self._kept_layers(version).items():
+                    layers[name] = [*layers.get(name, [])[:kept], version]
+        return layers
 
     def partitions(self) -> dict[str, int]:
-        """Every partition with the version that holds its current rows."""
-        return {name: version for version in self.versions() for name in self.changed_in(version)}
+        """Every partition with the last version that wrote it."""
+        return {name: versions[-1] for name, versions in self.layers().items()}
+
+    def layer_folder(self, version: int, partition: str) -> Folder:
+        """Where the rows lie that a version wrote to a partition."""
+        return self.folder / self._subfolder(version, partition)
 
     def notes(self) -> list[Folder]:
         """The `NOTES` folders of all versions that have one."""
@@ -92,11 +106,17 @@ class VersionedTable(Store):
         """The current rows of the given partitions, or of all."""
         current = [
             self._subfolder(version, name)
-            for name, version in self.partitions().items()
+            for name, versions in self.layers().items()
             if partitions is None or name in partitions
+            for version in versions
         ]
         return self._scan(current, basePath=self.folder.path)
 
+    def read_last_layers(self, partitions: Collection[str]) -> DataFrame:
+        """The rows in the newest layer of each of the given partitions."""
+        newest = [self._subfolder(version, name) for name, version in self.partitions().items() if name in partitions]
+        return self._scan(newest, basePath=self.folder.path)
+
     def is_published(self, version: int | None) -> bool:
         """Whether writing this version would be a replay. Only the newest one can be replayed."""
         latest = self.latest_version()
@@ -110,6 +130,7 @@ class VersionedTable(Store):
         version: int | None = None,
         *,
         replacing: Collection[str] = (),
+        keeping: Mapping[str, int] | None = None,
         rebalance: bool = True,
         finish: Callable[[Folder], None] | None = None,
     ) -> None:
@@ -118,6 +139,7 @@ class VersionedTable(Store):
         `version` is a stream's batch number, and by default the next free one. `rebalance` shuffles the rows
         so that a small partition gets one file and a large one several tasks; rows that fall in a few
         partitions per task do better without. `finish` gets the written draft, and rejects it by raising.
+        `keeping` says how many of a partition's oldest layers stay in place beneath its new rows.
         """
         if self.is_published(version):
             return
@@ -126,6 +148,8 @@ class VersionedTable(Store):
             self._write(rows.select(*self.schema.names), draft, self.partition_by, rebalance)
             for emptied in set(replacing) - self.partitions_in(draft):
                 (draft / f"{self.partition_by}={emptied}").create()
+            for name, kept in (keeping or {}).items():
+                (draft / f"{_KEPT_LAYERS}/{kept}@{name}").create()
             if finish:
                 finish(draft)
             draft.move_to(self.version_folder(version))
@@ -141,38 +165,38 @@ class VersionedTable(Store):
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         version: int | None = None,
-        *,
-        reach: Callable[[DataFrame], Collection[str]] | None = None,
-        finish: Callable[[Folder], None] | None = None,
     ) -> None:
-        """Upsert: rewrite the partitions that `changes` touch as `combine` of their old and new rows.
-
-        `reach` names those partitions, where they are more than the ones in which the changes belong.
-        """
+        """Upsert: rewrite the partitions that `changes` touch as `combine` of their old and new rows."""
         if self.is_published(version):
             return
         changes = combine(changes).select(*self.schema.names)
         if not self.versions():
-            self.publish(changes, version, finish=finish)
+            self.publish(changes, version)
             return
         with cached(changes):
-            touched = (reach or self._partitions_of)(changes)
-            merged = combine(self.read(touched).unionByName(changes))
-            self.publish(merged, version, replacing=touched, finish=finish)
+            touched = self.partitions_of(changes)
+            self.publish(combine(self.read(touched).unionByName(changes)), version, replacing=touched)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which `rows` belong."""
+        if not self.partition_by:
+            return {""}
+        return {name for (name,) in rows.select(self._partition_name()).distinct().collect()}
 
     def superseded(self) -> list[Folder]:
         """The folders whose rows a later version has replaced. The table reads the same without them."""
         return [folder for _, folder in self._superseded(self.versions())]
 
     def _superseded(self, versions: Collection[int]) -> Iterator[tuple[int, Folder]]:
-        replaced: set[str] = set()
-        for age, version in enumerate(sorted(versions, reverse=True)):
+        """What of `versions` had been replaced by the time of the newest of them."""
+        layers = self.layers(up_to=max(versions, default=-1))
+        for version in sorted(versions, reverse=True)[1:]:
             own = self.changed_in(version)
-            if age and own <= replaced and not (self.version_folder(version) / NOTES).exists():
+            replaced = {name for name in own if version not in layers[name]}
+            if replaced == own and not (self.version_folder(version) / NOTES).exists():
                 yield version, self.version_folder(version)
             elif self.partition_by:
-                yield from ((version, self.folder / self._subfolder(version, name)) for name in sorted(own & replaced))
-            replaced |= own
+                yield from ((version, self.layer_folder(version, name)) for name in sorted(replaced))
 
     def _discard_own_superseded(self) -> None:
         settled = self._written[: max(0, len(self._written) - self.keep_versions)]
@@ -182,10 +206,12 @@ class VersionedTable(Store):
             if not self.version_folder(version).exists():
                 self._written.remove(version)
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        if not self.partition_by:
-            return {""}
-        return {name for (name,) in rows.select(self._partition_name()).distinct().collect()}
+    def _kept_layers(self, version: int) -> dict[str, int]:
+        if version not in self._listings:
+            folder = self.version_folder(version)
+            kept = dict(entry.split("@", 1)[::-1] for entry in (folder / _KEPT_LAYERS).entries())
+            self._listings[version] = {name: int(kept.get(name, 0)) for name in self.partitions_in(folder)}
+        return self._listings[version]
 
     def _partition_name(self) -> Column:
         return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
