@@ -10,7 +10,7 @@ from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
 
-from tests.support import add_file, message, ticket
+from tests.support import UNITS, add_file, device_log, device_reading, message, ticket
 from ticketloom.model import PRIORITIES, REQUEST_TYPES, TICKET_FIELDS
 
 _ANCHORS = [
@@ -77,6 +77,11 @@ def write_awkward_data(data_dir: Path, seed: int = 0) -> None:
     rows = (dict(sample_id=n, request_type=kind, request=text) for n, (kind, text) in enumerate(samples))
     add_file(data_dir, "request_samples", rows)
 
+    add_file(data_dir, "sensor_units", UNITS)
+    device_events = _device_events(random)
+    for part in range(3):
+        add_file(data_dir, "sensor_events", device_events[part::3])
+
 
 def _time(random: Random) -> datetime:
     return random.choice(_ANCHORS) + timedelta(
@@ -144,6 +149,26 @@ def _events(random: Random) -> list[dict]:
     return rows + rows[:40]
 
 
+def _device_events(random: Random) -> list[dict]:
+    odd_values = {
+        "device_id": [None],
+        "event_time": [None],
+        "event_kind": [None, "Reading", "heartbeat"],
+        "unit": [None, "K", "K", "bar"],
+        "raw_value": [None, float("nan"), float("inf"), -999.0, -40.0, 120.0],
+        "log_level": [None, "DEBUG"],
+    }
+    rows = []
+    for _ in range(1200):
+        device, time = random.choice([1, 1, 1, 2, 2, 3]), _time(random)
+        measured = random.choice([{}, {}, {"quantity": "pressure", "unit": "bar"}])
+        reading = device_reading(round(random.gauss(20, 1), 2), time, device_id=device, **measured)
+        row = random.choice([reading] * 9 + [device_log(random.choice(["ERROR", "INFO"]), time, device_id=device)])
+        rows.append(row | {name: random.choice(odd) for name, odd in odd_values.items() if random.random() < 0.03})
+    rows += random.choices(rows, k=150)
+    return [row | {"record_id": number} for number, row in enumerate(rows)]
+
+
 def _rules(random: Random, matches: str, known: tuple[str, ...], target: str, targets: str | list) -> list[dict]:
     return [
         {

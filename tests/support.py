@@ -30,6 +30,12 @@ LOCAL_SESSION = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+UNITS = [
+    dict(quantity="temperature", unit="°C", unit_factor=1.0, unit_shift=273.0, lowest_raw=-40.0, highest_raw=120.0),
+    dict(quantity="temperature", unit="K", unit_factor=1.0, unit_shift=0.0, lowest_raw=0.0, highest_raw=400.0),
+    dict(quantity="pressure", unit="bar", unit_factor=100.0, unit_shift=0.0, lowest_raw=0.0, highest_raw=120.0),
+]
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -66,6 +72,17 @@ def message(offset: int, payload: dict | bytes | None, arrival: datetime = MONDA
     }
 
 
+def device_reading(value: float | None, at: datetime = MONDAY, **fields: object) -> dict:
+    """A temperature in °C from device 1, but for the given fields."""
+    sent = {"record_id": 0, "received_at": at, "device_id": 1, "event_time": at, "event_kind": "reading"}
+    return {**sent, "quantity": "temperature", "unit": "°C", "raw_value": value, **fields}
+
+
+def device_log(level: str, at: datetime = MONDAY, **fields: object) -> dict:
+    """A log line from device 1, but for the given fields."""
+    return device_reading(None, at, event_kind="log", quantity=None, unit=None, log_level=level, **fields)
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     columns = (column.split() for column in SCHEMAS[name].split(","))
     return pa.Table.from_pylist(list(rows), pa.schema([(field, _ARROW_TYPES[kind]) for field, kind in columns]))

@@ -8,9 +8,10 @@ from random import Random
 
 import pytest
 
-from tests.support import MONDAY, add_file, assert_same_rows, message, ticket
+from tests.support import MONDAY, add_file, assert_same_rows, data_files, message, ticket
 from ticketloom.functions.times import DAY, HOUR, MINUTE
 from ticketloom.session import unless_configured
+from ticketloom.sinks.versioned import VersionedTable
 from ticketloom.sources.exports import stream_exports
 from ticketloom.sources.tables import stream_table, table_path
 from ticketloom.streaming.counts import HeavyCustomers, HourlyCounts, RunningCounts
@@ -96,9 +97,28 @@ def test_copies_are_dropped_but_tickets_that_share_an_id_are_not(spark, root, fe
     assert_same_rows(stored.select("priority"), [("LOW",), ("HIGH",)])
 
 
-@pytest.mark.parametrize("merge_share", [0, 100])
-def test_an_older_message_does_not_undo_a_deletion(spark, root, feed, merge_share):
-    job = LatestTickets(spark, root, merge_share)
+def test_a_small_batch_changes_the_stored_table_at_once_and_only_in_its_buckets(spark, root, feed):
+    job = LatestTickets(spark, root, buckets=8)
+    feed(job, *map(sent, range(2000)))
+    before = data_files(root / "tickets")
+    feed(job, message(0, None, MONDAY + HOUR, msg_key=b"TCK-00000001"), sent(2, MONDAY + HOUR, priority="HIGH"))
+
+    stored = {row.ticket_id: row.priority for row in VersionedTable.open(spark, root / "tickets").read().collect()}
+    assert (len(stored), stored.get("TCK-00000001"), stored["TCK-00000002"]) == (1999, None, "HIGH")
+    assert before.items() <= data_files(root / "tickets").items()
+    assert len(job.tickets.changed_in(1)) <= 2 < len(job.tickets.changed_in(0))
+
+
+def test_a_job_refuses_to_go_on_under_another_partitioning(spark, root, feed):
+    feed(ExpiryNotices(spark, root, period=DAY), sent(arrival=MONDAY + 3 * DAY))
+    assert ExpiryNotices.open(spark, root).read().count() == 1
+    with pytest.raises(ValueError, match="24-hour-periods"):
+        feed(ExpiryNotices(spark, root))
+
+
+@pytest.mark.parametrize("buckets", [1, 64])
+def test_an_older_message_does_not_undo_a_deletion(spark, root, feed, buckets):
+    job = LatestTickets(spark, root, buckets)
     assert feed(job, sent()).count() == 1
     assert feed(job, message(0, None, MONDAY + HOUR, msg_key=b"TCK-00000001")).isEmpty()
     assert feed(job, sent(arrival=MONDAY + MINUTE)).isEmpty()
@@ -111,7 +131,21 @@ def test_a_late_ticket_joins_two_sessions_and_leaves_older_days_alone(spark, roo
     assert feed(job, *(sent(at=time) for time in times)).count() == 3
     sessions = feed(job, sent(at=MIDNIGHT, priority="HIGH"))
     assert_same_rows(sessions.select("total_tickets", "tightest_sla_hours"), [(1, 48), (3, 6)])
-    assert job.sessions.partitions()[str(times[0].date())] == 0
+    assert sorted(job.pieces.partitions().values()) == [0, 0, 1]
+
+
+@pytest.mark.parametrize("job_type", [CustomerSessions, UrgentSurges, Escalations, ExpiryNotices])
+@pytest.mark.side_by_side
+def test_one_old_message_against_forty_stored_days_writes_only_a_few_hours(spark, tmp_path, job_type):
+    def run(*messages):
+        add_file(tmp_path, "ticket_messages", [row | {"msg_offset": next(offsets)} for row in messages])
+        job_type(spark, tmp_path / "job").catch_up(stream_table(spark, tmp_path, "ticket_messages"))
+
+    offsets = count()
+    run(*(sent(day, MONDAY + day * DAY, priority="URGENT") for day in range(40) for _ in range(3)))
+    run(sent(99, MONDAY - MINUTE))
+    assert len({path.name for path in tmp_path.glob("job/*/version=0/period=*")}) >= 40
+    assert 1 <= len({path.name for path in tmp_path.glob("job/*/version=1/period=*")}) <= 2
 
 
 def test_a_surge_is_withdrawn_when_tickets_after_midnight_dilute_it(spark, root, feed):
@@ -134,9 +168,21 @@ def test_a_notice_is_written_by_the_batch_whose_clock_reaches_the_deadline(spark
     feed(job, sent(1))
     assert feed(job, message(0, b"ping", MONDAY + 2 * DAY - MINUTE)).isEmpty()
     feed(job, message(0, b"ping", MONDAY + 2 * DAY))
-    feed(job, sent(1, arrival=MONDAY + 9 * DAY), sent(2, arrival=MONDAY + 9 * DAY))
-    notices = spark.read.parquet(str(root / "notices")).select("batch_id", "ticket_id", "arrived_expired")
-    assert_same_rows(notices, [(2, "TCK-00000001", False), (3, "TCK-00000002", True)])
+    final = feed(job, sent(1, arrival=MONDAY + 9 * DAY), sent(2, arrival=MONDAY + 9 * DAY))
+    notices = spark.read.parquet(str(root / "notices")).select("batch_id", "ticket_id")
+    assert_same_rows(notices, [(2, "TCK-00000001"), (3, "TCK-00000002")])
+    assert_same_rows(final.select("ticket_id", "arrived_expired"), [("TCK-00000001", False), ("TCK-00000002", True)])
+
+
+def test_the_stored_notices_are_the_same_for_any_order_of_batches(spark, tmp_path):
+    copies = [sent(arrival=MONDAY), sent(arrival=MONDAY + 3 * DAY) | {"msg_offset": 1}]
+    for name, batches in (("forth", copies), ("back", copies[::-1])):
+        for row in batches:
+            add_file(tmp_path / name, "ticket_messages", [row])
+            ExpiryNotices(spark, tmp_path / name).catch_up(stream_table(spark, tmp_path / name, "ticket_messages"))
+        notices = spark.read.parquet(str(tmp_path / name / "notices")).drop("batch_id")
+        due_at = (MONDAY + 2 * DAY).replace(tzinfo=None)
+        assert_same_rows(notices, [("TCK-00000001", "CUST-1000", "TechSupport_Tier2", due_at)])
 
 
 def test_a_copy_that_arrived_first_but_is_read_last_corrects_its_notice(spark, root, feed):
@@ -191,3 +237,12 @@ def test_sensor_events_are_exported_clean_or_quarantined(spark, root, tmp_path):
     job = SensorExport(spark, root).catch_up(stream_table(spark, tmp_path, "events"))
     assert_same_rows(job.readings.read().select("device_id", "event_type", "attributes"), [(7, "heat", {"k": "3"})])
     assert {row.reject_reason for row in job.quarantine.read().collect()} == set(faults)
+
+
+def test_sensor_copies_are_remembered_without_a_time_limit_unless_one_is_given(spark, root, awkward_data):
+    def has_watermark(job):
+        stream = job.prepare(stream_table(spark, awkward_data, "events"))
+        return "Watermark" in stream._jdf.queryExecution().analyzed().toString()
+
+    assert not has_watermark(SensorExport(spark, root))
+    assert has_watermark(SensorExport(spark, root, remember=DAY))

@@ -13,6 +13,7 @@ from ticketloom.plans.statements import statements, with_shared_relations
 from ticketloom.sinks.folders import Folder
 from ticketloom.sources.tables import read_table, stream_table, table_path
 from ticketloom.streaming.counts import DailyCounts, HeavyCustomers, HourlyCounts, RunningCounts
+from ticketloom.streaming.devices import DeviceAnomalies, DeviceFaults, DeviceFigures
 from ticketloom.streaming.enrichment import DatedSlas, Enrichment, Quarantine, TeamDispatch
 from ticketloom.streaming.escalations import Escalations
 from ticketloom.streaming.expiry import ExpiryNotices
@@ -40,13 +41,18 @@ EXPECTED = {
     ExpiryNotices: SQL["stream_sla_expiry_alerts"],
     FileIntake: SQL["stream_file_intake"],
     SensorExport: SQL["stream_sensor_export"],
+    DeviceFigures: SQL["stream_sensor_hourly_figures"],
+    DeviceAnomalies: SQL["stream_sensor_anomalies"],
+    DeviceFaults: SQL["stream_sensor_fault_context"],
     # With fewer customers than counters, the summary is exact.
     HeavyCustomers: with_shared_relations(
         """SELECT customer_id, count(*) AS est_messages, sum(count(*)) OVER () AS n_total
         FROM message_facts WHERE customer_id IS NOT NULL GROUP BY 1 QUALIFY est_messages > 0.005 * n_total"""
     ),
 }
-SOURCES = {FileIntake: "ticket_files", SensorExport: "events"}
+DEVICE_JOBS = (DeviceFigures, DeviceAnomalies, DeviceFaults)
+SOURCES = {FileIntake: "ticket_files", SensorExport: "events"} | dict.fromkeys(DEVICE_JOBS, "sensor_events")
+LOOKUPS = {DatedSlas: "sla_rules"} | dict.fromkeys(DEVICE_JOBS, "sensor_units")
 
 
 @pytest.fixture
@@ -54,7 +60,7 @@ def restart(awkward_data):
     """Run a new instance of a job on the same root, over what has arrived in the test's data folder."""
 
     def run(spark, job_type, data_dir):
-        arguments = [table_path(awkward_data, "sla_rules")] if job_type is DatedSlas else []
+        arguments = [table_path(awkward_data, LOOKUPS[job_type])] if job_type in LOOKUPS else []
         stream = stream_table(spark, data_dir, SOURCES.get(job_type, "ticket_messages"), maxFilesPerTrigger=1)
         return job_type(spark, data_dir / "job", *arguments).catch_up(stream)
 
@@ -117,7 +123,18 @@ def test_batches_in_order_of_arrival_cut_at_midnight(spark, job_type, restart, a
 
 @pytest.mark.parametrize(
     "job_type",
-    [Quarantine, TeamDispatch, HourlyCounts, UrgentSurges, Escalations, ExpiryNotices, FileIntake, SensorExport],
+    [
+        Quarantine,
+        TeamDispatch,
+        HourlyCounts,
+        LatestTickets,
+        UrgentSurges,
+        Escalations,
+        ExpiryNotices,
+        FileIntake,
+        SensorExport,
+        DeviceFaults,
+    ],
 )
 @pytest.mark.side_by_side
 def test_a_crash_between_the_outputs_of_one_batch(

@@ -1,21 +1,25 @@
 """One command for each streaming job."""
 
 from argparse import ArgumentParser, Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.cli.arguments import Commands, add_command, add_connector_options, hours, stop_on_signal
 from ticketloom.cli.topic import add_topic_arguments, message_stream
+from ticketloom.functions.times import HOUR
 from ticketloom.settings import Settings
 from ticketloom.sources.exports import stream_exports
 from ticketloom.sources.tables import stream_table
 from ticketloom.streaming.base import StreamJob
 from ticketloom.streaming.counts import DailyCounts, HeavyCustomers, HourlyCounts, RunningCounts
+from ticketloom.streaming.devices import DeviceAnomalies, DeviceFaults, DeviceFigures, DeviceJob
 from ticketloom.streaming.enrichment import DEFAULT_SINKS, SINKS, DatedSlas, Enrichment, Quarantine, TeamDispatch
 from ticketloom.streaming.escalations import Escalations
 from ticketloom.streaming.expiry import ExpiryNotices
 from ticketloom.streaming.intake import FileIntake
-from ticketloom.streaming.latest import LatestTickets
+from ticketloom.streaming.latest import DEFAULT_BUCKETS, LatestTickets
+from ticketloom.streaming.periods import PeriodicJob
 from ticketloom.streaming.redeliveries import DistinctTickets
 from ticketloom.streaming.sensors import SensorExport
 from ticketloom.streaming.sessions import CustomerSessions
@@ -40,6 +44,9 @@ JOBS: dict[str, type[StreamJob]] = {
     "expiry": ExpiryNotices,
     "intake": FileIntake,
     "sensors": SensorExport,
+    "device-figures": DeviceFigures,
+    "device-anomalies": DeviceAnomalies,
+    "device-faults": DeviceFaults,
 }
 
 
@@ -50,8 +57,15 @@ def register(commands: Commands) -> None:
     parsers["intake"].add_argument("folder", help="where the export files land")
     parsers["intake"].set_defaults(source=_export_stream)
     parsers["sensors"].add_argument("data", help="the data folder that holds the events table")
-    parsers["sensors"].set_defaults(source=_event_stream)
-    for parser in parsers.values():
+    parsers["sensors"].set_defaults(source=partial(_table_stream, "events"))
+    for name, parser in parsers.items():
+        if issubclass(JOBS[name], DeviceJob):
+            parser.add_argument("data", help="the data folder that holds the sensor_events table")
+            parser.set_defaults(source=partial(_table_stream, "sensor_events"))
+            _add_job_parameter(parser, "units_path", help="the Parquet table of accepted units")
+        if issubclass(JOBS[name], PeriodicJob):
+            period = {"type": hours, "default": HOUR, "metavar": "HOURS"}
+            _add_job_parameter(parser, "--period", **period, help="the time that one partition covers; default: 1")
         if parser.get_default("source") is message_stream:
             add_topic_arguments(parser)
         else:
@@ -61,9 +75,12 @@ def register(commands: Commands) -> None:
     _add_job_parameter(parsers["enrich"], "--sinks", **sinks, help=f"default: {' '.join(DEFAULT_SINKS)}")
     _add_job_parameter(parsers["dated-slas"], "rules_path", help="the Parquet table of SLA rules")
     _add_job_parameter(parsers["triage"], "models_path", help="the folder that `train` wrote")
-    _add_job_parameter(
-        parsers["distinct"], "--remember", type=hours, metavar="HOURS", help="how long copies are recognised"
-    )
+    _add_job_parameter(parsers["enrich"], "--preview", type=int, metavar="ROWS", help="print only so many of a batch")
+    _add_job_parameter(parsers["latest"], "--buckets", type=int, default=DEFAULT_BUCKETS, help="default: %(default)s")
+    for name in ("distinct", "sensors"):
+        _add_job_parameter(
+            parsers[name], "--remember", type=hours, metavar="HOURS", help="how long copies are recognised"
+        )
 
 
 def default_root(job: str) -> str:
@@ -92,8 +109,8 @@ def _export_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_exports(spark, args.folder, **dict(args.option))
 
 
-def _event_stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_table(spark, args.data, "events", **dict(args.option))
+def _table_stream(name: str, spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_table(spark, args.data, name, **dict(args.option))
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:

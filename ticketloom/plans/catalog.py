@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ticketloom.plans import customers, ingest, live, quality, texts, topic, upkeep, workload
+from ticketloom.plans import customers, devices, ingest, live, quality, texts, topic, upkeep, workload
 
 Query = Callable[..., DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """The public functions that the packages of `ticketloom.plans` define."""
     return {
         name: function
-        for area in (ingest, live, upkeep, quality, topic, workload, customers, texts)
+        for area in (ingest, live, upkeep, quality, topic, workload, customers, texts, devices)
         for name, function in vars(area).items()
         if inspect.isfunction(function) and function.__module__ == area.__name__ and not name.startswith("_")
     }

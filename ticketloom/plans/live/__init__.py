@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketloom.functions.times import DAY
 from ticketloom.learning.labels import train
 from ticketloom.sources.tables import read_table, stream_table
 from ticketloom.streaming.base import StreamJob
@@ -16,8 +17,11 @@ from ticketloom.streaming.triage import Triage
 from ticketloom.workspace import new_folder
 
 
-def _result_of(job: type[StreamJob], spark: SparkSession, data_dir: str, table: str = "ticket_messages") -> DataFrame:
-    return job(spark, new_folder(spark, job.__name__)).catch_up(stream_table(spark, data_dir, table)).read()
+def _result_of(
+    job: type[StreamJob], spark: SparkSession, data_dir: str, table: str = "ticket_messages", **settings: object
+) -> DataFrame:
+    stream = stream_table(spark, data_dir, table)
+    return job(spark, new_folder(spark, job.__name__), **settings).catch_up(stream).read()
 
 
 def stream_ticket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,22 +46,22 @@ def stream_latest_ticket_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_urgent_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which at least three, and two fifths, of a team's tickets were urgent."""
-    return _result_of(UrgentSurges, spark, data_dir)
+    return _result_of(UrgentSurges, spark, data_dir, period=DAY)
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's bursts of tickets, set apart by pauses of over 30 minutes."""
-    return _result_of(CustomerSessions, spark, data_dir)
+    return _result_of(CustomerSessions, spark, data_dir, period=DAY)
 
 
 def stream_sla_expiry_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notice for each ticket whose SLA window had run out by the time of the last message."""
-    return _result_of(ExpiryNotices, spark, data_dir)
+    return _result_of(ExpiryNotices, spark, data_dir, period=DAY)
 
 
 def stream_priority_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that follow a lower-priority one of the same customer and request type within a day."""
-    return _result_of(Escalations, spark, data_dir)
+    return _result_of(Escalations, spark, data_dir, period=DAY)
 
 
 def stream_triage_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ _SHARED_RELATIONS = {
     "line_facts": ("ticket_facts.sql", "line_payloads"),
     "timed_tickets": ("timed_tickets.sql", "ticket_facts"),
     "timely_messages": ("timely_messages.sql", "message_facts"),
+    "clean_sensor_events": ("clean_sensor_events.sql", "sensor_events"),
 }
 
 

@@ -15,6 +15,13 @@ SCHEMAS = {
     "routing_rules": "rule_id bigint, request_type string, target_team string, valid_from timestamp",
     "sla_rules": "rule_id bigint, priority string, target_hours int, valid_from timestamp",
     "events": "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, props string",
+    "sensor_events": (
+        "record_id bigint, received_at timestamp, device_id bigint, event_time timestamp, event_kind string, "
+        "quantity string, unit string, raw_value double, log_level string, log_text string"
+    ),
+    "sensor_units": (
+        "quantity string, unit string, unit_factor double, unit_shift double, lowest_raw double, highest_raw double"
+    ),
 }
 
 

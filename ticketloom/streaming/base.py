@@ -16,6 +16,7 @@ from ticketloom.sinks.stores import AppendStore, SplitStore
 from ticketloom.sinks.versioned import VersionedTable
 
 _POLL_SECONDS = 0.2
+_LAYOUT = "_layout"
 
 
 def supervise(queries: Iterable[StreamingQuery], stop: Event | None = None) -> None:
@@ -73,12 +74,16 @@ class StreamJob(ABC):
 
 
 class BatchwiseJob(StreamJob):
-    """A job that reads the stream once and hands each micro-batch to `store`."""
+    """A job that reads the stream once and hands each micro-batch to `store`.
+
+    `layout` names the settings by which its tables are partitioned. The job refuses to go on under other ones.
+    """
 
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, layout: str | None = None) -> None:
         super().__init__(spark, root)
+        self.layout = layout
         self._outputs: list[Folder] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -91,9 +96,21 @@ class BatchwiseJob(StreamJob):
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         refuse_lost_checkpoint(Folder(self.spark, self.checkpoint), self._outputs)
+        if self.layout:
+            self._keep_to_layout()
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         return [writer.option("checkpointLocation", self.checkpoint)]
 
+    @staticmethod
+    def stored_layout(spark: SparkSession, root: str) -> str | None:
+        """The layout with which a job first ran under `root`, if one has."""
+        return next(Folder(spark, f"{root}/{_LAYOUT}").entries(), None)
+
+    def _keep_to_layout(self) -> None:
+        if (stored := self.stored_layout(self.spark, self.root)) not in (None, self.layout):
+            raise ValueError(f"{self.root} is stored in {stored}, not in {self.layout}.")
+        Folder(self.spark, f"{self.root}/{_LAYOUT}/{self.layout}").create()
+
     def _append_store(self, name: str, schema: str) -> AppendStore:
         return AppendStore(self.spark, self._output_path(name), schema)
 

@@ -1,42 +1,56 @@
 """Flagging raised priorities on the stream."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticketloom.functions.times import DAY
-from ticketloom.model import POSITION_SCHEMA
+from ticketloom.functions.times import DAY, HOUR
+from ticketloom.model import POSITION, POSITION_SCHEMA, PRIORITIES
 from ticketloom.operators.escalations import find_escalations
-from ticketloom.streaming.base import BatchwiseJob
-from ticketloom.streaming.event_time import timely, with_neighbours
+from ticketloom.operators.joins import join_skewed
+from ticketloom.operators.ordering import top_per_key
+from ticketloom.streaming.event_time import timely
+from ticketloom.streaming.periods import PeriodicJob
+from ticketloom.workspace import cached
 
 _MESSAGE = f"{POSITION_SCHEMA}, ticket_id string, customer_id string, priority string"
+_MATTER = ("customer_id", "request_type")
 
 
-class Escalations(BatchwiseJob):
+class Escalations(PeriodicJob):
     """Flag messages that follow a lower-priority one of the same customer and request type within a day.
 
-    Either message may arrive first, so a batch works out again the escalations of the days that it touches
-    and of the days after them. The store holds each escalating message once.
+    Either message may arrive first, so a batch looks a day back and a day ahead, but only at its own customers
+    and types. It rewrites just the periods in which an escalation is new or has changed.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.history = self._split_store(
-            "history", f"{_MESSAGE}, request_type string, created_time timestamp, created_date date", by="created_date"
-        )
-        self.escalations = self._table(
-            "escalations",
-            f"{_MESSAGE}, earlier_time timestamp, earlier_priority string, created_date date",
-            partition_by="created_date",
+    def __init__(self, spark: SparkSession, root: str, period: timedelta = HOUR) -> None:
+        super().__init__(spark, root, period)
+        self.history = self._periodic_table("history", f"{_MESSAGE}, request_type string, created_time timestamp")
+        self.escalations = self._periodic_table(
+            "escalations", f"{_MESSAGE}, earlier_time timestamp, earlier_priority string"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return timely(stream).select(*self.history.schema.names)
+        return self._placed(timely(stream), "created_time").select(*self.history.schema.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.history.append(batch, batch_id)
-        affected = with_neighbours(touched, 1)
-        found = find_escalations(self.history.read(with_neighbours(affected, -1)), within=DAY)
-        self.escalations.refresh(affected, found, batch_id)
+        with cached(batch):
+            self.history.merge(batch, version=batch_id)
+            touched = self.history.changed_in(batch_id)
+            nearby = self.history.read(self._widened(touched, back=DAY, ahead=DAY))
+            related = join_skewed(nearby, batch.select(*_MATTER).distinct(), _MATTER, "left_semi")
+            affected = self._widened(touched, ahead=DAY)
+            found = find_escalations(related, within=DAY).where(F.col("period").isin(*map(int, affected)))
+            changed = join_skewed(found, self.escalations.read(affected), self.escalations.schema.names, "left_anti")
+            self.escalations.merge(changed, _best_informed, batch_id)
 
     def read(self) -> DataFrame:
-        return self.escalations.read().drop("created_date")
+        return self.escalations.read().drop("period")
+
+
+def _best_informed(escalations: DataFrame) -> DataFrame:
+    """One row per message. More history can only make its earlier ticket later, or higher at the same time."""
+    height = F.array_position(F.lit(list(PRIORITIES)), F.col("earlier_priority"))
+    return top_per_key(escalations, POSITION, [F.desc("earlier_time"), height.desc()], 1, "_rank").drop("_rank")

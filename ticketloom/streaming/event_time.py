@@ -1,8 +1,5 @@
 """What the jobs that group messages by creation time have in common."""
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +29,3 @@ def with_time_fault(messages: DataFrame) -> DataFrame:
 def timely(messages: DataFrame) -> DataFrame:
     """Valid messages, routed and timed, whose creation time can be trusted."""
     return with_time_fault(messages).where(F.col("time_fault").isNull())
-
-
-def with_neighbours(days: Iterable[str], offset: int) -> set[str]:
-    """Day partitions together with those that lie `offset` days from them."""
-    return {(date.fromisoformat(day) + step * DAY).isoformat() for day in days for step in (0, offset)}

@@ -1,104 +1,82 @@
 """Notices for SLA windows that have run out."""
 
-from dataclasses import dataclass
-from typing import Self
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.functions.times import utc_date
+from ticketloom.functions.times import HOUR, micros
 from ticketloom.operators.enrichment import with_deadline
-from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.validation import screen
-from ticketloom.streaming.base import BatchwiseJob
+from ticketloom.streaming.periods import PeriodicJob
+from ticketloom.workspace import cached
 
 _TICKET = ("ticket_id", "customer_id", "support_team", "due_at")
 _TICKET_SCHEMA = "ticket_id string, customer_id string, support_team string, due_at timestamp"
+# What the clock shows, in microseconds since 1970, before the first message.
+_NEVER = -(2**62)
 
 
-@dataclass(frozen=True)
-class _Reading:
-    """The stream's clock in microseconds since 1970, and its UTC day. Both are None before any message."""
-
-    micros: int | None = None
-    day: str | None = None
-
-    @classmethod
-    def latest_of(cls, times: DataFrame) -> Self:
-        latest = F.max("msg_timestamp")
-        return cls(*times.agg(F.unix_micros(latest), utc_date(latest).cast("string")).first())
-
-    def time(self) -> Column:
-        return F.timestamp_micros(F.lit(self.micros).cast("bigint"))
-
-    def has_reached_deadline(self) -> Column:
-        return F.lit(False) if self.micros is None else F.col("due_at") <= self.time()
-
-
-class ExpiryNotices(BatchwiseJob):
+class ExpiryNotices(PeriodicJob):
     """Write one notice per valid ticket when the stream's clock reaches its deadline.
 
-    The clock is the latest arrival of any message, so a replay gives the same notices as the live stream did.
-    Every sighting of a ticket is appended under the day of its deadline. A batch reads only the days that it
-    adds to and those that the clock passes through, and rewrites nothing.
+    The clock is the latest arrival of any message, so a replay gives the same notices as the live stream did. A
+    notice holds only what names its ticket, since a copy that is read later may have arrived earlier. First
+    arrivals are upserted in a table by deadline, of which a batch reads the periods that it adds to and those that
+    the clock passes through.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.clock = self._table("clock", "msg_timestamp timestamp")
-        self.sightings = self._split_store(
-            "sightings", f"{_TICKET_SCHEMA}, msg_timestamp timestamp, batch_no bigint, overdue boolean, day date", "day"
-        )
-        self.notices = self._append_store(
-            "notices", f"{_TICKET_SCHEMA}, first_arrival timestamp, arrived_expired boolean"
+    def __init__(self, spark: SparkSession, root: str, period: timedelta = HOUR) -> None:
+        super().__init__(spark, root, period)
+        self.clock = self._table("clock", "micros bigint")
+        self.arrivals = self._periodic_table(
+            "arrivals", f"{_TICKET_SCHEMA}, first_arrival timestamp, first_batch bigint"
         )
+        self.notices = self._append_store("notices", _TICKET_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A rejected message has no deadline, but it still moves the clock.
-        return (
-            with_deadline(screen(stream))
-            .withColumn("due_at", F.when(F.col("reject_reason").isNull(), F.col("due_at")))
-            .select(*_TICKET, "msg_timestamp", utc_date(F.coalesce("due_at", "msg_timestamp")).alias("day"))
-        )
+        # A rejected message has no deadline and is not stored, but it still moves the clock.
+        due_at = F.when(F.col("reject_reason").isNull(), F.col("due_at"))
+        timed = with_deadline(screen(stream)).withColumn("due_at", due_at)
+        return self._placed(timed.select(*_TICKET, F.col("msg_timestamp").alias("first_arrival")), "due_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The clock is published last, so a replayed batch that gets past this point still finds the old one.
         if self.clock.is_published(batch_id):
             return
-        before = _Reading.latest_of(self.clock.read()) if self.clock.versions() else _Reading()
-        marks = {"batch_no": F.lit(batch_id).cast("bigint"), "overdue": before.has_reached_deadline()}
-        days = self.sightings.append(batch.withColumns(marks), batch_id)
-        arrivals = self.sightings.read_batch(batch_id, days)
-        now = _Reading.latest_of(arrivals.select("msg_timestamp").unionByName(self.clock.read()))
-
-        if before.day is not None:
-            days |= {day for day in self.sightings.parts() if before.day <= day <= now.day}
-        expired = self.sightings.read(days).where(now.has_reached_deadline())
-        self.notices.append(_unannounced(expired, arrivals, before, batch_id), batch_id)
-        self.clock.publish(self.spark.range(1, numPartitions=1).select(now.time().alias("msg_timestamp")), batch_id)
+        before = self._time()
+        with cached(batch):
+            now = batch.agg(F.greatest(F.unix_micros(F.max("first_arrival")), F.lit(before))).first()[0]
+            tickets = batch.dropna(subset="due_at").withColumn("first_batch", F.lit(batch_id).cast("bigint"))
+            self.arrivals.merge(tickets, _first_sightings, batch_id)
+
+        open_periods = self.arrivals.changed_in(batch_id) | self._periods_between(before, now)
+        is_unannounced = ~_is_due(before) | (F.col("first_batch") == batch_id)
+        expired = self.arrivals.read(open_periods & self._periods_between(_NEVER, now)).where(_is_due(now))
+        self.notices.append(expired.where(is_unannounced), batch_id)
+        self.clock.publish(self.spark.range(now, now + 1, numPartitions=1).toDF("micros"), batch_id)
 
     def read(self) -> DataFrame:
-        """The notices, with `first_arrival` as known now: a copy that arrived earlier may be read after its notice."""
-        overdue = self.sightings.read().where("overdue")
-        copies = overdue.groupBy(*_TICKET).agg(F.min("msg_timestamp").alias("copy_arrival"))
-        corrected = self.notices.read().join(copies, list(_TICKET), "left")
-        return _as_notices(corrected.withColumn("first_arrival", F.least("first_arrival", "copy_arrival")))
-
-
-def _unannounced(expired: DataFrame, arrivals: DataFrame, before: _Reading, batch_id: int) -> DataFrame:
-    """Notices for the deadlines that the clock has just passed, and for overdue tickets not seen `before`."""
-    was_due = before.has_reached_deadline()
-    latecomers = arrivals.where(was_due).select(*_TICKET).distinct()
-    of_latecomers = join_skewed(expired.where(was_due), latecomers, _TICKET, "left_semi")
-    return _as_notices(
-        expired.where(~was_due)
-        .unionByName(of_latecomers)
-        .groupBy(*_TICKET)
-        .agg(F.min("msg_timestamp").alias("first_arrival"), F.min("batch_no").alias("first_batch"))
-        .where(~was_due | (F.col("first_batch") == batch_id))
-    )
-
-
-def _as_notices(tickets: DataFrame) -> DataFrame:
-    arrived_expired = F.col("first_arrival") > F.col("due_at")
-    return tickets.select(*_TICKET, "first_arrival", arrived_expired.alias("arrived_expired"))
+        """The tickets that have a notice, with their `first_arrival` as it is known now."""
+        last_batch, now = self.clock.latest_version(), self._time()
+        return (
+            self.arrivals.read(self._periods_between(_NEVER, now))
+            .where(_is_due(now) & (F.col("first_batch") <= last_batch))
+            .select(*_TICKET, "first_arrival", (F.col("first_arrival") > F.col("due_at")).alias("arrived_expired"))
+        )
+
+    def _time(self) -> int:
+        return self.clock.read().first().micros if self.clock.versions() else _NEVER
+
+    def _periods_between(self, start: int, end: int) -> set[str]:
+        length = micros(self.period)
+        return {name for name in self.arrivals.partitions() if start // length <= int(name) <= end // length}
+
+
+def _is_due(clock: int) -> Column:
+    return F.unix_micros("due_at") <= clock
+
+
+def _first_sightings(arrivals: DataFrame) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("first_arrival", "first_batch"))
+    return arrivals.groupBy(*_TICKET, "period").agg(*firsts)

@@ -1,7 +1,5 @@
 """The latest ticket under each message key."""
 
-from itertools import count, takewhile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,60 +8,49 @@ from ticketloom.operators.enrichment import route
 from ticketloom.operators.ordering import top_per_key
 from ticketloom.operators.validation import screen
 from ticketloom.streaming.base import BatchwiseJob
+from ticketloom.workspace import cached
+
+DEFAULT_BUCKETS = 64
 
-_CHANGE_SCHEMA = f"msg_key binary, msg_timestamp timestamp, {POSITION_SCHEMA}, {ROUTED_SCHEMA}, deleted boolean"
+_KEY_SCHEMA = f"bucket int, msg_key binary, msg_timestamp timestamp, {POSITION_SCHEMA}"
 
 
 class LatestTickets(BatchwiseJob):
     """Keep a table of the latest valid ticket under each message key, with null payloads as deletions.
 
-    Keys are random, so any batch touches every part of the table. Its inserts, updates and deletes are
-    therefore stored beside the table and applied on reading, until they amount to `merge_share` of it or to
-    `max_pending` batches and are merged in. A deletion stays as a marker, so an older message cannot undo it.
+    The table is cut into `buckets` by a hash of the key, and every batch is applied to the buckets that it
+    touches. Deletions are remembered in a table of their own, so that an older message cannot undo one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, merge_share: float = 0.25, max_pending: int = 500) -> None:
-        super().__init__(spark, root)
-        self.merge_share = merge_share
-        self.max_pending = max_pending
-        self.merged = self._table("merged", _CHANGE_SCHEMA)
-        self.changes = self._append_store("changes", _CHANGE_SCHEMA)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        super().__init__(spark, root, layout=f"{buckets}-buckets")
+        self.buckets = buckets
+        self.tickets = self._table("tickets", f"{_KEY_SCHEMA}, {ROUTED_SCHEMA}", partition_by="bucket")
+        self.deletions = self._table("deletions", _KEY_SCHEMA, partition_by="bucket")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             route(screen(stream.where(F.octet_length("msg_key") > 0)))
             .withColumn("deleted", F.col("msg_value").isNull())
             .where(F.col("deleted") | F.col("reject_reason").isNull())
-            .select(*self.changes.schema.names)
+            .withColumn("bucket", F.pmod(F.xxhash64("msg_key"), F.lit(self.buckets)).cast("int"))
+            .select(*self.tickets.schema.names, "deleted")
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        pending = self._pending_batches()
-        if batch_id in pending or self.merged.is_published(batch_id):
+        if self.tickets.is_published(batch_id):
             return
-        if self._is_time_to_merge(pending):
-            self.merged.publish(_latest_per_key(batch.unionByName(self._stored(pending))), batch_id)
-        else:
-            self.changes.append(_latest_per_key(batch), batch_id)
+        with cached(batch):
+            self.deletions.merge(batch.where("deleted"), _latest_per_key, batch_id)
+            touched = self.tickets.partitions_of(batch)
+            upserts = self.tickets.read(touched).unionByName(batch.where(~F.col("deleted")).drop("deleted"))
+            deletions = self.deletions.read(touched).withColumn("deleted", F.lit(True))
+            latest = _latest_per_key(upserts.unionByName(deletions, allowMissingColumns=True))
+            self.tickets.refresh(touched, latest.where(F.col("deleted").isNull()), batch_id)
 
     def read(self) -> DataFrame:
-        pending = self._pending_batches()
-        current = _latest_per_key(self._stored(pending)) if pending else self.merged.read()
         record_key = F.make_valid_utf8(F.col("msg_key").cast("string")).alias("record_key")
-        return current.where(~F.col("deleted")).select(record_key, *POSITION, *ROUTED_FIELDS)
-
-    def _pending_batches(self) -> list[int]:
-        since_merge = count(self.merged.latest_version() + 1)
-        return list(takewhile(lambda number: self.changes.batch_folder(number).exists(), since_merge))
-
-    def _stored(self, pending: list[int]) -> DataFrame:
-        return self.merged.read().unionByName(self.changes.read(pending))
-
-    def _is_time_to_merge(self, pending: list[int]) -> bool:
-        if not self.merged.versions() or len(pending) >= self.max_pending:
-            return True
-        table_bytes = self.merged.version_folder(self.merged.latest_version()).size()
-        return sum(self.changes.batch_folder(number).size() for number in pending) >= self.merge_share * table_bytes
+        return self.tickets.read().select(record_key, *POSITION, *ROUTED_FIELDS)
 
 
 def _latest_per_key(changes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import first_match
-from ticketloom.functions.times import HOUR, WEEK, period_start, utc_month
+from ticketloom.functions.times import HOUR, period_start, utc_month
 from ticketloom.sources.tables import SCHEMAS
 from ticketloom.streaming.base import BatchwiseJob
 from ticketloom.streaming.redeliveries import STATE_ON_DISK, first_copies
@@ -17,13 +17,14 @@ class SensorExport(BatchwiseJob):
     """Export clean sensor readings to storage, quarantine the rest, and keep hourly figures in a warehouse.
 
     The stream has the columns of `events`: `user_id` is the device, `event_type` the kind of reading and
-    `props` its JSON attributes. An event sent again within `remember` of processing time counts once.
+    `props` its JSON attributes. An event that is sent again counts once, however much later; `remember`
+    trades that for state that covers only so much processing time.
     """
 
     # Forgetting old events can wait for the next batch that has data.
     preferred_settings = STATE_ON_DISK | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-    def __init__(self, spark: SparkSession, root: str, remember: timedelta = WEEK) -> None:
+    def __init__(self, spark: SparkSession, root: str, remember: timedelta | None = None) -> None:
         super().__init__(spark, root)
         self.remember = remember
         self.readings = self._append_store(

@@ -5,32 +5,32 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.times import MINUTE, period_number, shift, utc_date
-from ticketloom.streaming.base import BatchwiseJob
+from ticketloom.functions.times import HOUR, MINUTE, period_number, shift
 from ticketloom.streaming.event_time import timely
+from ticketloom.streaming.periods import PeriodicJob
 
 
-class CustomerSessions(BatchwiseJob):
+class CustomerSessions(PeriodicJob):
     """Group each customer's tickets into sessions, which a pause of more than `gap` ends.
 
-    Tickets in one period of length `gap` always share a session, so they are first reduced to one row per
-    period: with half an hour, at most 48 a day for the busiest customer. Sessions are stored by the day on
-    which they end, and a batch reopens only the days that its tickets can reach.
+    Tickets in one stretch of length `gap` always share a session, so they are first reduced to one row for it:
+    with half an hour, at most 48 a day for the busiest customer. Sessions are stored in pieces cut at the ends of
+    periods and joined on reading, so a batch rewrites only the periods of its own tickets, however old they are.
     """
 
-    def __init__(self, spark: SparkSession, root: str, gap: timedelta = 30 * MINUTE) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, gap: timedelta = 30 * MINUTE, period: timedelta = HOUR) -> None:
+        super().__init__(spark, root, period)
         self.gap = gap
-        self.sessions = self._table(
-            "sessions",
-            "customer_id string, first_time timestamp, last_time timestamp, "
-            "total_tickets bigint, tightest_sla_hours int, last_date date",
-            partition_by="last_date",
+        self.pieces = self._periodic_table(
+            "pieces",
+            "customer_id string, first_time timestamp, last_time timestamp, total_tickets bigint, "
+            "tightest_sla_hours int",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return timely(stream).select(
+        return self._placed(timely(stream), "created_time").select(
             "customer_id",
+            "period",
             period_number("created_time", self.gap).alias("group_no"),
             F.col("created_time").alias("first_time"),
             F.col("created_time").alias("last_time"),
@@ -39,33 +39,28 @@ class CustomerSessions(BatchwiseJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        spans = _span_of_each_group(batch)
-        self.sessions.merge(spans, self._join_close_spans, batch_id, reach=self._days_within_reach)
+        keys = ("customer_id", "period")
+        self.pieces.merge(_span_of_each_group(batch, *keys), lambda spans: self._joined(spans, *keys), batch_id)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().drop("last_date")
+        return self._joined(self.pieces.read(), "customer_id")
 
-    def _days_within_reach(self, spans: DataFrame) -> list[str]:
-        first_day = spans.agg(utc_date(shift(F.min("first_time"), -self.gap)).cast("string")).first()[0]
-        return [day for day in self.sessions.partitions() if first_day is not None and day >= first_day]
-
-    def _join_close_spans(self, spans: DataFrame) -> DataFrame:
-        in_time_order = Window.partitionBy("customer_id").orderBy("first_time")
+    def _joined(self, spans: DataFrame, *keys: str) -> DataFrame:
+        in_time_order = Window.partitionBy(*keys).orderBy("first_time")
         latest_end = F.max("last_time").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
         marked = spans.withColumn("follows_pause", F.col("first_time") > shift(latest_end, self.gap))
         numbered = marked.withColumn("group_no", F.count_if("follows_pause").over(in_time_order))
-        return _span_of_each_group(numbered)
+        return _span_of_each_group(numbered, *keys)
 
 
-def _span_of_each_group(spans: DataFrame) -> DataFrame:
+def _span_of_each_group(spans: DataFrame, *keys: str) -> DataFrame:
     return (
-        spans.groupBy("customer_id", "group_no")
+        spans.groupBy(*keys, "group_no")
         .agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
             F.sum("total_tickets").alias("total_tickets"),
             F.min("tightest_sla_hours").alias("tightest_sla_hours"),
         )
-        .withColumn("last_date", utc_date("last_time"))
         .drop("group_no")
     )

@@ -1,20 +1,21 @@
 """Alerts on an unusual share of urgent tickets."""
 
+from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.columns import each_of, is_urgent
-from ticketloom.functions.times import HOUR, MINUTE, period_start, shift, utc_date
-from ticketloom.streaming.base import BatchwiseJob
-from ticketloom.streaming.event_time import timely, with_neighbours
+from ticketloom.functions.times import HOUR, MINUTE, period_start, shift
+from ticketloom.streaming.event_time import timely
+from ticketloom.streaming.periods import PeriodicJob
 
 WINDOW = HOUR
 SLIDE = 15 * MINUTE
 
 
-class UrgentSurges(BatchwiseJob):
+class UrgentSurges(PeriodicJob):
     """Alert when at least `min_urgent` tickets, and `min_share` of a team's last hour, are urgent.
 
     Windows start every quarter of an hour. An alert is stored by the batch that raises it, and is corrected
@@ -23,41 +24,42 @@ class UrgentSurges(BatchwiseJob):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, min_urgent: int = 3, min_share: Fraction = Fraction(2, 5)
+        self,
+        spark: SparkSession,
+        root: str,
+        min_urgent: int = 3,
+        min_share: Fraction = Fraction(2, 5),
+        period: timedelta = HOUR,
     ) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, period)
         self.min_urgent = min_urgent
         self.min_share = min_share
-        self.quarters = self._table(
-            "quarters",
-            "support_team string, quarter timestamp, urgent_customer string, tickets bigint, created_date date",
-            partition_by="created_date",
+        self.quarters = self._periodic_table(
+            "quarters", "support_team string, quarter timestamp, urgent_customer string, tickets bigint"
         )
-        self.alerts = self._table(
+        self.alerts = self._periodic_table(
             "alerts",
-            "support_team string, window_start timestamp, total_tickets bigint, n_urgent bigint, "
-            "n_customers bigint, window_date date",
-            partition_by="window_date",
+            "support_team string, window_start timestamp, total_tickets bigint, n_urgent bigint, n_customers bigint",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return timely(stream).select(
+        return self._placed(timely(stream), "created_time").select(
             "support_team",
             period_start("created_time", SLIDE).alias("quarter"),
             F.when(is_urgent(), F.col("customer_id")).alias("urgent_customer"),
             F.lit(1).alias("tickets"),
-            "created_date",
+            "period",
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.quarters.merge(batch, _add_up, batch_id)
-        # Windows cross midnight: a day's tickets also count in the last windows of the day before.
-        affected = with_neighbours(self.quarters.changed_in(batch_id), -1)
-        alerts = self._surges(self.quarters.read(with_neighbours(affected, 1)))
-        self.alerts.refresh(affected, alerts, batch_id)
+        # A ticket also counts in windows that began in the period before its own.
+        affected = self._widened(self.quarters.changed_in(batch_id), back=WINDOW - SLIDE)
+        alerts = self._surges(self.quarters.read(self._widened(affected, ahead=WINDOW - SLIDE)))
+        self.alerts.refresh(affected, self._placed(alerts, "window_start"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().drop("window_date")
+        return self.alerts.read().drop("period")
 
     def _surges(self, quarters: DataFrame) -> DataFrame:
         urgent, total = F.col("n_urgent"), F.col("total_tickets")
@@ -71,10 +73,9 @@ class UrgentSurges(BatchwiseJob):
             )
             .where(urgent >= self.min_urgent)
             .where(urgent * self.min_share.denominator >= total * self.min_share.numerator)
-            .withColumn("window_date", utc_date("window_start"))
         )
 
 
 def _add_up(quarters: DataFrame) -> DataFrame:
-    cells = quarters.groupBy("created_date", "support_team", "quarter", "urgent_customer")
+    cells = quarters.groupBy("period", "support_team", "quarter", "urgent_customer")
     return cells.agg(F.sum("tickets").alias("tickets"))
