@@ -19,7 +19,9 @@ COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im nicht dem ein eine als".split(),
 }
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "one\u00a0word İ \u212a 🙂", "a b a b a b\n\na b a b a b\n \n ", "\x00 | <"]
+ODD_TEXTS = [
+    None, "", " \t\r\n\x0b\x0c", "one", "one\u00a0word İ \u212a 🙂", "a b a b a b\n\na b a b a b\n \n ", "\x00 | <"
+]
 
 
 def prose(random: Random, n_words: int, lang: str = "en") -> str:

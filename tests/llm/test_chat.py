@@ -45,7 +45,9 @@ def test_bushy_deep_and_tied_trees_give_the_paths_of_a_walk(spark, branches):
 
 def test_orphans_are_roots_cycles_are_left_out_and_repeats_count_once(spark):
     orphan = [(1, 5, 99, None, None, None), (1, 6, 5, "assistant", "a", float("nan")), (1, 6, 5, "assistant", "b", 9.0)]
-    cycles = [(2, 1, 2, "user", "x", 1.0), (2, 2, 1, "user", "x", 1.0), (2, 3, 2, "user", "x", 1.0), (3, 1, 1, "", "", 0.0)]
+    cycles = [
+        (2, 1, 2, "user", "x", 1.0), (2, 2, 1, "user", "x", 1.0), (2, 3, 2, "user", "x", 1.0), (3, 1, 1, "", "", 0.0)
+    ]
     messages = table(spark, orphan * 2 + cycles, MESSAGES).withColumns({"node": F.lit(1), "turn": F.lit(2)})
     formatted = "<|im_start|><|im_sep|><|im_end|><|im_start|>assistant<|im_sep|>a<|im_end|>"
     assert_same_rows(format_reply_trees(messages), [(1, 6, 1, 0.0, formatted, [(63, 64)])])
@@ -54,15 +56,20 @@ def test_orphans_are_roots_cycles_are_left_out_and_repeats_count_once(spark):
 def test_turns_and_trained_text_survive_the_round_trip(spark):
     texts = ["".join(letters) for letters in product("<|\\>", repeat=4)]
     texts += ["<|im_end|><|im_start|>assistant ok", "🙂\n$1", "", "long " * 100_000]
-    conversations = {n: [("user", text), ("assistant", text), (text[:30], "<"), ("assistant", "|")] for n, text in enumerate(texts)}
+    conversations = {
+        n: [("user", text), ("assistant", text), (text[:30], "<"), ("assistant", "|")] for n, text in enumerate(texts)
+    }
     rows = [(n, 10 * turn, *said) for n, turns in conversations.items() for turn, said in enumerate(turns)]
     conversations[None] = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", "last")]
-    rows += [(None, None, "assistant", "last"), (None, 1, "user", "b"), *[(None, 1, "user", "a")] * 2, (None, 1, None, None)]
+    rows += [
+        (None, None, "assistant", "last"), (None, 1, "user", "b"), *[(None, 1, "user", "a")] * 2, (None, 1, None, None)
+    ]
 
     def audit(conv_id, turns):
         lines = "".join(f"{role}\n{text}\n" for role, text in turns)
         trained = "".join(text for role, text in turns if role == "assistant")
-        return conv_id, len(turns), sha256(lines.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
+        of_lines, of_trained = (sha256(text.encode()).hexdigest() for text in (lines, trained))
+        return conv_id, len(turns), of_lines, len(trained), of_trained
 
     template = ChatTemplate("<|turn|>", "<|says|>", "<|done|>")
     formatted = format_reply_trees(as_reply_chains(table(spark, rows[::-1], SCHEMAS["conversations"])), template)

@@ -62,7 +62,8 @@ def test_odd_rows_are_mixed_alike_under_any_partitioning(spark):
     random = Random(0)
     plain = [(n, "word " * random.randint(1, 40), random.choice(["a", "a", None]), "own") for n in range(400)]
     odd = [(None, "no id", "b", ""), (500, "twice", "b", ""), (500, "twice", "b", ""), (501, "x " * 9000, "b", "")]
-    docs = table(spark, [*plain, *odd, (502, None, "b", ""), (503, "", "c", "")], "doc_id long, text string, source string, shard string")
+    odd += [(502, None, "b", ""), (503, "", "c", "")]
+    docs = table(spark, plain + odd, "doc_id long, text string, source string, shard string")
 
     def mixed(rows):
         sizes = measure_documents(rows)

@@ -60,7 +60,9 @@ def test_crowds_chains_boundaries_and_odd_texts_in_tiny_blocks(spark):
 def test_dropping_keeps_one_row_of_each_group_with_its_own_columns(spark):
     random = Random(1)
     first, second, third = (prose(random, 100) for _ in range(3))
-    kept = [(1, first, "a", "b"), (1, second, "c", "d"), (None, third, "e", "f"), (7, None, "g", "h"), (8, None, "", "")]
+    kept = [
+        (1, first, "a", "b"), (1, second, "c", "d"), (None, third, "e", "f"), (7, None, "g", "h"), (8, None, "", "")
+    ]
     dropped = [kept[0], kept[3], (2, first + " more", "", ""), (None, first, "", "")]
     docs = table(spark, kept + dropped, "doc_id long, text string, digest string, row string")
     result = drop_near_duplicates(docs)

@@ -61,7 +61,8 @@ def test_hand_written_sentences_are_redacted_and_harmless_ones_left_alone(spark)
         "🙂 call (415) 555-0134 or +44 20 7946 0958.": "🙂 call [PHONE] or [PHONE].",
         "pay to DE89 3704 0044 0532 0130 00, please": "pay to [IBAN], please",
         "they live at 221 Baker Street in town": "they live at [ADDRESS] in town",
-        'token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b" and SSN 219-09-9999': 'token = "[SECRET]" and SSN [NATIONAL_ID]',
+        'token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"': 'token = "[SECRET]"',
+        "with SSN 219-09-9999": "with SSN [NATIONAL_ID]",
         "x" * 200_000 + " a@b.example": "x" * 200_000 + " [EMAIL]",
     }
     harmless = [
@@ -78,7 +79,9 @@ def test_hand_written_sentences_are_redacted_and_harmless_ones_left_alone(spark)
 
 
 def test_a_model_fitted_on_a_bounded_sample_finds_held_out_entities(spark):
-    labelled = table(spark, made_up_examples(1500, seed=1), "text string, spans array<struct<kind string, start int, end int>>")
+    labelled = table(
+        spark, made_up_examples(1500, seed=1), "text string, spans array<struct<kind string, start int, end int>>"
+    )
     held_out = made_up_examples(400, seed=2)
     rows = find_pii(texts_table(spark, (text for text, _ in held_out)), fit_pii_model(labelled, 1200)).collect()
     found = {(row.doc_id, *span[:3]) for row in rows for span in row.spans}

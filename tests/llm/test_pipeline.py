@@ -12,7 +12,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     random = Random(0)
     item = prose(random, 25)
     texts = dict(enumerate(prose(random, 150) for _ in range(40)))
-    texts |= {50: None, 51: texts[0].upper(), 52: texts[1], 53: f"{texts[2]} and more", 54: f"{prose(random, 900)} {item}"}
+    texts |= {
+        50: None, 51: texts[0].upper(), 52: texts[1], 53: f"{texts[2]} and more", 54: f"{prose(random, 900)} {item}"
+    }
     texts[3] += " mail jo@mail.example"
     rows = [(n, text, "en", ("a", "b", None)[n % 3], text and len(text)) for n, text in texts.items()]
     write_table(tmp_path, "benchmark", [(1, item)])

@@ -29,7 +29,9 @@ def test_the_sample_corpus_has_the_measures_of_sql_and_the_verdicts_of_its_label
     assert_runs_no_python(result)
     assert_agrees_with_sql(result, sample_data, "documents", QUALITY_MEASURES_SQL)
     kept = {row.doc_id: row.kept for row in result.collect() if not row.base_failed}
-    verdicts = [(row["quality"], kept[row["doc_id"]]) for row in stored_rows(sample_data, "labels") if row["doc_id"] in kept]
+    verdicts = [
+        (row["quality"], kept[row["doc_id"]]) for row in stored_rows(sample_data, "labels") if row["doc_id"] in kept
+    ]
     assert (1, False) not in verdicts
     assert verdicts.count((0, False)) > 10 * verdicts.count((0, True))
 
@@ -49,7 +51,9 @@ def test_junk_and_the_wrong_language_are_rejected_and_unknown_languages_are_spar
     good = [(n, prose(random, random.randint(50, 400), lang), lang, "x") for n in range(60) for lang in COMMON_WORDS]
     good += [good[0], (None, prose(random, 200), None, "x"), (61, prose(random, 200).upper(), "rare", "x")]
     text = prose(random, 400)
-    junk = [text.upper(), text.replace(" ", " | "), text.replace(" ", "### "), prose(random, 900, "de"), None, "too short"]
+    junk = [
+        text.upper(), text.replace(" ", " | "), text.replace(" ", "### "), prose(random, 900, "de"), None, "too short"
+    ]
     junk.append(" ".join(str(random.random()) for _ in range(200)))
     docs = table(spark, good + [(100 + n, text, "en", "x") for n, text in enumerate(junk)], DOCS)
 

@@ -13,7 +13,9 @@ from ticketloom.llm.statements import URL_RULES_SQL
 from ticketloom.llm.urls import ALLOW, BLOCK, Rule, apply_rules, filter_urls, fit_url_model, score_urls
 
 LABELLED = "url string, verdict string"
-WORDS = {ALLOW: "news library science museum garden school history", BLOCK: "casino bonus jackpot pills cheap winner slots"}
+WORDS = {
+    ALLOW: "news library science museum garden school history", BLOCK: "casino bonus jackpot pills cheap winner slots"
+}
 
 
 def made_up_urls(random, count):
@@ -27,7 +29,9 @@ def test_the_sample_crawl_follows_its_rules_and_loses_its_junk_hosts(spark, samp
     assert_runs_no_python(result)
     assert_agrees_with_sql(result, sample_data, "pages", URL_RULES_SQL)
     rows = result.collect()
-    assert all(row.verdict == (ALLOW if row.rule in ("com/", "www.example.com/en/") else BLOCK) for row in rows if row.rule)
+    assert all(
+        row.verdict == (ALLOW if row.rule in ("com/", "www.example.com/en/") else BLOCK) for row in rows if row.rule
+    )
     unruled = Counter(row.verdict for row in rows if not row.rule)
     assert 0 < unruled[BLOCK] < unruled[ALLOW] / 3
 
@@ -36,9 +40,8 @@ def test_the_sample_crawl_follows_its_rules_and_loses_its_junk_hosts(spark, samp
 def test_odd_urls_are_parsed_as_sql_parses_them(spark, tmp_path, empty):
     urls = [None, "", "no scheme.com/", "x://", "http://a.com", "http://a.com?q=/en/", "HTTP://WWW.Example.COM/en/#x"]
     urls += ["http://notexample.com/en/", "http://a.example.com/EN/", "http://É🙂.net/fr/\n?u=http://b.com/"]
-    data_dir = write_table(
-        tmp_path, "pages", [] if empty else ((n, url, None) for n, url in enumerate([*urls, "http://a.org/" + "xy" * 50_000]))
-    )
+    urls.append("http://a.org/" + "xy" * 50_000)
+    data_dir = write_table(tmp_path, "pages", [] if empty else ((n, url, None) for n, url in enumerate(urls)))
     result = url_verdicts(spark, data_dir)
     assert_agrees_with_sql(result.where("verdict IN ('allow', 'block')"), data_dir, "pages", URL_RULES_SQL)
 

@@ -21,7 +21,9 @@ def response(payload, *headers, stated=()):
 
 
 def derived(spark, records, **options):
-    rows = table(spark, ((n, record, "own") for n, record in enumerate(records)), "n long, record binary, problem string")
+    rows = table(
+        spark, ((n, record, "own") for n, record in enumerate(records)), "n long, record binary, problem string"
+    )
     return derive_records(rows, ["n"], **options).collect()
 
 

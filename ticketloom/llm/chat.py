@@ -86,9 +86,8 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
 
     Every row is a message, repeated ones too. Null turns come last, and equal turns go by role, then by text.
     """
-    rows = conversations.select(
-        F.struct("conv_id").alias("tree"), "turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text")
-    )
+    said = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    rows = conversations.select(F.struct("conv_id").alias("tree"), "turn", *said)
     return with_rank(rows, ["tree"], [F.asc_nulls_last("turn"), "role", "text"], "message_id").select(
         F.col("tree.conv_id").alias("tree_id"),
         "message_id",

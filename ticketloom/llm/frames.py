@@ -6,9 +6,6 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The most rows, of 64 bits each, in the Bloom filter of `split_by_presence`: 4 MB with their keys.
-_FILTER_ROWS = 1 << 18
-
 
 def text_or_empty(name: str) -> Column:
     """A string column with null read as the empty text."""
@@ -60,25 +57,6 @@ def literal_table(spark: SparkSession, records: Iterable[Mapping], fields: str)
     return spark.range(1, numPartitions=1).select(F.inline(literal_array(records, fields)))
 
 
-def split_by_presence(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """`rows` in two parts, without a shuffle: those whose `key` may occur in `others`, and those whose key doesn't.
-
-    Only the first part needs to enter a join with `others`. The test is a broadcast Bloom filter of bounded
-    size: very many keys make it less selective, never wrong.
-    """
-    digest = F.xxhash64(key)
-    slot = F.pmod(digest, F.lit(_FILTER_ROWS))
-    one = F.lit(1).cast("long")
-    first, second = (F.call_function("shiftleft", one, F.shiftright(digest, by).cast("int")) for by in (40, 52))
-    bits = first.bitwiseOR(second)
-    bloom = others.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("present"))
-    probed = rows.select(F.struct("*").alias("row"), slot.alias("slot"), bits.alias("bits")).join(
-        F.broadcast(bloom), "slot", "left"
-    )
-    found = F.col("present").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
-    return probed.where(found).select("row.*"), probed.where(~found).select("row.*")
-
-
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most `limit` distinct rows, the same ones for any partitioning. Only hashes are ranked."""
     digest = F.xxhash64(*rows.columns)

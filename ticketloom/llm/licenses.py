@@ -12,17 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketloom.llm.frames import (
-    document_key,
-    literal_table,
-    lower_ascii,
-    split_by_presence,
-    text_or_empty,
-    with_computed,
-    words_of,
-)
+from ticketloom.llm.frames import document_key, literal_table, lower_ascii, text_or_empty, with_computed, words_of
 from ticketloom.llm.license_templates import TEMPLATES, Template
-from ticketloom.operators.joins import join_skewed
+from ticketloom.operators.joins import join_skewed, split_by_presence
 from ticketloom.workspace import materialize
 
 # Words are runs of ASCII letters, digits and characters beyond ASCII.

@@ -19,25 +19,25 @@ _ALPHABETS = {
     "*": string.ascii_letters + string.digits * 2,
 }
 _STREETS = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard")
+_ADDRESSES = (*(f"%{more} § {street}" for street in _STREETS for more in ("#", "##")), "§straße %#", "§weg %")
 _KEYS = ("#" + "~" * 31, "#" + "~" * 39, "#" + "~" * 63, "#" + "*" * 23, "¤_#" + "*" * 35, "¤-#" + "*" * 31, "¤¤§##")
+_PHONES = ("+1 (###) ###-####", "+%# ## #### ####", "+%# % ## ## ## ##", "+%##########", "(%##) ###-####")
+_GREETINGS = tuple(f"{cue}{end} " for cue in NAME_CUES for end in ("", ".", ","))
 
 # For each kind: its forms, and the phrases that announce them. An empty phrase means that the form suffices.
 _PERSONAL = (
     ("email", ("¤@¤.com", "¤.¤@¤.org", "¤.##@¤#.¤.com", "¤_¤#@¤-¤.de", "§.§@¤.co.uk"), ("", "", "email: ")),
     ("ip", ("°.°.°.°", "2001:db8:~~~~::~~#", "2~~~" + ":~~~~" * 7, "fe80::~~~~:~~#"), ("", "", "host ")),
-    (
-        "phone",
-        ("+1 (###) ###-####", "+%# ## #### ####", "+%# % ## ## ## ##", "+%##########", "(%##) ###-####", "%##-###-####"),
-        ("", "", "call "),
-    ),
+    ("phone", (*_PHONES, "%##-###-####"), ("", "", "call ")),
     ("phone", ("0% ## ## ## ##", "0%## #######", "%##.###.####", "%## ### ###"), ("phone: ", "Tel. ", "call ", "fax ")),
     ("national_id", ("%##-##-####",), ("", "SSN ", "social security number ")),
     ("secret", _KEYS, ('token = "', "api_key=", "secret: ", "password: ", "password = '", "Bearer ", 'key = "')),
-    ("person", ("§", "§ §", "§ §", "§ §-§", "§ § §"), tuple(f"{cue}{end} " for cue in NAME_CUES for end in ("", ".", ","))),
-    ("address", (*(f"%{more} § {street}" for street in _STREETS for more in ("#", "##")), "§straße %#", "§weg %"), ("",)),
+    ("person", ("§", "§ §", "§ §", "§ §-§", "§ § §"), _GREETINGS),
+    ("address", _ADDRESSES, ("",)),
 )
 _HARMLESS = (
-    (("%", "%#", "%##", "19##", "20##", "%####", "%,###", "%,###,###", "%#.##", "% ###", "%# %# %#"), ("", "page ", "$")),
+    (("%", "%#", "%##", "19##", "20##", "%####", "%,###", "%,###,###", "%#.##"), ("", "page ", "$")),
+    (("% ###", "%# %# %#", "%.# %.# %.#", "%## %# % %###"), ("",)),
     (("20##-0%-1#", "1#.0%.20##", "0%/1#/20##", "1#:3#", "1#:2#:4#", "19##-20##", "%# § 20##"), ("", "on ", "date: ")),
     (("%.#", "%.#.##", "v%.#", "§ %", "§ §, § %.#", "^^ ^^-^^ %.#", "%# §", "%# § §", "^#", "%#¤"), ("", "version ")),
     (("%##.9##.°.°", "°.°.°.°.°", "978-#-##-######-#", "%#######", "%#########", "^^-######"), ("", "order ", "ISBN ")),
@@ -73,7 +73,8 @@ def _mention(random: Random) -> tuple[str | None, str, str]:
     if draw < 0.16:
         is_card = draw < 0.08
         number = _drawn(random.choice(("#" * 16, "#" * 16, "#" * 15)), lambda it: passes_luhn(it) == is_card, random)
-        return "card" if is_card else None, random.choice(("", "", "card ")), _grouped(number, ("", "", " ", "-"), random)
+        written = _grouped(number, ("", "", " ", "-"), random)
+        return "card" if is_card else None, random.choice(("", "", "card ")), written
     if draw < 0.24:
         is_account = draw < 0.21
         form = random.choice(("DE" + "#" * 20, "FR" + "#" * 25, "ES" + "#" * 22, "GB##^^^^" + "#" * 14))
@@ -86,7 +87,8 @@ def _mention(random: Random) -> tuple[str | None, str, str]:
 def _filled(form: str, random: Random) -> str:
     def piece(symbol: str) -> str:
         if symbol in "¤§":
-            word = "".join(random.choice("bcdfghlmnprstv") + random.choice("aeiou") for _ in range(random.randint(1, 4)))
+            syllables = range(random.randint(1, 4))
+            word = "".join(random.choice("bcdfghlmnprstv") + random.choice("aeiou") for _ in syllables)
             return word.title() if symbol == "§" else word
         if symbol == "°":
             return str(random.randrange(random.choice((10, 256, 256))))

@@ -47,9 +47,9 @@ class SemiMarkovCrf:
         min_examples: int = 3,
     ) -> "SemiMarkovCrf":
         """Maximise the conditional likelihood by AdaGrad, over the features of `min_examples` examples or more."""
-        seen = Counter(
-            name for lattice, _ in examples for name in {name for step in lattice for _, names in step for name in names}
-        )
+        seen: Counter[str] = Counter()
+        for lattice, _ in examples:
+            seen.update({name for candidates in lattice for _, names in candidates for name in names})
         kept = sorted(name for name, count in seen.items() if count >= min_examples)
         features = {name: row for row, name in enumerate(kept, start=1)}
         model = cls(features, np.zeros((len(kept) + 1, n_labels)), np.zeros((n_labels, n_labels)))
@@ -90,8 +90,8 @@ class SemiMarkovCrf:
 
     def _step(self, token: int, candidates: Candidates) -> _Step:
         rows = [[0], *([0, *filter(None, map(self.features.get, names))] for _, names in candidates)]
-        offsets = list(accumulate(map(len, rows), initial=0))
-        return _Step(np.array([token, *(start for start, _ in candidates)]), np.array([*chain(*rows)]), np.array(offsets))
+        starts = [token, *(start for start, _ in candidates)]
+        return _Step(np.array(starts), np.array([*chain(*rows)]), np.array([*accumulate(map(len, rows), initial=0)]))
 
     def _scores(self, step: _Step) -> np.ndarray:
         scores = np.add.reduceat(self.weights[step.rows], step.offsets[:-1])
