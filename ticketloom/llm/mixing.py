@@ -102,7 +102,10 @@ def draw_mix(
 
 
 def deal_blocks(quotas: DataFrame, blocks_per_shard: int, seed: int = 0) -> DataFrame:
-    """The `shard` of every `block` from 0 to `quota` - 1 of each `source_no`, by way of the splitting tree."""
+    """The `shard` of every `block` from 0 to `quota` - 1 of each `source_no`, by way of the splitting tree.
+
+    A task holds one node of the tree at a time, which is six numbers for each source, whatever the size of the data.
+    """
     quotas = materialize(quotas.select("source_no", "quota"), "quotas")
     n_blocks = quotas.agg(F.sum("quota")).first()[0] or 0
     if n_blocks >= _MAX_BLOCKS:

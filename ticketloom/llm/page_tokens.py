@@ -23,6 +23,8 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies reply search share side sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+# Furniture after which some sites name the element around their whole page.
+_LAYOUT_WORDS = ("footer", "form", "header", "menu", "nav", "side", "sidebar")
 # Elements and words that mark the article itself (2) or the part of the page that holds it (1).
 _MARKS = {"article": 2, "entry": 2, "post": 2, "story": 2, "content": 1, "main": 1}
 # A class such as `has-sidebar` or `tag-cookies` describes an element's contents, not the element.
@@ -44,7 +46,7 @@ class Token(NamedTuple):
 
 
 # name: the tag, or the block around the words. link: whether it lies in a link. mark: whether it lies in what the
-# page marks as its content. dense: whether it lies in the container with the most words of its own.
+# page marks as its content. dense: whether it lies in the container with the highest `density`.
 FEATURES = ("name", "link", "mark", "dense")
 
 
@@ -53,7 +55,13 @@ class _Container:
     parent: "_Container | None"
     start: int
     end: float = float("inf")
-    words: float = 0.0
+    own_words: int = 0
+    child_words: int = 0
+    has_headline: bool = False
+
+    def density(self) -> float:
+        """Words outside links: those of its children count for less, and its own for more beside a headline."""
+        return self.own_words * (3 if self.has_headline else 1) + 0.6 * self.child_words
 
 
 class _Element(NamedTuple):
@@ -70,7 +78,14 @@ def page_tokens(page: str, *, read_hints: bool = True) -> list[Token]:
 
     Without `read_hints` the page is read as if its author had used nothing but anonymous `div` elements.
     """
-    reader, position = _Reader(read_hints), 0
+    reader = _read(page, _Reader(read_hints, wrappers=("form",)))
+    if reader.has_buried_content and not reader.top_mark():
+        reader = _read(page, _Reader(read_hints, wrappers=_LAYOUT_WORDS))
+    return reader.tokens()
+
+
+def _read(page: str, reader: "_Reader") -> "_Reader":
+    position = 0
     for found in MARKUP.finditer(page):
         start = found.start()
         if start > position:
@@ -82,14 +97,19 @@ def page_tokens(page: str, *, read_hints: bool = True) -> list[Token]:
             reader.open(start, name.lower(), attributes)
         position = found.end()
     reader.words(position, page[position:])
-    return reader.tokens()
+    return reader
 
 
 class _Reader:
-    """Follows the open elements of a page, tolerating missing and stray end tags."""
+    """Follows the open elements of a page, tolerating missing and stray end tags.
+
+    Marked content counts even inside furniture, if that is furniture for one of the reasons in `wrappers`.
+    """
 
-    def __init__(self, read_hints: bool) -> None:
+    def __init__(self, read_hints: bool, wrappers: tuple[str, ...]) -> None:
         self.read_hints = read_hints
+        self.wrappers = wrappers
+        self.has_buried_content = False
         self.containers = [_Container(None, -1)]
         self.stack = [_Element("", "div", self.containers[0])]
         self.open_names: Counter[str] = Counter()
@@ -98,15 +118,17 @@ class _Reader:
     def words(self, offset: int, source: str) -> None:
         inside = self.stack[-1]
         if inside.furniture:
+            self.has_buried_content |= inside.mark > 0
             return
         text = decoded(source)
         # Scripts without spaces count one word for every ten characters.
         size = max(len(text.split()), len(text.strip()) // 10)
         self.seen.append((offset, size, text, "word", inside.block, inside))
         if not inside.link:
-            inside.container.words += size
+            inside.container.own_words += size
+            inside.container.has_headline |= inside.block == "h1"
             if inside.container.parent:
-                inside.container.parent.words += 0.6 * size
+                inside.container.parent.child_words += size
 
     def open(self, offset: int, name: str, attributes: str) -> None:
         block = self.stack[-1].block
@@ -116,7 +138,7 @@ class _Reader:
         container = outer.container
         if name in _CONTAINERS:
             self.containers.append(container := _Container(container, offset))
-        hints = _hints(name, attributes, outer) if self.read_hints else ("", 0)
+        hints = _hints(name, attributes, outer, self.wrappers) if self.read_hints else ("", 0)
         element = _Element(name, name if name in BLOCKS else outer.block, container, *hints, outer.link or name == "a")
         self._tag(offset, element, outer)
         if name not in _VOID and not (attributes.endswith("/") and name != "a"):
@@ -138,9 +160,12 @@ class _Reader:
         if not (outer.furniture and element.furniture):
             self.seen.append((offset, 1, None if element.name in BLOCKS else "", "tag", element.name, element))
 
+    def top_mark(self) -> int:
+        return max((inside.mark for _, size, _, kind, _, inside in self.seen if kind == "word" and size), default=0)
+
     def tokens(self) -> list[Token]:
-        densest = max(self.containers, key=lambda container: container.words)
-        top = max((inside.mark for _, size, _, kind, _, inside in self.seen if kind == "word" and size), default=0)
+        densest = max(self.containers, key=_Container.density)
+        top = self.top_mark()
         return [
             Token(
                 offset,
@@ -158,7 +183,7 @@ class _Reader:
         ]
 
 
-def _hints(name: str, source: str, outer: _Element) -> tuple[str, int]:
+def _hints(name: str, source: str, outer: _Element, wrappers: tuple[str, ...]) -> tuple[str, int]:
     """What makes an element furniture, if anything does, and how strongly it is marked as content."""
     attributes = attributes_of(source) if source else {}
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
@@ -173,6 +198,6 @@ def _hints(name: str, source: str, outer: _Element) -> tuple[str, int]:
         reasons.discard("header")
     if reasons and name != "main":
         return min(reasons), outer.mark
-    # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
-    escapes = name == "main" or (name == "article" and outer.furniture == "form")
-    return "" if escapes else outer.furniture, max(outer.mark, *(_MARKS.get(word, 0) for word in (name, *words)))
+    mark = max(_MARKS.get(word, 0) for word in (name, *words))
+    escapes = name == "main" or (mark > 0 and outer.furniture in wrappers)
+    return "" if escapes else outer.furniture, max(mark, outer.mark)
