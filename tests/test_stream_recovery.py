@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import add_file, assert_same_rows, forget_last_commit, message, run_sql, ticket
+from ticketloom.functions.times import HOUR
 from ticketloom.plans.statements import statements, with_shared_relations
 from ticketloom.sinks.folders import Folder
 from ticketloom.sources.tables import read_table, stream_table, table_path
@@ -19,6 +20,7 @@ from ticketloom.streaming.escalations import Escalations
 from ticketloom.streaming.expiry import ExpiryNotices
 from ticketloom.streaming.intake import FileIntake
 from ticketloom.streaming.latest import LatestTickets
+from ticketloom.streaming.periods import PeriodicJob
 from ticketloom.streaming.redeliveries import DistinctTickets
 from ticketloom.streaming.sensors import SensorExport
 from ticketloom.streaming.sessions import CustomerSessions
@@ -52,6 +54,7 @@ EXPECTED = {
 }
 DEVICE_JOBS = (DeviceFigures, DeviceAnomalies, DeviceFaults)
 SOURCES = {FileIntake: "ticket_files", SensorExport: "events"} | dict.fromkeys(DEVICE_JOBS, "sensor_events")
+LAYOUTS = {LatestTickets: {"buckets": 4}}
 LOOKUPS = {DatedSlas: "sla_rules"} | dict.fromkeys(DEVICE_JOBS, "sensor_units")
 
 
@@ -59,10 +62,11 @@ LOOKUPS = {DatedSlas: "sla_rules"} | dict.fromkeys(DEVICE_JOBS, "sensor_units")
 def restart(awkward_data):
     """Run a new instance of a job on the same root, over what has arrived in the test's data folder."""
 
-    def run(spark, job_type, data_dir):
+    def run(spark, job_type, data_dir, period=6 * HOUR):
+        layout = {"period": period} if issubclass(job_type, PeriodicJob) else LAYOUTS.get(job_type, {})
         arguments = [table_path(awkward_data, LOOKUPS[job_type])] if job_type in LOOKUPS else []
         stream = stream_table(spark, data_dir, SOURCES.get(job_type, "ticket_messages"), maxFilesPerTrigger=1)
-        return job_type(spark, data_dir / "job", *arguments).catch_up(stream)
+        return job_type(spark, data_dir / "job", *arguments, **layout).catch_up(stream)
 
     return run
 
@@ -117,7 +121,7 @@ def test_batches_in_order_of_arrival_cut_at_midnight(spark, job_type, restart, a
     for week in sorted({row["msg_timestamp"].isocalendar().week for row in messages}):
         arrivals = [row for row in messages if row["msg_timestamp"].isocalendar().week == week]
         add_file(tmp_path, "ticket_messages", arrivals)
-        job = restart(spark, job_type, tmp_path)
+        job = restart(spark, job_type, tmp_path, period=HOUR)
     assert_expected_result(job, awkward_data)
 
 
