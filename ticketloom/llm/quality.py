@@ -3,7 +3,6 @@
 Everything here is a Spark SQL expression. Documents are measured and judged row by row, so texts are never shuffled.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +13,12 @@ from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.ordering import top_per_key
 from ticketloom.workspace import materialize
 
-# Character classes beside the space: small or caseless letters, capitals, digits, and the punctuation and line
-# breaks of prose. Whatever is in none of them is a symbol.
-_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:!?'"()¿¡。、，\s\p{Z}\p{Pd}\p{Pi}\p{Pf}""")
+# Character classes beside the space: capitals, the punctuation and line breaks of prose, small or caseless
+# letters, and digits. Whatever is in none of them is a symbol.
+_CAPITALS = r"\p{Lu}+"
+_PUNCTUATION = r"""[-.,;:!?'"()¿¡«»\t\n\x0B\f\r\xA0\u2010-\u201F\u3000-\u3002，]+"""
+_LETTERS = r"[\p{L}\p{M}]+"
+_DIGITS = r"\p{N}+"
 _BARE_SYMBOLS = r" [\p{P}\p{S}]++(?!\S)"
 # What one document adds to the word counts of its language, spread over its words. Whole numbers add up alike
 # in any order.
@@ -142,40 +144,59 @@ def _assessed(docs: DataFrame, carried: Column, references: DataFrame, rules: Qu
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs twice or more.
 
-    Sorting puts equal windows side by side. All windows are sorted as numbers, with a hash in the upper half and
-    the position in the lower, and only those that share a hash are sorted again by their text.
+    Each window becomes one number, with its position in as few low bits as it takes and a hash above them. Sorting
+    those puts equal windows side by side, and neighbours with one hash are confirmed by their words.
     """
 
-    def with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
-        def kept(ordered: Column) -> Column:
-            return F.filter(ordered, lambda value, n: key(value).isin(*(key(F.get(ordered, n + by)) for by in (-1, 1))))
+    def after(values: Column, count: int) -> Column:
+        return F.slice(values, count + 1, F.size(values))
 
-        return let(F.sort_array(values), kept)
+    def window_hashes(hashes: Column) -> Column:
+        chained = hashes
+        for count in (1, 2):
+            chained = F.zip_with(chained, after(hashes, count), lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
+        return F.slice(chained, 1, F.size(after(hashes, 2)))
 
-    def window(at: Column) -> list[Column]:
-        return [words[at + offset] for offset in range(3)]
+    def repeated_starts(hashes: Column, bits: Column) -> Column:
+        def start(number: Column) -> Column:
+            return number.bitwiseAND(F.call_function("shiftleft", F.lit(1), bits) - 1).cast("int")
 
-    def upper_half(number: Column) -> Column:
-        return number.bitwiseAND(-1 << 32)
+        def starts_if_equal(a: Column, b: Column) -> Column:
+            same_hash = F.call_function("shiftright", a.bitwiseXOR(b), bits) == 0
+            same_words = F.slice(words, start(a) + 1, 3) == F.slice(words, start(b) + 1, 3)
+            return F.when(same_hash & same_words, F.array(start(a), start(b)))
 
-    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    numbers = F.transform(starts, lambda _, at: upper_half(F.xxhash64(*window(at))) + at)
-    suspects = F.transform(with_equal_neighbour(numbers, upper_half), lambda number: number - upper_half(number))
-    spelled = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at")))
-    repeated = with_equal_neighbour(spelled, lambda found: found.text).at
-    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.array(at, at + 1, at + 2)))))
+        numbers = F.transform(hashes, lambda h, at: F.zeroifnull(F.call_function("shiftleft", h, bits).bitwiseOR(at)))
+        pairs = let(F.sort_array(numbers), lambda ordered: F.zip_with(ordered, after(ordered, 1), starts_if_equal))
+        return F.array_distinct(F.flatten(F.array_compact(pairs)))
+
+    def covered(starts: Column) -> Column:
+        seconds, thirds = F.transform(starts, lambda at: at + 1), F.transform(starts, lambda at: at + 2)
+        return F.size(F.array_distinct(F.concat(starts, seconds, thirds)))
+
+    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    return let(let(F.length(F.bin(F.size(words))), lambda bits: repeated_starts(hashed, bits)), covered)
 
 
 def _character_counts(text: Column) -> Column:
-    """Spaces, the `_CLASSES` and symbols. Unicode classes are slow, so a to z and spaces are taken out first."""
+    """Spaces, letters, capitals, punctuation, digits and symbols.
+
+    The classes are taken out one after another, a to z first, so that the slow Unicode ones see little text.
+    """
 
-    def counts(unspaced: Column, rest: Column) -> Column:
-        letters, *others = (F.length(F.regexp_replace(rest, f"[^{members}]+", "")) for members in _CLASSES)
-        symbols = F.length(F.regexp_replace(rest, f"[{''.join(_CLASSES)}]+", ""))
-        return F.array(F.length(text) - unspaced, unspaced - F.length(rest) + letters, *others, symbols)
+    def lengths(rest: Column, *classes: str) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
+        shorter = let(F.regexp_replace(rest, classes[0], ""), lambda left: lengths(left, *classes[1:]))
+        return F.array_prepend(shorter, F.length(rest))
 
-    unspaced_length = F.length(F.replace(text, F.lit(" ")))
-    return let(unspaced_length, lambda n: let(F.regexp_replace(text, "[a-z ]+", ""), lambda rest: counts(n, rest)))
+    def counts(n_spaces: Column, left: Column) -> Column:
+        plain, capitals, punctuation, letters, digits = (left[step] - left[step + 1] for step in range(5))
+        return F.array(n_spaces, plain - n_spaces + letters, capitals, punctuation, digits, left[5])
+
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    left = lengths(text, "[a-z ]+", _CAPITALS, _PUNCTUATION, _LETTERS, _DIGITS)
+    return let(spaces, lambda n_spaces: let(left, lambda each: counts(n_spaces, each)))
 
 
 def _word_counts(text: Column, n_words: Column) -> Column:
@@ -183,8 +204,17 @@ def _word_counts(text: Column, n_words: Column) -> Column:
     common = F.col("common_words")
     pattern = F.concat(F.lit(" ("), F.array_join(common, "|"), F.lit(r")(?!\S)"))
 
+    def take_out(so_far: Column, word: Column) -> Column:
+        rest = F.array_remove(so_far.rest, word)
+        return F.struct(rest.alias("rest"), F.array_append(so_far.sizes, F.size(so_far.rest)).alias("sizes"))
+
+    def differences(done: Column) -> Column:
+        later = F.array_append(F.slice(done.sizes, 2, F.size(common)), 0)
+        return F.zip_with(done.sizes, later, lambda before, left: before - left)
+
     def counts(found: Column, bare: Column) -> Column:
-        each = F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+        untouched = F.struct(found, F.array()).cast("struct<rest: array<string>, sizes: array<int>>")
+        each = F.aggregate(common, untouched, take_out, differences)
         return F.concat(each, F.array(n_words - F.size(found) - bare, bare))
 
     def histogram(spaced: Column) -> Column:
