@@ -64,6 +64,13 @@ def test_junk_and_the_wrong_language_are_rejected_and_unknown_languages_are_spar
     assert {row.doc_id for row in unjudged.collect()} == {None, 61, 104, 105}
 
 
+def test_texts_of_unknown_language_are_judged_by_their_characters_alone(spark):
+    random = Random(1)
+    texts = [*(prose(random, 200) for _ in range(30)), prose(random, 3000, "de"), prose(random, 200).upper()]
+    docs = table(spark, ((n, text, None, "x") for n, text in enumerate(texts)), DOCS)
+    assert {row.doc_id for row in drop_low_quality(docs, fit_language_references(docs)).collect()} == set(range(31))
+
+
 def test_jensen_shannon_distances(spark):
     pairs = [([2, 2], [5, 5]), ([1, 0], [0, 3]), ([1, 0], [1, 1])]
     distances = spark.range(1).select(*(jensen_shannon_distance(F.lit(p), F.lit(q)) for p, q in pairs)).first()

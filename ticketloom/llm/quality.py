@@ -50,8 +50,8 @@ def fit_language_references(
     """For each `lang` of `docs`: its `character_shares`, its `common_words` and their `word_shares`.
 
     Character shares are medians and every document weighs the same, so junk in the corpus hardly moves them.
-    All texts of `min_words` or more count. Null is a language like any other, and one with fewer than
-    `min_documents` such texts gets no reference.
+    All texts of `min_words` or more count. Those with a null `lang` share one reference, and a language with
+    fewer than `min_documents` such texts gets none.
     """
     text = F.col("text")
     texts = docs.select("lang", text_or_empty("text").alias("text"))
@@ -79,8 +79,9 @@ def assess_quality(docs: DataFrame, references: DataFrame, rules: QualityRules =
 
     `base_failed` marks texts that are too short or too repetitive, among them null and empty ones, whose measures
     are 0. The others are kept unless a distance from the `references` of `fit_language_references` is over its
-    limit. Distances are null, and reject nothing, below `min_words` or without a reference. Texts of any length
-    are measured whole, every repeat of a row gets its own answer, and other columns are ignored.
+    limit. Distances are null, and reject nothing, below `min_words` or without a reference; so is the word distance
+    for a null `lang`. Texts of any length are measured whole, every repeat of a row gets its own answer, and other
+    columns are ignored.
     """
     return _assessed(docs, F.struct("doc_id"), references, rules).select(
         "row.doc_id", *MEASURES, "base_failed", "kept", "character_distance", "word_distance"
@@ -122,9 +123,10 @@ def _assessed(docs: DataFrame, carried: Column, references: DataFrame, rules: Qu
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_repeat_words": _repeated_words(words),
     }
+    word_distance = jensen_shannon_distance(_word_counts(text, F.size(words)), F.col("word_shares"))
     distances = {
         "character_distance": jensen_shannon_distance(_character_counts(text), F.col("character_shares")),
-        "word_distance": jensen_shannon_distance(_word_counts(text, F.size(words)), F.col("word_shares")),
+        "word_distance": F.when(F.col("lang").isNotNull(), word_distance),
     }
     measured = with_computed(
         with_computed(join_skewed(texts, references, ["lang"], "left"), words=words_of(text)),
