@@ -100,7 +100,7 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _blocks(items: DataFrame, block_bytes: int, index_bytes: int) -> Iterator[list[tuple]]:
-    """The items that have words, in one block or more. The driver holds one block at a time."""
+    """The items that have words, in one block or more. Only one block is gathered at a time."""
     block, size = [], 0
     for item_id, text in items.toLocalIterator():
         if size >= block_bytes:
