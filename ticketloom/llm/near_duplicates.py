@@ -23,10 +23,13 @@ from ticketloom.llm.similarity import SequentialTest, Similarity
 from ticketloom.llm.tasks import map_groups, map_rows, type_of
 from ticketloom.operators.graph import connected_components, find_roots
 from ticketloom.operators.joins import join_skewed, split_by_presence
+from ticketloom.session import unless_configured
 from ticketloom.workspace import materialize
 
 # Tiling may send each member of a bucket to this many tiles on average before another merge is tried first.
 _AFFORDABLE_TILES = 4
+# A batch of texts is held several times over, outside the heap, on its way to Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 512) -> DataFrame:
@@ -63,7 +66,8 @@ def _digest() -> Column:
 def _classified(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     texts = docs.select("doc_id", _digest().alias("digest"), text_or_empty("text").cast("binary").alias("text"))
     schema = f"doc_id {type_of(texts, 'doc_id')}, digest binary, n_shingles long, signature binary"
-    sketches = materialize(map_rows(texts, partial(_sketch, similarity), schema), "sketches")
+    with unless_configured(docs.sparkSession, _SMALL_BATCHES):
+        sketches = materialize(map_rows(texts, partial(_sketch, similarity), schema), "sketches")
     nodes = materialize(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest")
@@ -179,7 +183,8 @@ class _LinkSearch:
         texts = join_skewed(likely.withColumn("digest", _digest()), needed, ["doc_id", "digest"])
         with_texts = join_skewed(survivors, texts.select("node", F.col("text").cast("binary")).distinct(), ["node"])
         confirm = partial(_confirm, self.similarity.shingle_words, self.test)
-        return materialize(map_groups(with_texts, confirm, "source long, target long"), "links")
+        with unless_configured(self.docs.sparkSession, _SMALL_BATCHES):
+            return materialize(map_groups(with_texts, confirm, "source long, target long"), "links")
 
 
 def _relabelled(rows: DataFrame, merges: DataFrame) -> DataFrame:
