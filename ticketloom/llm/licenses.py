@@ -12,14 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketloom.llm.frames import document_key, literal_table, lower_ascii, text_or_empty, with_computed, words_of
+from ticketloom.llm.frames import document_key, literal_table, lower_ascii, text_or_empty, with_computed
 from ticketloom.llm.license_templates import TEMPLATES, Template
 from ticketloom.operators.joins import join_skewed, split_by_presence
 from ticketloom.workspace import materialize
 
-# Words are runs of ASCII letters, digits and characters beyond ASCII.
-_SEPARATORS = r"\p{Cntrl}\p{Punct}"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters, digits and characters beyond ASCII. The separators are listed one by one,
+# because Java tests such a class with one lookup, but ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 
 def find_licenses(
@@ -59,7 +60,7 @@ def find_licenses(
 
 
 def _words() -> Column:
-    return words_of(F.regexp_replace(lower_ascii(text_or_empty("text")), f"[{_SEPARATORS}]", " "))
+    return F.regexp_extract_all(lower_ascii(text_or_empty("text")), F.lit(WORD), 0)
 
 
 def _wordings(
