@@ -17,16 +17,6 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def with_plain_spaces(text: Column) -> Column:
-    """`text` with a space for every tab, line break or other ASCII white space."""
-    return F.regexp_replace(text, r"[\t-\r]", " ")
-
-
-def words_of(text: Column) -> Column:
-    """The runs of characters other than ASCII white space. Splitting at one character needs no regex engine."""
-    return F.array_remove(F.split(with_plain_spaces(text), " "), "")
-
-
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")

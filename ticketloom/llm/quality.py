@@ -8,18 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.llm.frames import let, text_or_empty, with_computed, with_plain_spaces, words_of
+from ticketloom.llm.frames import let, text_or_empty, with_computed
 from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.ordering import top_per_key
 from ticketloom.workspace import materialize
 
-# Character classes beside the space: capitals, the punctuation and line breaks of prose, small or caseless
-# letters, and digits. Whatever is in none of them is a symbol.
+# Character classes beside white space: capitals, the punctuation of prose, small or caseless letters, and digits.
+# Whatever is in none of them is a symbol.
 _CAPITALS = r"\p{Lu}+"
-_PUNCTUATION = r"""[-.,;:!?'"()¿¡«»\t\n\x0B\f\r\xA0\u2010-\u201F\u3000-\u3002，]+"""
+_PUNCTUATION = r"""[-.,;:!?'"()¿¡«»\xA0\u2010-\u201F\u3000-\u3002，]+"""
 _LETTERS = r"[\p{L}\p{M}]+"
 _DIGITS = r"\p{N}+"
-_BARE_SYMBOLS = r" [\p{P}\p{S}]++(?!\S)"
+_BARE_SYMBOLS = r"[\p{P}\p{S}]++"
 # What one document adds to the word counts of its language, spread over its words. Whole numbers add up alike
 # in any order.
 _DOCUMENT_WEIGHT = 10**7
@@ -53,16 +53,15 @@ def fit_language_references(
     All texts of `min_words` or more count. Those with a null `lang` share one reference, and a language with
     fewer than `min_documents` such texts gets none.
     """
-    text = F.col("text")
     texts = docs.select("lang", text_or_empty("text").alias("text"))
     # Words hold no space, so one count can also take each character share, as the term "class permille".
     shares = F.transform(
-        _shares(_character_counts(text)), lambda share, kind: F.concat_ws(" ", kind, F.round(1000 * share).cast("int"))
+        _shares(_character_counts()), lambda share, kind: F.concat_ws(" ", kind, F.round(1000 * share).cast("int"))
     )
     counts = materialize(
-        with_computed(texts, words=words_of(text), shares=shares)
+        _with_parts(texts)
         .where(F.size("words") >= max(min_words, 1))
-        .select("lang", F.ceil(_DOCUMENT_WEIGHT / F.size("words")).alias("weight"), "words", "shares")
+        .select("lang", F.ceil(_DOCUMENT_WEIGHT / F.size("words")).alias("weight"), "words", shares.alias("shares"))
         .select("lang", "weight", F.explode(F.concat("words", "shares")).alias("term"))
         .groupBy("lang", "term")
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("count")),
@@ -118,18 +117,18 @@ def _assessed(docs: DataFrame, carried: Column, references: DataFrame, rules: Qu
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     measures = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")),
+        "word_chars": F.length(text) - F.col("n_spaces"),
+        "n_symbols": F.length(F.regexp_replace("rest", "[^#*$%&|<>]+", "")),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_repeat_words": _repeated_words(words),
     }
-    word_distance = jensen_shannon_distance(_word_counts(text, F.size(words)), F.col("word_shares"))
+    word_distance = jensen_shannon_distance(_word_counts(), F.col("word_shares"))
     distances = {
-        "character_distance": jensen_shannon_distance(_character_counts(text), F.col("character_shares")),
+        "character_distance": jensen_shannon_distance(_character_counts(), F.col("character_shares")),
         "word_distance": F.when(F.col("lang").isNotNull(), word_distance),
     }
     measured = with_computed(
-        with_computed(join_skewed(texts, references, ["lang"], "left"), words=words_of(text)),
+        _with_parts(join_skewed(texts, references, ["lang"], "left")),
         **{name: value.cast("long") for name, value in measures.items()},
         **{name: F.when(comparable, value) for name, value in distances.items()},
     )
@@ -143,6 +142,17 @@ def _assessed(docs: DataFrame, carried: Column, references: DataFrame, rules: Qu
     return measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_characters | odd_words)})
 
 
+def _with_parts(texts: DataFrame) -> DataFrame:
+    """Add what the measures share: the text `spaced` plainly, its `words`, `n_spaces` and the `rest` beside a to z."""
+    spaced = F.col("spaced")
+    return with_computed(
+        with_computed(texts, spaced=F.regexp_replace("text", r"[\t-\r]", " ")),
+        words=F.array_remove(F.split(spaced, " "), ""),
+        n_spaces=F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))),
+        rest=F.regexp_replace(spaced, "[a-z ]+", ""),
+    )
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs twice or more.
 
@@ -157,7 +167,7 @@ def _repeated_words(words: Column) -> Column:
         chained = hashes
         for count in (1, 2):
             chained = F.zip_with(chained, after(hashes, count), lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
-        return F.slice(chained, 1, F.size(after(hashes, 2)))
+        return F.slice(chained, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
 
     def repeated_starts(hashes: Column, bits: Column) -> Column:
         def start(number: Column) -> Column:
@@ -168,7 +178,7 @@ def _repeated_words(words: Column) -> Column:
             same_words = F.slice(words, start(a) + 1, 3) == F.slice(words, start(b) + 1, 3)
             return F.when(same_hash & same_words, F.array(start(a), start(b)))
 
-        numbers = F.transform(hashes, lambda h, at: F.zeroifnull(F.call_function("shiftleft", h, bits).bitwiseOR(at)))
+        numbers = F.transform(hashes, lambda h, at: F.call_function("shiftleft", h, bits).bitwiseOR(at))
         pairs = let(F.sort_array(numbers), lambda ordered: F.zip_with(ordered, after(ordered, 1), starts_if_equal))
         return F.array_distinct(F.flatten(F.array_compact(pairs)))
 
@@ -180,10 +190,10 @@ def _repeated_words(words: Column) -> Column:
     return let(let(F.length(F.bin(F.size(words))), lambda bits: repeated_starts(hashed, bits)), covered)
 
 
-def _character_counts(text: Column) -> Column:
+def _character_counts() -> Column:
     """Spaces, letters, capitals, punctuation, digits and symbols.
 
-    The classes are taken out one after another, a to z first, so that the slow Unicode ones see little text.
+    The classes are taken out of `rest` one after another, so that the slow Unicode ones see little text.
     """
 
     def lengths(rest: Column, *classes: str) -> Column:
@@ -192,38 +202,32 @@ def _character_counts(text: Column) -> Column:
         shorter = let(F.regexp_replace(rest, classes[0], ""), lambda left: lengths(left, *classes[1:]))
         return F.array_prepend(shorter, F.length(rest))
 
-    def counts(n_spaces: Column, left: Column) -> Column:
-        plain, capitals, punctuation, letters, digits = (left[step] - left[step + 1] for step in range(5))
-        return F.array(n_spaces, plain - n_spaces + letters, capitals, punctuation, digits, left[5])
+    def counts(left: Column) -> Column:
+        capitals, punctuation, letters, digits = (left[step] - left[step + 1] for step in range(4))
+        a_to_z = F.length("text") - F.col("n_spaces") - left[0]
+        return F.array("n_spaces", a_to_z + letters, capitals, punctuation, digits, left[4])
 
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    left = lengths(text, "[a-z ]+", _CAPITALS, _PUNCTUATION, _LETTERS, _DIGITS)
-    return let(spaces, lambda n_spaces: let(left, lambda each: counts(n_spaces, each)))
+    return let(lengths(F.col("rest"), _CAPITALS, _PUNCTUATION, _LETTERS, _DIGITS), counts)
 
 
-def _word_counts(text: Column, n_words: Column) -> Column:
-    """How often each of the row's `common_words` occurs as written, then all other words, then bare symbols."""
+def _word_counts() -> Column:
+    """How often each of the row's `common_words` occurs as written, then bare symbols, then all other words."""
     common = F.col("common_words")
-    pattern = F.concat(F.lit(" ("), F.array_join(common, "|"), F.lit(r")(?!\S)"))
+    pattern = F.concat(F.lit(" ("), F.array_join(common, "|"), F.lit(rf"|{_BARE_SYMBOLS})(?!\S)"))
 
     def take_out(so_far: Column, word: Column) -> Column:
         rest = F.array_remove(so_far.rest, word)
         return F.struct(rest.alias("rest"), F.array_append(so_far.sizes, F.size(so_far.rest)).alias("sizes"))
 
     def differences(done: Column) -> Column:
-        later = F.array_append(F.slice(done.sizes, 2, F.size(common)), 0)
-        return F.zip_with(done.sizes, later, lambda before, left: before - left)
+        sizes = F.array_append(done.sizes, F.size(done.rest))
+        return F.zip_with(sizes, F.slice(sizes, 2, F.size(common)), lambda before, left: before - F.zeroifnull(left))
 
-    def counts(found: Column, bare: Column) -> Column:
+    def counts(found: Column) -> Column:
         untouched = F.struct(found, F.array()).cast("struct<rest: array<string>, sizes: array<int>>")
-        each = F.aggregate(common, untouched, take_out, differences)
-        return F.concat(each, F.array(n_words - F.size(found) - bare, bare))
-
-    def histogram(spaced: Column) -> Column:
-        n_bare = F.regexp_count(spaced, F.lit(_BARE_SYMBOLS))
-        return let(F.regexp_extract_all(spaced, pattern), lambda found: let(n_bare, lambda bare: counts(found, bare)))
+        return F.array_append(F.aggregate(common, untouched, take_out, differences), F.size("words") - F.size(found))
 
-    return let(F.concat(F.lit(" "), with_plain_spaces(text)), histogram)
+    return let(F.regexp_extract_all(F.concat(F.lit(" "), "spaced"), pattern), counts)
 
 
 def _median_shares(counts: DataFrame) -> DataFrame:
@@ -238,7 +242,7 @@ def _median_shares(counts: DataFrame) -> DataFrame:
 
 def _common_word_shares(counts: DataFrame, common_words: int) -> DataFrame:
     term, total, top = F.col("term"), F.col("total"), F.col("top")
-    is_bare = F.concat(F.lit(" "), term).rlike(_BARE_SYMBOLS)
+    is_bare = term.rlike(rf"\A{_BARE_SYMBOLS}\z")
     totals = counts.groupBy("lang").agg(
         F.sum("weight").alias("total"), F.sum(F.when(is_bare, F.col("weight")).otherwise(0)).alias("bare")
     )
@@ -249,7 +253,7 @@ def _common_word_shares(counts: DataFrame, common_words: int) -> DataFrame:
         .groupBy("lang")
         .agg(in_order.alias("top"), F.sum("weight").alias("common"))
     )
-    weights = F.concat(top.weight, F.array(total - F.col("common") - F.col("bare"), "bare"))
+    weights = F.concat(top.weight, F.array("bare", total - F.col("common") - F.col("bare")))
     return join_skewed(leading, totals, ["lang"]).select(
         "lang", top.term.alias("common_words"), _shares(weights).alias("word_shares")
     )
