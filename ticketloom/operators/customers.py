@@ -1,7 +1,8 @@
 """Who raises the tickets and how they come back. Any one customer may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.ordering import median_per_key, time_stretch, top_per_key, with_previous, with_rank
 from ticketloom.workspace import materialize
 
+# The most rows of one customer that are given to a single task.
+BUSY_ROWS = 100_000
+
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def of_known_customers(tickets: DataFrame) -> DataFrame:
     """The tickets that name a customer."""
@@ -30,14 +36,44 @@ def rows_by_team(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _contacts(tickets: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _by_volume(tickets: DataFrame, volumes: DataFrame, busy_rows: int, whole: _Step, spread: _Step) -> DataFrame:
+    """`spread` over the tickets of customers whose `n_rows` exceed `busy_rows`, and `whole` over all others."""
+    busy = volumes.where(F.col("n_rows") > busy_rows).select("customer_id")
+    if busy.isEmpty():
+        return whole(tickets)
+    busy = materialize(busy, "busy-customers")
+    of_busy, of_others = (join_skewed(tickets, busy, ["customer_id"], how) for how in ("left_semi", "left_anti"))
+    return whole(of_others).unionByName(spread(of_busy))
+
+
+def _contacts(tickets: DataFrame, keys: Sequence[str], order: Sequence[str], busy_rows: int) -> DataFrame:
     """Distinct contacts, each with the `previous` one of its key and the `gap` to it in microseconds."""
+    volumes = of_known_customers(tickets).groupBy("customer_id").agg(F.count("*").alias("n_rows"))
+    whole, spread = (partial(link, keys, order) for link in (_contacts_from_one_sort, _contacts_from_stretches))
+    return _with_gap(_by_volume(tickets, volumes, busy_rows, whole, spread))
+
+
+def _contacts_from_one_sort(keys: Sequence[str], order: Sequence[str], tickets: DataFrame) -> DataFrame:
+    """Repeats of a contact sort side by side, so the shuffle that links the contacts also removes them."""
+    contact = F.struct(*order)
+    return (
+        on_timeline(of_known_customers(tickets))
+        .select(*keys, *order)
+        .withColumn("previous", F.lag(contact).over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(~contact.eqNullSafe(F.col("previous")))
+    )
+
+
+def _contacts_from_stretches(keys: Sequence[str], order: Sequence[str], tickets: DataFrame) -> DataFrame:
     distinct = on_timeline(of_known_customers(tickets)).select(*keys, *order).distinct()
-    linked = with_previous(distinct, keys, order, time_stretch("created_time"))
-    return linked.withColumn("gap", micros_between("previous.created_time", "created_time"))
+    return with_previous(distinct, keys, order, time_stretch("created_time"))
+
 
+def _with_gap(contacts: DataFrame) -> DataFrame:
+    return contacts.withColumn("gap", micros_between("previous.created_time", "created_time"))
 
-def profiles(tickets: DataFrame, busy_rows: int = 100_000) -> DataFrame:
+
+def profiles(tickets: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """One row per customer: volume, urgent tickets, main team and the rhythm of their contacts.
 
     The contacts of a customer with at most `busy_rows` rows fit into one array, which takes a single shuffle. Only
@@ -47,13 +83,7 @@ def profiles(tickets: DataFrame, busy_rows: int = 100_000) -> DataFrame:
         rows_by_team(tickets).select("customer_id", "n_rows", "n_urgent", name_of_greatest(TEAMS).alias("main_team")),
         "customer-volumes",
     )
-    busy = volumes.where(F.col("n_rows") > busy_rows).select("customer_id")
-    if busy.isEmpty():
-        rhythms = _rhythms_from_arrays(tickets)
-    else:
-        busy = materialize(busy, "busy-customers")
-        of_busy, of_others = (join_skewed(tickets, busy, ["customer_id"], how) for how in ("left_semi", "left_anti"))
-        rhythms = _rhythms_from_arrays(of_others).unionByName(_rhythms_from_stretches(of_busy))
+    rhythms = _by_volume(tickets, volumes, busy_rows, _rhythms_from_arrays, _rhythms_from_stretches)
     return volumes.join(rhythms, "customer_id", "left").fillna({"active_days": 0})
 
 
@@ -80,10 +110,8 @@ def _rhythms_from_arrays(tickets: DataFrame) -> DataFrame:
 def _rhythms_from_stretches(tickets: DataFrame) -> DataFrame:
     """The same for customers whose contacts must be spread over many tasks."""
     opens_day = ~utc_date("created_time").eqNullSafe(utc_date("previous.created_time"))
-    contacts = materialize(
-        _contacts(tickets, ["customer_id"], ["created_time"]).withColumn("opens_day", opens_day).drop("previous"),
-        "contacts",
-    )
+    linked = _contacts_from_stretches(["customer_id"], ["created_time"], tickets)
+    contacts = materialize(_with_gap(linked).withColumn("opens_day", opens_day).drop("previous"), "contacts")
     spans = contacts.groupBy("customer_id").agg(
         F.min("created_time").alias("first_seen"),
         F.max("created_time").alias("last_seen"),
@@ -140,12 +168,12 @@ def concentration(tickets: DataFrame) -> DataFrame:
     )
 
 
-def weekly_repeats(tickets: DataFrame, within: timedelta = WEEK) -> DataFrame:
+def weekly_repeats(tickets: DataFrame, within: timedelta = WEEK, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Per team and week, the contacts that follow one by the same customer with that team `within` time."""
     is_repeat = F.col("gap") <= micros(within)
     week = ["support_team", "week_start"]
     return (
-        _contacts(tickets, ["customer_id", "support_team"], ["created_time"])
+        _contacts(tickets, ["customer_id", "support_team"], ["created_time"], busy_rows)
         .withColumn("week_start", utc_week("created_time"))
         .groupBy(*week, F.when(is_repeat, F.col("customer_id")).alias("repeat_customer"))
         .count()
@@ -160,10 +188,10 @@ def weekly_repeats(tickets: DataFrame, within: timedelta = WEEK) -> DataFrame:
     )
 
 
-def transitions(tickets: DataFrame) -> DataFrame:
+def transitions(tickets: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """How often, and how soon, a customer's contact with one team is followed by one with another."""
     return (
-        _contacts(tickets, ["customer_id"], ["created_time", "support_team"])
+        _contacts(tickets, ["customer_id"], ["created_time", "support_team"], busy_rows)
         .where(F.col("previous").isNotNull())
         .groupBy(F.col("previous.support_team").alias("from_team"), F.col("support_team").alias("to_team"))
         .agg(F.count("*").alias("n_transitions"), (F.avg("gap") / micros(HOUR)).alias("mean_gap_hours"))
