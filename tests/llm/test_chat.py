@@ -1,5 +1,6 @@
 """Reply trees against a walk up from every leaf, and templates by round trip. All turns are made up."""
 
+import re
 from hashlib import sha256
 from itertools import product
 from random import Random
@@ -77,6 +78,21 @@ def test_turns_and_trained_text_survive_the_round_trip(spark):
     assert_same_rows(audited, [audit(*conversation) for conversation in conversations.items()])
 
 
+def test_turns_are_numbered_alike_whether_or_not_they_need_sorting(spark):
+    turns = {1: [0, 1, 2], 2: [1, 2, 3], 3: [0, 0, 2], 4: [0, 1, None], 5: [-1, 0, 2], 6: [None] * 3, None: [0, 1, 2]}
+    rows = [(n, turn, "user", text) for n, given in turns.items() for turn, text in zip(given, "abc", strict=True)]
+    assert_same_rows(
+        as_reply_chains(table(spark, rows[::-1], SCHEMAS["conversations"])).drop("role", "score"),
+        [(n, *message) for n in turns for message in ((0, None, "a"), (1, 0, "b"), (2, 1, "c"))],
+    )
+
+
+def test_a_conversation_is_gathered_by_one_shuffle(spark):
+    formatted = format_reply_trees(table(spark, [(1, 1, None, "user", "a", 0.5)], MESSAGES))
+    plan = formatted._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(tree_id#\w+, leaf_id#", plan)) == 1
+
+
 def test_an_empty_table_gives_no_conversations(spark):
     assert format_reply_trees(as_reply_chains(table(spark, [], SCHEMAS["conversations"]))).collect() == []
 

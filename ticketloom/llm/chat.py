@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from ticketloom.llm.frames import text_or_empty
 from ticketloom.llm.reply_trees import best_paths
+from ticketloom.operators.joins import split_by_presence
 from ticketloom.operators.ordering import with_rank
+from ticketloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,8 @@ def format_reply_trees(
     exclusive `end`, in code points, of each trained text. Empty texts keep their turn, nothing is truncated, and
     an empty table gives no rows. One conversation is one row, so it must fit into a string; a tree need not.
     """
-    path = ["tree_id", "leaf_id", "rank", "score"]
+    # With a floating-point key, the grouping could not reuse the shuffle of the window.
+    path = ["tree_id", "leaf_id", "rank"]
     head = F.concat(F.lit(template.start), template.escape(F.col("role")), F.lit(template.separator))
     body, piece = template.escape(F.col("text")), F.col("piece")
     end = F.sum(F.length(piece)).over(Window.partitionBy(*path).orderBy("turn")) - len(template.end)
@@ -68,6 +71,7 @@ def format_reply_trees(
         best_paths(messages, branches)
         .select(
             *path,
+            "score",
             "turn",
             F.concat(head, body, F.lit(template.end)).alias("piece"),
             F.when(F.col("role").isin(*template.trained_roles), F.length(body)).alias("trained_chars"),
@@ -75,6 +79,7 @@ def format_reply_trees(
         .withColumn("span", F.when(F.col("trained_chars").isNotNull(), span))
         .groupBy(*path)
         .agg(
+            F.max("score").alias("score"),
             F.array_join(F.sort_array(F.collect_list(F.struct("turn", piece))).piece, "").alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
@@ -84,14 +89,21 @@ def format_reply_trees(
 def as_reply_chains(conversations: DataFrame) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as messages that each reply to the one before.
 
-    Every row is a message, repeated ones too. Null turns come last, and equal turns go by role, then by text.
+    Every row is a message, repeated ones too, and is numbered from 0. Null turns come last, and equal turns go by
+    role, then by text. Conversations whose turns already are those numbers need not be sorted or shuffled.
     """
     said = (text_or_empty(name).alias(name) for name in ("role", "text"))
     rows = conversations.select(F.struct("conv_id").alias("tree"), "turn", *said)
-    return with_rank(rows, ["tree"], [F.asc_nulls_last("turn"), "role", "text"], "message_id").select(
+    number, n_rows = F.col("turn").try_cast("long"), F.count("*")
+    in_order = (F.count_distinct(number) == n_rows) & (F.min(number) == 0) & (F.max(number) == n_rows - 1)
+    checked = rows.groupBy("tree").agg(in_order.alias("in_order"))
+    irregular, regular = split_by_presence(rows, materialize(checked.where("NOT in_order"), "irregular"), "tree")
+    ranked = with_rank(irregular, ["tree"], [F.asc_nulls_last(number), "turn", "role", "text"], "rank")
+    renumbered = ranked.withColumn("turn", F.col("rank") - 1).drop("rank")
+    return renumbered.union(regular.withColumn("turn", number)).select(
         F.col("tree.conv_id").alias("tree_id"),
-        "message_id",
-        F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"),
+        F.col("turn").alias("message_id"),
+        F.nullif(F.col("turn") - 1, F.lit(-1)).alias("parent_id"),
         "role",
         "text",
         F.lit(0.0).alias("score"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.llm.frames import text_or_empty
-from ticketloom.operators.joins import join_skewed
+from ticketloom.operators.joins import join_skewed, split_by_presence
 from ticketloom.operators.ordering import top_per_key, with_rank
 from ticketloom.workspace import materialize
 
@@ -25,24 +25,10 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     0, and null ids are ids like any other. Of rows with the same two ids, the least by parent, role, text and
     score stands.
     """
-    content = F.struct(
-        F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent_id"),
-        text_or_empty("role").alias("role"),
-        text_or_empty("text").alias("text"),
-        F.nanvl(F.zeroifnull("score").cast("double"), F.lit(0.0)).alias("score"),
-    )
-    parent = F.struct("tree_id", F.col("content.parent_id").alias("message_id"))
-    nodes = materialize(
-        messages.groupBy("tree_id", "message_id")
-        .agg(F.min(content).alias("content"))
-        .select(
-            F.struct("tree_id", "message_id").alias("node"),
-            F.when(parent.message_id.isNotNull(), parent).alias("above"),
-            "content.*",
-        ),
-        "messages",
-    )
-    rooted, ancestors = _climbed(nodes.select("node", "above", F.lit(1).alias("length"), "score"))
+    distinct = _one_row_per_message(messages)
+    parent = F.when(F.col("parent_id").isNotNull(), F.struct("node.tree_id", F.col("parent_id").alias("message_id")))
+    nodes = materialize(distinct.select("node", parent.alias("above"), "score"), "reply-links")
+    rooted, ancestors = _climbed(nodes.withColumn("length", F.lit(1)))
     parents = nodes.select(F.col("above").alias("node")).distinct()
     leaves = join_skewed(rooted, parents, ["node"], "left_anti").select(
         F.struct("node.tree_id").alias("tree"),
@@ -56,11 +42,26 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         chosen = with_rank(leaves, ["tree"], order, "rank")
     else:
         chosen = top_per_key(leaves, ["tree"], order, branches, "rank")
-    return join_skewed(_spelled_out(chosen, ancestors), nodes.select("node", "role", "text"), ["node"]).select(
+    return join_skewed(_spelled_out(chosen, ancestors), distinct.select("node", "role", "text"), ["node"]).select(
         "tree.tree_id", "leaf_id", F.col("rank").cast("long"), "score", "turn", "role", "text"
     )
 
 
+def _one_row_per_message(messages: DataFrame) -> DataFrame:
+    """Each message under its two ids as `node`. Texts are shuffled only where those ids may be repeated."""
+    content = F.struct(
+        F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent_id"),
+        text_or_empty("role").alias("role"),
+        text_or_empty("text").alias("text"),
+        F.nanvl(F.zeroifnull("score").cast("double"), F.lit(0.0)).alias("score"),
+    )
+    keyed = messages.select(F.struct("tree_id", "message_id").alias("node"), content.alias("content"))
+    repeated = materialize(keyed.groupBy("node").count().where("count > 1"), "repeated-messages")
+    suspects, single = split_by_presence(keyed, repeated, "node")
+    least = suspects.groupBy("node").agg(F.min("content").alias("content"))
+    return single.select("node", "content.*").union(least.select("node", "content.*"))
+
+
 def _climbed(stretches: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The messages that reach a root, and for each pass k the message `above` each `node` by 2 ** k steps.
 
