@@ -14,7 +14,7 @@ from tests.support import MONDAY, add_file, assert_matches_sql, assert_same_rows
 from ticketloom.functions.times import DAY, HOUR
 from ticketloom.jobs.loading import apply_corrections
 from ticketloom.jobs.replay import messages_within, offset_ranges
-from ticketloom.operators.customers import profiles
+from ticketloom.operators.customers import profiles, transitions, weekly_repeats
 from ticketloom.operators.enrichment import created_between
 from ticketloom.operators.joins import join_skewed, split_by_presence
 from ticketloom.plans.catalog import all_queries
@@ -147,6 +147,19 @@ def test_profiles_are_the_same_whichever_customers_count_as_busy(spark, awkward_
     assert_matches_sql(result, awkward_data, statements()["customer_profiles"])
 
 
+@pytest.mark.parametrize("report", [weekly_repeats, transitions])
+def test_contacts_are_linked_in_one_shuffle(spark, tmp_path, report):
+    add_file(tmp_path, "tickets", (ticket(n, MONDAY + n * HOUR, customer_id=f"CUST-{n % 20}") for n in range(5000)))
+    assert 5000 <= shuffled_rows(spark, lambda: report(read_table(spark, tmp_path, "tickets")).collect()) < 6000
+
+
+@pytest.mark.parametrize("busy_rows", [0, 12])
+@pytest.mark.parametrize(("name", "report"), [("repeat_contacts", weekly_repeats), ("team_transitions", transitions)])
+def test_contacts_are_linked_alike_whichever_customers_count_as_busy(spark, awkward_data, name, report, busy_rows):
+    result = report(read_table(spark, awkward_data, "tickets"), busy_rows=busy_rows)
+    assert_matches_sql(result, awkward_data, statements()[name])
+
+
 def test_a_replay_pushes_both_time_bounds_into_the_scan_of_payloads(spark, awkward_data):
     messages = read_table(spark, awkward_data, "ticket_messages")
     ranges = offset_ranges(messages, MONDAY + 35 * DAY, MONDAY + 42 * DAY)
