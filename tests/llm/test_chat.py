@@ -78,6 +78,16 @@ def test_turns_and_trained_text_survive_the_round_trip(spark):
     assert_same_rows(audited, [audit(*conversation) for conversation in conversations.items()])
 
 
+def test_the_loss_mask_of_a_conversation_of_very_many_turns_is_read_whole(spark):
+    random = Random(0)
+    text = "".join(random.choices("aé🙂\n", k=4096 * 500))
+    edges = [0, 0, 0, 4096, 4096, 3 * 4096 + 1, *sorted(random.sample(range(20_000, len(text)), 39_999)), len(text)]
+    spans = [*zip(edges[::2], edges[1::2], strict=True), (len(text), len(text))]
+    rows = table(spark, [(text, spans)], "formatted string, spans array<struct<start long, end long>>")
+    (trained,) = rows.select(ChatTemplate().loss_text(F.col("formatted"), F.col("spans"))).first()
+    assert sha256(trained.encode()).digest() == sha256("".join(text[a:b] for a, b in spans).encode()).digest()
+
+
 def test_turns_are_numbered_alike_whether_or_not_they_need_sorting(spark):
     turns = {1: [0, 1, 2], 2: [1, 2, 3], 3: [0, 0, 2], 4: [0, 1, None], 5: [-1, 0, 2], 6: [None] * 3, None: [0, 1, 2]}
     rows = [(n, turn, "user", text) for n, given in turns.items() for turn, text in zip(given, "abc", strict=True)]

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.llm.frames import text_or_empty
+from ticketloom.llm.frames import let, text_or_empty
 from ticketloom.llm.reply_trees import best_paths
 from ticketloom.operators.joins import split_by_presence
 from ticketloom.operators.ordering import with_rank
 from ticketloom.workspace import materialize
 
+_PAGE_CHARS = 4096
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -47,9 +49,19 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.start)), ""), turn)
 
     def loss_text(self, formatted: Column, loss_spans: Column) -> Column:
-        """All text under the loss mask, unescaped and with nothing in between."""
-        pieces = F.transform(loss_spans, lambda span: formatted.substr(span.start + 1, span.end - span.start))
-        return F.array_join(F.transform(pieces, lambda piece: self.unescape(piece)), "")
+        """All text under the loss mask, unescaped and with nothing in between.
+
+        Spark finds a code point by walking up to it, so a long text is cut into pages and read from the nearest.
+        """
+
+        def under(span: Column, pages: Column) -> Column:
+            first, last = (F.floor(edge / _PAGE_CHARS).cast("int") for edge in (span.start, span.end))
+            around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            return self.unescape(around.substr(span.start % _PAGE_CHARS + 1, span.end - span.start))
+
+        cut = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+        paged = F.when(F.octet_length(formatted) > _PAGE_CHARS, cut).otherwise(F.array(formatted))
+        return F.array_join(let(paged, lambda pages: F.transform(loss_spans, lambda span: under(span, pages))), "")
 
 
 def format_reply_trees(
