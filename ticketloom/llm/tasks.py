@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_AT_ONCE = 256
+_TEXT_AT_ONCE = 4 << 20
 
 
 def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -24,8 +25,8 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]]
                 yield from zip(*(column.to_pylist() for column in columns), strict=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, chunk in groupby(enumerate(work(unpacked(batches))), lambda row: row[0] // _ROWS_AT_ONCE):
-            yield pa.record_batch(list(zip(*(row for _, row in chunk), strict=True)), schema=arrow_schema)
+        for chunk in in_chunks(work(unpacked(batches))):
+            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
 
     return rows.mapInArrow(run, result)
 
@@ -44,6 +45,19 @@ def map_groups(rows: DataFrame, work: Callable[[list[tuple]], Iterable[tuple]],
     return map_rows(rows.repartition(key).sortWithinPartitions(key), each_group, schema)
 
 
+def in_chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """All `rows` in order, in lists that end once they have enough rows or enough text."""
+    chunk, size = [], 0
+    for row in rows:
+        chunk.append(row)
+        size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+        if len(chunk) == _ROWS_AT_ONCE or size >= _TEXT_AT_ONCE:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
 def type_of(rows: DataFrame, name: str) -> str:
     """The type of a column, as it is written in a schema."""
     return rows.schema[name].dataType.simpleString()
