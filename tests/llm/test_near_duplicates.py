@@ -8,10 +8,11 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, prose, stored_rows, table, texts_table
 from tests.support import assert_same_rows
-from ticketloom.llm import minhash
+from ticketloom.llm import minhash, near_duplicates
 from ticketloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from ticketloom.llm.queries import near_duplicate_groups
 from ticketloom.llm.similarity import SequentialTest, Similarity
+from ticketloom.llm.tasks import map_groups
 
 
 def by_all_pairs(texts, width):
@@ -57,6 +58,22 @@ def test_crowds_chains_boundaries_and_odd_texts_in_tiny_blocks(spark):
     assert_same_rows(found, by_all_pairs(dict(enumerate(texts)), 5))
 
 
+def test_a_crowd_of_long_texts_is_spread_over_tiles_although_its_number_fits_one(spark, monkeypatch):
+    largest_tiles = []
+
+    def watched(tiles, work, schema):
+        largest_tiles.append(tiles.groupBy("tile").count().agg({"count": "max"}).first()[0] or 0)
+        return map_groups(tiles, work, schema)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", watched)
+    random = Random(2)
+    passage = prose(random, 200)
+    texts = [f"{passage} {prose(random, random.randint(22, 34))}".ljust(600_000) for _ in range(48)]
+    found = find_near_duplicates(texts_table(spark, texts), block_size=48)
+    assert_same_rows(found, by_all_pairs(dict(enumerate(texts)), 5))
+    assert 2 < max(largest_tiles) <= 24
+
+
 def test_dropping_keeps_one_row_of_each_group_with_its_own_columns(spark):
     random = Random(1)
     first, second, third = (prose(random, 100) for _ in range(3))

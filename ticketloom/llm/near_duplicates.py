@@ -6,7 +6,8 @@ connected share a *label*. Pairs are only ever formed inside a task, within a *t
 1. Each label tries one link, to the bucket leader that it meets most often. This takes linear work and merges
    most of a large group of copies. It is repeated while crowded buckets remain and keep shrinking.
 2. Buckets that still hold several labels are cut into blocks. Every two blocks that could hold a missing link
-   make a tile, so no candidate is left out, and a tile returns only links that join two labels.
+   make a tile, so no candidate is left out, and a tile returns only links that join two labels. A long text
+   takes several *seats* of its block, which bounds the bytes of a tile as well as its pairs.
 """
 
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ from ticketloom.workspace import materialize
 
 # Tiling may send each member of a bucket to this many tiles on average before another merge is tried first.
 _AFFORDABLE_TILES = 4
+_BYTES_PER_SEAT = 64 << 10
 # A batch of texts is held several times over, outside the heap, on its way to Python.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
@@ -65,13 +67,13 @@ def _digest() -> Column:
 
 def _classified(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     texts = docs.select("doc_id", _digest().alias("digest"), text_or_empty("text").cast("binary").alias("text"))
-    schema = f"doc_id {type_of(texts, 'doc_id')}, digest binary, n_shingles long, signature binary"
+    schema = f"doc_id {type_of(texts, 'doc_id')}, digest binary, n_bytes long, n_shingles long, signature binary"
     with unless_configured(docs.sparkSession, _SMALL_BATCHES):
         sketches = materialize(map_rows(texts, partial(_sketch, similarity), schema), "sketches")
     nodes = materialize(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest")
-        .agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "signature")))
+        .agg(*(F.min(name).alias(name) for name in ("doc_id", "n_bytes", "n_shingles", "signature")))
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )
@@ -91,7 +93,7 @@ def _classified(docs: DataFrame, similarity: Similarity, block_size: int) -> Dat
 
 
 class _LinkSearch:
-    """The search for links between nodes. `members` are rows of `bucket`, `band`, `node` and `label`."""
+    """The search for links between nodes. `members` are rows of `bucket`, `band`, `node`, `seats` and `label`."""
 
     def __init__(self, docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_size: int) -> None:
         self.docs = docs.select("doc_id", "text")
@@ -120,8 +122,9 @@ class _LinkSearch:
     def _shared_buckets(self) -> DataFrame:
         rows, band = self.similarity.band_rows, F.col("band")
         bands = F.explode(F.sequence(F.lit(0), F.lit(self.similarity.bands - 1)))
-        members = self.nodes.withColumn("band", bands).select(
-            F.xxhash64(band, F.substring("signature", band * rows + 1, rows)).alias("bucket"), "band", "node"
+        seats = F.least(F.ceil(F.col("n_bytes") / _BYTES_PER_SEAT), F.lit(self.block_size))
+        members = self.nodes.withColumn("seats", seats).withColumn("band", bands).select(
+            F.xxhash64(band, F.substring("signature", band * rows + 1, rows)).alias("bucket"), "band", "node", "seats"
         )
         shared = materialize(members.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
         likely, _ = split_by_presence(members, shared, "bucket")
@@ -145,16 +148,16 @@ class _LinkSearch:
 
     def _open_buckets(self, members: DataFrame) -> DataFrame:
         """Buckets of several labels, with the number of blocks for their most frequent label and for the others."""
-        by_label = members.groupBy("bucket", "label").count()
+        by_label = members.groupBy("bucket", "label").agg(F.sum("seats").alias("seats"))
         sizes = by_label.groupBy("bucket").agg(
-            F.sum("count").alias("size"), F.max(F.struct("count", "label")).alias("main")
+            F.sum("seats").alias("size"), F.max(F.struct("seats", "label")).alias("main")
         )
-        return sizes.where(F.col("size") > F.col("main.count")).select(
+        return sizes.where(F.col("size") > F.col("main.seats")).select(
             "bucket",
             "size",
             F.col("main.label").alias("main_label"),
-            F.ceil(F.col("main.count") / self.block_size).alias("main_blocks"),
-            F.ceil((F.col("size") - F.col("main.count")) / self.block_size).alias("mixed_blocks"),
+            F.ceil(F.col("main.seats") / self.block_size).alias("main_blocks"),
+            F.ceil((F.col("size") - F.col("main.seats")) / self.block_size).alias("mixed_blocks"),
         )
 
     def _block_tiles(self, members: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -198,7 +201,7 @@ def _sketch(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
         hashes = _hashed_set(text, similarity.shingle_words)
         # The lowest bit of every value is set, so the byte above it is kept.
         signature = (minhash.signature(hashes, multipliers) >> 1).astype(np.uint8).tobytes() if len(hashes) else None
-        yield doc_id, digest, len(hashes), signature
+        yield doc_id, digest, len(text), len(hashes), signature
 
 
 def _hashed_set(text: bytes, width: int) -> np.ndarray:
