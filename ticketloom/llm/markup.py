@@ -35,6 +35,11 @@ def decoded(text: str) -> str:
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
+def raw_text(element: str) -> str:
+    """The text of a whole element that holds no tags, such as `title`, on one line."""
+    return as_lines([decoded(element.partition(">")[2].rsplit("</", 1)[0])])
+
+
 def as_lines(blocks: list[str]) -> str:
     """The blocks that have text, one to a line, with each run of white space as one space."""
     return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))

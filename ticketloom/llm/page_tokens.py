@@ -2,15 +2,18 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from typing import NamedTuple
 
-from ticketloom.llm.markup import BLOCKS, MARKUP, attributes_of, decoded
+from ticketloom.llm.markup import BLOCKS, MARKUP, attributes_of, decoded, raw_text
+from ticketloom.llm.page_layout import LISTS, Container, densest_stretch, sum_up
 
 # Elements without content, elements that group paragraphs, and blocks that the next one of their name ends.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("article aside body div footer form header main nav td".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A title has so many words or more, unlike most names of sites, and a byline below it so many at most.
+_TITLE_WORDS, _BYLINE_WORDS = 3, 12
 
 # Elements, and words in a class, id or role, that mark the furniture around an article.
 _FURNITURE_ELEMENTS = frozenset(
@@ -46,35 +49,21 @@ class Token(NamedTuple):
 
 
 # name: the tag, or the block around the words. link: whether it lies in a link. mark: whether it lies in what the
-# page marks as its content. dense: whether it lies in the container with the highest `density`.
+# page marks as its content. dense: whether it lies in the page's `densest_stretch`.
 FEATURES = ("name", "link", "mark", "dense")
 
 
-@dataclass(slots=True, eq=False)
-class _Container:
-    parent: "_Container | None"
-    start: int
-    end: float = float("inf")
-    own_words: int = 0
-    child_words: int = 0
-    has_headline: bool = False
-
-    def density(self) -> float:
-        """Words outside links: those of its children count for less, and its own for more beside a headline."""
-        return self.own_words * (3 if self.has_headline else 1) + 0.6 * self.child_words
-
-
 class _Element(NamedTuple):
     name: str
     block: str
-    container: _Container
+    container: Container
     furniture: str = ""
     mark: int = 0
     link: bool = False
 
 
 def page_tokens(page: str, *, read_hints: bool = True) -> list[Token]:
-    """The tokens of a page, in which each piece of furniture is reduced to the two tags around it.
+    """The tokens of a page, in which each piece of furniture and each box of links is reduced to the tags around it.
 
     Without `read_hints` the page is read as if its author had used nothing but anonymous `div` elements.
     """
@@ -90,11 +79,13 @@ def _read(page: str, reader: "_Reader") -> "_Reader":
         start = found.start()
         if start > position:
             reader.words(position, page[position:start])
-        _, closing, name, attributes = found.groups()
+        raw, closing, name, attributes = found.groups()
         if closing:
             reader.close(start, name.lower())
         elif name:
             reader.open(start, name.lower(), attributes)
+        elif raw and raw.lower() == "title":
+            reader.title = reader.title or raw_text(found[0])
         position = found.end()
     reader.words(position, page[position:])
     return reader
@@ -110,25 +101,49 @@ class _Reader:
         self.read_hints = read_hints
         self.wrappers = wrappers
         self.has_buried_content = False
-        self.containers = [_Container(None, -1)]
+        self.title = ""
+        self.title_at: int | None = None
+        self.words_since_title = 0
+        self.block_at: int | None = None
+        self.containers = [Container(None, "", -1)]
         self.stack = [_Element("", "div", self.containers[0])]
         self.open_names: Counter[str] = Counter()
         self.seen: list[tuple[int, int, str | None, str, str, _Element]] = []
 
     def words(self, offset: int, source: str) -> None:
         inside = self.stack[-1]
-        if inside.furniture:
+        heads_content = inside.furniture == "header" and inside.block == "h1" and inside.mark and not inside.link
+        if inside.furniture and not heads_content:
             self.has_buried_content |= inside.mark > 0
             return
         text = decoded(source)
         # Scripts without spaces count one word for every ten characters.
         size = max(len(text.split()), len(text.strip()) // 10)
         self.seen.append((offset, size, text, "word", inside.block, inside))
-        if not inside.link:
-            inside.container.own_words += size
-            inside.container.has_headline |= inside.block == "h1"
-            if inside.container.parent:
-                inside.container.parent.child_words += size
+        if not size:
+            return
+        container = inside.container
+        if self.block_at is None:
+            self.block_at = offset
+            container.blocks += 1
+        self._follow_title(text, size, inside)
+        if inside.link and self.title_at != self.block_at and not (inside.block == "h1" and inside.mark):
+            container.link_words += size
+        else:
+            container.own_words += size
+            container.all_words += size
+            container.has_headline |= inside.block == "h1"
+
+    def _follow_title(self, text: str, size: int, inside: _Element) -> None:
+        """Note a heading that makes up most of the page's title, and the text that comes right after it."""
+        if inside.block in _HEADINGS and self.title_at != self.block_at:
+            heading = " ".join(text.split())
+            is_title = size >= _TITLE_WORDS and 2 * len(heading) >= len(self.title) and heading in self.title
+            self.title_at, self.words_since_title = self.block_at if is_title else None, 0
+            inside.container.holds_title |= is_title
+        if self.title_at is not None and self.words_since_title <= _BYLINE_WORDS:
+            inside.container.title_at = self.title_at
+            self.words_since_title += 0 if inside.block in _HEADINGS else size
 
     def open(self, offset: int, name: str, attributes: str) -> None:
         block = self.stack[-1].block
@@ -136,8 +151,8 @@ class _Reader:
             self.close(offset, block)
         outer = self.stack[-1]
         container = outer.container
-        if name in _CONTAINERS:
-            self.containers.append(container := _Container(container, offset))
+        if name in _CONTAINERS or name in LISTS:
+            self.containers.append(container := Container(container, name, offset))
         hints = _hints(name, attributes, outer, self.wrappers) if self.read_hints else ("", 0)
         element = _Element(name, name if name in BLOCKS else outer.block, container, *hints, outer.link or name == "a")
         self._tag(offset, element, outer)
@@ -151,12 +166,14 @@ class _Reader:
         while True:
             element = self.stack.pop()
             self.open_names[element.name] -= 1
-            if element.name in _CONTAINERS:
+            if element.name == element.container.name:
                 element.container.end = offset
             if element.name == name:
                 return self._tag(offset, element, self.stack[-1])
 
     def _tag(self, offset: int, element: _Element, outer: _Element) -> None:
+        if element.name in BLOCKS:
+            self.block_at = None
         if not (outer.furniture and element.furniture):
             self.seen.append((offset, 1, None if element.name in BLOCKS else "", "tag", element.name, element))
 
@@ -164,7 +181,8 @@ class _Reader:
         return max((inside.mark for _, size, _, kind, _, inside in self.seen if kind == "word" and size), default=0)
 
     def tokens(self) -> list[Token]:
-        densest = max(self.containers, key=_Container.density)
+        sum_up(self.containers)
+        dense_from, dense_until = densest_stretch(self.containers)
         top = self.top_mark()
         return [
             Token(
@@ -176,10 +194,11 @@ class _Reader:
                     "div" if name in _CONTAINERS else name,
                     "yes" if inside.link else "no",
                     "none" if not top else "yes" if inside.mark >= top else "no",
-                    "yes" if densest.start < offset < densest.end else "no",
+                    "yes" if dense_from < offset < dense_until else "no",
                 ),
             )
             for offset, size, text, kind, name, inside in self.seen
+            if not inside.container.is_menu or offset in (inside.container.start, inside.container.end)
         ]
 
 
