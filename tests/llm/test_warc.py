@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import zlib
 from hashlib import sha256
 
 import pytest
@@ -55,6 +56,12 @@ def test_payloads_are_unpacked_and_decoded(spark):
     cases = [
         (response(chunks, "Transfer-Encoding: chunked", "Content-Encoding: gzip"), "é"),
         (response(b"<p>joined", "Transfer-Encoding: chunked"), "joined"),
+        (response(packed + packed + b"\r\n", "Content-Encoding: gzip"), "é\né"),
+        (response(zlib.compress(b"announced"), "Content-Encoding: deflate"), "announced"),
+        (response(zlib.compress(b"bare", wbits=-zlib.MAX_WBITS), "Content-Encoding: deflate"), "bare"),
+        (response(b"", "Content-Encoding: gzip"), ""),
+        (response("<p>é".encode("utf-16"), "Content-Type: text/html; charset=utf-8"), "é"),
+        (response(b"\x93so\x94", "Content-Type: text/html; charset=latin1"), "“so”"),
         (response(b"\xe9", "Content-Type: text/html; charset=ISO-8859-1"), "é"),
         (response(b'<meta charset="cp1252">\x80'), "€"),
         (response(b"\xff", "Content-Type: text/html; charset=made-up"), "\ufffd"),
@@ -77,6 +84,7 @@ def test_damaged_and_foreign_records_are_reported_or_passed_over(spark):
         response(b"\x89PNG", "Content-Type: image/png", stated=[("WARC-Payload-Digest", digest_of(b"other"))]),
         response(b"?", "Content-Encoding: br"),
         response(gzip.compress(b" " * 2000), "Content-Encoding: gzip"),
+        response(gzip.compress(PAGE.encode())[:-20], "Content-Encoding: gzip"),
     ]
     rows = derived(spark, records, max_payload_bytes=1000)
     assert [(row.n, row.warc_type, row.source_intact, row.problem) for row in rows] == [
@@ -86,6 +94,7 @@ def test_damaged_and_foreign_records_are_reported_or_passed_over(spark):
         (4, "metadata", False, None),
         (5, "metadata", True, "unsupported content encoding br"),
         (6, "metadata", True, "payload unpacks to more than 1000 bytes"),
+        (7, "metadata", True, "truncated payload"),
     ]
     assert derived(spark, []) == []
 

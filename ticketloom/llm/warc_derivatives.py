@@ -1,5 +1,6 @@
 """Derivatives of archived responses: a JSON `metadata` record and a plain-text `conversion` record for each."""
 
+import codecs
 import json
 import re
 import uuid
@@ -9,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ticketloom.llm.markup import BLOCKS, MARKUP, as_lines, attributes_of, decoded
+from ticketloom.llm.markup import BLOCKS, MARKUP, as_lines, attributes_of, decoded, raw_text
 from ticketloom.llm.tasks import map_rows, type_of
 from ticketloom.llm.warc import Message, build_record, digest_matches, digest_of, parse_record
 
@@ -21,6 +22,10 @@ _HTML_TYPES = ("text/html", "application/xhtml+xml")
 # The attribute by which each element points to another resource.
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "base": "href", "iframe": "src", "img": "src", "link": "href"}
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+# Byte order marks, which overrule any declared charset, and the charsets that browsers read as Windows-1252.
+_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
+_WESTERN_CHARSETS = ("ascii", "iso8859-1")
+_GZIP_START = b"\x1f\x8b"
 _CHUNK_HEADER = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 
 
@@ -33,7 +38,7 @@ def derive_records(records: DataFrame, keys: Sequence[str] = (), max_payload_byt
     HTTP headers in order, its title and its links. Ids follow from the source's, so reruns give the same bytes.
 
     Other types of record give no rows. A null or malformed one gives a row with only its `problem`. A payload that
-    is not text gets no conversion; nor, with a `problem`, does one that cannot be unpacked or would unpack to
+    is not text gets no conversion; nor, with a `problem`, does one that cannot be unpacked whole or would unpack to
     more than `max_payload_bytes`. An empty page gets an empty conversion, repeated rows give repeated results,
     and other columns are ignored.
     """
@@ -124,21 +129,32 @@ def _dechunked(body: bytes) -> bytes:
 
 
 def _decompressed(payload: bytes, encoding: str, max_bytes: int) -> bytes:
-    if encoding in ("", "identity"):
+    if encoding in ("", "identity") or not payload:
         return payload
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unsupported content encoding {encoding}")
-    unpacked = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(payload, max_bytes + 1)
-    if len(unpacked) > max_bytes:
-        raise ValueError(f"payload unpacks to more than {max_bytes} bytes")
-    return unpacked
+    # Some servers send deflate data without the two bytes that should announce it.
+    is_announced = payload.startswith(_GZIP_START) or (payload[0] % 16 == 8 and int.from_bytes(payload[:2]) % 31 == 0)
+    window_bits = -zlib.MAX_WBITS if encoding == "deflate" and not is_announced else zlib.MAX_WBITS | 32
+    unpacked = bytearray()
+    while True:
+        member = zlib.decompressobj(window_bits)
+        unpacked += member.decompress(payload, max_bytes + 1 - len(unpacked))
+        if len(unpacked) > max_bytes:
+            raise ValueError(f"payload unpacks to more than {max_bytes} bytes")
+        if not member.eof:
+            raise ValueError("truncated payload")
+        if not (payload := member.unused_data).startswith(_GZIP_START):
+            return bytes(unpacked)
 
 
 def _as_text(payload: bytes, content_type: str) -> str:
-    """Decode by the charset of the header, else that in the first kilobyte as browsers do, else as UTF-8."""
+    """Decode as browsers do: by the byte order mark, the header or the first kilobyte's charset, else as UTF-8."""
+    marked = next((charset for mark, charset in _ORDER_MARKS.items() if payload.startswith(mark)), None)
     declared = _CHARSET.search(content_type.encode() + b" " + payload[:1024])
     try:
-        text = payload.decode(declared[1].decode() if declared else "utf-8", "replace")
+        charset = marked or codecs.lookup(declared[1].decode() if declared else "utf-8").name
+        text = payload.decode("cp1252" if charset in _WESTERN_CHARSETS else charset, "replace")
         # A few codecs can make lone surrogates, which no record could hold.
         text.encode()
     except (LookupError, UnicodeError):
@@ -161,7 +177,7 @@ def _read_page(page: str) -> tuple[str, dict]:
             if target := attributes_of(attributes).get(_LINK_ATTRIBUTES[name]):
                 links.append({"element": name, "url": decoded(target)})
         elif title is None and raw.lower() == "title":
-            title = as_lines([decoded(found[0].partition(">")[2].rsplit("</", 1)[0])])
+            title = raw_text(found[0])
             blocks += [[title], []]
     blocks[-1].append(decoded(page[position:]))
     return as_lines(["".join(block) for block in blocks]), {"title": title, "links": links}
