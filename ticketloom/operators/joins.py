@@ -34,15 +34,15 @@ def split_by_presence(rows: DataFrame, others: DataFrame, *keys: str) -> tuple[D
 
     Only the first part needs to enter a join with `others`. The test is a broadcast Bloom filter of bounded
     size: very many keys make it less selective, never wrong. The keys must have the same types on both sides.
+    Where `others` turns out to be empty, adaptive execution drops the first part together with its scan.
     """
     digest = F.xxhash64(*keys)
-    slot = F.pmod(digest, F.lit(_FILTER_ROWS))
+    slot = digest.bitwiseAND(_FILTER_ROWS - 1)
     one = F.lit(1).cast("long")
     first, second = (F.call_function("shiftleft", one, F.shiftright(digest, by).cast("int")) for by in (40, 52))
     bits = first.bitwiseOR(second)
-    bloom = others.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("present"))
-    probed = rows.select(F.struct("*").alias("row"), slot.alias("slot"), bits.alias("bits")).join(
-        F.broadcast(bloom), "slot", "left"
-    )
+    bloom = F.broadcast(others.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("present")))
+    probes = rows.select(F.struct("*").alias("row"), slot.alias("slot"), bits.alias("bits"))
     found = F.col("present").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
-    return probed.where(found).select("row.*"), probed.where(~found).select("row.*")
+    likely, absent = probes.join(bloom, "slot").where(found), probes.join(bloom, "slot", "left").where(~found)
+    return likely.select("row.*"), absent.select("row.*")
