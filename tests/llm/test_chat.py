@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import table
 from tests.support import assert_same_rows
 from ticketloom.llm.chat import ChatTemplate, as_reply_chains, audit_conversations, format_reply_trees
-from ticketloom.llm.reply_trees import best_paths
+from ticketloom.llm.reply_trees import best_paths, paths_in_parts
 from ticketloom.llm.tables import SCHEMAS
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -44,6 +44,17 @@ def test_bushy_deep_and_tied_trees_give_the_paths_of_a_walk(spark, branches):
     assert_same_rows(best_paths(table(spark, messages, MESSAGES), branches), by_walking(messages, branches))
 
 
+def test_a_large_tree_is_spread_path_by_path_and_a_small_one_stays_together(spark):
+    messages = [
+        (tree_id, n, 0 if n else None, "user", f"m{n}", float(n % 3))
+        for tree_id, size in ((1, 30), (None, 12), (3, 10))
+        for n in range(size)
+    ]
+    rows = paths_in_parts(table(spark, messages, MESSAGES), branches=None, small_tree=10).collect()
+    assert_same_rows([row[:-1] for row in rows], by_walking(messages, None))
+    assert [len({row.part for row in rows if row.tree_id == tree_id}) for tree_id in (1, None, 3)] == [29, 11, 1]
+
+
 def test_orphans_are_roots_cycles_are_left_out_and_repeats_count_once(spark):
     orphan = [(1, 5, 99, None, None, None), (1, 6, 5, "assistant", "a", float("nan")), (1, 6, 5, "assistant", "b", 9.0)]
     cycles = [
@@ -100,7 +111,7 @@ def test_turns_are_numbered_alike_whether_or_not_they_need_sorting(spark):
 def test_a_conversation_is_gathered_by_one_shuffle(spark):
     formatted = format_reply_trees(table(spark, [(1, 1, None, "user", "a", 0.5)], MESSAGES))
     plan = formatted._jdf.queryExecution().executedPlan().toString()
-    assert len(re.findall(r"Exchange hashpartitioning\(tree_id#\w+, leaf_id#", plan)) == 1
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan.partition("Union")[0]) == ["part"]
 
 
 def test_an_empty_table_gives_no_conversations(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.llm.frames import let, text_or_empty
-from ticketloom.llm.reply_trees import best_paths
+from ticketloom.llm.reply_trees import paths_in_parts
 from ticketloom.operators.joins import split_by_presence
 from ticketloom.operators.ordering import with_rank
 from ticketloom.workspace import materialize
@@ -73,14 +73,13 @@ def format_reply_trees(
     exclusive `end`, in code points, of each trained text. Empty texts keep their turn, nothing is truncated, and
     an empty table gives no rows. One conversation is one row, so it must fit into a string; a tree need not.
     """
-    # With a floating-point key, the grouping could not reuse the shuffle of the window.
-    path = ["tree_id", "leaf_id", "rank"]
+    path = ["part", "tree_id", "leaf_id", "rank"]
     head = F.concat(F.lit(template.start), template.escape(F.col("role")), F.lit(template.separator))
     body, piece = template.escape(F.col("text")), F.col("piece")
     end = F.sum(F.length(piece)).over(Window.partitionBy(*path).orderBy("turn")) - len(template.end)
     span = F.struct((end - F.col("trained_chars")).alias("start"), end.alias("end"))
     return (
-        best_paths(messages, branches)
+        paths_in_parts(messages, branches)
         .select(
             *path,
             "score",
@@ -95,6 +94,7 @@ def format_reply_trees(
             F.array_join(F.sort_array(F.collect_list(F.struct("turn", piece))).piece, "").alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
+        .drop("part")
     )
 
 

@@ -5,7 +5,7 @@ up. Only the paths of the chosen leaves are then spelled out from those tables.
 tree of depth d takes about 2 log d joins however many messages or branches it has.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.llm.frames import text_or_empty
@@ -13,6 +13,9 @@ from ticketloom.operators.joins import join_skewed, split_by_presence
 from ticketloom.operators.ordering import top_per_key, with_rank
 from ticketloom.workspace import materialize
 
+# A tree of up to so many messages meets its texts in one task. The paths of a larger one are spread over many.
+SMALL_TREE = 1000
+
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """One row for each message on the `branches` best paths of each tree, or on all paths for `None`.
@@ -25,6 +28,11 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     0, and null ids are ids like any other. Of rows with the same two ids, the least by parent, role, text and
     score stands.
     """
+    return paths_in_parts(messages, branches).drop("part")
+
+
+def paths_in_parts(messages: DataFrame, branches: int | None = 1, small_tree: int = SMALL_TREE) -> DataFrame:
+    """The rows of `best_paths`, partitioned by a `part` that all rows of a path share, for any `small_tree`."""
     distinct = _one_row_per_message(messages)
     parent = F.when(F.col("parent_id").isNotNull(), F.struct("node.tree_id", F.col("parent_id").alias("message_id")))
     nodes = materialize(distinct.select("node", parent.alias("above"), "score"), "reply-links")
@@ -42,8 +50,28 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         chosen = with_rank(leaves, ["tree"], order, "rank")
     else:
         chosen = top_per_key(leaves, ["tree"], order, branches, "rank")
-    return join_skewed(_spelled_out(chosen, ancestors), distinct.select("node", "role", "text"), ["node"]).select(
-        "tree.tree_id", "leaf_id", F.col("rank").cast("long"), "score", "turn", "role", "text"
+    tree = F.struct("node.tree_id").alias("tree")
+    large = materialize(nodes.groupBy(tree).count().where(F.col("count") > small_tree), "large-trees")
+    texts = distinct.select(tree, "node", F.struct("role", "text").alias("said"))
+    return _with_texts(materialize(_spelled_out(chosen, ancestors), "reply-paths"), texts, large).select(
+        "tree.tree_id", "leaf_id", F.col("rank").cast("long"), "score", "turn", "said.*", "part"
+    )
+
+
+def _with_texts(paths: DataFrame, texts: DataFrame, large_trees: DataFrame) -> DataFrame:
+    """Add what was `said` at each `node`. One shuffle takes the texts of small trees to their path and `part`."""
+    (large_paths, small_paths), (large_texts, small_texts) = (
+        split_by_presence(rows, large_trees, "tree") for rows in (paths, texts)
+    )
+    fetched = join_skewed(large_paths, large_texts.drop("tree"), ["node"])
+    by_path = fetched.withColumn("part", F.xxhash64("tree", "rank"))
+    by_tree = small_paths.unionByName(small_texts, allowMissingColumns=True).withColumn("part", F.xxhash64("tree"))
+    text_first = Window.partitionBy("part", "node").orderBy(F.asc_nulls_first("turn"))
+    return (
+        by_tree.unionByName(by_path)
+        .repartition("part")
+        .withColumn("said", F.first("said").over(text_first.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("turn").isNotNull())
     )
 
 
