@@ -57,6 +57,8 @@ def test_the_sample_corpus_keeps_every_pattern_match(spark, sample_data):
 def test_hand_written_sentences_are_redacted_and_harmless_ones_left_alone(spark):
     changed = {
         "Write to Dr. Maria Keller at m.keller@clinic.example.": "Write to Dr. [PERSON] at [EMAIL].",
+        "Yesterday Sarah Okafor met Jean-Pierre Roux.": "Yesterday [PERSON] met [PERSON].",
+        "a letter from John F. Baxter, unsigned": "a letter from [PERSON], unsigned",
         "seen 10.1.2.173 4111111111111111 today": "seen [IP] [CARD] today",
         "🙂 call (415) 555-0134 or +44 20 7946 0958.": "🙂 call [PHONE] or [PHONE].",
         "pay to DE89 3704 0044 0532 0130 00, please": "pay to [IBAN], please",
@@ -70,6 +72,7 @@ def test_hand_written_sentences_are_redacted_and_harmless_ones_left_alone(spark)
         "",
         "Apache License, Version 2.0. The 3 New Rules of 2019 cost $1,250.50 on 2026-03-02 at 14:30.",
         "commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b fixes order 4111111111111112 in New York",
+        "The bus to James Hospital passes George Street. Ask Anna about it.",
         "7" * 50_000,
     ]
     cases = [*changed.items(), *zip(harmless, harmless, strict=True)] * 2

@@ -5,12 +5,12 @@ from collections.abc import Callable
 from random import Random
 
 from ticketloom.llm.pii_patterns import is_iban, passes_luhn
-from ticketloom.llm.pii_segments import NAME_CUES
+from ticketloom.llm.pii_segments import GIVEN_NAMES, NAME_CUES, PLACES, STREETS
 
 Example = tuple[str, list[tuple[str, int, int]]]
 
 # In a form, # stands for a digit, % for one from 1 to 9, ^ for a capital, ~ for a hex digit, * for a letter or digit,
-# ¤ for a word, § for a capitalised word and ° for a number up to 255.
+# ¤ for a word, § for a capitalised word, ¶ for a given name and ° for a number up to 255.
 _ALPHABETS = {
     "#": string.digits,
     "%": "123456789",
@@ -18,8 +18,8 @@ _ALPHABETS = {
     "~": "0123456789abcdef",
     "*": string.ascii_letters + string.digits * 2,
 }
-_STREETS = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard")
-_ADDRESSES = (*(f"%{more} § {street}" for street in _STREETS for more in ("#", "##")), "§straße %#", "§weg %")
+_ADDRESSES = (*(f"%{more} § {street}" for street in STREETS for more in ("#", "##")), "§straße %#", "§weg %")
+_NAMESAKES = tuple(f"¶ {place}" for place in PLACES)
 _KEYS = ("#" + "~" * 31, "#" + "~" * 39, "#" + "~" * 63, "#" + "*" * 23, "¤_#" + "*" * 35, "¤-#" + "*" * 31, "¤¤§##")
 _PHONES = ("+1 (###) ###-####", "+%# ## #### ####", "+%# % ## ## ## ##", "+%##########", "(%##) ###-####")
 _GREETINGS = tuple(f"{cue}{end} " for cue in NAME_CUES for end in ("", ".", ","))
@@ -32,7 +32,8 @@ _PERSONAL = (
     ("phone", ("0% ## ## ## ##", "0%## #######", "%##.###.####", "%## ### ###"), ("phone: ", "Tel. ", "call ", "fax ")),
     ("national_id", ("%##-##-####",), ("", "SSN ", "social security number ")),
     ("secret", _KEYS, ('token = "', "api_key=", "secret: ", "password: ", "password = '", "Bearer ", 'key = "')),
-    ("person", ("§", "§ §", "§ §", "§ §-§", "§ § §"), _GREETINGS),
+    ("person", ("§", "§ §", "§ §", "§ §-§", "§ § §", "¶ §"), _GREETINGS),
+    ("person", ("¶ §", "¶ §", "¶ §", "¶ ¶ §", "¶ §-§", "¶-¶ §", "¶ ^. §"), ("", "", "", "§ ", "§: ", "(")),
     ("address", _ADDRESSES, ("",)),
 )
 _HARMLESS = (
@@ -43,6 +44,7 @@ _HARMLESS = (
     (("%##.9##.°.°", "°.°.°.°.°", "978-#-##-######-#", "%#######", "%#########", "^^-######"), ("", "order ", "ISBN ")),
     (_KEYS, ("", "commit ", "sha256: ", 'id = "', "checksum ")),
     (("@¤", "¤@¤", "% @ %#"), ("",)),
+    (_NAMESAKES, ("",)),
 )
 _ENDINGS = ("", "", "", "", ".", ",", "!!", ")", "***", ";")
 
@@ -61,7 +63,7 @@ def _example(random: Random) -> Example:
         text += phrase
         if kind:
             spans.append((kind, len(text), len(text) + len(value)))
-        ending = "," if kind in ("person", "address") and random.random() < 0.5 else random.choice(_ENDINGS)
+        ending = random.choice(("", ",") if kind in ("person", "address") and random.random() < 0.5 else _ENDINGS)
         text += value + (phrase[-1] if phrase.endswith(("'", '"')) else "") + ending + " "
         text += _filled("¤ " if kind == "person" else random.choice(("", "¤ ", "¤ ", "§ ¤ ")), random)
     return text, spans
@@ -81,7 +83,7 @@ def _mention(random: Random) -> tuple[str | None, str, str]:
         number = _drawn(form, lambda it: is_iban(it) == is_account, random)
         return "iban" if is_account else None, random.choice(("", "IBAN ")), _grouped(number, ("", " "), random)
     kind, forms, phrases = random.choice(_PERSONAL) if draw < 0.68 else (None, *random.choice(_HARMLESS))
-    return kind, random.choice(phrases), _filled(random.choice(forms), random)
+    return kind, _filled(random.choice(phrases), random), _filled(random.choice(forms), random)
 
 
 def _filled(form: str, random: Random) -> str:
@@ -89,7 +91,10 @@ def _filled(form: str, random: Random) -> str:
         if symbol in "¤§":
             syllables = range(random.randint(1, 4))
             word = "".join(random.choice("bcdfghlmnprstv") + random.choice("aeiou") for _ in syllables)
+            word += random.choice(("", random.choice(string.ascii_lowercase)))
             return word.title() if symbol == "§" else word
+        if symbol == "¶":
+            return random.choice(GIVEN_NAMES)
         if symbol == "°":
             return str(random.randrange(random.choice((10, 256, 256))))
         return random.choice(_ALPHABETS.get(symbol, symbol))

@@ -1,7 +1,7 @@
 """The segments of a text that could be personal data, and the whole-span features by which they are judged.
 
-An entity holds an *anchor*: a digit, an `@`, or the capitalised word behind a form of address. Far from all anchors
-every token is outside, so the best labelling of a text is the best labelling of each *region* around its anchors.
+An entity holds an *anchor*: a digit, an `@`, or the capitalised word behind a form of address or a given name. Far
+from all anchors every token is outside, so the best labelling of a text is that of each *region* around its anchors.
 """
 
 import ipaddress
@@ -19,11 +19,28 @@ NAME_CUES = (
     "Dear", "Regards", "regards", "Sincerely", "Name", "name is", "m'appelle", "heiße", "me llamo",
 )
 
+# Common English, French, German and Spanish given names, without those that are ordinary words too.
+GIVEN_NAMES = tuple(
+    "Alain Alejandro Alexander Alice Amanda Amy Ana Andrea Andreas Andrew Angela Anna Anne Anthony Antoine Antonio "
+    "Barbara Benjamin Brian Camille Carlos Carmen Catherine Charles Charlotte Christine Christopher Claire Claudia "
+    "Cristina Daniel David Deborah Diego Edward Elena Elizabeth Emily Emma Eric Fernando Francisco François Gabriel "
+    "George Hannah Hans Helen Isabel Isabelle Jacques James Jane Jason Javier Jean Jennifer Jessica John Jonathan "
+    "Jorge Joseph José Juan Julia Julie Jürgen Karen Karl Katharina Kevin Klaus Laura Linda Lisa Louis Lucas Lucía "
+    "Luis Lukas Manuel Margaret Maria Marie Marta Martin Mary María Matthew Michael Michel Michelle Miguel Monika "
+    "Nancy Nathalie Nicolas Nicole Oliver Olivia Pablo Patricia Patrick Paul Pedro Peter Petra Philippe Pierre Rachel "
+    "Rafael Rebecca Richard Robert Sabine Samuel Sandra Sarah Sophie Stefan Stephanie Stephen Steven Susan Susanne "
+    "Sylvie Thomas Timothy Ursula William Wolfgang".split()
+)
+# Words that end the name of a street, and of any place that may be called after a person.
+STREETS = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard")
+PLACES = (*STREETS, "Airport", "College", "Hospital", "Island", "University")
+
+_GIVEN = rf"(?:{'|'.join(GIVEN_NAMES)})[ -](?=[A-ZÀ-ÖØ-Þ])"
 _CUE = rf"(?:{'|'.join(NAME_CUES)})[.,:]?\s(?=[A-ZÀ-ÖØ-Þ])"
 _CAPITALISED = r"[A-ZÀ-ÖØ-Þ]\S*+"
-_ANCHOR = rf"(?:[^\s0-9@]*+[0-9@]\S*+|{_CUE}(?:{_CUE})?\S++)"
+_ANCHOR = rf"(?:[^\s0-9@]*+[0-9@]\S*+|{_CUE}(?:{_CUE})?\S++|[^\w\s]?(?=[A-Z]){_GIVEN}\S++)"
 _REGION = re.compile(rf"(?<!\S)(?:(?:{_CAPITALISED} ){{0,3}}?{_ANCHOR} ?)++(?:{_CAPITALISED} ?){{0,3}}")
-_DIGIT_OR_AT, _ANY_CUE = re.compile("[0-9@]"), re.compile(_CUE)
+_DIGIT_OR_AT, _ANY_CUE, _ANY_GIVEN = re.compile("[0-9@]"), re.compile(_CUE), re.compile(_GIVEN)
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _WORD = re.compile(r"[^\W\d_]+")
 _CONTEXT_CHARS = 32
@@ -32,7 +49,7 @@ Tokens = list[tuple[int, int]]
 
 
 def has_anchor(text: str) -> bool:
-    return bool(_DIGIT_OR_AT.search(text) or _ANY_CUE.search(text))
+    return bool(_DIGIT_OR_AT.search(text) or _ANY_CUE.search(text) or _ANY_GIVEN.search(text))
 
 
 def regions(text: str) -> Iterator[Tokens]:
@@ -44,6 +61,9 @@ def regions(text: str) -> Iterator[Tokens]:
 def lattice(text: str, tokens: Tokens) -> Iterator[Candidates]:
     """For each token of a region, the segments of up to `MAX_ENTITY_TOKENS` that end with it and hold an anchor."""
     addressed = {cue.end() for cue in _ANY_CUE.finditer(text, tokens[0][0], tokens[-1][1])}
+    surnames = {name.start(): name.end() for name in _ANY_GIVEN.finditer(text, tokens[0][0], tokens[-1][1])}
+    leads = dict.fromkeys(surnames, "given") | dict.fromkeys(addressed, "address")
+    names = {*addressed, *surnames.values()}
     openings: dict[int, list[str]] = {}
     shapes: list[str] = []
     anchor = -1
@@ -51,15 +71,15 @@ def lattice(text: str, tokens: Tokens) -> Iterator[Candidates]:
         token = text[start:end]
         shapes.append(" " * text[start - 1 : start].isspace() + _shape(token))
         if token.isalnum() or token in "+(":
-            openings[last] = _opening_features(text, start, start in addressed)
+            openings[last] = _opening_features(text, start, leads.get(start, ""))
         openings.pop(last - MAX_ENTITY_TOKENS, None)
-        if start in addressed or _DIGIT_OR_AT.search(token):
+        if start in names or _DIGIT_OR_AT.search(token):
             anchor = last
-        closing = [f"after={_edge(text[end : end + 2])}", f"last={token.lower() if token.isalpha() else ''}"]
-        closing.append(f"ending={token[-3:].lower() if token.isalpha() else ''}")
+        word = "street" if token in STREETS else "place" if token in PLACES else "other" if token.isalpha() else ""
+        closing = [f"after={_edge(text[end : end + 2])}", f"last={word}"]
         closing.append(f"next={_edge(text[end : end + 1])}{_shape(text[end + 1 : end + 2])} last={shapes[-1][-1:]}")
         yield [
-            (first, [*opening, *closing, *_span_features(text[tokens[first][0] : end], shapes[first:], opening[0])])
+            (first, _span_features(text[tokens[first][0] : end], shapes[first:], opening, closing))
             for first, opening in openings.items()
             if first <= anchor and token.isalnum()
         ]
@@ -81,26 +101,29 @@ def _edge(outward: str) -> str:
     return "joined" if any(character.isalnum() for character in outward) else "punctuation"
 
 
-def _opening_features(text: str, start: int, is_addressed: bool) -> list[str]:
+def _opening_features(text: str, start: int, lead: str) -> list[str]:
     before = text[max(0, start - _CONTEXT_CHARS) : start]
     words = _WORD.findall(before.lower())[-3:]
     assigned = before.rstrip(" \"'").endswith(("=", ":"))
     return [
-        f"lead={'address' if is_addressed else 'assignment' if assigned else ''}",
+        f"lead={lead or ('assignment' if assigned else '')}",
         f"before={'assignment' if assigned else _edge(before[:-3:-1])}",
         *(f"near={word}" for word in words),
         *(f"previous={word}" for word in words[-1:]),
     ]
 
 
-def _span_features(span: str, shapes: list[str], lead: str) -> list[str]:
-    shape = "".join(shapes).strip()
+def _span_features(span: str, shapes: list[str], opening: list[str], closing: list[str]) -> list[str]:
+    lead, shape = opening[0], "".join(shapes).strip()
     outline = re.sub("[0-9]+", "9", shape)
     digits = min(len(digits_of(span)), 25)
     valid = [kind for kind, start, end in pattern_spans(span) if end - start == len(span)]
     valid += ["iban"] * is_iban(span) + ["ipv6"] * _is_ipv6(span)
     return [
         "entity",
+        *opening,
+        *closing,
+        " ".join([lead, *closing]),
         f"shape={shape}",
         f"outline={outline}",
         f"outline={outline} {lead}",
@@ -108,7 +131,7 @@ def _span_features(span: str, shapes: list[str], lead: str) -> list[str]:
         f"digits={digits} opening={span[0] if span[0] in '+(0' else ''}",
         f"valid={','.join(valid)}",
         f"valid={','.join(valid)} outline={outline}",
-        *(f"stem={word[-3:]}" for word in _WORD.findall(span.lower())[:1] if outline.startswith("W")),
+        *(f"stem={word[-3:]}" for word in _WORD.findall(span.lower())[:1] if outline.startswith("W") and digits),
     ]
 
 
