@@ -14,8 +14,10 @@ from tests.support import assert_same_rows
 from ticketloom.llm.pii import find_pii, fit_pii_model, redact_pii, standard_pii_model
 from ticketloom.llm.pii_examples import made_up_examples
 from ticketloom.llm.pii_patterns import PATTERN_KINDS, pattern_spans
+from ticketloom.llm.pii_segments import best_entities, forms, lattice
+from ticketloom.llm.pii_tokens import PartScorer
 from ticketloom.llm.queries import personal_data
-from ticketloom.llm.semi_crf import SemiMarkovCrf
+from ticketloom.llm.semi_crf import MAX_ENTITY_TOKENS, SemiMarkovCrf
 
 
 def by_plain_patterns(text):
@@ -92,6 +94,40 @@ def test_a_model_fitted_on_a_bounded_sample_finds_held_out_entities(spark):
     assert len(found & wanted) >= 0.93 * max(len(found), len(wanted))
 
 
+def test_unlisted_names_and_secrets_without_digits_are_redacted(spark):
+    # These names and passwords are made up for the test.
+    cases = {
+        "Priya Sharma met Wei Zhang": "[PERSON] met [PERSON]",
+        "Mark Okafor signed": "[PERSON] signed",
+        "We spoke to Łukasz Kowalski and Иван Петров.": "We spoke to [PERSON] and [PERSON].",
+        "password: Sunshine": "password: [SECRET]",
+        'db_password = "correct-horse-battery"': 'db_password = "[SECRET]"',
+        "word " * 2047 + "Aisha Bello signed": "word " * 2047 + "[PERSON] signed",
+        "weather: Sunshine": "weather: Sunshine",
+        "the password policy changed": "the password policy changed",
+    }
+    assert_same_rows(redact_pii(texts_table(spark, cases), standard_pii_model()), list(enumerate(cases.values())))
+
+
+def test_labels_are_learned_in_text_without_capitals_digits_or_signs(spark):
+    # These names are made up for the test.
+    names = ["".join(letters) for letters in product("bdk", "aeiou", "lmn", "ao")]
+    rows = [(f"it was signed by {name} at noon", [("person", 17, 21)]) for name in names]
+    labelled = table(spark, rows, "text string, spans array<struct<kind string, start int, end int>>")
+    redacted = redact_pii(texts_table(spark, ["it was signed by priya at noon"]), fit_pii_model(labelled))
+    assert redacted.first().text == "it was signed by [PERSON] at noon"
+
+
+def test_skipping_hopeless_segments_gives_the_best_labelling_of_all_segments():
+    scorer = PartScorer(standard_pii_model())
+    texts = [text for text, _ in made_up_examples(150, seed=3)]
+    for tokens in map(scorer.tokenizer(), [*texts, " ".join(texts)]):
+        numbers = range(len(tokens))
+        every = {last: list(numbers[max(0, last + 1 - MAX_ENTITY_TOKENS) : last + 1]) for last in numbers}
+        expected = scorer.model.decode(lattice(tokens, numbers, forms(tokens), every), len(tokens))
+        assert list(best_entities(tokens, scorer)) == expected
+
+
 def test_null_texts_and_empty_tables_have_no_spans(spark):
     assert_same_rows(find_pii(texts_table(spark, [None, ""]), standard_pii_model()), [(0, []), (1, [])])
     assert find_pii(texts_table(spark, []), standard_pii_model()).collect() == []

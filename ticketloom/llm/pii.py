@@ -1,7 +1,7 @@
 """Finding and redacting personal data with a semi-Markov CRF, on top of patterns for the kinds of fixed form.
 
 The patterns are certain but rigid: a card number right behind an IP address runs into it and fails its check. The
-CRF weighs all segmentations of such a stretch, and also finds kinds that only their context gives away.
+CRF weighs all segmentations of the whole text, and also finds kinds that only their context gives away.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from ticketloom.llm.frames import bounded_sample, text_or_empty
 from ticketloom.llm.pii_examples import Example, made_up_examples
 from ticketloom.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from ticketloom.llm.pii_segments import has_anchor, lattice, regions
-from ticketloom.llm.semi_crf import SemiMarkovCrf
+from ticketloom.llm.pii_segments import best_entities, forms, lattice
+from ticketloom.llm.pii_tokens import PartScorer, Tokens
+from ticketloom.llm.semi_crf import Labelled, SemiMarkovCrf
 from ticketloom.llm.tasks import map_rows, type_of
 
 KINDS = (*PATTERN_KINDS, "iban", "national_id", "secret", "person", "address")
@@ -24,7 +25,8 @@ KINDS = (*PATTERN_KINDS, "iban", "national_id", "secret", "person", "address")
 def fit_pii_model(labelled: DataFrame, max_examples: int = 20_000) -> SemiMarkovCrf:
     """Train on at most `max_examples` distinct rows of a sentence `text` and its `spans` (`kind`, `start`, `end`).
 
-    Spans of other `KINDS`, and spans that are no candidate segment, count as ordinary text.
+    A span stands for the tokens that it touches. Spans of other `KINDS`, or of more than `MAX_ENTITY_TOKENS`, count
+    as ordinary text.
     """
     spans = F.transform("spans", lambda span: F.struct(span.kind, span.start, span.end))
     sample = bounded_sample(labelled.select(text_or_empty("text").alias("text"), spans.alias("spans")), max_examples)
@@ -45,9 +47,11 @@ def find_pii(docs: DataFrame, model: SemiMarkovCrf) -> DataFrame:
     texts have none, texts of any length are read whole, every repeat of a row gets its own answer, and other
     columns are ignored.
     """
+    scorer = PartScorer(model)
 
     def find(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((doc_id, _spans(text, model)) for doc_id, text in rows)
+        tokens_of = scorer.tokenizer()
+        return ((doc_id, _spans(tokens_of(text), scorer)) for doc_id, text in rows)
 
     spans = "spans array<struct<kind string, start long, end long, by_pattern boolean>>"
     return map_rows(docs.select("doc_id", text_or_empty("text")), find, f"doc_id {type_of(docs, 'doc_id')}, {spans}")
@@ -58,36 +62,38 @@ def redact_pii(docs: DataFrame, model: SemiMarkovCrf) -> DataFrame:
 
     Overlapping spans become one, named after the first. Null texts stay null, and other columns as they are.
     """
+    scorer = PartScorer(model)
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array((_redacted(text.as_py(), model) if text.is_valid else None for text in texts), pa.string())
+        tokens_of = scorer.tokenizer()
+        results = (_redacted(tokens_of(text.as_py()), scorer) if text.is_valid else None for text in texts)
+        return pa.array(results, pa.string())
 
     return docs.withColumn("text", redacted("text"))
 
 
 def _trained(examples: Iterable[Example]) -> SemiMarkovCrf:
-    sequences = []
-    for text, spans in examples:
-        for tokens in regions(text):
-            firsts = {start: number for number, (start, _) in enumerate(tokens)}
-            ends = {end: number + 1 for number, (_, end) in enumerate(tokens)}
-            entities = [
-                (firsts[start], ends[end], KINDS.index(kind) + 1)
-                for kind, start, end in spans
-                if kind in KINDS and start in firsts and end in ends
-            ]
-            sequences.append((list(lattice(text, tokens)), entities))
-    return SemiMarkovCrf.fit(sequences, len(KINDS) + 1)
-
-
-def _spans(text: str, model: SemiMarkovCrf) -> list[tuple[str, int, int, bool]]:
-    if not has_anchor(text):
-        return []
-    found = [(*span, True) for span in pattern_spans(text)]
-    for tokens in regions(text):
-        entities = model.decode(lattice(text, tokens), len(tokens))
-        found += [(KINDS[label - 1], tokens[first][0], tokens[end - 1][1], False) for first, end, label in entities]
+    return SemiMarkovCrf.fit((_labelled(*example) for example in examples), len(KINDS) + 1)
+
+
+def _labelled(text: str, spans: Iterable[tuple[str, int, int]]) -> Labelled:
+    tokens = Tokens(text)
+    numbers = range(len(tokens))
+    places = [tokens.span(number, number) for number in numbers]
+    entities = []
+    for kind, start, end in spans:
+        if kind in KINDS and start is not None and end is not None:
+            touched = [number for number, (left, right) in enumerate(places) if left < end and start < right]
+            entities += [(first, touched[-1] + 1, KINDS.index(kind) + 1) for first in touched[:1]]
+    return Labelled(list(lattice(tokens, numbers, forms(tokens), {})), entities, list(map(tokens.parts, numbers)))
+
+
+def _spans(tokens: Tokens, scorer: PartScorer) -> list[tuple[str, int, int, bool]]:
+    # Every pattern holds a digit or an `@`.
+    found = [(*span, True) for span in pattern_spans(tokens.text)] if tokens.figures().any() else []
+    for first, end, label in best_entities(tokens, scorer):
+        found.append((KINDS[label - 1], *tokens.span(first, end - 1), False))
 
     kept, matched_until = [], 0
     for kind, start, end, by_pattern in sorted(found, key=lambda span: (span[1], not span[3])):
@@ -98,9 +104,9 @@ def _spans(text: str, model: SemiMarkovCrf) -> list[tuple[str, int, int, bool]]:
     return sorted(kept, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
-def _redacted(text: str, model: SemiMarkovCrf) -> str:
-    pieces, position = [], 0
-    for kind, start, end, _ in _spans(text, model):
+def _redacted(tokens: Tokens, scorer: PartScorer) -> str:
+    text, pieces, position = tokens.text, [], 0
+    for kind, start, end, _ in _spans(tokens, scorer):
         if start >= position:
             pieces += [text[position:start], f"[{kind.upper()}]"]
         position = max(position, end)

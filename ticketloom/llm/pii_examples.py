@@ -5,24 +5,46 @@ from collections.abc import Callable
 from random import Random
 
 from ticketloom.llm.pii_patterns import is_iban, passes_luhn
-from ticketloom.llm.pii_segments import GIVEN_NAMES, NAME_CUES, PLACES, STREETS
+from ticketloom.llm.pii_words import GIVEN_NAMES, NAME_CUES, ORDINARY_WORDS, PARTICLES, PLACES, STREETS
 
 Example = tuple[str, list[tuple[str, int, int]]]
 
 # In a form, # stands for a digit, % for one from 1 to 9, ^ for a capital, ~ for a hex digit, * for a letter or digit,
-# ¤ for a word, § for a capitalised word, ¶ for a given name and ° for a number up to 255.
+# ¬ for a letter, ± for a symbol, ¤ for a word, § for a capitalised word, ¶ for a given name, † for a particle, ‡ for
+# a capitalised ordinary word and ° for a number up to 255.
 _ALPHABETS = {
     "#": string.digits,
     "%": "123456789",
     "^": string.ascii_uppercase,
     "~": "0123456789abcdef",
     "*": string.ascii_letters + string.digits * 2,
+    "¬": string.ascii_letters,
+    "±": "!#$%&*+/|",
+    "¶": GIVEN_NAMES,
+    "†": (*PARTICLES, *PARTICLES, *map(str.title, PARTICLES)),
+    "‡": ORDINARY_WORDS,
 }
 _ADDRESSES = (*(f"%{more} § {street}" for street in STREETS for more in ("#", "##")), "§straße %#", "§weg %")
-_NAMESAKES = tuple(f"¶ {place}" for place in PLACES)
+_NAMESAKES = tuple(f"{name} {place}" for name in "¶§" for place in PLACES)
 _KEYS = ("#" + "~" * 31, "#" + "~" * 39, "#" + "~" * 63, "#" + "*" * 23, "¤_#" + "*" * 35, "¤-#" + "*" * 31, "¤¤§##")
 _PHONES = ("+1 (###) ###-####", "+%# ## #### ####", "+%# % ## ## ## ##", "+%##########", "(%##) ###-####")
-_GREETINGS = tuple(f"{cue}{end} " for cue in NAME_CUES for end in ("", ".", ","))
+_GREETINGS = tuple(f"{cue}{end} " for cue in NAME_CUES for end in ("", "." if len(cue) <= 4 else "", ","))
+_GREETINGS += ("Regards,\n", "Name: ") * 3
+_NAMES = (*["§ §"] * 6, "§ ¶", "§ § §", "§ §-§", "§-§ §", "§ ^. §", "§ † §", "¶ † §", "§ O'§", "§ Mc§", "¶ Mc§")
+_NAMES += ("§-¤ §", "§ †-§")
+_BEFORE_NAMES = ("", "", "", "", "‡ ", "‡ ", "§: ", "(", "¤, ", '"')
+_PASSWORDS = ("¤", "¤", "§", "§", "§§", "¤§", "¤-¤-¤", "¤_¤", "§±¤", "¤@¤", "¬" * 12, "¬" * 32, "^" * 8)
+_SECRET_NAMES = (
+    "password", "password", "Password", "DB_PASSWORD", "passwd", "pwd", "passphrase", "secret", "token", "api_key",
+    "Passwort", "mot de passe", "contraseña",
+)
+_SIGNS = (": ", ": ", ": ", "=", " = ", " : ", ' = "', " = '", '="', '": "')
+_SECRET_SETTINGS = tuple(name + sign for name in _SECRET_NAMES for sign in _SIGNS)
+_OTHER_SETTINGS = tuple(name + sign for name in ("¤", "¤", "§", "‡", "¤_¤", "^^^^") for sign in _SIGNS)
+_PROSE = (
+    *["¤ "] * 6, "¤, ", "† ¤ ", "¤. § ¤ ", "¤.\n§ ¤ ", "¤. ‡ ¤ ", "¤. §. ", "¤. §, ¤ ", "¤. § † ¤ ", "¤.\n§.\n",
+    "¤±±± ", "¤ ± ", "¤. §±±± ", "¤. ^ ¤ ", "¤-¤ ", "¤\n", "¤. § †. § ¤ ", "¤. § ¤. § ¤ ",
+)
 
 # For each kind: its forms, and the phrases that announce them. An empty phrase means that the form suffices.
 _PERSONAL = (
@@ -33,18 +55,25 @@ _PERSONAL = (
     ("national_id", ("%##-##-####",), ("", "SSN ", "social security number ")),
     ("secret", _KEYS, ('token = "', "api_key=", "secret: ", "password: ", "password = '", "Bearer ", 'key = "')),
     ("person", ("§", "§ §", "§ §", "§ §-§", "§ § §", "¶ §"), _GREETINGS),
-    ("person", ("¶ §", "¶ §", "¶ §", "¶ ¶ §", "¶ §-§", "¶-¶ §", "¶ ^. §"), ("", "", "", "§ ", "§: ", "(")),
+    ("person", ("¶ §", "¶ §", "¶ §", "¶ ¶ §", "¶ §-§", "¶-¶ §", "¶ ^. §"), _BEFORE_NAMES),
+    *[("person", _NAMES, _BEFORE_NAMES)] * 3,
+    *[("secret", _PASSWORDS, _SECRET_SETTINGS)] * 3,
+    ("secret", (*_KEYS, "¤#", "§##", "§####", "§±##"), _SECRET_SETTINGS),
     ("address", _ADDRESSES, ("",)),
 )
 _HARMLESS = (
     (("%", "%#", "%##", "19##", "20##", "%####", "%,###", "%,###,###", "%#.##"), ("", "page ", "$")),
     (("% ###", "%# %# %#", "%.# %.# %.#", "%## %# % %###"), ("",)),
     (("20##-0%-1#", "1#.0%.20##", "0%/1#/20##", "1#:3#", "1#:2#:4#", "19##-20##", "%# § 20##"), ("", "on ", "date: ")),
-    (("%.#", "%.#.##", "v%.#", "§ %", "§ §, § %.#", "^^ ^^-^^ %.#", "%# §", "%# § §", "^#", "%#¤"), ("", "version ")),
+    (("%.#", "%.#.##", "v%.#", "§ %", "§ §, § %.#", "^^ ^^-^^ %.#", "%# §", "%# § ‡", "^#", "%#¤"), ("", "version ")),
     (("%##.9##.°.°", "°.°.°.°.°", "978-#-##-######-#", "%#######", "%#########", "^^-######"), ("", "order ", "ISBN ")),
     (_KEYS, ("", "commit ", "sha256: ", 'id = "', "checksum ")),
     (("@¤", "¤@¤", "% @ %#"), ("",)),
     (_NAMESAKES, ("",)),
+    (("§", "¶", "‡ §", "‡ ¶", "§ ‡", "‡ ‡", "‡ ‡ ‡", "‡ § ‡", "^^^ ‡", "^^^ §", "^^^ ^^^^", "§, §", "§\n§"), ("",)),
+    (("§ ‡", "‡ §", "‡ ¶", "§ ¤ §", "§. §", "§ ‡ §", "† §"), ("",)),
+    *[(_PASSWORDS, _OTHER_SETTINGS)] * 2,
+    (("¤", "¤ ¤"), tuple(name + gap for name in _SECRET_NAMES for gap in (" ", " ", ", ", ". § ", " ¤: "))),
 )
 _ENDINGS = ("", "", "", "", ".", ",", "!!", ")", "***", ";")
 
@@ -56,45 +85,52 @@ def made_up_examples(count: int, seed: int = 0) -> list[Example]:
 
 
 def _example(random: Random) -> Example:
-    text, spans = "", []
+    text, spans, end = "", [], 0
     for _ in range(random.choice((1, 1, 2))):
-        text += _filled(random.choice(("", "¤ ¤ ", "§ ¤ ", "¤ ¤. ", "¤. § ", "^^^ ")), random)
         kind, phrase, value = _mention(random)
+        text += _filled("".join(random.choices(_PROSE, k=random.choice((0, 0, 2, 3)))), random)
+        # An unknown capitalised word right beside another would make a name that has no label.
+        opener = "¤. ‡ " if (phrase + value)[0].isupper() else "¤. § "
+        follower = "¤ " if value.split()[-1][0].isupper() else "§ ¤ "
+        text += _filled(random.choice(("", "", "¤ ¤ ", "§ ¤ ", "¤ ¤. ", opener, "^^^ ")), random)
         text += phrase
         if kind:
             spans.append((kind, len(text), len(text) + len(value)))
         ending = random.choice(("", ",") if kind in ("person", "address") and random.random() < 0.5 else _ENDINGS)
         text += value + (phrase[-1] if phrase.endswith(("'", '"')) else "") + ending + " "
-        text += _filled("¤ " if kind == "person" else random.choice(("", "¤ ", "¤ ", "§ ¤ ")), random)
-    return text, spans
+        end = len(text)
+        text += _filled("¤ " if kind == "person" else random.choice(("", "¤ ", "¤ ", follower)), random)
+    return text if random.random() < 0.8 else text[:end], spans
 
 
 def _mention(random: Random) -> tuple[str | None, str, str]:
     """A kind, or None for a look-alike, the phrase before it, and its value."""
     draw = random.random()
-    if draw < 0.16:
-        is_card = draw < 0.08
+    if draw < 0.11:
+        is_card = draw < 0.055
         number = _drawn(random.choice(("#" * 16, "#" * 16, "#" * 15)), lambda it: passes_luhn(it) == is_card, random)
         written = _grouped(number, ("", "", " ", "-"), random)
         return "card" if is_card else None, random.choice(("", "", "card ")), written
-    if draw < 0.24:
-        is_account = draw < 0.21
+    if draw < 0.17:
+        is_account = draw < 0.15
         form = random.choice(("DE" + "#" * 20, "FR" + "#" * 25, "ES" + "#" * 22, "GB##^^^^" + "#" * 14))
         number = _drawn(form, lambda it: is_iban(it) == is_account, random)
         return "iban" if is_account else None, random.choice(("", "IBAN ")), _grouped(number, ("", " "), random)
-    kind, forms, phrases = random.choice(_PERSONAL) if draw < 0.68 else (None, *random.choice(_HARMLESS))
+    if draw < 0.19:
+        return None, "", " ".join([_filled(random.choice("§§§‡†^"), random)] * random.randint(3, 20))
+    kind, forms, phrases = random.choice(_PERSONAL) if draw < 0.67 else (None, *random.choice(_HARMLESS))
     return kind, _filled(random.choice(phrases), random), _filled(random.choice(forms), random)
 
 
 def _filled(form: str, random: Random) -> str:
     def piece(symbol: str) -> str:
+        if symbol == "¤" and random.random() < 0.3:
+            return random.choice(ORDINARY_WORDS).lower().encode("ascii", "ignore").decode()
         if symbol in "¤§":
-            syllables = range(random.randint(1, 4))
+            syllables = range(random.randint(2, 4))
             word = "".join(random.choice("bcdfghlmnprstv") + random.choice("aeiou") for _ in syllables)
             word += random.choice(("", random.choice(string.ascii_lowercase)))
             return word.title() if symbol == "§" else word
-        if symbol == "¶":
-            return random.choice(GIVEN_NAMES)
         if symbol == "°":
             return str(random.randrange(random.choice((10, 256, 256))))
         return random.choice(_ALPHABETS.get(symbol, symbol))

@@ -1,88 +1,88 @@
-"""The segments of a text that could be personal data, and the whole-span features by which they are judged.
+"""The segments of a text, and the features by which they are judged.
 
-An entity holds an *anchor*: a digit, an `@`, or the capitalised word behind a form of address or a given name. Far
-from all anchors every token is outside, so the best labelling of a text is that of each *region* around its anchors.
+Every run of up to `MAX_ENTITY_TOKENS` tokens can be an entity. A *form*, such as a number or an address, is judged by
+its whole shape and its check digits. Any other segment is judged by the sum of its tokens' parts.
 """
 
 import ipaddress
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
+
 from ticketloom.llm.pii_patterns import digits_of, is_iban, pattern_spans
-from ticketloom.llm.semi_crf import Candidates
-
-MAX_ENTITY_TOKENS = 16
-
-# Titles and phrases that introduce a person's name.
-NAME_CUES = (
-    "Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sra",
-    "Dear", "Regards", "regards", "Sincerely", "Name", "name is", "m'appelle", "heiße", "me llamo",
-)
-
-# Common English, French, German and Spanish given names, without those that are ordinary words too.
-GIVEN_NAMES = tuple(
-    "Alain Alejandro Alexander Alice Amanda Amy Ana Andrea Andreas Andrew Angela Anna Anne Anthony Antoine Antonio "
-    "Barbara Benjamin Brian Camille Carlos Carmen Catherine Charles Charlotte Christine Christopher Claire Claudia "
-    "Cristina Daniel David Deborah Diego Edward Elena Elizabeth Emily Emma Eric Fernando Francisco François Gabriel "
-    "George Hannah Hans Helen Isabel Isabelle Jacques James Jane Jason Javier Jean Jennifer Jessica John Jonathan "
-    "Jorge Joseph José Juan Julia Julie Jürgen Karen Karl Katharina Kevin Klaus Laura Linda Lisa Louis Lucas Lucía "
-    "Luis Lukas Manuel Margaret Maria Marie Marta Martin Mary María Matthew Michael Michel Michelle Miguel Monika "
-    "Nancy Nathalie Nicolas Nicole Oliver Olivia Pablo Patricia Patrick Paul Pedro Peter Petra Philippe Pierre Rachel "
-    "Rafael Rebecca Richard Robert Sabine Samuel Sandra Sarah Sophie Stefan Stephanie Stephen Steven Susan Susanne "
-    "Sylvie Thomas Timothy Ursula William Wolfgang".split()
-)
-# Words that end the name of a street, and of any place that may be called after a person.
-STREETS = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard")
-PLACES = (*STREETS, "Airport", "College", "Hospital", "Island", "University")
-
-_GIVEN = rf"(?:{'|'.join(GIVEN_NAMES)})[ -](?=[A-ZÀ-ÖØ-Þ])"
-_CUE = rf"(?:{'|'.join(NAME_CUES)})[.,:]?\s(?=[A-ZÀ-ÖØ-Þ])"
-_CAPITALISED = r"[A-ZÀ-ÖØ-Þ]\S*+"
-_ANCHOR = rf"(?:[^\s0-9@]*+[0-9@]\S*+|{_CUE}(?:{_CUE})?\S++|[^\w\s]?(?=[A-Z]){_GIVEN}\S++)"
-_REGION = re.compile(rf"(?<!\S)(?:(?:{_CAPITALISED} ){{0,3}}?{_ANCHOR} ?)++(?:{_CAPITALISED} ?){{0,3}}")
-_DIGIT_OR_AT, _ANY_CUE, _ANY_GIVEN = re.compile("[0-9@]"), re.compile(_CUE), re.compile(_GIVEN)
-_TOKEN = re.compile(r"[^\W_]+|\S")
+from ticketloom.llm.pii_tokens import PartScorer, Tokens
+from ticketloom.llm.pii_words import PLACES, STREETS
+from ticketloom.llm.semi_crf import MAX_ENTITY_TOKENS, Candidates, Entity, joined
+
 _WORD = re.compile(r"[^\W\d_]+")
 _CONTEXT_CHARS = 32
 
-Tokens = list[tuple[int, int]]
+# For the last token of some segments, the first token of each.
+Segments = dict[int, list[int]]
 
 
-def has_anchor(text: str) -> bool:
-    return bool(_DIGIT_OR_AT.search(text) or _ANY_CUE.search(text) or _ANY_GIVEN.search(text))
+def forms(tokens: Tokens) -> Segments:
+    """The segments that hold a digit or an `@`, end in a letter or digit, and in which no prose resumes."""
+    figures = tokens.figures()
+    if not figures.any():
+        return {}
+    places = np.arange(len(tokens))
+    latest = np.maximum.accumulate(np.where(figures, places, -1))
+    earliest = np.maximum(np.maximum.accumulate(places * tokens.resumptions()), places - MAX_ENTITY_TOKENS + 1)
 
+    def can_open(token: int) -> bool:
+        return tokens.pieces[token][-1].isalnum() or tokens.pieces[token][-1] in "+("
 
-def regions(text: str) -> Iterator[Tokens]:
-    """The start and end of the tokens of each region: runs of letters and digits, and single other characters."""
-    for region in _REGION.finditer(text):
-        yield [token.span() for token in _TOKEN.finditer(text, *region.span())]
+    return {
+        last: list(filter(can_open, range(earliest[last], latest[last] + 1)))
+        for last in np.flatnonzero(earliest <= latest).tolist()
+        if tokens.pieces[last][-1].isalnum()
+    }
 
 
-def lattice(text: str, tokens: Tokens) -> Iterator[Candidates]:
-    """For each token of a region, the segments of up to `MAX_ENTITY_TOKENS` that end with it and hold an anchor."""
-    addressed = {cue.end() for cue in _ANY_CUE.finditer(text, tokens[0][0], tokens[-1][1])}
-    surnames = {name.start(): name.end() for name in _ANY_GIVEN.finditer(text, tokens[0][0], tokens[-1][1])}
-    leads = dict.fromkeys(surnames, "given") | dict.fromkeys(addressed, "address")
-    names = {*addressed, *surnames.values()}
-    openings: dict[int, list[str]] = {}
-    shapes: list[str] = []
-    anchor = -1
-    for last, (start, end) in enumerate(tokens):
+def lattice(tokens: Tokens, stretch: range, wholes: Segments, sums: Segments) -> Iterator[Candidates]:
+    """For each token of a stretch, the forms in `wholes` and the other segments in `sums` that end with it."""
+    text, openings, shapes = tokens.text, {}, []
+    for last in stretch:
+        start, end = tokens.span(last, last)
         token = text[start:end]
         shapes.append(" " * text[start - 1 : start].isspace() + _shape(token))
-        if token.isalnum() or token in "+(":
-            openings[last] = _opening_features(text, start, leads.get(start, ""))
+        openings[last] = start, _opening_features(text, start)
         openings.pop(last - MAX_ENTITY_TOKENS, None)
-        if start in names or _DIGIT_OR_AT.search(token):
-            anchor = last
         word = "street" if token in STREETS else "place" if token in PLACES else "other" if token.isalpha() else ""
         closing = [f"after={_edge(text[end : end + 2])}", f"last={word}"]
         closing.append(f"next={_edge(text[end : end + 1])}{_shape(text[end + 1 : end + 2])} last={shapes[-1][-1:]}")
-        yield [
-            (first, _span_features(text[tokens[first][0] : end], shapes[first:], opening, closing))
-            for first, opening in openings.items()
-            if first <= anchor and token.isalnum()
-        ]
+        features = {}
+        for first in wholes.get(last, ()):
+            begin, opening = openings[first]
+            features[first] = _span_features(text[begin:end], shapes[first - stretch.start :], opening, closing)
+        for first in sums.get(last, ()):
+            if first not in features:
+                features[first] = joined([tokens.parts(number) for number in range(first, last + 1)])
+        yield [(first - stretch.start, names) for first, names in features.items()]
+
+
+def best_entities(tokens: Tokens, scorer: PartScorer) -> Iterator[Entity]:
+    """The entities of the best labelling of the whole text.
+
+    A token that neither a form nor a contender covers is outside in that labelling, so the stretches between such
+    tokens are decoded one by one, each with the outside token that follows it.
+    """
+    wholes, sums = forms(tokens), defaultdict(list)
+    for first, last in scorer.contenders(tokens):
+        sums[last].append(first)
+    stretches: list[range] = []
+    for first, last in sorted((min(firsts), last) for last, firsts in (*wholes.items(), *sums.items()) if firsts):
+        end = min(last + 2, len(tokens))
+        if stretches and first < stretches[-1].stop:
+            stretches[-1] = range(stretches[-1].start, max(end, stretches[-1].stop))
+        else:
+            stretches.append(range(first, end))
+    for stretch in stretches:
+        for first, end, label in scorer.model.decode(lattice(tokens, stretch, wholes, sums), len(stretch)):
+            yield stretch.start + first, stretch.start + end, label
 
 
 def _shape(token: str) -> str:
@@ -101,12 +101,12 @@ def _edge(outward: str) -> str:
     return "joined" if any(character.isalnum() for character in outward) else "punctuation"
 
 
-def _opening_features(text: str, start: int, lead: str) -> list[str]:
+def _opening_features(text: str, start: int) -> list[str]:
     before = text[max(0, start - _CONTEXT_CHARS) : start]
     words = _WORD.findall(before.lower())[-3:]
     assigned = before.rstrip(" \"'").endswith(("=", ":"))
     return [
-        f"lead={lead or ('assignment' if assigned else '')}",
+        f"lead={'assignment' if assigned else ''}",
         f"before={'assignment' if assigned else _edge(before[:-3:-1])}",
         *(f"near={word}" for word in words),
         *(f"previous={word}" for word in words[-1:]),

@@ -4,15 +4,17 @@ A labelling cuts a sequence of tokens into segments. An entity segment scores th
 label, a token outside all entities scores 0, and each step from one label to the next has a weight of its own.
 """
 
-from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import accumulate, chain, count
 from typing import NamedTuple
 
 import numpy as np
 
 OUTSIDE = 0
+MAX_ENTITY_TOKENS = 16
+_ROUNDING = 1e-6
 
 # The possible entities that end with one token: the index of each one's first token, and its features.
 Candidates = Sequence[tuple[int, Sequence[str]]]
@@ -20,6 +22,64 @@ Candidates = Sequence[tuple[int, Sequence[str]]]
 Entity = tuple[int, int, int]
 
 
+class Parts(NamedTuple):
+    """The features that a token gives to a segment as its first token, as any later one, and as its last."""
+
+    opening: Sequence[str]
+    inside: Sequence[str]
+    closing: Sequence[str]
+
+
+class Labelled(NamedTuple):
+    """A sequence to learn from. With `parts`, each bounded segment that `lattice` lacks has those of its tokens."""
+
+    lattice: Sequence[Candidates]
+    entities: Collection[Entity]
+    parts: Sequence[Parts] = ()
+
+
+def joined(parts: Sequence[Parts]) -> list[str]:
+    """The features of the segment whose tokens have these parts."""
+    return [*parts[0].opening, *(name for part in parts[1:] for name in part.inside), *parts[-1].closing]
+
+
+class _Prepared(NamedTuple):
+    """The feature rows of a sequence's listed segments, then those of all opening, inside and closing parts."""
+
+    n_tokens: int
+    entities: Collection[Entity]
+    firsts: np.ndarray
+    lasts: np.ndarray
+    rows: np.ndarray
+    offsets: np.ndarray
+
+
+def _packed(rows: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.array([*chain(*rows)], np.int32), np.array([*accumulate(map(len, rows), initial=0)])
+
+
+def _prepared(example: Labelled, numbers: defaultdict[str, int]) -> _Prepared:
+    listed = [(first, last) for last, candidates in enumerate(example.lattice) for first, _ in candidates]
+    wholes = (names for candidates in example.lattice for _, names in candidates)
+    rows = [[0, *map(numbers.__getitem__, names)] for names in chain(wholes, *zip(*example.parts, strict=True))]
+    return _Prepared(len(example.lattice), example.entities, *np.array(listed, int).reshape(-1, 2).T, *_packed(rows))
+
+
+def _true_segments(scores: np.ndarray, entities: Collection[Entity]) -> tuple[np.ndarray, ...]:
+    """Where the segments of a labelling lie in `scores`. An entity that is not among them counts as outside."""
+    by_start = {
+        start: (end, label)
+        for start, end, label in entities
+        if 0 < end - start <= scores.shape[1] and np.isfinite(scores[end - 1, end - 1 - start, label])
+    }
+    start, places = 0, []
+    while start < len(scores):
+        end, label = by_start.get(start, (start + 1, OUTSIDE))
+        places.append((end - 1, end - 1 - start, label))
+        start = end
+    return tuple(np.array(places).T)
+
+
 class _Step(NamedTuple):
     """The segments that end with one token. The first is that token as an outside one."""
 
@@ -39,32 +99,46 @@ class SemiMarkovCrf:
     @classmethod
     def fit(
         cls,
-        examples: Sequence[tuple[Sequence[Candidates], Collection[Entity]]],
+        examples: Iterable[Labelled | tuple],
         n_labels: int,
         *,
         epochs: int = 4,
         rate: float = 0.5,
         min_examples: int = 3,
+        margin: float = 2.0,
     ) -> "SemiMarkovCrf":
-        """Maximise the conditional likelihood by AdaGrad, over the features of `min_examples` examples or more."""
-        seen: Counter[str] = Counter()
-        for lattice, _ in examples:
-            seen.update({name for candidates in lattice for _, names in candidates for name in names})
-        kept = sorted(name for name, count in seen.items() if count >= min_examples)
+        """Maximise the conditional likelihood by AdaGrad, over the features of `min_examples` examples or more.
+
+        True entities lose `margin` and false ones gain it, so that the truth must win clearly (Gimpel and Smith,
+        2010). The result is the mean of the weights over the later epochs, which no single example can sway.
+        """
+        numbers = defaultdict(count(1).__next__)
+        prepared = [_prepared(Labelled(*example), numbers) for example in examples if example[0]]
+        seen = Counter(number for example in prepared for number in set(example.rows.tolist()))
+        kept = sorted(name for name, number in numbers.items() if seen[number] >= min_examples)
         features = {name: row for row, name in enumerate(kept, start=1)}
         model = cls(features, np.zeros((len(kept) + 1, n_labels)), np.zeros((n_labels, n_labels)))
-        prepared = [([model._step(*step) for step in enumerate(lattice)], entities) for lattice, entities in examples]
+        row_of_number = np.array([0, *(features.get(name, 0) for name in numbers)])
+        for example in prepared:
+            example.rows[:] = row_of_number[example.rows]
 
         weight_squares, transition_squares = np.full_like(model.weights, 0.01), np.full_like(model.transitions, 0.01)
         order = np.random.default_rng(0)
-        for _ in range(epochs):
+        total = cls(features, np.zeros_like(model.weights), np.zeros_like(model.transitions))
+        for epoch in range(epochs):
             for number in order.permutation(len(prepared)):
-                rows, by_weight, by_transition = model._gradient(*prepared[number])
+                rows, by_weight, by_transition = model._gradient(prepared[number], margin)
+                # Unclipped, a few long examples would shrink all later steps of the commonest features.
+                by_weight, by_transition = by_weight.clip(-1, 1), by_transition.clip(-1, 1)
                 weight_squares[rows] += by_weight**2
                 transition_squares += by_transition**2
                 model.weights[rows] += rate * by_weight / np.sqrt(weight_squares[rows])
                 model.transitions[:] += rate * by_transition / np.sqrt(transition_squares)
-        return model
+                if epoch >= epochs // 2:
+                    total.weights[:] += model.weights
+                    total.transitions[:] += model.transitions
+        n_steps = max(1, (epochs - epochs // 2) * len(prepared))
+        return cls(features, total.weights / n_steps, total.transitions / n_steps)
 
     def decode(self, lattice: Iterable[Candidates], n_tokens: int) -> list[Entity]:
         """The entities of the best labelling, by one pass that chooses boundaries and labels together."""
@@ -88,50 +162,96 @@ class SemiMarkovCrf:
             end, label = start, int(best_before[start, label])
         return entities[::-1]
 
+    def scores(self, feature_lists: Iterable[Sequence[str]]) -> np.ndarray:
+        """One row for each list of features: the sum of their weights for each label."""
+        rows, offsets = self._rows(feature_lists)
+        return np.add.reduceat(self.weights[rows], offsets[:-1])
+
+    def contenders(self, opening: np.ndarray, inside: np.ndarray, closing: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The first and last token of each segment that the best labelling can hold, from the scores of all parts.
+
+        Any other segment scores less than its tokens do as outside ones, whatever its label and its neighbours'.
+        """
+        steps = self.transitions
+        into, out_of = (steps - steps[:, [OUTSIDE]]).max(axis=0), (steps - steps[OUTSIDE]).max(axis=1, initial=0)
+        allowance = into + out_of + _ROUNDING
+        allowance[OUTSIDE] = -np.inf
+        running = (inside - steps[OUTSIDE, OUTSIDE]).cumsum(axis=0)
+        heads, tails = opening - running, running + closing + allowance
+        best_heads, reach = heads.copy(), 1
+        while reach < MAX_ENTITY_TOKENS:
+            best_heads[reach:] = np.maximum(best_heads[reach:], best_heads[:-reach])
+            reach *= 2
+        for last in dict.fromkeys((np.flatnonzero(best_heads + tails >= 0) // len(steps)).tolist()):
+            earliest = max(0, last - MAX_ENTITY_TOKENS + 1)
+            gains = (heads[earliest : last + 1] + tails[last]).max(axis=1)
+            yield from ((earliest + first, last) for first in np.flatnonzero(gains >= 0).tolist())
+
+    def _rows(self, feature_lists: Iterable[Sequence[str]]) -> tuple[np.ndarray, np.ndarray]:
+        return _packed([[0, *filter(None, map(self.features.get, names))] for names in feature_lists])
+
     def _step(self, token: int, candidates: Candidates) -> _Step:
-        rows = [[0], *([0, *filter(None, map(self.features.get, names))] for _, names in candidates)]
         starts = [token, *(start for start, _ in candidates)]
-        return _Step(np.array(starts), np.array([*chain(*rows)]), np.array([*accumulate(map(len, rows), initial=0)]))
+        return _Step(np.array(starts), *self._rows([(), *(names for _, names in candidates)]))
 
     def _scores(self, step: _Step) -> np.ndarray:
         scores = np.add.reduceat(self.weights[step.rows], step.offsets[:-1])
         scores[0, 1:] = scores[1:, OUTSIDE] = -np.inf
         return scores
 
-    def _gradient(self, steps: Sequence[_Step], entities: Collection[Entity]) -> tuple[np.ndarray, ...]:
+    def _gradient(self, example: _Prepared, margin: float) -> tuple[np.ndarray, ...]:
         """The rows of the features in use, and observed less expected counts for them and for the transitions."""
-        n_tokens, n_labels = len(steps), len(self.transitions)
-        scores = [self._scores(step) for step in steps]
+        n_tokens, n_labels = example.n_tokens, len(self.transitions)
+        # Segments are laid out by their last token and by how far before it their first one lies.
+        listed = example.lasts, example.lasts - example.firsts
+        firsts = np.arange(n_tokens)[:, None] - np.arange(listed[1].max(initial=MAX_ENTITY_TOKENS - 1) + 1)
+        starts = firsts.clip(0)
+        wholes, parts = np.split(np.add.reduceat(self.weights[example.rows], example.offsets[:-1]), [len(listed[0])])
+        scores = np.full((*firsts.shape, n_labels), -np.inf)
+        if len(parts):
+            opening, inside, closing = parts.reshape(3, n_tokens, n_labels)
+            running = inside.cumsum(axis=0)
+            scores = (opening - running)[starts] + (running + closing)[:, None]
+        scores[listed] = wholes
+        scores[firsts < 0] = scores[:, :, OUTSIDE] = -np.inf
+        scores[:, 0, OUTSIDE] = 0.0
+
+        truth = _true_segments(scores, example.entities)
+        scores[:, :, 1:] += margin
+        scores[truth] -= 2 * margin * (truth[2] != OUTSIDE)
+        surprises, by_transition = (-counts for counts in self._expected_counts(scores, starts))
+        surprises[truth] += 1
+        np.add.at(by_transition, ([OUTSIDE, *truth[2][:-1]], truth[2]), 1)
+        surprises[:, :, OUTSIDE] = 0.0
+        by_list = [surprises[listed]]
+        if len(parts):
+            surprises[listed] = 0.0
+            by_opening, by_closing = np.zeros((n_tokens, n_labels)), surprises.sum(axis=1)
+            np.add.at(by_opening, starts, surprises)
+            still_open = by_opening - by_closing
+            by_list += [by_opening, still_open.cumsum(axis=0) - still_open, by_closing]
+
+        order = np.argsort(example.rows, kind="stable")
+        rows, first_uses = np.unique(example.rows[order], return_index=True)
+        users = np.arange(len(example.offsets) - 1).repeat(np.diff(example.offsets))[order]
+        return rows[1:], np.add.reduceat(np.concatenate(by_list)[users], first_uses)[1:], by_transition
+
+    def _expected_counts(self, scores: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The expected counts of each segment with each label, and of the transitions."""
+        n_tokens, width, n_labels = scores.shape
         # Log sums over the labellings that end a segment of each label at a boundary, or go on into one from there.
         ending, entering = np.full((2, n_tokens + 1, n_labels), -np.inf)
         ending[0, OUTSIDE], entering[0] = 0.0, self.transitions[OUTSIDE]
-        for end, step in enumerate(steps, start=1):
-            ending[end] = np.logaddexp.reduce(entering[step.starts] + scores[end - 1])
+        for end in range(1, n_tokens + 1):
+            ending[end] = np.logaddexp.reduce(entering[starts[end - 1]] + scores[end - 1])
             entering[end] = np.logaddexp.reduce(ending[end][:, None] + self.transitions)
         total = np.logaddexp.reduce(ending[-1])
 
         # The same from the far end: over what follows a segment of each label, or begins with one.
         following, beginning = np.zeros_like(ending), np.full_like(ending, -np.inf)
-        surprises = [np.empty(0)] * n_tokens
-        for token, step in reversed(list(enumerate(steps))):
-            rest = scores[token] + following[token + 1]
-            surprises[token] = -np.exp(entering[step.starts] + rest - total)
-            np.logaddexp.at(beginning, step.starts, rest)
+        for token in reversed(range(n_tokens)):
+            reached = beginning[token::-1][:width]
+            np.logaddexp(reached, scores[token, : len(reached)] + following[token + 1], out=reached)
             following[token] = np.logaddexp.reduce(self.transitions + beginning[token], axis=1)
-        by_transition = -np.exp(ending[:, :, None] + self.transitions + beginning[:, None, :] - total).sum(axis=0)
-
-        # An entity that is not among the candidates cannot be learned, and counts as outside.
-        by_start = {start: (end, label) for start, end, label in entities if start in steps[end - 1].starts[1:]}
-        start, before = 0, OUTSIDE
-        while start < n_tokens:
-            end, label = by_start.get(start, (start + 1, OUTSIDE))
-            segment = 0 if label == OUTSIDE else steps[end - 1].starts.tolist().index(start, 1)
-            surprises[end - 1][segment, label] += 1
-            by_transition[before, label] += 1
-            start, before = end, label
-
-        rows, uses = np.unique(np.concatenate([step.rows for step in steps]), return_inverse=True)
-        by_weight = np.zeros((len(rows), n_labels))
-        sizes = np.concatenate([np.diff(step.offsets) for step in steps])
-        np.add.at(by_weight, uses, np.concatenate(surprises).repeat(sizes, axis=0))
-        return rows[1:], by_weight[1:], by_transition
+        steps = np.exp(ending[:, :, None] + self.transitions + beginning[:, None, :] - total).sum(axis=0)
+        return np.exp(entering[starts] + scores + following[1:, None] - total), steps
