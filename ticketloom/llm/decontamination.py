@@ -11,8 +11,10 @@ w shingles with a probability of at least t q / (q + w) under each permutation,
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
+from itertools import groupby
 from math import ceil, log
+from operator import itemgetter
 
 import numpy as np
 from pyspark import Broadcast
@@ -29,8 +31,8 @@ from ticketloom.workspace import materialize
 _PLAIN = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 # A partition's windows hold this many times the shingles of its smallest possible item.
 _WINDOW_RATIO = 8
-_FILTER_MASK = np.uint32((1 << 22) - 1)
-_INDEX_BYTES_PER_VALUE = 12
+_FILTER_BYTES_PER_KEY = 64
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def find_benchmark_items(
@@ -50,23 +52,27 @@ def find_benchmark_items(
 
     Null and wordless texts match nothing. An item of fewer than `shingle_words` words is too short to be evidence
     and matches only a document of just those words. Repeated rows on either side count once, and other columns
-    are ignored. The benchmark is broadcast in blocks of `block_bytes` plus one item at most; each block costs
-    one scan of `docs`, whose texts are never shuffled.
+    are ignored. Items stay on the executors, and `docs` is scanned twice however many there are. Only a Bloom filter
+    of at most `block_bytes` is broadcast; a fuller one lets more keys into the join, and never loses a match. Only
+    the texts of candidates are shuffled.
     """
     if not (0 < threshold <= 1 and 0 < miss_probability < 1):
         raise ValueError("The threshold and the miss probability lie between 0 and 1.")
     multipliers = minhash.permutations(ceil(log(miss_probability) / log(1 - threshold / (1 + _WINDOW_RATIO))), seed=0)
-    texts = docs.select(document_key().alias("document"), text_or_empty("text").cast("binary"))
-    items = benchmark.select("item_id", text_or_empty("text").cast("binary"))
+    text = text_or_empty("text").cast("binary").alias("text")
+    texts = docs.select("doc_id", document_key().alias("document"), text)
+    items = benchmark.select("item_id", text).withColumn("item", F.xxhash64("item_id", "text"))
+    pairs = materialize(_candidates(texts, items, shingle_words, multipliers, block_bytes), "contamination-candidates")
+
+    likely, _ = split_by_presence(texts, pairs.select("document.doc_id"), "doc_id")
+    suspects = join_skewed(likely.drop("doc_id"), pairs.select("document"), ["document"], "left_semi").distinct()
+    wanted = join_skewed(pairs, items.distinct(), ["item"])
+    # A document's own row has no item and sorts first, so its text is sent once for all of its candidates.
+    together = suspects.unionByName(wanted, allowMissingColumns=True).select("document", "item", "item_id", "text")
+    together = together.repartition("document").sortWithinPartitions("document", "item")
+    confirm = partial(_confirmed, shingle_words, Fraction(str(threshold)))
     schema = f"document {type_of(texts, 'document')}, item_id {type_of(items, 'item_id')}, containment double"
-
-    found = []
-    for block in _blocks(items, block_bytes, _INDEX_BYTES_PER_VALUE * len(multipliers)):
-        index = docs.sparkSession.sparkContext.broadcast((block, *_index(block, shingle_words, multipliers)))
-        search = partial(_search, index, shingle_words, Fraction(str(threshold)), multipliers)
-        found.append(materialize(map_rows(texts, search, schema), "contamination"))
-        index.destroy()
-    return reduce(DataFrame.union, found).distinct()
+    return materialize(map_rows(together, confirm, schema), "contamination").distinct()
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -99,67 +105,71 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).split()
 
 
-def _blocks(items: DataFrame, block_bytes: int, index_bytes: int) -> Iterator[list[tuple]]:
-    """The items that have words, in one block or more. Only one block is gathered at a time."""
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-        if _words(text):
-            block.append((item_id, bytes(text)))
-            size += len(text) + index_bytes
-    yield block
-
-
-def _keys(values: np.ndarray, permutation: np.ndarray) -> np.ndarray:
-    return permutation.astype(np.int64) << 32 | values
-
-
-def _index(block: Sequence[tuple], width: int, multipliers: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-    """A filter of all signature values, and for each partition its window, sorted keys and the keys' items."""
-    by_window: dict[int, dict[int, np.ndarray]] = {}
-    for number, (_, text) in enumerate(block):
-        hashes = np.unique(minhash.shingle_hashes(_words(text), width))
-        smallest_size = 1 << (len(hashes).bit_length() - 1)
-        by_window.setdefault(_WINDOW_RATIO * smallest_size, {})[number] = minhash.signature(hashes, multipliers)
-
-    occurs, partitions = np.zeros(int(_FILTER_MASK) + 1, bool), []
-    for window, signatures in sorted(by_window.items()):
-        values = np.stack(list(signatures.values()))
-        occurs[values >> 1 & _FILTER_MASK] = True
-        keys = _keys(values, np.arange(len(multipliers))).ravel()
-        order = np.argsort(keys)
-        partitions.append((window, keys[order], np.array(list(signatures), np.int32)[order // len(multipliers)]))
-    return occurs, partitions
-
-
-def _candidates(hashes: np.ndarray, multipliers: np.ndarray, occurs: np.ndarray, partitions: list[tuple]) -> set[int]:
-    """The items that share a signature value with a window. Wide windows are merged from the narrowest."""
-    narrowest = min(partitions[0][0], 512)
-    signatures = minhash.window_signatures(hashes, multipliers, narrowest)
-    found: set[int] = set()
-    for window, keys, items in partitions:
-        merged = np.minimum.reduceat(signatures, np.arange(0, len(signatures), window // narrowest))
-        rows, permutation = np.nonzero(occurs.take(merged >> 1 & _FILTER_MASK))
-        probes = _keys(merged[rows, permutation], permutation)
-        starts, ends = keys.searchsorted(probes), keys.searchsorted(probes, "right")
-        for hit in np.flatnonzero(ends > starts):
-            found.update(items[starts[hit] : ends[hit]].tolist())
-    return found
-
-
-def _search(
-    index: Broadcast, width: int, threshold: Fraction, multipliers: np.ndarray, rows: Iterator[tuple]
+def _candidates(texts: DataFrame, items: DataFrame, width: int, multipliers: np.ndarray, max_bytes: int) -> DataFrame:
+    """The distinct pairs of `document` and `item` in which a window has a signature value of the item."""
+    sign = partial(_item_keys, width, multipliers)
+    signatures = map_rows(items.select("item", "text"), sign, "item long, window long, keys array<long>")
+    signatures = materialize(signatures.distinct(), "benchmark-signatures")
+    index = signatures.select("item", F.explode("keys").alias("key"))
+    n_items, windows = signatures.agg(F.count("*"), F.sort_array(F.collect_set("window"))).first()
+
+    filter_bytes = min(max_bytes, _FILTER_BYTES_PER_KEY * n_items * len(multipliers))
+    bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(index, filter_bytes))
+    probe = partial(_window_keys, bloom, windows, width, multipliers)
+    probes = map_rows(texts.select("document", "text"), probe, f"document {type_of(texts, 'document')}, key long")
+    return join_skewed(probes, index, ["key"]).select("document", "item").distinct()
+
+
+def _keys(signatures: np.ndarray, window: int) -> np.ndarray:
+    """The partition, the permutation and the value of each entry as one number, scrambled without loss."""
+    permutations = np.arange(signatures.shape[-1], dtype=np.uint64)
+    return ((signatures | (permutations << 32 | window.bit_length() << 56)) * _MIXER).view(np.int64).ravel()
+
+
+def _item_keys(width: int, multipliers: np.ndarray, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """For each item that has words, the window of its partition and the keys of its signature."""
+    for item, text in rows:
+        if words := _words(text):
+            hashes = np.unique(minhash.shingle_hashes(words, width))
+            window = _WINDOW_RATIO << (len(hashes).bit_length() - 1)
+            yield item, window, _keys(minhash.signature(hashes, multipliers), window).tolist()
+
+
+def _bloom_filter(index: DataFrame, max_bytes: int) -> np.ndarray:
+    """A power of two of 64-bit slots, in one of which the executors set two bits for each `key`."""
+    bloom = np.zeros(1 << max(0, max_bytes.bit_length() - 4), np.int64)
+    one = F.lit(1).cast("long")
+    first, second = (F.call_function("shiftleft", one, F.shiftright("key", by).cast("int")) for by in (52, 58))
+    slot = F.shiftright("key", 30).bitwiseAND(len(bloom) - 1)
+    slots, bits = index.groupBy(slot).agg(F.bit_or(first.bitwiseOR(second))).toArrow().columns
+    bloom[slots.to_numpy()] = bits.to_numpy()
+    return bloom
+
+
+def _may_occur(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = bloom.take(keys >> 30 & len(bloom) - 1)
+    return (bits >> (keys >> 52 & 63) & bits >> (keys >> 58 & 63) & 1).astype(bool)
+
+
+def _window_keys(
+    bloom: Broadcast, windows: Sequence[int], width: int, multipliers: np.ndarray, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
-    block, occurs, partitions = index.value
+    """The keys of each document's windows that an item may have. Wide windows are merged from the narrowest."""
     for document, text in rows:
         words = _words(text)
-        if not (words and partitions):
+        if not (words and windows):
             continue
-        candidates = _candidates(minhash.shingle_hashes(words, width), multipliers, occurs, partitions)
-        present = minhash.shingle_set(words, width) if candidates else set()
-        for item_id, item_text in (block[number] for number in candidates):
-            wanted = minhash.shingle_set(_words(item_text), width)
+        narrowest = min(windows[0], 512)
+        signatures = minhash.window_signatures(minhash.shingle_hashes(words, width), multipliers, narrowest)
+        for window in windows:
+            keys = _keys(np.minimum.reduceat(signatures, np.arange(0, len(signatures), window // narrowest)), window)
+            yield from ((document, key) for key in set(keys[_may_occur(bloom.value, keys)].tolist()))
+
+
+def _confirmed(width: int, threshold: Fraction, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for document, group in groupby(rows, itemgetter(0)):
+        present = minhash.shingle_set(_words(next(group)[-1]), width)
+        for _, _, item_id, text in group:
+            wanted = minhash.shingle_set(_words(text), width)
             if (containment := Fraction(len(wanted & present), len(wanted))) >= threshold:
                 yield document, item_id, float(containment)
