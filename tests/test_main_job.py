@@ -1,6 +1,7 @@
 """The enrichment stream: its files, its console output, restarts and failures."""
 
 import json
+import time
 from datetime import timedelta
 from threading import Event, Timer
 
@@ -26,6 +27,31 @@ def topic(spark, tmp_path):
     return send
 
 
+@pytest.fixture
+def executor_log(spark, tmp_path, monkeypatch):
+    """Let the session pass for a cluster's, and return a function that waits for the rows that its tasks print."""
+    context, path = spark.sparkContext, tmp_path / "executor.log"
+    monkeypatch.setattr(context, "master", "spark://head:7077")
+    # Another environment gets new Python workers, whose output Spark copies to the JVM's current error stream.
+    monkeypatch.setitem(context.environment, "EXECUTOR_LOG", str(path))
+    usual, log = context._jvm.System.err, context._jvm.java.io.PrintStream(str(path))
+
+    def rows(at_least):
+        deadline = time.monotonic() + 10
+        while True:
+            lines = path.read_text("utf-8", "replace").split("\n")[:-1]
+            cells = (tuple(line.split(" | ")) for line in lines if not line.startswith("Batch "))
+            found = [row for row in cells if row != ENRICHED_FIELDS]
+            if len(found) >= at_least or time.monotonic() > deadline:
+                return found
+            time.sleep(0.1)
+
+    context._jvm.System.setErr(log)
+    yield rows
+    context._jvm.System.setErr(usual)
+    log.close()
+
+
 @pytest.mark.parametrize("query", [stream_enrich_to_json, stream_enrich_to_parquet])
 @pytest.mark.side_by_side
 def test_every_message_is_stored_enriched(spark, any_data, query):
@@ -77,6 +103,18 @@ def test_the_console_prints_a_whole_batch_unless_asked_for_a_preview(
     assert len(lines) == len({line.partition(" | ")[0] for line in lines}) == shown
 
 
+def test_on_a_cluster_the_executors_print_all_that_the_file_sinks_store(spark, topic, tmp_path, capsys, executor_log):
+    # Several tasks print at once, and each line is longer than a pipe takes in one piece.
+    for first in range(0, 400, 100):
+        stream = topic(*(ticket(number, request=f"été {number} " * 1000) for number in range(first, first + 100)))
+    job = Enrichment(spark, tmp_path / "out", SINKS).catch_up(stream)
+    heading, *others = capsys.readouterr().out.splitlines()
+    assert (heading, len(others)) == ("Batch 0: 400 rows, printed in the executors' logs", 0)
+    for sink in job.files.values():
+        stored = [map(str, row) for row in sink.read().select(*ROUTED_FIELDS).collect()]
+        assert_same_rows([row[:-1] for row in executor_log(400)], stored)
+
+
 def test_files_of_an_unfinished_batch_are_not_read(spark, topic, tmp_path):
     job = Enrichment(spark, tmp_path / "out", ["json"]).catch_up(topic(ticket(1)))
     (tmp_path / "out" / "json" / "part-99999-cut-short.json").write_text(json.dumps(ticket(2)))

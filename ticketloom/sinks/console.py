@@ -1,10 +1,15 @@
 """Printing a stream."""
 
+import os
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ticketloom.workspace import cached
+from ticketloom.workspace import cached, is_local
 
 _SEPARATOR = " | "
 _LINES_PER_CHUNK = 500
@@ -13,7 +18,9 @@ _LINES_PER_CHUNK = 500
 def console_writer(stream: DataFrame, checkpoint: str, preview: int | None = None) -> DataStreamWriter:
     """A writer that prints every row of every batch on a line, with cells untruncated.
 
-    With `preview` it prints only that many rows of a batch, and says of how many.
+    Rows are printed on the machine that holds them: to standard output in a local session, and to the executors'
+    logs on a cluster, where the caller sees how many there were. With `preview` it prints only that many rows of a
+    batch, always to the caller's standard output, and says of how many.
     """
 
     def print_batch(batch: DataFrame, batch_id: int) -> None:
@@ -26,7 +33,30 @@ def console_writer(stream: DataFrame, checkpoint: str, preview: int | None = Non
                 print(chunk)
         print(flush=True)
 
-    return stream.writeStream.foreachBatch(print_batch).option("checkpointLocation", checkpoint)
+    printer = print_batch if preview is not None or is_local(stream.sparkSession) else _print_on_executors
+    return stream.writeStream.foreachBatch(printer).option("checkpointLocation", checkpoint)
+
+
+def _print_on_executors(batch: DataFrame, batch_id: int) -> None:
+    """Let every task print its own rows, in one pass. Only their number comes back."""
+    columns = _SEPARATOR.join(batch.columns)
+
+    def print_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            heading = f"Batch {batch_id}: a part of {chunk.num_rows} rows\n{columns}".encode()
+            text = b"\n".join([heading, *chunk["line"].to_pylist(), b""])
+            # The tasks of an executor share one pipe, in which long writes would mix.
+            os.lockf(sys.stdout.fileno(), os.F_LOCK, 0)
+            try:
+                with open(sys.stdout.fileno(), "wb", closefd=False) as console:
+                    console.write(text)
+            finally:
+                os.lockf(sys.stdout.fileno(), os.F_ULOCK, 0)
+            yield pa.record_batch({"printed": [chunk.num_rows]})
+
+    counts = _lines(batch).select(F.col("line").cast("binary")).mapInArrow(print_partition, "printed long")
+    total = counts.agg(F.sum("printed")).first()[0] or 0
+    print(f"Batch {batch_id}: {total} rows, printed in the executors' logs", flush=True)
 
 
 def _lines(rows: DataFrame) -> DataFrame:
