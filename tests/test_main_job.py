@@ -115,6 +115,18 @@ def test_on_a_cluster_the_executors_print_all_that_the_file_sinks_store(spark, t
         assert_same_rows([row[:-1] for row in executor_log(400)], stored)
 
 
+def test_on_a_cluster_the_main_job_fetches_no_rows_but_a_preview(spark, topic, tmp_path, capsys, executor_log):
+    stream = topic(ticket(1, request="deux\r\nlignes"), ticket(2, request=""), None)
+    assert Enrichment(spark, tmp_path / "out").catch_up(stream).read().count() == 3
+    assert capsys.readouterr().out == "Batch 0: 3 rows, printed in the executors' logs\n"
+    expected = [("TCK-00000001", r"deux\r\nlignes"), ("TCK-00000002", ""), ("NULL", "NULL")]
+    assert_same_rows([(row[0], row[3]) for row in executor_log(3)], expected)
+
+    Enrichment(spark, tmp_path / "previewed", preview=2).catch_up(stream)
+    title, columns, *lines = capsys.readouterr().out.strip().split("\n")
+    assert (title, columns, len(lines)) == ("Batch 0: 2 of 3 rows", " | ".join(ENRICHED_FIELDS), 2)
+
+
 def test_files_of_an_unfinished_batch_are_not_read(spark, topic, tmp_path):
     job = Enrichment(spark, tmp_path / "out", ["json"]).catch_up(topic(ticket(1)))
     (tmp_path / "out" / "json" / "part-99999-cut-short.json").write_text(json.dumps(ticket(2)))
