@@ -127,6 +127,19 @@ def test_on_a_cluster_the_main_job_fetches_no_rows_but_a_preview(spark, topic, t
     assert (title, columns, len(lines)) == ("Batch 0: 2 of 3 rows", " | ".join(ENRICHED_FIELDS), 2)
 
 
+def test_on_a_cluster_a_restarted_job_prints_only_the_new_messages(spark, topic, tmp_path, capsys, executor_log):
+    def run(stream):
+        Enrichment(spark, tmp_path / "out").catch_up(stream)
+        return capsys.readouterr().out
+
+    assert run(topic(ticket(1), ticket(2))) == "Batch 0: 2 rows, printed in the executors' logs\n"
+    assert run(topic()) == "Batch 1: 0 rows, printed in the executors' logs\n"
+    stream = topic(ticket(3), ticket(3))
+    assert run(stream) == "Batch 2: 2 rows, printed in the executors' logs\n"
+    assert run(stream) == ""
+    assert sorted(row[0] for row in executor_log(4)) == [f"TCK-0000000{number}" for number in (1, 2, 3, 3)]
+
+
 def test_files_of_an_unfinished_batch_are_not_read(spark, topic, tmp_path):
     job = Enrichment(spark, tmp_path / "out", ["json"]).catch_up(topic(ticket(1)))
     (tmp_path / "out" / "json" / "part-99999-cut-short.json").write_text(json.dumps(ticket(2)))
