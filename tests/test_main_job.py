@@ -28,10 +28,9 @@ def topic(spark, tmp_path):
 
 
 @pytest.fixture
-def executor_log(spark, tmp_path, monkeypatch):
-    """Let the session pass for a cluster's, and return a function that waits for the rows that its tasks print."""
+def task_log(spark, tmp_path, monkeypatch):
+    """A function that waits for the rows that the session's tasks print."""
     context, path = spark.sparkContext, tmp_path / "executor.log"
-    monkeypatch.setattr(context, "master", "spark://head:7077")
     # Another environment gets new Python workers, whose output Spark copies to the JVM's current error stream.
     monkeypatch.setitem(context.environment, "EXECUTOR_LOG", str(path))
     usual, log = context._jvm.System.err, context._jvm.java.io.PrintStream(str(path))
@@ -52,6 +51,18 @@ def executor_log(spark, tmp_path, monkeypatch):
     log.close()
 
 
+@pytest.fixture
+def executor_log(spark, monkeypatch, task_log):
+    """The `task_log` of a session that passes for a cluster's."""
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://head:7077")
+    return task_log
+
+
+def long_tickets(numbers):
+    """Tickets with requests of 1 MB each, made up for the tests."""
+    return [ticket(number, request="é" * 500_000) for number in numbers]
+
+
 @pytest.mark.parametrize("query", [stream_enrich_to_json, stream_enrich_to_parquet])
 @pytest.mark.side_by_side
 def test_every_message_is_stored_enriched(spark, any_data, query):
@@ -140,6 +151,20 @@ def test_on_a_cluster_a_restarted_job_prints_only_the_new_messages(spark, topic,
     assert sorted(row[0] for row in executor_log(4)) == [f"TCK-0000000{number}" for number in (1, 2, 3, 3)]
 
 
+def test_a_local_session_leaves_a_large_batch_to_its_tasks(spark, topic, tmp_path, capsys, task_log):
+    for first in range(0, 40, 10):
+        stream = topic(*long_tickets(range(first, first + 10)), None)
+    job = Enrichment(spark, tmp_path / "out").catch_up(stream)
+    heading, *others = capsys.readouterr().out.splitlines()
+    assert (heading, len(others)) == ("Batch 0: 44 rows, printed to standard error", 0)
+    stored = job.read().select(*ROUTED_FIELDS).fillna("NULL").collect()
+    assert_same_rows([row[:-1] for row in task_log(44)], [map(str, row) for row in stored])
+
+    Enrichment(spark, tmp_path / "previewed", ["console"], preview=2).catch_up(stream)
+    title, columns, *lines = capsys.readouterr().out.strip().split("\n")
+    assert (title, columns, len(lines)) == ("Batch 0: 2 of 44 rows", " | ".join(ENRICHED_FIELDS), 2)
+
+
 def test_files_of_an_unfinished_batch_are_not_read(spark, topic, tmp_path):
     job = Enrichment(spark, tmp_path / "out", ["json"]).catch_up(topic(ticket(1)))
     (tmp_path / "out" / "json" / "part-99999-cut-short.json").write_text(json.dumps(ticket(2)))

@@ -13,19 +13,24 @@ from ticketloom.workspace import cached, is_local
 
 _SEPARATOR = " | "
 _LINES_PER_CHUNK = 500
+_MAX_FETCHED_BYTES = 32 << 20
 
 
 def console_writer(stream: DataFrame, checkpoint: str, preview: int | None = None) -> DataStreamWriter:
     """A writer that prints every row of every batch on a line, with cells untruncated.
 
-    Rows are printed on the machine that holds them: to standard output in a local session, and to the executors'
-    logs on a cluster, where the caller sees how many there were. With `preview` it prints only that many rows of a
-    batch, always to the caller's standard output, and says of how many.
+    The tasks print their own rows, and the caller sees how many there were and where they went: to the executors'
+    logs on a cluster, and to standard error in a local session. Only a local batch of at most 32 MB of text is
+    fetched, and printed to standard output. With `preview` it prints only that many rows of a batch, always to the
+    caller's standard output, and says of how many.
     """
 
     def print_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(_lines(batch)) as lines:
-            total = lines.count()
+            total, size = lines.agg(F.count("*"), F.sum(F.octet_length("line"))).first()
+            if preview is None and (size or 0) > _MAX_FETCHED_BYTES:
+                _print_in_tasks(lines, batch.columns, batch_id, "to standard error")
+                return
             is_cut = preview is not None and preview < total
             print(f"Batch {batch_id}: {f'{preview} of ' if is_cut else ''}{total} rows")
             print(_SEPARATOR.join(batch.columns))
@@ -33,30 +38,31 @@ def console_writer(stream: DataFrame, checkpoint: str, preview: int | None = Non
                 print(chunk)
         print(flush=True)
 
-    printer = print_batch if preview is not None or is_local(stream.sparkSession) else _print_on_executors
+    def print_on_executors(batch: DataFrame, batch_id: int) -> None:
+        _print_in_tasks(_lines(batch), batch.columns, batch_id, "in the executors' logs")
+
+    printer = print_batch if preview is not None or is_local(stream.sparkSession) else print_on_executors
     return stream.writeStream.foreachBatch(printer).option("checkpointLocation", checkpoint)
 
 
-def _print_on_executors(batch: DataFrame, batch_id: int) -> None:
+def _print_in_tasks(lines: DataFrame, names: list[str], batch_id: int, where: str) -> None:
     """Let every task print its own rows, in one pass. Only their number comes back."""
-    columns = _SEPARATOR.join(batch.columns)
+    columns = _SEPARATOR.join(names)
 
     def print_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The tasks of an executor share one pipe, in which long writes would mix. Not every system can lock a pipe.
+        lock_path = os.path.join(os.environ["SPARK_LOCAL_DIRS"].split(",")[0], "console.lock")
         for chunk in chunks:
             heading = f"Batch {batch_id}: a part of {chunk.num_rows} rows\n{columns}".encode()
             text = b"\n".join([heading, *chunk["line"].to_pylist(), b""])
-            # The tasks of an executor share one pipe, in which long writes would mix.
-            os.lockf(sys.stdout.fileno(), os.F_LOCK, 0)
-            try:
-                with open(sys.stdout.fileno(), "wb", closefd=False) as console:
-                    console.write(text)
-            finally:
-                os.lockf(sys.stdout.fileno(), os.F_ULOCK, 0)
+            with open(lock_path, "ab") as lock, open(sys.stdout.fileno(), "wb", closefd=False) as console:
+                os.lockf(lock.fileno(), os.F_LOCK, 0)
+                console.write(text)
             yield pa.record_batch({"printed": [chunk.num_rows]})
 
-    counts = _lines(batch).select(F.col("line").cast("binary")).mapInArrow(print_partition, "printed long")
+    counts = lines.select(F.col("line").cast("binary")).mapInArrow(print_partition, "printed long")
     total = counts.agg(F.sum("printed")).first()[0] or 0
-    print(f"Batch {batch_id}: {total} rows, printed in the executors' logs", flush=True)
+    print(f"Batch {batch_id}: {total} rows, printed {where}", flush=True)
 
 
 def _lines(rows: DataFrame) -> DataFrame:
