@@ -165,6 +165,20 @@ def test_a_local_session_leaves_a_large_batch_to_its_tasks(spark, topic, tmp_pat
     assert (title, columns, len(lines)) == ("Batch 0: 2 of 44 rows", " | ".join(ENRICHED_FIELDS), 2)
 
 
+def test_a_local_restart_prints_a_large_backlog_once_without_fetching_it(spark, topic, tmp_path, capsys, task_log):
+    def run(stream):
+        Enrichment(spark, tmp_path / "out").catch_up(stream)
+        return [line.partition(" | ")[0] for line in capsys.readouterr().out.splitlines()]
+
+    assert run(topic(ticket(1))) == ["Batch 0: 1 rows", "ticket_id", "TCK-00000001", ""]
+    assert run(topic(*long_tickets([2, 3] * 20))) == ["Batch 1: 40 rows, printed to standard error"]
+    stream = topic()
+    assert run(stream) == ["Batch 2: 0 rows", "ticket_id", ""]
+    assert run(stream) == []
+    assert sorted(row[0] for row in task_log(40)) == ["TCK-00000002"] * 20 + ["TCK-00000003"] * 20
+    assert Enrichment.open(spark, tmp_path / "out").read().count() == 41
+
+
 def test_files_of_an_unfinished_batch_are_not_read(spark, topic, tmp_path):
     job = Enrichment(spark, tmp_path / "out", ["json"]).catch_up(topic(ticket(1)))
     (tmp_path / "out" / "json" / "part-99999-cut-short.json").write_text(json.dumps(ticket(2)))
