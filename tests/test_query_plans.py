@@ -2,11 +2,12 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+from contextlib import redirect_stdout, suppress
 from datetime import timedelta, timezone
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -124,8 +125,17 @@ def shuffled_rows(spark, work):
         context.removeJobTag(tag)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    written = {}
+    for job in tracker.getJobIdsForTag(tag):
+        ran = {}
+        for stage in tracker.getJobInfo(job).get().stageIds():
+            # Once its history is full, Spark forgets skipped stages first. Every stage that ran must still be there.
+            with suppress(Py4JJavaError):
+                if (attempt := store.lastStageAttempt(stage)).status().name() != "SKIPPED":
+                    ran[stage] = attempt.shuffleWriteRecords()
+        assert len(ran) >= store.job(job).numCompletedStages()
+        written |= ran
+    return sum(written.values())
 
 
 def test_a_merge_does_not_shuffle_tickets_that_have_no_correction(spark, tmp_path):
