@@ -1,7 +1,9 @@
 """Quality measures against SQL, and verdicts against labels and made-up junk."""
 
-from math import log2, sqrt
+from collections import Counter
+from math import ceil, log2, sqrt
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tests.llm.support import (
     table,
     write_documents,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_rows
 from ticketloom.llm.quality import assess_quality, drop_low_quality, fit_language_references, jensen_shannon_distance
 from ticketloom.llm.queries import document_quality
 from ticketloom.llm.statements import QUALITY_MEASURES_SQL
@@ -71,6 +73,46 @@ def test_texts_of_unknown_language_are_judged_by_their_characters_alone(spark):
     assert {row.doc_id for row in drop_low_quality(docs, fit_language_references(docs)).collect()} == set(range(31))
 
 
+@pytest.mark.parametrize("frequent", ["the", "nevertheless"])
+def test_rare_long_words_do_not_cross_a_shuffle(spark, frequent):
+    random = Random(2)
+    rare = [["".join(random.choices(ascii_lowercase, k=10)) for _ in range(2000)] for _ in range(50)]
+    texts = (" ".join([frequent, frequent, *COMMON_WORDS["en"]] * 10 + words) for words in rare)
+    docs = table(spark, ((n, text, "en", "x") for n, text in enumerate(texts)), DOCS).coalesce(2)
+    found = []
+    assert shuffled_rows(spark, lambda: found.extend(fit_language_references(docs).collect())) < 10_000
+    assert [row.common_words[0] for row in found] == [frequent]
+
+
+@pytest.mark.parametrize("common_words", [1, 3, 20])
+@pytest.mark.side_by_side
+def test_common_words_of_any_length_have_the_shares_of_a_plain_count(spark, common_words):
+    random = Random(3)
+    corpus = {
+        "short": [prose(random, 100 + n) for n in range(10)],
+        "mixed": [prose(random, 100 + n) + " nevertheless -------- | however," * n for n in range(10)],
+        "tied": ["zu abcdefgh " * 30] * 10,
+        "flat": [" ".join("".join(random.choices("éñжя字", k=9)) for _ in range(300)) for _ in range(10)],
+        None: ["one " * 60 + "otherwise"] * 10,
+    }
+
+    def reference(texts):
+        weights = Counter()
+        for words in map(str.split, texts):
+            for word in words:
+                weights[word] += ceil(10**7 / len(words))
+        top = sorted(filter(str.isalpha, weights), key=lambda word: (-weights[word], word))[:common_words]
+        bins = [*(weights[word] for word in top), weights["--------"] + weights["|"]]
+        return top, [weight / weights.total() for weight in (*bins, weights.total() - sum(bins))]
+
+    rows = [(1, text, lang, "x") for lang, texts in corpus.items() for text in (*texts, *ODD_TEXTS)]
+    docs = table(spark, [*rows, (None, "nevertheless " * 60, "rare", "x")], DOCS)
+    references = fit_language_references(docs, common_words=common_words).collect()
+    assert {row.lang: (row.common_words, row.word_shares) for row in references} == {
+        lang: reference(texts) for lang, texts in corpus.items()
+    }
+
+
 def test_jensen_shannon_distances(spark):
     pairs = [([2, 2], [5, 5]), ([1, 0], [0, 3]), ([1, 0], [1, 1])]
     distances = spark.range(1).select(*(jensen_shannon_distance(F.lit(p), F.lit(q)) for p, q in pairs)).first()

@@ -1,14 +1,17 @@
-"""Builders of small inputs, and comparisons of results."""
+"""Builders of small inputs, comparisons of results, and counts of the work behind them."""
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.sources.tables import SCHEMAS
@@ -133,6 +136,34 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, statement: str)
     assert_same_rows(result, rows)
 
 
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's records of the stages that `work` ran."""
+    context = spark.sparkContext
+    context.addJobTag(tag := uuid4().hex)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
+    stages = {}
+    for job in tracker.getJobIdsForTag(tag):
+        ran = {}
+        for stage in tracker.getJobInfo(job).get().stageIds():
+            # Once its history is full, Spark forgets skipped stages first. Every stage that ran must still be there.
+            with suppress(Py4JJavaError):
+                if (attempt := store.lastStageAttempt(stage)).status().name() != "SKIPPED":
+                    ran[stage] = attempt
+        assert len(ran) >= store.job(job).numCompletedStages()
+        stages |= ran
+    return list(stages.values())
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows all stages together wrote to shuffles while `work` ran."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """Every data file below a folder, with the time at which it was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}

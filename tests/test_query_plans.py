@@ -2,16 +2,14 @@
 
 import io
 import re
-from contextlib import redirect_stdout, suppress
+from contextlib import redirect_stdout
 from datetime import timedelta, timezone
-from uuid import uuid4
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import MONDAY, add_file, assert_matches_sql, assert_same_rows, ticket
+from tests.support import MONDAY, add_file, assert_matches_sql, assert_same_rows, shuffled_rows, ticket
 from ticketloom.functions.times import DAY, HOUR
 from ticketloom.jobs.loading import apply_corrections
 from ticketloom.jobs.replay import messages_within, offset_ranges
@@ -115,29 +113,6 @@ def test_a_skewed_join_matches_null_keys_and_refuses_keys_of_different_types(spa
         join_skewed(rows, spark.range(2).toDF("key"), ["key"])
 
 
-def shuffled_rows(spark, work):
-    """How many rows all stages together wrote to shuffles while `work` ran."""
-    context = spark.sparkContext
-    context.addJobTag(tag := uuid4().hex)
-    try:
-        work()
-    finally:
-        context.removeJobTag(tag)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
-    written = {}
-    for job in tracker.getJobIdsForTag(tag):
-        ran = {}
-        for stage in tracker.getJobInfo(job).get().stageIds():
-            # Once its history is full, Spark forgets skipped stages first. Every stage that ran must still be there.
-            with suppress(Py4JJavaError):
-                if (attempt := store.lastStageAttempt(stage)).status().name() != "SKIPPED":
-                    ran[stage] = attempt.shuffleWriteRecords()
-        assert len(ran) >= store.job(job).numCompletedStages()
-        written |= ran
-    return sum(written.values())
-
-
 def test_a_merge_does_not_shuffle_tickets_that_have_no_correction(spark, tmp_path):
     add_file(tmp_path, "tickets", map(ticket, range(5000)))
     tickets = read_table(spark, tmp_path, "tickets")

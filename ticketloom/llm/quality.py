document_quality: keep rare long words out of the shuffle

Symptom: Fitting the language references shuffled 0.79 times the corpus, only to find 20 common words per language.
Evidence: On 0.51 GB of documents the word count wrote all 402 MB of shuffle, 17.4 million rows, as each task sent on its whole vocabulary.
Fix: Count long words in hash buckets, and count them singly in a second pass only where a bucket is heavy enough to hold a common word, so words and shares stay exact.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 685 -> 692 s, shuffle 0.32 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.22 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 5036 -> 4525 s, shuffle 2.28 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.85 -> 12.08 GB, longest task 72 -> 68 s, peak JVM execution memory of a task 235 -> 101 MB; with hot keys, at 0.6 GB of input CPU 394 -> 342 s, shuffle 0.14 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.55 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -23,6 +23,11 @@ _BARE_SYMBOLS = r"[\p{P}\p{S}]++"
 # What one document adds to the word counts of its language, spread over its words. Whole numbers add up alike
 # in any order.
 _DOCUMENT_WEIGHT = 10**7
+# Frequent words tend to be short, while most of a vocabulary is long, so long words are first counted in buckets.
+# By Zipf's law the k-th word is about 0.1 / k of a text, ten times the mean of 100 k buckets. Neither number has
+# any bearing on the results.
+_SHORT_WORD_CHARS = 6
+_BUCKETS_PER_COMMON_WORD = 100
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -52,24 +57,35 @@ def fit_language_references(
     Character shares are medians and every document weighs the same, so junk in the corpus hardly moves them.
     All texts of `min_words` or more count. Those with a null `lang` share one reference, and a language with
     fewer than `min_documents` such texts gets none.
+
+    Words and shares are exact. Long words cross the shuffle only as the totals of their hash buckets, and a
+    language's texts are read a second time only if one of its buckets is heavy enough to hold a common word.
     """
     texts = docs.select("lang", text_or_empty("text").alias("text"))
+    term, bucket = F.col("term"), F.col("bucket")
+    is_share = term.contains(" ")
     # Words hold no space, so one count can also take each character share, as the term "class permille".
     shares = F.transform(
         _shares(_character_counts()), lambda share, kind: F.concat_ws(" ", kind, F.round(1000 * share).cast("int"))
     )
     counts = materialize(
-        _with_parts(texts)
-        .where(F.size("words") >= max(min_words, 1))
-        .select("lang", F.ceil(_DOCUMENT_WEIGHT / F.size("words")).alias("weight"), "words", shares.alias("shares"))
+        _weighted(texts, min_words)
+        .select("lang", "weight", "words", shares.alias("shares"))
         .select("lang", "weight", F.explode(F.concat("words", "shares")).alias("term"))
-        .groupBy("lang", "term")
+        .withColumn("bucket", F.when(~is_share, _bucket_of(term, common_words)))
+        .groupBy("lang", "bucket", F.when(bucket.isNull(), term).alias("term"))
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("count")),
         "language-counts",
     )
-    is_share = F.col("term").contains(" ")
     characters = _median_shares(counts.where(is_share)).where(F.col("n_documents") >= min_documents)
-    words = _common_word_shares(counts.where(~is_share), common_words)
+    word_counts = counts.where(bucket.isNotNull() | ~is_share)
+    candidates = word_counts.where(bucket.isNull()).select("lang", "term", "weight")
+    heavy = materialize(
+        join_skewed(_heavy_buckets(word_counts, common_words), characters, ["lang"], "left_semi"), "heavy-buckets"
+    )
+    if not heavy.isEmpty():
+        candidates = candidates.unionByName(_count_words_in(heavy, texts, common_words, min_words))
+    words = _common_word_shares(word_counts, candidates, common_words)
     return materialize(join_skewed(characters, words, ["lang"]), "language-references")
 
 
@@ -240,16 +256,61 @@ def _median_shares(counts: DataFrame) -> DataFrame:
     )
 
 
-def _common_word_shares(counts: DataFrame, common_words: int) -> DataFrame:
+def _weighted(texts: DataFrame, min_words: int) -> DataFrame:
+    """The texts that count towards a reference, with their parts and the `weight` of each of their words."""
+    long_enough = _with_parts(texts).where(F.size("words") >= max(min_words, 1))
+    return long_enough.withColumn("weight", F.ceil(_DOCUMENT_WEIGHT / F.size("words")))
+
+
+def _is_bare(word: Column) -> Column:
+    return word.rlike(rf"\A{_BARE_SYMBOLS}\z")
+
+
+def _bucket_of(word: Column, common_words: int) -> Column:
+    """The hash bucket of a long word. Short words and bare symbols have none, and are counted by themselves."""
+    n_buckets = _BUCKETS_PER_COMMON_WORD * max(common_words, 1)
+    return F.when((F.length(word) > _SHORT_WORD_CHARS) & ~_is_bare(word), F.pmod(F.hash(word), F.lit(n_buckets)))
+
+
+def _leading_words(counts: DataFrame, common_words: int) -> DataFrame:
+    letters_only = counts.where(F.col("term").rlike(rf"\A{_LETTERS}\z"))
+    return top_per_key(letters_only, ["lang"], [F.desc("weight"), "term"], common_words, "rank")
+
+
+def _heavy_buckets(counts: DataFrame, common_words: int) -> DataFrame:
+    """The `buckets` that may hold a common word, for each language that has any.
+
+    No word outweighs its bucket, so a bucket is ruled out if `common_words` short words each weigh more than it.
+    """
+    last_common = _leading_words(counts, common_words).where(F.col("rank") == common_words)
+    cutoffs = last_common.select("lang", F.col("weight").alias("cutoff"))
+    return (
+        join_skewed(counts.where(F.col("bucket").isNotNull()), cutoffs, ["lang"], "left")
+        .where(F.col("weight") >= F.zeroifnull("cutoff"))
+        .groupBy("lang")
+        .agg(F.collect_list("bucket").alias("buckets"))
+    )
+
+
+def _count_words_in(heavy: DataFrame, texts: DataFrame, common_words: int, min_words: int) -> DataFrame:
+    """The weight of each single word in the `heavy` buckets."""
+    return (
+        _weighted(join_skewed(texts, heavy, ["lang"]), min_words)
+        .select("lang", "buckets", "weight", F.explode("words").alias("term"))
+        .where(F.array_contains("buckets", _bucket_of(F.col("term"), common_words)))
+        .groupBy("lang", "term")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _common_word_shares(counts: DataFrame, candidates: DataFrame, common_words: int) -> DataFrame:
     term, total, top = F.col("term"), F.col("total"), F.col("top")
-    is_bare = term.rlike(rf"\A{_BARE_SYMBOLS}\z")
     totals = counts.groupBy("lang").agg(
-        F.sum("weight").alias("total"), F.sum(F.when(is_bare, F.col("weight")).otherwise(0)).alias("bare")
+        F.sum("weight").alias("total"), F.sum(F.when(_is_bare(term), F.col("weight")).otherwise(0)).alias("bare")
     )
-    letters_only = counts.where(term.rlike(r"\A[\p{L}\p{M}]+\z"))
     in_order = F.sort_array(F.collect_list(F.struct("rank", term, "weight")))
     leading = (
-        top_per_key(letters_only, ["lang"], [F.desc("weight"), term], common_words, "rank")
+        _leading_words(candidates, common_words)
         .groupBy("lang")
         .agg(in_order.alias("top"), F.sum("weight").alias("common"))
     )
