@@ -164,6 +164,11 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows all stages together read from files while `work` ran."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, work))
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """Every data file below a folder, with the time at which it was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}

@@ -16,6 +16,7 @@ from tests.support import (
     frame,
     message,
     rows_of,
+    rows_read,
     ticket,
 )
 from ticketloom.functions.times import DAY, HOUR
@@ -29,6 +30,7 @@ from ticketloom.jobs.replay import Replay
 from ticketloom.jobs.warehouse import TicketWarehouse
 from ticketloom.model import TICKET_FIELDS, TICKET_SCHEMA
 from ticketloom.operators.enrichment import with_created_time
+from ticketloom.operators.ordering import with_rank
 from ticketloom.plans.statements import statements
 from ticketloom.session import unless_configured
 from ticketloom.sinks.versioned import VersionedTable
@@ -221,3 +223,44 @@ def test_warehouse_keys_never_change_and_a_run_that_stops_halfway_leaves_no_fact
     TicketWarehouse(spark, tmp_path).load(frame(spark, [first, second, ticket(2, customer_id="CUST-1")]))
     facts = TicketWarehouse(spark, tmp_path).read().select("customer_id", "customer_key", "date_key", "run_no")
     assert_same_rows(facts, [("CUST-5", 1, 1, 1), ("CUST-3", 2, 2, 2), ("CUST-1", 3, 1, 2)])
+
+
+def test_a_warehouse_run_finds_and_ranks_categories_and_dates_in_one_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ticketloom.jobs.warehouse.with_rank", ranking := Mock(wraps=with_rank))
+    add_file(tmp_path, "tickets", (ticket(n, customer_id=f"CUST-{n % 20}") for n in range(20_000)))
+    warehouse, tickets = TicketWarehouse(spark, tmp_path / "warehouse"), read_table(spark, tmp_path, "tickets")
+    # The delivery once; the new facts for their customers, for their categories and dates, and to be stored.
+    assert 4 * 20_000 <= rows_read(spark, lambda: warehouse.load(tickets)) < 4.5 * 20_000
+    assert ranking.call_count == 2
+
+
+def test_a_warehouse_run_that_adds_nothing_reads_no_dimension_and_still_takes_its_number(spark, tmp_path):
+    TicketWarehouse(spark, tmp_path).load(frame(spark, []))
+    assert TicketWarehouse(spark, tmp_path).read().isEmpty()
+    TicketWarehouse(spark, tmp_path).load(frame(spark, [ticket(1)]))
+
+    idle = TicketWarehouse(spark, tmp_path)
+    for dimension in idle.dimensions:
+        dimension.members.read = Mock(wraps=dimension.members.read)
+    idle.load(frame(spark, [ticket(1), ticket(2, customer_id=None)]))
+
+    TicketWarehouse(spark, tmp_path).load(frame(spark, [ticket(3)]))
+    assert_same_rows(TicketWarehouse(spark, tmp_path).read().select("run_no", "customer_run_no"), [(2, 2), (4, 2)])
+    assert not any(dimension.members.read.called for dimension in idle.dimensions)
+
+
+def test_nulls_copies_and_repeated_ids_give_each_dimension_only_its_own_members(spark, tmp_path):
+    def members():
+        return [rows_of(dimension.members.read()) for dimension in warehouse.dimensions]
+
+    warehouse = TicketWarehouse(spark, tmp_path)
+    odd = [ticket(1), ticket(1), ticket(1, priority="HIGH"), *(ticket(2, **{name: None}) for name in TICKET_FIELDS)]
+    customers, dates = [(1, 1, "CUST-1000")], [(1, 1, MONDAY.date())]
+    team = "TechSupport_Tier2"
+    categories = [(1, 1, "TECHNICAL", "HIGH", team, 6), (2, 1, "TECHNICAL", "LOW", team, 48)]
+    warehouse.load(frame(spark, odd))
+    assert members() == [customers, categories, dates]
+
+    warehouse.load(frame(spark, [*odd, ticket(1, created_at="hier"), ticket(1, created_at="")]))
+    assert members() == [customers, categories, [*dates, (2, 2, None)]]
+    assert_same_rows(warehouse.read().select("category_key", "date_key"), [(1, 1), (2, 1), (2, 2), (2, 2)])

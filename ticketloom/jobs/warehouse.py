@@ -1,18 +1,19 @@
 """Enriched tickets as a star schema that is loaded run after run."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.functions.columns import digest
+from ticketloom.functions.columns import digest, first_match
 from ticketloom.model import ROUTED_FIELDS, TICKET_FIELDS
 from ticketloom.operators.enrichment import route, with_created_time
 from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.ordering import with_rank
 from ticketloom.operators.validation import accepted, validate
 from ticketloom.sinks.stores import AppendStore
-from ticketloom.workspace import materialize
+from ticketloom.workspace import materialize, materialize_parts
 
 
 class Dimension:
@@ -21,16 +22,38 @@ class Dimension:
     def __init__(self, spark: SparkSession, root: str, name: str, schema: str, identity: Sequence[str]) -> None:
         self.key, self.run_no, self.identity = f"{name}_key", f"{name}_run_no", list(identity)
         self.members = AppendStore(spark, f"{root}/{name}", f"{self.key} bigint, {self.run_no} int, {schema}")
+        self.name, self.columns = name, self.members.schema.names[2:]
 
     def add_members_of(self, tickets: DataFrame, run_no: int) -> None:
         """Store the members that `tickets` refer to and the dimension lacks."""
-        known = self.members.read()
-        wanted = tickets.select(*self.members.schema.names[2:]).distinct()
-        new = materialize(join_skewed(wanted, known, self.identity, "left_anti"), "new-members")
+        wanted = tickets.select(*self.columns).distinct()
+        new = materialize(join_skewed(wanted, self.members.read(), self.identity, "left_anti"), "new-members")
         if not new.isEmpty():
-            numbered = with_rank(new, [], self.identity, self.key)
-            keyed = numbered.withColumns({self.key: F.col(self.key) + known.count(), self.run_no: F.lit(run_no)})
-            self.members.append(keyed, self.members.next_batch_id())
+            self.append(with_rank(new, [], self.identity, "rank"), run_no)
+
+    def append(self, new: DataFrame, run_no: int) -> None:
+        """Store members that the dimension lacks. Their `rank`, from 1, is counted on from its last key."""
+        key = F.col("rank") + self.members.read().count()
+        self.members.append(new.withColumns({self.key: key, self.run_no: F.lit(run_no)}), self.members.next_batch_id())
+
+
+def _add_members_together(dimensions: Sequence[Dimension], tickets: DataFrame, run_no: int) -> None:
+    """`add_members_of` for several dimensions with one scan, one join and one ranking.
+
+    Each member carries the columns of all of them, so this is for dimensions that stay small.
+    """
+    identity = [name for each in dimensions for name in each.identity]
+    column_sets = [each.columns for each in dimensions]
+    owner = first_match({each.name: F.grouping(each.identity[0]) == 0 for each in dimensions}).alias("dimension")
+    wanted = tickets.groupingSets(column_sets, *(name for columns in column_sets for name in columns)).agg(owner)
+    stored = (each.members.read().withColumn("dimension", F.lit(each.name)) for each in dimensions)
+    known = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), stored)
+    new = materialize(join_skewed(wanted, known, ["dimension", *identity], "left_anti"), "new-members")
+    if not new.isEmpty():
+        ranked = materialize_parts(with_rank(new, ["dimension"], identity, "rank"), "dimension", "ranked-members")
+        for dimension in dimensions:
+            if dimension.name in ranked.parts():
+                dimension.append(ranked.read([dimension.name]), run_no)
 
 
 class TicketWarehouse:
@@ -60,8 +83,14 @@ class TicketWarehouse:
         valid = accepted(validate(tickets)).select(*TICKET_FIELDS, digest(*TICKET_FIELDS).alias("ticket_digest"))
         missing = join_skewed(valid, self.facts.read().select("ticket_digest"), ["ticket_digest"], "left_anti")
         new = facts = materialize(with_created_time(route(missing.distinct())), "new-facts")
+        if new.isEmpty():
+            # A run that adds nothing still takes its number.
+            self.facts.append(self.facts.read(batches=[]), batch_id)
+            return
+        customers, categories, dates = self.dimensions
+        customers.add_members_of(new, batch_id + 1)
+        _add_members_together([categories, dates], new, batch_id + 1)
         for dimension in self.dimensions:
-            dimension.add_members_of(new, batch_id + 1)
             keys = dimension.members.read().select(*dimension.identity, dimension.key)
             facts = join_skewed(facts, keys, dimension.identity)
         self.facts.append(facts.withColumn("run_no", F.lit(batch_id + 1)), batch_id)
