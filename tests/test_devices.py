@@ -4,11 +4,21 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import MONDAY, UNITS, add_file, assert_same_rows, device_log, device_reading, frame
+from tests.support import (
+    MONDAY,
+    UNITS,
+    add_file,
+    assert_same_rows,
+    data_files,
+    device_log,
+    device_reading,
+    frame,
+    rows_read,
+)
 from ticketloom.functions.times import DAY, HOUR, MINUTE
 from ticketloom.operators.devices import clean_events, fault_context, resample, screen_events
-from ticketloom.sources.tables import stream_table, table_path
-from ticketloom.streaming.devices import DeviceAnomalies
+from ticketloom.sources.tables import read_table, stream_table, table_path
+from ticketloom.streaming.devices import DeviceAnomalies, DeviceFaults
 
 TICK = timedelta(microseconds=1)
 
@@ -67,6 +77,41 @@ def test_the_context_of_a_fault_includes_both_ends_of_its_hour(spark):
     )
 
 
+def test_a_batch_of_faults_scans_the_stored_events_once_and_leaves_no_scratch_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ticketloom.workspace.shared_folder", lambda spark: str(tmp_path / "shared"))
+    readings = [kelvin(1.0, MONDAY + number * MINUTE, device_id=n) for number in range(500) for n in range(20)]
+    add_file(tmp_path, "sensor_events", [*readings, device_log("ERROR", MONDAY + 90 * MINUTE)])
+    batch = screen_events(read_table(spark, tmp_path, "sensor_events"), frame(spark, UNITS, "sensor_units"))
+    job = DeviceFaults(spark, tmp_path / "job", period=DAY)
+    # The batch once, and the stored events once.
+    assert 2 * len(readings) <= rows_read(spark, lambda: job.store(batch, 0)) < 2.1 * len(readings)
+    assert rows_read(spark, lambda: job.store(batch, 0)) == 0
+    assert_same_rows(job.read(), [(1, minute(90), "temperature", 1, 61, 1.0, 1.0, 1.0, minute(90), 1.0)])
+    assert not data_files(tmp_path / "shared")
+
+
+def test_faults_and_readings_find_each_other_across_batches_despite_nulls_and_copies(spark, tmp_path):
+    def feed(*events):
+        add_file(tmp_path, "sensor_events", events)
+        job = DeviceFaults(spark, tmp_path / "job", table_path(tmp_path, "sensor_units"))
+        report = job.catch_up(stream_table(spark, tmp_path, "sensor_events")).read()
+        return report.select("device_id", "fault_time", "quantity", "n_errors", "n_readings", "last_value")
+
+    add_file(tmp_path, "sensor_units", UNITS)
+    error, reading = device_log("ERROR"), kelvin(2.0, MONDAY)
+    broken = [error | {"device_id": None}, error | {"event_time": None}, reading | {"quantity": None}]
+    assert feed(reading, *broken).isEmpty()
+
+    errors = [error, error, error | {"quantity": "pressure"}, error | {"device_id": 2}]
+    other = (2, minute(0), None, 1, 0, None)
+    assert_same_rows(feed(*errors), [(1, minute(0), "temperature", 2, 1, 2.0), other])
+
+    corrected = [(1, minute(0), "temperature", 2, 2, 2.0), other]
+    assert_same_rows(feed(kelvin(1.0, MONDAY - HOUR), kelvin(9.0, MONDAY - HOUR - TICK)), corrected)
+    later = (1, minute(60), "temperature", 1, 1, 2.0)
+    assert_same_rows(feed(device_log("ERROR", MONDAY + HOUR)), [*corrected, later])
+
+
 def test_late_readings_raise_and_withdraw_an_alert_and_copies_do_neither(spark, tmp_path):
     def feed(*events):
         add_file(tmp_path, "sensor_events", events)

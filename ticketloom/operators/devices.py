stream_sensor_fault_context: scan the stored events once per batch

Symptom: Each batch scanned the stored events four times and summarised every reading repeatedly, even in hours far from any fault.
Evidence: For 2.3 million events the job read 10.7 million rows in 42 stages, aggregated 2.1 million readings four times and sorted them twice.
Fix: Take the faults from the batch and the stored report, read only once the events of their devices and hours, and summarise those into a scratch table in spark.checkpoint.dir that goes when the batch ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 874 -> 549 s, shuffle 5.52 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 2.30 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 337 -> 336 MB; at 6 GB of input CPU 4108 -> 2269 s, shuffle 34.49 -> 14.34 GB, spill 8.40 -> 3.63 GB, read 43.61 -> 13.47 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 867 -> 620 s, shuffle 5.31 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 2.35 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -22,6 +22,7 @@ from ticketloom.functions.times import (
 )
 from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.ordering import with_previous
+from ticketloom.workspace import materialize_parts
 
 SERIES = ("device_id", "quantity")
 LOG_LEVELS = ("INFO", "WARN", "ERROR")
@@ -129,23 +130,41 @@ def outlier_hours(readings: DataFrame, min_baseline: int = 20, min_sd: float = 1
     )
 
 
+def events_near(events: DataFrame, faults: DataFrame, lookback: timedelta = HOUR) -> DataFrame:
+    """The events that `fault_context` needs for `faults` (`device_id`, `fault_time`), each as often as in `events`.
+
+    Those are a device's events in the block of time that holds one of its faults, and in the block before.
+    """
+    last = period_number("fault_time", lookback)
+    blocks = faults.select("device_id", F.explode(F.array(last - 1, last)).alias("block")).distinct()
+    placed = events.withColumn("block", period_number("event_time", lookback))
+    return join_skewed(placed, blocks, ["device_id", "block"], "left_semi").drop("block")
+
+
 def fault_context(events: DataFrame, lookback: timedelta = HOUR) -> DataFrame:
     """For each instant at which a device logged errors, each quantity that it measured in the `lookback` up to it.
 
     Time is cut into blocks as long as `lookback`, so a fault's context is the end of one block and the start of
     the next. Running summaries from both ends of every block give those, and no fault is paired with any reading.
+    `events` is read once, into a summary of each instant that is kept in the shared folder.
     """
     fault = ["device_id", "fault_time"]
-    errors = events.where(is_error()).groupBy("device_id", F.col("event_time").alias("fault_time"))
-    faults = errors.agg(F.count("*").alias("n_errors"))
-    points = (
-        events.where(is_reading())
-        .groupBy(*SERIES, "event_time", period_number("event_time", lookback).alias("block"))
+    instants = materialize_parts(
+        events.where(is_reading() | is_error())
+        .withColumn("quantity", F.when(is_reading(), F.col("quantity")))
+        .groupBy("event_kind", *SERIES, "event_time")
         .agg(
-            F.count("*").alias("n_readings"),
+            F.count("*").alias("n_events"),
             *(_COMBINED_BY[name]("value").alias(name) for name in ("min_value", "max_value", "sum_value")),
-        )
-        .withColumn("last", F.struct("event_time", "max_value"))
+        ),
+        "event_kind",
+        "instants",
+    )
+    faults = instants.read(["log"]).select("device_id", "event_time", "n_events").toDF(*fault, "n_errors")
+    points = (
+        instants.read(["reading"])
+        .withColumnRenamed("n_events", "n_readings")
+        .withColumns({"block": period_number("event_time", lookback), "last": F.struct("event_time", "max_value")})
     )
 
     def summaries_up_to(time: Column, order: Column) -> DataFrame:

@@ -13,7 +13,11 @@ from ticketloom.operators.joins import join_skewed
 from ticketloom.operators.validation import rejected
 from ticketloom.sources.tables import SCHEMAS
 from ticketloom.streaming.periods import PeriodicJob
-from ticketloom.workspace import cached
+from ticketloom.workspace import cached, scratch_space
+
+
+def _join_senders(rows: DataFrame, events: DataFrame, how: str) -> DataFrame:
+    return join_skewed(rows, events.select("device_id").distinct(), ["device_id"], how)
 
 
 class DeviceJob(PeriodicJob):
@@ -41,18 +45,24 @@ class DeviceJob(PeriodicJob):
         """The periods of the report that new events in `touched` can change, and the periods of events behind those."""
         return touched, touched
 
+    def events_behind(self, stored: DataFrame, arrived: DataFrame, reported: DataFrame) -> DataFrame:
+        """The `stored` events that it takes to renew what was `reported` for the devices whose events `arrived`."""
+        return _join_senders(stored, arrived, "left_semi")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.units_path is None:
             raise ValueError("The job needs a table of units to run.")
         return devices.screen_events(stream, self.spark.read.schema(SCHEMAS["sensor_units"]).parquet(self.units_path))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._placed(devices.clean_events(batch), "event_time")) as clean:
+        if self.report.is_published(batch_id):
+            return
+        with cached(self._placed(devices.clean_events(batch), "event_time")) as clean, scratch_space(self.spark):
             self.events.merge(clean, lambda events: events.distinct(), batch_id)
             affected, needed = self.reach(self.events.changed_in(batch_id))
-            senders = clean.select("device_id").distinct()
-            renewed = self.report_of(join_skewed(self.events.read(needed), senders, ["device_id"], "left_semi"))
-            others = join_skewed(self.report.read(affected), senders, ["device_id"], "left_anti")
+            reported = self.report.read(affected)
+            renewed = self.report_of(self.events_behind(self.events.read(needed), clean, reported))
+            others = _join_senders(reported, clean, "left_anti")
             self.report.refresh(affected, others.unionByName(self._placed(renewed, self.report_time)), batch_id)
 
     def read(self) -> DataFrame:
@@ -118,5 +128,11 @@ class DeviceFaults(DeviceJob):
         affected = self._widened(touched, ahead=HOUR)
         return affected, self._widened(affected, back=HOUR)
 
+    def events_behind(self, stored: DataFrame, arrived: DataFrame, reported: DataFrame) -> DataFrame:
+        # Every fault is either in this batch or in the report already, so the stored events need no search for them.
+        earlier = _join_senders(reported, arrived, "left_semi").select("device_id", "fault_time")
+        new = arrived.where(devices.is_error()).select("device_id", arrived.event_time.alias("fault_time"))
+        return devices.events_near(stored, earlier.unionByName(new), lookback=HOUR)
+
     def report_of(self, events: DataFrame) -> DataFrame:
         return devices.fault_context(events, lookback=HOUR)
